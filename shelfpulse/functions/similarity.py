@@ -7,7 +7,6 @@ doubles and ties are exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from math import inf
 
@@ -21,17 +20,12 @@ from shelfpulse.functions.subsequence import best_window, common_length, lengths
 # Keeps rounding errors in a bound from excluding a pair that sits exactly on it.
 SLACK = 1e-7
 
-
-def as_written(text: str) -> str:
-    return text
-
-
-def sorted_tokens(text: str) -> str:
-    return " ".join(sorted(text.split(" "))).lstrip(" ")
-
-
-def distinct_tokens(text: str) -> str:
-    return " ".join(sorted(set(text.split(" ")))).lstrip(" ")
+AS_WRITTEN, SORTED_TOKENS, DISTINCT_TOKENS = "as written", "sorted tokens", "distinct tokens"
+_FORMS = {
+    AS_WRITTEN: str,
+    SORTED_TOKENS: lambda text: " ".join(sorted(text.split(" "))).lstrip(" "),
+    DISTINCT_TOKENS: lambda text: " ".join(sorted(set(text.split(" ")))).lstrip(" "),
+}
 
 
 class Whole:
@@ -111,7 +105,7 @@ class Part:
 
     top: float
     measure: Whole | Window | SharedTokens
-    form: Callable[[str], str] = as_written
+    form: str = AS_WRITTEN
     stretch: tuple[float, float] = (1.0, inf)
 
     def evidence(self, bar, stretch, left_size, right_size):
@@ -131,7 +125,7 @@ class Texts:
     """A batch of texts in every form that a scorer reads, with the lengths of each form."""
 
     def __init__(self, texts: list[str], scorer: Scorer):
-        self.forms = {form: np.array([*map(form, texts)], object) for form in scorer.forms}
+        self.forms = {form: np.array([*map(_FORMS[form], texts)], object) for form in scorer.forms}
         self.sizes = {form: lengths(values) for form, values in self.forms.items()}
 
 
@@ -143,15 +137,15 @@ class Scorer:
     floor: Part | None = None
 
     @property
-    def forms(self) -> list[Callable[[str], str]]:
-        return list(dict.fromkeys([as_written, *(part.form for part in self.parts)]))
+    def forms(self) -> list[str]:
+        return list(dict.fromkeys([AS_WRITTEN, *(part.form for part in self.parts)]))
 
     def reach(self, threshold: float) -> float:
         """The highest quotient of two lengths at which ``threshold`` can still be scored."""
         limits = [1.0]
         for part in self.parts:
             if threshold <= part.top:
-                rigid = isinstance(part.measure, Whole) and part.form is as_written
+                rigid = isinstance(part.measure, Whole) and part.form == AS_WRITTEN
                 limits.append(min(part.stretch[1], 2 * part.top / threshold - 1 if rigid else inf))
         return max(limits) + SLACK
 
@@ -161,7 +155,7 @@ class Scorer:
         ``characters`` and ``bigrams`` are upper limits of what each pair shares. A score is
         exact if it reaches the pair's entry in ``bars``, and otherwise merely lies below it.
         """
-        stretch = length_quotient(left.sizes[as_written][rows], right.sizes[as_written][columns])
+        stretch = length_quotient(left.sizes[AS_WRITTEN][rows], right.sizes[AS_WRITTEN][columns])
         scores = np.zeros(len(rows))
         for part in filter(None, (self.floor, *self.parts)):
             sizes = left.sizes[part.form][rows], right.sizes[part.form][columns]
@@ -188,24 +182,24 @@ LOPSIDED_LENGTH = (np.nextafter(8.0, inf), inf)
 RATIO = Scorer((Part(100, Whole()),))
 
 TOKEN_SET = Scorer(
-    (Part(100, SharedTokens(), distinct_tokens), Part(100, SharedTokensFirst(), distinct_tokens))
+    (Part(100, SharedTokens(), DISTINCT_TOKENS), Part(100, SharedTokensFirst(), DISTINCT_TOKENS))
 )
 
 WEIGHTED = Scorer(
     (
-        Part(95, SharedTokens(), distinct_tokens, SIMILAR_LENGTH),
-        Part(90, Window(), as_written, UNEVEN_LENGTH),
-        Part(95, SharedTokensFirst(), distinct_tokens, SIMILAR_LENGTH),
-        Part(95, Whole(), sorted_tokens, SIMILAR_LENGTH),
-        Part(85.5, Window(), sorted_tokens, UNEVEN_LENGTH),
-        Part(85.5, Window(), distinct_tokens, UNEVEN_LENGTH),
-        Part(57, AnyToken(), distinct_tokens, LOPSIDED_LENGTH),
-        Part(60, Window(), as_written, LOPSIDED_LENGTH),
-        Part(57, Window(), sorted_tokens, LOPSIDED_LENGTH),
-        Part(57, Window(), distinct_tokens, LOPSIDED_LENGTH),
+        Part(95, SharedTokens(), DISTINCT_TOKENS, SIMILAR_LENGTH),
+        Part(90, Window(), AS_WRITTEN, UNEVEN_LENGTH),
+        Part(95, SharedTokensFirst(), DISTINCT_TOKENS, SIMILAR_LENGTH),
+        Part(95, Whole(), SORTED_TOKENS, SIMILAR_LENGTH),
+        Part(85.5, Window(), SORTED_TOKENS, UNEVEN_LENGTH),
+        Part(85.5, Window(), DISTINCT_TOKENS, UNEVEN_LENGTH),
+        Part(57, AnyToken(), DISTINCT_TOKENS, LOPSIDED_LENGTH),
+        Part(60, Window(), AS_WRITTEN, LOPSIDED_LENGTH),
+        Part(57, Window(), SORTED_TOKENS, LOPSIDED_LENGTH),
+        Part(57, Window(), DISTINCT_TOKENS, LOPSIDED_LENGTH),
         Part(100, Whole()),
     ),
-    floor=Part(85.5, AnyToken(), distinct_tokens, UNEVEN_LENGTH),
+    floor=Part(85.5, AnyToken(), DISTINCT_TOKENS, UNEVEN_LENGTH),
 )
 
 
@@ -218,7 +212,7 @@ def similarity(left: Column | str, right: Column | str, scorer: Scorer = WEIGHTE
     def score_batch(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         sides = [Texts(side.fill_null("").to_pylist(), scorer) for side in (lefts, rights)]
         pairs = np.arange(len(lefts))
-        at_most = np.minimum(*(side.sizes[as_written] for side in sides))
+        at_most = np.minimum(*(side.sizes[AS_WRITTEN] for side in sides))
         return pa.array(scorer.score(*sides, pairs, pairs, 0, at_most, at_most + 1))
 
     return F.arrow_udf(score_batch, "double")(left, right)

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-from shelfpulse.functions.similarity import Scorer, Texts, as_written, length_quotient
+from shelfpulse.functions.similarity import AS_WRITTEN, Scorer, Texts, length_quotient
 from shelfpulse.functions.subsequence import code_points, lengths
 
 # Grams beyond this many share rows of the index, which only loosens its counts.
@@ -110,7 +110,7 @@ class ShardIndex:
             form: (queries.sizes[form][rows, None], self.candidates.sizes[form][columns])
             for form in self.scorer.forms
         }
-        stretch = length_quotient(*sizes[as_written])
+        stretch = length_quotient(*sizes[AS_WRITTEN])
         needed = np.full(stretch.shape, float(np.iinfo(dtype).max))
         for part in self.scorer.parts:
             if bars.min() <= part.top:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.similarity import Scorer
+from shelfpulse.functions.similarity import Scorer, similarity
 from shelfpulse.operators import tiles
 from shelfpulse.operators.aggregates import first_per_key
 from shelfpulse.operators.graph import smallest_connected
@@ -56,7 +56,7 @@ def best_matches(
         partial(_search_best, scorer=scorer),
         _FOUND,
     )
-    return _winners(queries, found, catalog)
+    return _winners(queries, found, catalog).drop("winner")
 
 
 def likely_matches(
@@ -82,7 +82,9 @@ def likely_matches(
         partial(_search_best, scorer=scorer),
         _FOUND,
     )
-    return _winners(queries, found, catalog)
+    # A candidate that won through a shared token was not visited, and may score higher still.
+    rescored = similarity("text", "winner", scorer)
+    return _winners(queries, found, catalog).withColumn("score", rescored).drop("winner")
 
 
 def with_best_match(
@@ -148,7 +150,7 @@ def _with_bars(texts: DataFrame, catalog: DataFrame, scorer: Scorer, threshold:
 
 def _winners(queries: DataFrame, found: DataFrame, catalog: DataFrame) -> DataFrame:
     best = first_per_key(queries.dropna().union(found), ["text"], "-score", "row_id")
-    return lookup_join(best, catalog.drop("text"), "row_id").drop("row_id")
+    return lookup_join(best, catalog.withColumnRenamed("text", "winner"), "row_id").drop("row_id")
 
 
 def _keyed_by_length(rows: DataFrame) -> DataFrame:
