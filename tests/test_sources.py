@@ -62,12 +62,17 @@ def test_files_are_numbered_in_path_order(spark, tmp_path):
     assert_rows(result, rows)
 
 
-def test_csv_files_are_matched_by_column_name(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
-    (tmp_path / "b [1].csv").write_text("y,extra,x\n4,!,3\n")
-    (tmp_path / "c.csv").write_text("x,y\n5,6\n")
-    result = files.read_files(spark, str(tmp_path), ordered=True)
-    assert_rows(result.select("x", "y", "extra", "row_id"), [("1", "2", None, 0), ("3", "4", "!", 1), ("5", "6", None, 2)])
+def test_a_csv_file_with_another_header_is_never_misread(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_text("x,y\n1,2\n")
+    assert_rows(files.read_files(spark, str(tmp_path)).select("y"), [("2",)])
+    (tmp_path / "b.csv").write_text("y,x\n4,3\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        files.read_files(spark, str(tmp_path)).select("y").collect()
+
+
+def test_an_unnamed_index_column_is_tolerated(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",x\n0,a\n")
+    assert_rows(files.read_files(spark, str(tmp_path)).select("x"), [("a",)])
 
 
 def test_json_files_of_mixed_layouts(spark, tmp_path, settings):
