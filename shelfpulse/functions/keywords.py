@@ -57,8 +57,8 @@ def extract_attributes(
     """The sorted attributes in normalized text. Hyphens belong to a token: no blue in navy-blue."""
     tests = {token: _has_word(column, token, joiners="-") for token in tokens}
     tests.update({substring: _has_substring(column, substring) for substring in substrings})
-    hits = ", ".join(f"if({tests[name]}, {_literal(name)}, '')" for name in sorted(tests))
-    return F.expr(f"array_remove(array({hits}), '')")
+    hits = ", ".join(f"if({tests[name]}, {_literal(name)}, NULL)" for name in sorted(tests))
+    return F.expr(f"array_compact(array({hits}))")
 
 
 def _first_category(categories: Categories, test: Callable[[str], str], default: str) -> Column:

@@ -7,6 +7,7 @@ doubles and ties are exact.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from math import inf
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.subsequence import best_window, common_length, lengths
+from shelfpulse.functions.subsequence import Pairs, best_window, common_length, lengths, pair_up
 
 # Keeps rounding errors in a bound from excluding a pair that sits exactly on it.
 SLACK = 1e-7
@@ -28,71 +29,97 @@ _FORMS = {
 }
 
 
-class Whole:
-    """The common subsequence of the two texts."""
-
-    def fraction(self, left, right):
-        """Common length and summed lengths of each pair; twice their quotient is the agreement."""
-        return common_length(left, right), lengths(left) + lengths(right)
+class Measure(ABC):
+    """A way to compare texts, giving an agreement from 0 to 1. Both methods work on arrays."""
 
+    @abstractmethod
     def evidence(self, agreement, left_size, right_size):
         """Shared characters and bigrams that the agreement requires (Ukkonen's q-gram lemma)."""
+
+    @abstractmethod
+    def fraction(self, pairs: Pairs, wanted):
+        """Common length and summed lengths of each pair; twice their quotient is the agreement.
+
+        An agreement that is under the ``wanted`` one anyway may be understated.
+        """
+
+
+class Whole(Measure):
+    """The common subsequence of the two texts."""
+
+    def evidence(self, agreement, left_size, right_size):
         total = left_size + right_size
         common = np.ceil(agreement * total / 2 - SLACK)
         return common, 3 * common - total + 1
 
+    def fraction(self, pairs, wanted):
+        return common_length(pairs), pairs.short + pairs.long
+
 
 class SharedTokensFirst(Whole):
     """The common subsequence once the shared tokens are moved to the front of both texts."""
 
-    def fraction(self, left, right):
-        arranged = np.empty((2, len(left)), object)
-        for pair, texts in enumerate(zip(left, right)):
-            tokens = [text.split(" ") for text in texts]
-            unshared = set(tokens[0]).symmetric_difference(tokens[1])
-            arranged[:, pair] = [" ".join(sorted(side, key=unshared.__contains__)) for side in tokens]
-        return super().fraction(*arranged)
-
+    def fraction(self, pairs, wanted):
+        arranged = np.empty((2, len(wanted)), object)
+        for pair, texts in enumerate(zip(pairs.shorter, pairs.longer)):
+            sides = [text.split(" ") for text in texts]
+            is_unshared = set(sides[0]).symmetric_difference(sides[1]).__contains__
+            arranged[:, pair] = [" ".join(sorted(tokens, key=is_unshared)) for tokens in sides]
+        return super().fraction(pair_up(*arranged), wanted)
 
-class Window:
-    """The shorter text against its best window in the longer one."""
 
-    def fraction(self, left, right):
-        common, total = best_window(left, right)
-        even = np.flatnonzero(lengths(left) == lengths(right))
-        other_common, other_total = best_window(right[even], left[even])
-        better = other_common * total[even] > common[even] * other_total
-        common[even[better]], total[even[better]] = other_common[better], other_total[better]
-        return common, total
+class Window(Measure):
+    """The shorter text against its best window in the longer one; both ways if equally long."""
 
     def evidence(self, agreement, left_size, right_size):
         common = _covered(agreement, left_size, right_size)
         return common, common * (3 - 2 / agreement) - 1 - SLACK
 
+    def fraction(self, pairs, wanted):
+        edits = (2 * pairs.short * (1 - wanted) + SLACK).astype(int)
+        even, hopeful = pairs.short == pairs.long, np.ones(len(edits), bool)
+        strict = (4 * edits < pairs.short) & ~even
+        hopeful[strict] = [*map(_pieces_recur, *pairs.where(strict)[:2], edits[strict].tolist())]
+        at_least, best = _covered(wanted, pairs.short, pairs.long), np.tile([[0], [1]], len(edits))
+        turned = pairs._replace(shorter=pairs.longer, longer=pairs.shorter)
+        for way, chosen in ((pairs, hopeful), (turned, even)):
+            found, known = best_window(way.where(chosen), at_least[chosen]), best[:, chosen]
+            best[:, chosen] = np.where(found[0] * known[1] > known[0] * found[1], found, known)
+        return best
 
-class SharedTokens:
-    """The shared tokens against the shorter text."""
 
-    def fraction(self, left, right):
-        shared = lengths(
-            [" ".join(set(a.split(" ")).intersection(b.split(" "))) for a, b in zip(left, right)]
-        )
-        return shared, shared + np.minimum(lengths(left), lengths(right))
+class SharedTokens(Measure):
+    """The shared tokens against the shorter text."""
 
     def evidence(self, agreement, left_size, right_size):
         common = _covered(agreement, left_size, right_size)
         return common, common + 1
 
+    def fraction(self, pairs, wanted):
+        texts = zip(pairs.shorter, pairs.longer)
+        shared = lengths([" ".join(set(a.split(" ")).intersection(b.split(" "))) for a, b in texts])
+        return shared, shared + pairs.short
+
 
 class AnyToken(SharedTokens):
     """Full agreement if the texts share a token."""
 
-    def fraction(self, left, right):
-        return np.sign(super().fraction(left, right)[0]), 2
-
     def evidence(self, agreement, left_size, right_size):
         return 1, 2
 
+    def fraction(self, pairs, wanted):
+        return np.sign(super().fraction(pairs, wanted)[0]), 2
+
+
+def _pieces_recur(shorter: str, longer: str, edits: int) -> bool:
+    """An edit spoils one piece of the shorter text at most; the others must recur as they are."""
+    size = len(shorter) // (2 * edits + 1) + 1
+    for start in range(0, len(shorter), size):
+        edits -= shorter[start : start + size] not in longer
+        if edits < 0:
+            return False
+    return True
+
 
 def _covered(agreement, left_size, right_size):
     """How much of the shorter text must recur in the other to agree this well."""
@@ -104,7 +131,7 @@ class Part:
     """One way to score: ``top`` for full agreement, if longer over shorter is in ``stretch``."""
 
     top: float
-    measure: Whole | Window | SharedTokens
+    measure: Measure
     form: str = AS_WRITTEN
     stretch: tuple[float, float] = (1.0, inf)
 
@@ -159,13 +186,12 @@ class Scorer:
         scores = np.zeros(len(rows))
         for part in filter(None, (self.floor, *self.parts)):
             sizes = left.sizes[part.form][rows], right.sizes[part.form][columns]
-            needed = part.evidence(np.maximum(bars, scores), stretch, *sizes)
+            bars = np.maximum(bars, scores)
+            needed = part.evidence(bars, stretch, *sizes)
             live = (characters >= needed[0]) & (bigrams >= needed[1]) & (scores < part.top)
-            if live.any():
-                common, total = part.measure.fraction(
-                    left.forms[part.form][rows[live]], right.forms[part.form][columns[live]]
-                )
-                scores[live] = np.maximum(scores[live], 2 * part.top * common / total)
+            pairs = pair_up(left.forms[part.form][rows[live]], right.forms[part.form][columns[live]])
+            common, total = part.measure.fraction(pairs, bars[live] / part.top)
+            scores[live] = np.maximum(scores[live], 2 * part.top * common / total)
         return scores
 
 

@@ -8,6 +8,7 @@ one pass the result for two whole texts and for every window of the longer one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -25,65 +26,86 @@ def code_points(texts) -> np.ndarray:
     return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
 
 
-def common_length(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Length of the longest common subsequence of each pair of non-empty texts."""
-    common = np.zeros(len(left), np.int64)
-    for pairs, _, _, origins in _combed_chunks(left, right):
-        common[pairs] = (origins == 0).sum(axis=0)
+def similar_sized(classes, sizes, costs, budget: int) -> Iterator[np.ndarray]:
+    """Item numbers in chunks of one class, in order of size, each costing about ``budget``."""
+    order, costs = np.lexsort((sizes, classes)), np.broadcast_to(costs, len(sizes))
+    for members in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
+        yield from filter(len, np.array_split(members, costs[members].sum() // budget + 1))
+
+
+class Pairs(NamedTuple):
+    """Pairs of non-empty texts with their lengths, the shorter text of each pair first."""
+
+    shorter: np.ndarray
+    longer: np.ndarray
+    short: np.ndarray
+    long: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Pairs:
+        return Pairs(*(values[chosen] for values in self))
+
+
+def pair_up(left: np.ndarray, right: np.ndarray) -> Pairs:
+    """Pair two arrays of texts place by place."""
+    sizes = lengths(left), lengths(right)
+    flip = sizes[0] > sizes[1]
+    texts = np.where(flip, right, left), np.where(flip, left, right)
+    return Pairs(*texts, np.minimum(*sizes), np.maximum(*sizes))
+
+
+def common_length(pairs: Pairs) -> np.ndarray:
+    """The length of each pair's longest common subsequence."""
+    common = np.zeros_like(pairs.short)
+    for chunk, origins in _combed_chunks(pairs):
+        common[chunk] = (origins == 0).sum(axis=0)
     return common
 
 
-def best_window(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slide the shorter text of each pair (the left one, if equal) along the other.
+def best_window(pairs: Pairs, at_least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slide the shorter text of each pair along the longer one.
 
     Windows are as long as the shorter text, or cut short at either end. Returns the common
-    length and the summed lengths for the window in which their quotient is highest.
+    length and the summed lengths for the window in which their quotient is highest. A pair whose
+    whole texts have less than ``at_least`` in common gets 0.
     """
-    common, total = np.zeros(len(left), np.int64), np.ones(len(left), np.int64)
-    for pairs, short, long, origins in _combed_chunks(left, right):
+    common, total = np.zeros_like(pairs.short), np.ones_like(pairs.short)
+    for chunk, origins in _combed_chunks(pairs):
+        worthwhile = (origins == 0).sum(axis=0) >= at_least[chunk]
+        if not worthwhile.any():
+            continue
+        chunk, origins = chunk[worthwhile], origins[:, worthwhile]
+        short, long = pairs.short[chunk], pairs.long[chunk]
         # A column adds one to every window that holds it and starts at or after its origin.
         column, pair = np.nonzero(origins <= np.arange(len(origins))[:, None])
         origin, lead = origins[column, pair], short.max() - 1
         first = np.maximum(column - short[pair] + 1, np.where(origin > 0, origin, -lead))
         starts = np.arange(-lead, len(origins) + 1)[:, None]
-        size = len(starts) * len(pairs)
-        steps = np.bincount((first + lead) * len(pairs) + pair, minlength=size)
-        steps[(column + 1 + lead) * len(pairs) + pair] -= 1
-        counts = steps.reshape(len(starts), len(pairs)).cumsum(axis=0)
+        steps = np.bincount((first + lead) * len(chunk) + pair, minlength=starts.size * len(chunk))
+        steps[(column + 1 + lead) * len(chunk) + pair] -= 1
+        counts = steps.reshape(-1, len(chunk)).cumsum(axis=0)
         sums = short + np.maximum(np.minimum(starts + short, long) - np.maximum(starts, 0), 0)
-        best = (counts / sums).argmax(axis=0), np.arange(len(pairs))
-        common[pairs], total[pairs] = counts[best], sums[best]
+        best = (counts / sums).argmax(axis=0), np.arange(len(chunk))
+        common[chunk], total[chunk] = counts[best], sums[best]
     return common, total
 
 
-def _combed_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple]:
+def _combed_chunks(pairs: Pairs) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Comb pairs of similar size together, so that little work is spent on padding."""
-    if not len(left):
-        return
-    left_size, right_size = lengths(left), lengths(right)
-    flip = left_size > right_size
-    shorter, longer = np.where(flip, right, left), np.where(flip, left, right)
-    short, long = np.minimum(left_size, right_size), np.maximum(left_size, right_size)
-    size_class = np.log2(long + 32).astype(int) * 64 + np.log2(short + 64).astype(int)
-    order = np.lexsort((short, long // 8, size_class))
-    for members in np.split(order, np.flatnonzero(np.diff(size_class[order])) + 1):
-        step = max(1, CHUNK_CHARACTERS // long[members].max())
-        for start in range(0, len(members), step):
-            pairs = members[start : start + step]
-            rows, columns = _symbol_grids(shorter[pairs], short[pairs], longer[pairs], long[pairs])
-            yield pairs, short[pairs], long[pairs], _comb(rows, columns)
-
-
-def _symbol_grids(shorter, short, longer, long) -> list[np.ndarray]:
+    classes = np.log2(pairs.long + 32).astype(int) * 64 + np.log2(pairs.short + 16).astype(int)
+    for chunk in similar_sized(classes, pairs.long, pairs.long, CHUNK_CHARACTERS):
+        yield chunk, _comb(*_symbol_grids(pairs.where(chunk)))
+
+
+def _symbol_grids(pairs: Pairs) -> list[np.ndarray]:
     """Both sides as position-by-pair grids of small symbols, with padding that never matches."""
-    row_codes, column_codes = code_points(shorter), code_points(longer)
+    row_codes, column_codes = code_points(pairs.shorter), code_points(pairs.longer)
     used = np.zeros(max(row_codes.max(), column_codes.max()) + 1, bool)
     used[row_codes] = True
     alphabet = np.flatnonzero(used)
     symbols = np.zeros(len(used), np.min_scalar_type(len(alphabet) + 1))
     symbols[alphabet] = np.arange(2, len(alphabet) + 2)
     grids = []
-    for codes, sizes, padding in ((row_codes, short, 1), (column_codes, long, 0)):
+    for codes, sizes, padding in ((row_codes, pairs.short, 1), (column_codes, pairs.long, 0)):
         grid = np.full((len(sizes), sizes.max()), padding, symbols.dtype)
         grid[np.arange(sizes.max()) < sizes[:, None]] = symbols.take(codes)
         grids.append(np.ascontiguousarray(grid.T))

@@ -65,7 +65,7 @@ def split_hashtags(text: Column | str) -> Column:
 def detect_model(text: Column | str) -> Column:
     """The first token between spaces that is in title case or upper case; else empty."""
     padded = F.concat(F.lit(" "), text, F.lit(" "))
-    return F.regexp_extract(padded, f" ({_UNCASED}*+(?:{_TITLE_CASE}|{_UPPER_CASE})) ", 1)
+    return F.regexp_extract(padded, f" (?![a-z])({_UNCASED}*+(?:{_TITLE_CASE}|{_UPPER_CASE})) ", 1)
 
 
 def product_key(category: Column | str, brand: Column | str, model: Column | str) -> Column:

@@ -56,28 +56,29 @@ def summarize(
     """Group by non-null ``keys`` and add two exact results that need the group's values.
 
     ``median`` is that of the column ``median_of``; ``smallest`` lists the lowest distinct
-    values of ``smallest_of``. Spark's aggregates for both keep a key's values in memory. Keys
-    over ``MAX_GROUP_ROWS`` are therefore resolved beforehand across many tasks, and their rows
-    hand the aggregates nothing but the answer.
+    values of ``smallest_of``. Only keys of at most ``MAX_GROUP_ROWS`` rows gather their values.
+    Larger ones are resolved beforehand across many tasks, and hand over nothing but the answer.
     """
-    middle, lowest = F.col(median_of), F.col(smallest_of) if smallest_of else None
+    values, lowest, known = median_of, smallest_of, "NULL"
     large_keys, count = _large_keys(rows, keys)
     if count:
         side = F.broadcast if count <= MAX_BROADCAST_KEYS else lambda frame: frame
         large = lookup_join(rows, side(large_keys), keys, "left_semi")
         rows = lookup_join(rows, side(_distributed_median(large, keys, median_of)), keys)
-        middle = F.coalesce("_median", middle)
+        values, known = f"if(_median IS NULL, {median_of}, NULL)", "max(_median)"
         if smallest_of:
-            values = large.select(*keys, smallest_of).dropna().distinct()
-            leaders = top_rows(values, [smallest_of], smallest_count, keys)
+            distinct = large.select(*keys, smallest_of).dropna().distinct()
+            leaders = top_rows(distinct, [smallest_of], smallest_count, keys)
             cutoffs = leaders.groupBy(*keys).agg(F.max(smallest_of).alias("_cutoff"))
             rows = lookup_join(rows, side(cutoffs), keys)
-            lowest = F.least("_cutoff", lowest)
-    results = [F.median(middle).alias("median")]
+            lowest = f"least(_cutoff, {smallest_of})"
+    # Sorting a list is several times faster than Spark's median when most keys are small.
+    gathered = [f"sort_array(collect_list(double({values}))) AS _sorted", f"{known} AS median"]
     if smallest_of:
-        ordered = F.sort_array(F.collect_set(lowest))
-        results.append(F.slice(ordered, 1, smallest_count).alias("smallest"))
-    return rows.groupBy(*keys).agg(*aggregates, *results)
+        gathered.append(f"slice(sort_array(collect_set({lowest})), 1, {smallest_count}) AS smallest")
+    middle = "get(_sorted, (size(_sorted) - 1) >> 1) / 2 + get(_sorted, size(_sorted) >> 1) / 2"
+    grouped = rows.groupBy(*keys).agg(*aggregates, *map(F.expr, gathered))
+    return grouped.withColumn("median", F.expr(f"coalesce(median, {middle})")).drop("_sorted")
 
 
 def _large_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame | None, int]:

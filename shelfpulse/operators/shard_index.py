@@ -8,58 +8,21 @@ import numpy as np
 import pandas as pd
 
 from shelfpulse.functions.similarity import AS_WRITTEN, Scorer, Texts, length_quotient
-from shelfpulse.functions.subsequence import code_points, lengths
+from shelfpulse.operators.gram_index import GramIndex, counts_at, pairs_reaching, to_planes
 
-# Grams beyond this many share rows of the index, which only loosens its counts.
-INDEX_ROWS = 4096
 # Overlap counts held at a time, and pairs scored at a time.
-COUNTS_PER_STEP = 8_000_000
-PAIRS_PER_STEP = 100_000
-
-
-class GramIndex:
-    """Tells how many characters (``size`` 1) or bigrams (``size`` 2) texts share, at most."""
-
-    def __init__(self, texts: list[str], size: int):
-        self.size = size
-        owners, grams = self._grams(texts)
-        numbers, known = pd.factorize(grams)
-        self.known = pd.Index(known)
-        self.holders = np.zeros((min(len(known), INDEX_ROWS), len(texts)), np.uint8)
-        self.holders[numbers % INDEX_ROWS, owners] = 1
-
-    def overlaps(self, texts: list[str]) -> np.ndarray:
-        """One row of counts per text, with a column per indexed text."""
-        owners, grams = self._grams(texts)
-        numbers = self.known.get_indexer(grams)
-        sizes = np.bincount(owners[numbers >= 0], minlength=len(texts))
-        numbers = numbers[numbers >= 0] % INDEX_ROWS
-        counts = np.empty((len(texts), self.holders.shape[1]), np.min_scalar_type(sizes.max() + 1))
-        for row, (size, end) in enumerate(zip(sizes.tolist(), sizes.cumsum().tolist())):
-            holders = self.holders.take(numbers[end - size : end], axis=0)
-            counts[row] = np.add.reduce(holders, dtype=np.uint8 if size < 256 else counts.dtype)
-        return counts
-
-    def _grams(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each gram with its text's number; the repeats of a gram in a text are told apart."""
-        if self.size == 2:
-            # With a space at both ends, reordering tokens leaves the bigrams as they are.
-            codes = code_points(["".join(" " + text for text in texts) + " "])
-            grams, sizes = (codes[:-1] * 4099 + codes[1:]) & 0xFFFFFF, lengths(texts) + 1
-        else:
-            grams, sizes = code_points(texts), lengths(texts)
-        owners = np.repeat(np.arange(len(texts)), sizes)
-        keys = np.sort(owners << 24 | grams)
-        places = np.arange(len(keys))
-        repeats = places - np.maximum.accumulate(places * (np.diff(keys, prepend=-1) != 0))
-        return owners, keys & 0xFFFFFF | repeats << 24
+COUNTS_PER_STEP = 16_000_000
+PAIRS_PER_STEP = 200_000
+# Counting shared characters pays off for a text that has this many candidates left.
+CROWD = 8
 
 
 class ShardIndex:
     """Scores a text only against the candidates that share enough with it to reach its bar."""
 
     def __init__(self, candidates: list[str], scorer: Scorer):
-        self.scorer = scorer
+        # The floor is left to the join on tokens, which has already set the bars.
+        self.scorer = Scorer(scorer.parts)
         self.candidates = Texts(candidates, scorer)
         self.characters, self.bigrams = GramIndex(candidates, 1), GramIndex(candidates, 2)
         self.batch_size = max(1, COUNTS_PER_STEP // len(candidates))
@@ -80,17 +43,15 @@ class ShardIndex:
 
         Promising pairs come first, and ``bars`` may be raised between steps to save work.
         """
-        queries = Texts(texts, self.scorer)
-        counts = self.bigrams.overlaps(texts)
-        needed = self._bigrams_needed(queries, bars, counts.dtype)
-        rows, columns = np.divmod(np.flatnonzero(counts >= needed), counts.shape[1])
-        if not len(rows):
-            return
-        bigrams = counts[rows, columns]
-        hopeful, places = np.unique(rows, return_inverse=True)
-        characters = self.characters.overlaps([texts[row] for row in hopeful])[places, columns]
-        order = np.argsort(needed[rows, columns] / (bigrams + 1.0))
-        for step in np.split(order, range(len(hopeful), len(order), PAIRS_PER_STEP)):
+        queries, overlaps = Texts(texts, self.scorer), self.bigrams.overlaps(texts)
+        rows, columns = pairs_reaching(overlaps, self._bigrams_needed(queries, bars, len(overlaps)))
+        bigrams, characters = counts_at(overlaps, rows, columns), queries.sizes[AS_WRITTEN][rows]
+        crowded = np.bincount(rows, minlength=len(texts)) >= CROWD
+        if crowded.any():
+            overlaps = self.characters.overlaps(queries.forms[AS_WRITTEN][crowded])
+            pairs, places = crowded[rows], crowded.cumsum() - 1
+            characters[pairs] = counts_at(overlaps, places[rows[pairs]], columns[pairs])
+        for step in _leaders_first(rows, bigrams):
             bar = bars[rows[step]]
             scores = self.scorer.score(
                 queries, self.candidates, rows[step], columns[step], bar,
@@ -99,7 +60,7 @@ class ShardIndex:
             reached = step[scores >= bar]
             yield rows[reached], columns[reached], scores[scores >= bar]
 
-    def _bigrams_needed(self, queries: Texts, bars: np.ndarray, dtype) -> np.ndarray:
+    def _bigrams_needed(self, queries: Texts, bars: np.ndarray, depth: int) -> Iterator[np.ndarray]:
         """The fewest shared bigrams with which each pair could reach its bar.
 
         That depends on lengths alone, so it is worked out once per combination of lengths.
@@ -111,13 +72,21 @@ class ShardIndex:
             for form in self.scorer.forms
         }
         stretch = length_quotient(*sizes[AS_WRITTEN])
-        needed = np.full(stretch.shape, float(np.iinfo(dtype).max))
+        needed = np.full(stretch.shape, 2.0**depth - 1)
         for part in self.scorer.parts:
             if bars.min() <= part.top:
                 _, bigrams = part.evidence(bars[rows, None], stretch, *sizes[part.form])
                 np.minimum(needed, bigrams, out=needed)
-        needed = np.ceil(needed.clip(min=0)).astype(dtype)
-        return needed.take(column_shapes, axis=1).take(row_shapes, axis=0)
+        needed = np.ceil(needed.clip(min=0)).astype(np.min_scalar_type(2**depth - 1))
+        return (plane[row_shapes] for plane in to_planes(needed.take(column_shapes, axis=1), depth))
+
+
+def _leaders_first(rows: np.ndarray, bigrams: np.ndarray) -> Iterator[np.ndarray]:
+    """Pair numbers in steps, starting with those that share the most among their row's pairs."""
+    most = np.zeros(rows.max(initial=0) + 1, bigrams.dtype)
+    np.maximum.at(most, rows, bigrams)
+    for chosen in (bigrams == most[rows], bigrams < most[rows]):
+        yield from np.array_split(np.flatnonzero(chosen), chosen.sum() // PAIRS_PER_STEP + 1)
 
 
 def _distinct_shapes(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

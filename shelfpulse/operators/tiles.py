@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 # A shard's weight is its characters, with short texts counted as this long.
-SHARD_WEIGHT = 600_000
+SHARD_WEIGHT = 2_000_000
 MIN_TEXT_WEIGHT = 40
 # Queries times shard weight that one task should take on, which is about a minute's work.
-TILE_WORK = 10**11
+TILE_WORK = 2 * 10**11
 # Past this many tiles, tasks get longer instead of more numerous.
 TILE_TARGET = 100_000
 

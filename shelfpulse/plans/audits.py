@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.coerce import to_instant, to_number
@@ -39,6 +39,26 @@ def column_quality(
     return probed.selectExpr(f"array({', '.join(profiles)}) AS profiles").select(F.inline("profiles"))
 
 
+def match_integrity(
+    matches: DataFrame, table_name: str, key: str, posts: DataFrame, offers: DataFrame
+) -> DataFrame:
+    """How many rows of a match table refer to a missing, unknown or known post and product."""
+
+    def known(rows: DataFrame, column: str) -> DataFrame:
+        return rows.selectExpr(column, f"true AS {column}_known").distinct()
+
+    def status(column: str) -> Column:
+        return F.expr(f"nvl2({column}, if({column}_known, 'known', 'unknown'), 'missing')")
+
+    counted = lookup_join(matches.groupBy(key, "product_id").count(), known(posts, key), key)
+    return (
+        lookup_join(counted, known(offers, "product_id"), "product_id")
+        .groupBy(status(key).alias("post_status"), status("product_id").alias("product_status"))
+        .agg(F.expr("sum(count) AS match_rows"), F.expr("sum(count - 1) AS repeated_rows"))
+        .select(F.lit(table_name).alias("table_name"), "*")
+    )
+
+
 def link_funnel(posts: DataFrame, offers: DataFrame, matches: DataFrame) -> DataFrame:
     """Per platform, how many post rows are on topic and how they get their product."""
     flagged = linking.with_image_flag(with_text_blob(posts).withColumn("topic", is_on_topic()), matches)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.coerce import to_number
 from shelfpulse.functions.text import concat_fields, normalize_text
 from shelfpulse.operators.aggregates import first_per_key, last_per_key, summarize
+from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.ranking import with_position
 
 DESCRIPTION = ("product_name", "brand", "model", "category")
@@ -98,6 +99,17 @@ def medians_by_currency(offers: DataFrame) -> DataFrame:
     return summarize(priced, keys, median_of="price").withColumnRenamed("median", "catalog_median")
 
 
+def price_outliers(offers: DataFrame, factor: float = 10) -> DataFrame:
+    """The offers priced ``factor`` times above or below their product's median in that currency."""
+    priced = offers.select("row_id", "product_id", "currency", "url", to_number("price").alias("price"))
+    medians = medians_by_currency(offers).where("catalog_median > 0")
+    return (
+        lookup_join(priced, medians, ["product_id", "currency"], "inner")
+        .where(f"price >= catalog_median * {factor} OR price * {factor} <= catalog_median")
+        .selectExpr(*priced.columns, "catalog_median", "price / catalog_median AS price_ratio")
+    )
+
+
 def price_gaps(offers: DataFrame) -> DataFrame:
     """The cheapest current offer and the price spread of products sold on several marketplaces."""
     details = ["product_id", "currency", "marketplace", "price"]

@@ -22,8 +22,10 @@ from shelfpulse.operators.columns import compute_once
 from shelfpulse.operators.containment import with_contained_terms
 from shelfpulse.operators.joins import lookup_join
 
-# The longest keyword list that is compiled into a filter; ``market_hits`` has no such limit.
-MAX_KEYWORDS = 100_000
+# A keyword list up to this long is compiled into the filter; a longer one is searched as a whole.
+MAX_COMPILED_KEYWORDS = 200
+# The longest list that is read out of a table; ``market_hits`` works on tables of any size.
+MAX_LISTED_KEYWORDS = 1_000_000
 
 
 def typed(posts: DataFrame) -> DataFrame:
@@ -44,23 +46,32 @@ def with_text_blob(posts: DataFrame) -> DataFrame:
     return compute_once(posts, "text_blob", normalize_text(F.concat_ws(" ", "caption", "hashtags")))
 
 
-def is_on_topic(keywords: Iterable[str | None] | None = None) -> Column:
-    """Whether ``text_blob`` has a topic keyword; any non-blank ``keywords`` replace the default."""
-    chosen = [keyword for keyword in keywords or () if keyword and not keyword.isspace()]
-    return rules.contains_any_word("text_blob", chosen or vocabulary.TOPIC_KEYWORDS)
+def is_on_topic() -> Column:
+    """Whether ``text_blob`` has one of the default topic keywords."""
+    return rules.contains_any_word("text_blob", vocabulary.TOPIC_KEYWORDS)
 
 
 def on_topic(posts: DataFrame, keywords: Iterable[str | None] | None = None) -> DataFrame:
-    """The posts with a topic keyword, and their ``text_blob``."""
-    return with_text_blob(posts).where(is_on_topic(keywords))
+    """The posts with a topic keyword as a whole word, and their ``text_blob``.
+
+    If ``keywords`` has any that are not blank, those replace the default list.
+    """
+    chosen = [word.lower() for word in keywords or () if word and not word.isspace()]
+    posts = with_text_blob(posts)
+    if len(chosen) <= MAX_COMPILED_KEYWORDS:
+        return posts.where(rules.contains_any_word("text_blob", chosen) if chosen else is_on_topic())
+    terms = posts.sparkSession.createDataFrame(zip(chosen), "term string")
+    found = with_contained_terms(posts, "text_blob", terms, "_hits")
+    whole = F.exists("_hits", lambda hit: rules.contains_word("text_blob", hit))
+    return found.where(whole).drop("_hits")
 
 
 def keywords_of_market(market_keywords: DataFrame, market: str) -> list[str]:
     """One market's keywords, for use in place of the default topic list."""
     listed = market_keywords.where(F.col("market") == market).select("keyword").dropna().distinct()
-    keywords = sorted(keyword for (keyword,) in listed.take(MAX_KEYWORDS + 1))
-    if len(keywords) > MAX_KEYWORDS:
-        raise InputError(f"The market {market} has over {MAX_KEYWORDS} keywords; use market_hits")
+    keywords = sorted(keyword for (keyword,) in listed.take(MAX_LISTED_KEYWORDS + 1))
+    if len(keywords) > MAX_LISTED_KEYWORDS:
+        raise InputError(f"The market {market} has over {MAX_LISTED_KEYWORDS} keywords; use market_hits")
     return keywords
 
 

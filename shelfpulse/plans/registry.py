@@ -19,6 +19,10 @@ from shelfpulse.vocabulary import COMPANY_LABELS
 # A lookup's address is this prefix followed by the tax id.
 SEARCH_URL = "https://registry.example/Search/?type=auto&q="
 
+# A tax id has this many digits, and that of a branch this many more, mostly after a hyphen.
+COMPANY_DIGITS = 10
+BRANCH_DIGITS = 3
+
 NAME_LABEL = COMPANY_LABELS["company_name"]
 MAIN_LABELS = {
     name: COMPANY_LABELS[name] for name in ("company_name", "address", "company_status", "issued_on")
@@ -38,7 +42,8 @@ def with_first_page(ids: DataFrame, pages: DataFrame, search_url: str = SEARCH_U
     saved = pages.select("request_url", "row_id", "status", "final_url", "html")
     first = first_per_key(saved, ["request_url"], "row_id").withColumnRenamed("row_id", "page_row_id")
     addressed = ids.withColumn("request_url", F.concat(F.lit(search_url), "tax_id"))
-    return addressed.join(first, "request_url", "left")
+    # Pages compress so well that they can pass for a small table, but must never be broadcast.
+    return addressed.join(first.hint("merge"), "request_url", "left")
 
 
 def pages_by_id(pages: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
@@ -93,6 +98,21 @@ def look_up(
     return judge(with_first_page(requested_ids(rows, key, order), pages, search_url))
 
 
+def restored_ids(rows: DataFrame, pages: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
+    """The ids that lost their leading zeros, as in a spreadsheet, looked up with the zeros back."""
+    digits = f"length(regexp_extract(entered_id, r'\\A([0-9]+)(-[0-9]{{{BRANCH_DIGITS}}})?\\z'))"
+    width = f"if(digits <= {COMPANY_DIGITS} OR contains(entered_id, '-'), 0, {BRANCH_DIGITS})"
+    ids = (
+        requested_ids(rows)
+        .selectExpr("tax_id AS entered_id", "lookup_rows")
+        .withColumn("digits", F.expr(digits))
+        .withColumn("lost", F.expr(f"{COMPANY_DIGITS} + {width} - digits"))
+        .where("digits > 0 AND lost > 0")
+        .selectExpr("entered_id", "lookup_rows", "concat(repeat('0', lost), entered_id) AS tax_id")
+    )
+    return judge(with_first_page(ids, pages, search_url))
+
+
 def page_contents(pages: DataFrame) -> DataFrame:
     """The text, the main heading and the label-value pairs of every page."""
     parsed = compute_once(pages, "page", parse_page("html"))

@@ -23,6 +23,14 @@ def input_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many supplied matches are repeated or point to posts and products that do not exist."""
+    posts, offers, by_image, by_post = read_tables(spark, data_dir, *_MART_TABLES, "post_matches")
+    return audits.match_integrity(by_image, "image_matches", "image_id", posts, offers).union(
+        audits.match_integrity(by_post, "post_matches", "post_id", posts, offers)
+    )
+
+
 def link_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per platform, the posts on topic and those linked by image, by text or not at all."""
     return audits.link_funnel(*read_tables(spark, data_dir, *_MART_TABLES))

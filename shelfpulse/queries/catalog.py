@@ -45,3 +45,8 @@ def marketplace_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields on which a product's offers disagree, and what most of them say."""
     return catalog.conflicts(read_table(spark, data_dir, "product_offers"))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers whose price is probably a typing error, and distorts the mart's price range."""
+    return catalog.price_outliers(read_table(spark, data_dir, "product_offers"))

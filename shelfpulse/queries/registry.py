@@ -40,20 +40,33 @@ def lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of every company found, as one row per label."""
-    fields = registry.company_fields(registry.look_up(*read_tables(spark, data_dir, *_IDS_AND_PAGES)))
+    fields = registry.company_fields(_lookups(spark, data_dir))
     return fields.select("tax_id", "label", "value", "position", "source_url")
 
 
+def company_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of every company found, as one row with all its fields in a JSON object."""
+    found = _lookups(spark, data_dir).where("outcome = 'ok'")
+    return found.selectExpr("tax_id", "source_url", "to_json(fields) AS record")
+
+
+def restore_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed ids that lost their leading zeros, and what the registry says once restored."""
+    restored = registry.restored_ids(*read_tables(spark, data_dir, *_IDS_AND_PAGES))
+    name = registry.label_columns({"company_name": registry.NAME_LABEL})
+    return restored.select("entered_id", "lookup_rows", "tax_id", "outcome", *name)
+
+
 def widen_company_records(
     spark: SparkSession, data_dir: str, labels: Mapping[str, str] = COMPANY_LABELS
 ) -> DataFrame:
     """The record of every company found, as one row with a column per chosen label."""
-    return registry.widen(registry.look_up(*read_tables(spark, data_dir, *_IDS_AND_PAGES)), labels)
+    return registry.widen(_lookups(spark, data_dir), labels)
 
 
 def registry_label_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the enriched table gets, in order, and how well each is filled."""
-    return registry.label_catalog(registry.look_up(*read_tables(spark, data_dir, *_IDS_AND_PAGES)))
+    return registry.label_catalog(_lookups(spark, data_dir))
 
 
 def company_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +88,7 @@ def workbook_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     result = enrich_workbooks(workbooks, pages, output_dir, "Suppliers", "supplier_code", columns)
     tax_id = registry.confirmed_id().alias("tax_id")
     return registry.main_facts(result.rows, "file_id", "sheet_row", *columns, tax_id)
+
+
+def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.look_up(*read_tables(spark, data_dir, *_IDS_AND_PAGES))

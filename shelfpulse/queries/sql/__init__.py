@@ -11,14 +11,17 @@ import re
 from importlib.resources import files
 
 
-def statement(name: str) -> str:
-    """One statement for the query ``name``, with all the files that it builds on."""
+def statement(name: str, **replacements: str) -> str:
+    """One statement for the query ``name``, with all the files that it builds on.
+
+    ``replacements`` gives other SQL for some of those files, such as another topic filter.
+    """
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:
         file = files(__name__) / f"{step}.sql"
         if step not in steps and file.is_file():
-            text = file.read_text(encoding="utf-8")
+            text = replacements.get(step) or file.read_text(encoding="utf-8")
             for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
                 include(source)
             steps[step] = text

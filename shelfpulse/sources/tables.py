@@ -17,13 +17,13 @@ BYTES_PER_TASK = {
     "lookup_workbooks": 32 << 10,
 }
 # With this much input per core, the scan itself keeps the cluster busy.
-AMPLE_BYTES_PER_CORE = 8 << 20
+AMPLE_BYTES_PER_CORE = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table under its declared schema."""
     table = configure(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    return spread(table, BYTES_PER_TASK[name]) if name in BYTES_PER_TASK else table
+    return _spread(table, name, estimated_bytes(table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -37,16 +37,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files arriving in a folder, or a single file, as a stream of table ``name``."""
-    reader = configure(spark).readStream.schema(TABLES[name])
-    if not Location(spark, path).is_folder():
+    reader, location = configure(spark).readStream.schema(TABLES[name]), Location(spark, path)
+    if not location.is_folder():
         # A file source takes a folder or a glob, so a single file becomes a glob of itself.
         folder, slash, file = path.rpartition("/")
         path = f"{folder}{slash}{{{file}}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _spread(stream, name, location.size())
 
 
-def spread(rows: DataFrame, bytes_per_task: int) -> DataFrame:
+def _spread(rows: DataFrame, name: str, size: int) -> DataFrame:
     """Deal a small scan out to the idle cores; a large one is left without a shuffle."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
-    tasks = min(cores, size // bytes_per_task)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // BYTES_PER_TASK[name]) if name in BYTES_PER_TASK else 1
     return rows.repartition(tasks) if tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE else rows

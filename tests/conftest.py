@@ -1,6 +1,8 @@
 import pytest
 
 from shelfpulse.session import build_session
+from tests.rough_tables import roughen
+from tests.support import Expected, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -9,6 +11,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.memory": "4g",
+        # Short runs finish sooner with the JVM's quick compiler alone.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests use one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -19,6 +24,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def plain():
+    """The sample tables as they are, for judging learned models."""
+    return Expected(data_dir("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def expected(tmp_path_factory):
+    """The sample tables with hot keys, nulls, repeats and awkward values added."""
+    return Expected(roughen(data_dir("sf0.01"), tmp_path_factory.mktemp("rough")))
+
+
+@pytest.fixture(scope="session")
+def few(tmp_path_factory):
+    """Like ``expected``, but small enough to score every post against every offer in Python."""
+    return Expected(roughen(data_dir("sf0.001"), tmp_path_factory.mktemp("few")))
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for the length of one test."""

@@ -7,7 +7,7 @@ import io
 import math
 import os
 from datetime import UTC, datetime
-from functools import cache, partial
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -76,8 +76,9 @@ class Expected:
     With ``as_csv``, the tables' missing-value markers are null, as after an export to CSV.
     """
 
-    def __init__(self, folder: str, as_csv: bool = False):
+    def __init__(self, folder: str, as_csv: bool = False, **replacements: str):
         self.folder, self.db, self._supplied = folder, duckdb.connect(), set()
+        self._statement = partial(statement, **replacements)
         self.db.execute("SET TimeZone = 'UTC'")
         for name, schema in TABLES.items():
             columns = [
@@ -94,7 +95,7 @@ class Expected:
 
     def rows(self, name: str, columns: str = "*") -> list[tuple]:
         """The rows of a named query, in order of their first column."""
-        text = f"SELECT * FROM {name}" if hasattr(self, f"_{name}") else statement(name)
+        text = f"SELECT * FROM {name}" if name in _BY_BRUTE_FORCE else self._statement(name)
         for source in _BY_BRUTE_FORCE:
             if f" {source}" in text and source not in self._supplied:
                 self._supplied.add(source)
@@ -145,18 +146,14 @@ _BY_BRUTE_FORCE = {
 }
 
 
-@cache
-def expected_at(scale: str, as_csv: bool = False) -> Expected:
-    return Expected(data_dir(scale), as_csv)
-
-
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
 
 
 def _sort_key(row: tuple):
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    return exact, [math.inf if math.isnan(value) else value for value in doubles]
 
 
 def _equal(a, b) -> bool:

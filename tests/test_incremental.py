@@ -11,7 +11,7 @@ from shelfpulse.jobs.incremental import MART, refresh_mart, upsert_offers
 from shelfpulse.sources.store import Store
 from shelfpulse.sources.tables import read_table, stream_table
 from shelfpulse.streaming import posts, registry
-from tests.support import assert_rows, expected_at, rows_of, table
+from tests.support import assert_rows, rows_of, table
 
 
 def stop_at_commit(patch, after: bool):
@@ -85,10 +85,10 @@ class Arrivals:
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
-def test_a_stream_restarts_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, name, start, stored, sources):
-    expected, path = expected_at("sf0.001"), str(tmp_path / "store")
-    arrivals = Arrivals(expected.folder, tmp_path)
-    static = [read_table(spark, expected.folder, "product_offers")] if stored is posts.GROWTH else []
+def test_a_stream_restarts_without_losing_or_doubling_rows(spark, few, tmp_path, monkeypatch, name, start, stored, sources):
+    path = str(tmp_path / "store")
+    arrivals = Arrivals(few.folder, tmp_path)
+    static = [read_table(spark, few.folder, "product_offers")] if stored is posts.GROWTH else []
 
     def run(quarters):
         for source in sources:
@@ -102,14 +102,14 @@ def test_a_stream_restarts_without_losing_or_doubling_rows(spark, tmp_path, monk
             run(1)
     run(1)
     run(0)
-    rows = expected.rows(name)
-    assert_rows(Store(spark, path).read(stored).select([c[0] for c in expected.db.description]), rows)
+    rows = few.rows(name)
+    assert_rows(Store(spark, path).read(stored).select([c[0] for c in few.db.description]), rows)
 
 
-def test_topic_posts_are_appended_once_across_restarts(spark, tmp_path):
-    expected, path = expected_at("sf0.001"), str(tmp_path / "store")
-    arrivals = Arrivals(expected.folder, tmp_path)
+def test_topic_posts_are_appended_once_across_restarts(spark, few, tmp_path):
+    path = str(tmp_path / "store")
+    arrivals = Arrivals(few.folder, tmp_path)
     for quarters in (1, 0, 3):
         arrivals.deliver("social_posts", quarters)
         posts.append_topic_posts(arrivals.stream(spark, "social_posts"), path).awaitTermination()
-    assert_rows(posts.read_topic_posts(spark, path), expected.rows("stream_topic_posts"))
+    assert_rows(posts.read_topic_posts(spark, path), few.rows("stream_topic_posts"))

@@ -82,6 +82,7 @@ def test_keywords_apply_to_one_run_and_output_is_replaced(spark, inputs, tmp_pat
         return [(row["product_id"], row["total_likes"]) for row in read_output(tmp_path)]
 
     assert totals(["BUGGY"]) == [("01", "5")]
+    assert totals(["BUGGY", "ram", *(f"word{number}" for number in range(300))]) == [("01", "5")]
     assert totals(["sailing"]) == []
     assert open_dashboard(spark, str(tmp_path)).view.isEmpty()
     assert totals([" ", None]) == totals(None) != [("01", "5")]

@@ -48,7 +48,7 @@ def candidate_frame(spark, texts):
 def test_common_lengths_equal_the_textbook_table(pairs):
     left, right = (np.array(side, object) for side in zip(*pairs))
     expected = [brute_force.lcs_by_table(*pair) for pair in pairs]
-    assert subsequence.common_length(left, right).tolist() == expected
+    assert subsequence.common_length(subsequence.pair_up(left, right)).tolist() == expected
     assert [brute_force.lcs(*pair) for pair in pairs] == expected
 
 
