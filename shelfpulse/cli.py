@@ -100,7 +100,7 @@ def _show(rows: DataFrame, limit: int = 20) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfpulse", description=sys.modules[__package__].__doc__)
+    parser = argparse.ArgumentParser(prog="shelfpulse", description="Market research batch jobs.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
     def job(name: str, run: Callable) -> argparse.ArgumentParser:

@@ -189,7 +189,9 @@ class Scorer:
             bars = np.maximum(bars, scores)
             needed = part.evidence(bars, stretch, *sizes)
             live = (characters >= needed[0]) & (bigrams >= needed[1]) & (scores < part.top)
-            pairs = pair_up(left.forms[part.form][rows[live]], right.forms[part.form][columns[live]])
+            pairs = pair_up(
+                left.forms[part.form][rows[live]], right.forms[part.form][columns[live]]
+            )
             common, total = part.measure.fraction(pairs, bars[live] / part.top)
             scores[live] = np.maximum(scores[live], 2 * part.top * common / total)
         return scores

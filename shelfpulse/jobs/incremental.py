@@ -31,7 +31,9 @@ def _merge_offers(sightings: DataFrame) -> DataFrame:
 
 
 def _merge_attempts(attempts: DataFrame) -> DataFrame:
-    last_tried = latest("run_no, page_row_id", "outcome", "page_row_id", "run_no", "source_url", "fields")
+    last_tried = latest(
+        "run_no, page_row_id", "outcome", "page_row_id", "run_no", "source_url", "fields"
+    )
     return attempts.groupBy("tax_id").agg(*last_tried, *summed("attempts"))
 
 
@@ -79,7 +81,8 @@ def add_links(store: Store, links: DataFrame, *extra: Column) -> DataFrame:
         pair = ["product_id", "post_id"]
         repeats = lookup_join(earlier, links.select(*pair).distinct(), pair, "left_semi")
         repeats = repeats.selectExpr(*pair, "true AS counted").distinct()
-        links = lookup_join(links, repeats, pair).withColumn("post_id", F.expr("if(counted, NULL, post_id)"))
+        uncounted_id = F.expr("if(counted, NULL, post_id)")
+        links = lookup_join(links, repeats, pair).withColumn("post_id", uncounted_id)
     return mart.engagement(links, *extra)
 
 
@@ -90,7 +93,8 @@ def upsert_offers(store_path: str, load: str, offers: DataFrame) -> DataFrame:
     """
     store = Store(offers.sparkSession, store_path)
     if not store.has_load(load):
-        sightings = offers.where("url IS NOT NULL").withColumn("price", to_number("price")).selectExpr(
+        priced = offers.where("url IS NOT NULL").withColumn("price", to_number("price"))
+        sightings = priced.selectExpr(
             "url", "row_id", "product_id", "price", "currency", "marketplace",
             "exported_at AS first_seen_at", "exported_at AS last_seen_at", "1L AS times_seen",
         )
@@ -118,7 +122,8 @@ def resume_lookups(
         if (before := store.read(LOOKUPS)) is not None:
             ids = ids.join(before.where("outcome = 'ok'"), "tax_id", "left_anti")
         untried = ids.selectExpr("tax_id", "'no_page' AS outcome", "0L AS attempts")
-        tried = _attempts(ids, registry.pages_by_id(pages, search_url)).withColumn("run_no", F.lit(run_no))
+        tried = _attempts(ids, registry.pages_by_id(pages, search_url))
+        tried = tried.withColumn("run_no", F.lit(run_no))
         store.upsert(LOOKUPS, tried.unionByName(untried, allowMissingColumns=True))
         store.commit("run", run_no)
     lookups = store.read(LOOKUPS)
@@ -131,6 +136,10 @@ def _attempts(ids: DataFrame, pages: DataFrame) -> DataFrame:
     """Each id's judged pages up to and including the first good one."""
     judged = registry.judge(lookup_join(pages, ids, "tax_id", "left_semi"))
     judged = materialize(judged.select("tax_id", "page_row_id", "outcome", "source_url", "fields"))
-    wins = judged.where("outcome = 'ok'").groupBy("tax_id").agg(F.min("page_row_id").alias("won_at"))
+    wins = (
+        judged.where("outcome = 'ok'")
+        .groupBy("tax_id")
+        .agg(F.min("page_row_id").alias("won_at"))
+    )
     tried = lookup_join(judged, wins, "tax_id").where("won_at IS NULL OR page_row_id <= won_at")
     return tried.drop("won_at").withColumn("attempts", F.lit(1))

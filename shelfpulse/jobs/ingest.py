@@ -30,7 +30,9 @@ def ingest_exports(
     checked = materialize(checked if tables else checked.drop("table"))
     outputs = {name: LOADERS[name](checked) for name in tables}
     outputs["quarantine"] = exports.rejected(checked)
-    writes = [partial(write_parquet, rows, f"{output_dir}/{name}") for name, rows in outputs.items()]
+    writes = [
+        partial(write_parquet, rows, f"{output_dir}/{name}") for name, rows in outputs.items()
+    ]
     written = dict(zip(outputs, run_together(files.sparkSession, *writes)))
     verdicts = checked.select("file_id", "dataset", "verdict", "missing_columns", "record_count")
     return {**written, "verdicts": verdicts}
@@ -43,7 +45,7 @@ def ingest_workbooks(
     key: str = "tax_id",
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows of one sheet of every workbook; files without it are listed as CSV with the reason."""
+    """The rows of one sheet of every workbook; rejected files and reasons are written as CSV."""
     scanned = materialize(scan_sheets(workbooks, sheet, key))
     write_csv(rejected_workbooks(scanned), rejected_path)
     return sheet_table(scanned, columns)

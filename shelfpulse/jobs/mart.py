@@ -38,7 +38,9 @@ class Dashboard:
 
     def write(self, output_dir: str) -> None:
         """Write every panel as CSV into a folder of its name."""
-        writes = [partial(write_csv, rows, f"{output_dir}/{name}") for name, rows in self.panels.items()]
+        writes = [
+            partial(write_csv, rows, f"{output_dir}/{name}") for name, rows in self.panels.items()
+        ]
         run_together(self.view.sparkSession, *writes)
 
 
@@ -61,9 +63,12 @@ def build_product_mart(
     """
     posts = read_dataset(spark, posts_path, "mart_posts")
     offers = read_dataset(spark, catalog_path, "mart_catalog", ordered=True)
-    matches = read_dataset(spark, image_matches_path, "mart_matches") if image_matches_path else None
+    matches = None
+    if image_matches_path:
+        matches = read_dataset(spark, image_matches_path, "mart_matches")
+    as_of = as_of or datetime.now(UTC)
     matcher = likely_matches if approximate else best_matches
-    mart = product_mart(posts, offers, matches, as_of or datetime.now(UTC), keywords, threshold, matcher)
+    mart = product_mart(posts, offers, matches, as_of, keywords, threshold, matcher)
     return write_mart(mart, output_path)
 
 

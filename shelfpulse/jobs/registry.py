@@ -20,7 +20,7 @@ PAGE_COLUMNS = ("row_id", "request_url", "final_url", "status", "html")
 
 @dataclass(frozen=True)
 class Enrichment:
-    """The input ``rows`` as ``registry.enrich`` gives them, their ``wide`` form, and ``outcomes``."""
+    """The ``rows`` from ``registry.enrich``, their ``wide`` form as written, and ``outcomes``."""
 
     rows: DataFrame
     wide: DataFrame

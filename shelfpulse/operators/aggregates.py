@@ -24,7 +24,7 @@ def summed(*columns: str) -> list[Column]:
 
 
 def latest(order: str, *columns: str) -> list[Column]:
-    """Aggregates that take each column from the row that is last by the SQL expression ``order``."""
+    """Aggregates that take each column from the last row by the SQL expressions in ``order``."""
     return [F.expr(f"max_by({name}, ({order})) AS {name}") for name in columns]
 
 
@@ -38,11 +38,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame
     return _pick_per_key("max_by", rows, keys, order)
 
 
-def _pick_per_key(pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _pick_per_key(
+    pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """One aggregate per column, so that the optimizer can prune those that go unused."""
     ordered = rows.selectExpr("*", f"({', '.join(order)}) AS _order")
     rest = (quoted(name) for name in rows.columns if name not in keys)
-    return ordered.groupBy(*keys).agg(*(F.expr(f"{pick}({name}, _order) AS {name}") for name in rest))
+    picks = [F.expr(f"{pick}({name}, _order) AS {name}") for name in rest]
+    return ordered.groupBy(*keys).agg(*picks)
 
 
 def summarize(
@@ -75,7 +78,9 @@ def summarize(
     # Sorting a list is several times faster than Spark's median when most keys are small.
     gathered = [f"sort_array(collect_list(double({values}))) AS _sorted", f"{known} AS median"]
     if smallest_of:
-        gathered.append(f"slice(sort_array(collect_set({lowest})), 1, {smallest_count}) AS smallest")
+        gathered.append(
+            f"slice(sort_array(collect_set({lowest})), 1, {smallest_count}) AS smallest"
+        )
     middle = "get(_sorted, (size(_sorted) - 1) >> 1) / 2 + get(_sorted, size(_sorted) >> 1) / 2"
     grouped = rows.groupBy(*keys).agg(*aggregates, *map(F.expr, gathered))
     return grouped.withColumn("median", F.expr(f"coalesce(median, {middle})")).drop("_sorted")

@@ -42,7 +42,8 @@ class GramIndex:
         for rows in similar_sized(np.log2(sizes + 32).astype(int), sizes, words, WORDS_PER_STEP):
             slots = np.arange(sizes[rows].max())[:, None]
             by_slot = numbers[np.where(slots < sizes[rows], starts[rows] + slots, -1)]
-            for plane, bits in zip(planes, _add_bits(self.holders.take(n, axis=0) for n in by_slot)):
+            sums = _add_bits(self.holders.take(slot, axis=0) for slot in by_slot)
+            for plane, bits in zip(planes, sums):
                 plane[rows] = bits
         return planes
 

@@ -62,4 +62,5 @@ def _with_key_offsets(ranged: DataFrame, totals: DataFrame, keys: Sequence[str])
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     part = F.struct("_range", *keys)
     offsets = totals.select(part.alias("_part"), F.sum("_total").over(earlier).alias("_offset"))
-    return ranged.join(F.broadcast(offsets.dropna(subset="_offset")), part == F.col("_part"), "left")
+    continued = offsets.where("_offset IS NOT NULL")
+    return ranged.join(F.broadcast(continued), part == F.col("_part"), "left")

@@ -132,12 +132,7 @@ def _with_bars(texts: DataFrame, catalog: DataFrame, scorer: Scorer, threshold:
     floor = scorer.floor
     if floor is None or floor.top < threshold:
         return queries.selectExpr("text", "bigint(NULL) AS row_id", f"double({threshold}) AS score")
-    # One row per token and text length, however many candidates hold the token.
-    holders = (
-        catalog.select(_tokens(), F.length("text").alias("size"), "row_id")
-        .groupBy(F.col("token").alias("held"), "size")
-        .agg(F.min("row_id").alias("row_id"))
-    )
+    holders = _first_holders(catalog, floor.stretch)
     stretch = F.expr("greatest(own_size, size) / least(own_size, size)")
     tokens = queries.withColumn("own_size", F.length("text")).select("*", _tokens())
     return (
@@ -148,6 +143,23 @@ def _with_bars(texts: DataFrame, catalog: DataFrame, scorer: Scorer, threshold:
     )
 
 
+def _first_holders(catalog: DataFrame, stretch: tuple[float, float]) -> DataFrame:
+    """The few candidates per token that can be the first for a text of some length.
+
+    Sizes in one band suit overlapping ranges of text lengths. A size is therefore needless if
+    both a smaller and a larger one of its band have an earlier candidate.
+    """
+    sizes = (
+        catalog.select(_tokens(), F.length("text").alias("size"), "row_id")
+        .groupBy(F.col("token").alias("held"), "size")
+        .agg(F.min("row_id").alias("row_id"))
+    )
+    band = f"PARTITION BY held, floor(log({stretch[1] / stretch[0]}, size))"
+    earliest = [f"min(row_id) OVER ({band} ORDER BY size {way})" for way in ("ASC", "DESC")]
+    needed = sizes.withColumn("needed", F.expr(f"row_id IN ({', '.join(earliest)})"))
+    return needed.where("needed").drop("needed")
+
+
 def _winners(queries: DataFrame, found: DataFrame, catalog: DataFrame) -> DataFrame:
     best = first_per_key(queries.dropna().union(found), ["text"], "-score", "row_id")
     return lookup_join(best, catalog.withColumnRenamed("text", "winner"), "row_id").drop("row_id")
@@ -158,11 +170,15 @@ def _keyed_by_length(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "floor(4 * log2(length(text))) AS key")
 
 
-def _length_blocks(queries: tiles.Sizes, candidates: tiles.Sizes, reach: float) -> list[tiles.Block]:
+def _length_blocks(
+    queries: tiles.Sizes, candidates: tiles.Sizes, reach: float
+) -> list[tiles.Block]:
     blocks = []
     for keys in _pack(candidates, tiles.SHARD_WEIGHT):
         low, high = candidates[keys[0]].shortest / reach, candidates[keys[-1]].longest * reach
-        near = [key for key, size in queries.items() if size.longest >= low and size.shortest <= high]
+        near = [
+            key for key, size in queries.items() if size.longest >= low and size.shortest <= high
+        ]
         blocks.append(tiles.Block(keys, near))
     return blocks
 
@@ -211,6 +227,8 @@ def _search_links(
             partners[rows] = np.where(partners[rows] < 0, columns, partners[rows])
             roots = smallest_connected(partners[rows], columns, roots)
         linked = partners >= 0
-        yield pa.record_batch({"a": batch["text"].filter(linked), "b": members.take(partners[linked])})
+        yield pa.record_batch(
+            {"a": batch["text"].filter(linked), "b": members.take(partners[linked])}
+        )
     merged = np.flatnonzero(roots != np.arange(len(roots)))
     yield pa.record_batch({"a": members.take(merged), "b": members.take(roots[merged])})

@@ -26,9 +26,9 @@ _WORDS = "explode(array_union(coalesce(words, array()), array(''))) AS word"
 
 
 def learn_votes(examples: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """Learn to predict each ``targets`` column from the array ``words``; null labels are skipped."""
-    labelled = examples.unpivot("words", list(targets), "target", "label").where("label IS NOT NULL")
-    uses = labelled.selectExpr("target", _WORDS, "label")
+    """Learn each ``targets`` column from the array ``words``, skipping null labels."""
+    labelled = examples.unpivot("words", list(targets), "target", "label")
+    uses = labelled.where("label IS NOT NULL").selectExpr("target", _WORDS, "label")
     counts = materialize(uses.groupBy("target", "word", "label").count())
     totals = counts.groupBy("target", "word").agg(
         F.expr("sum(count) AS total"), F.expr("max(count) AS most")
@@ -37,7 +37,8 @@ def learn_votes(examples: DataFrame, targets: Sequence[str]) -> DataFrame:
         lookup_join(counts, totals, ["target", "word"], "inner")
         .withColumn("share", F.expr(f"count / (total + {DOUBT})"))
         .where(f"if(word = '', count = most, share >= {MIN_SHARE})")
-        .selectExpr("target", "word", "label", f"if(word = '', 0, pow(share, {SHARPNESS})) AS weight")
+        .withColumn("weight", F.expr(f"if(word = '', 0, pow(share, {SHARPNESS}))"))
+        .select("target", "word", "label", "weight")
     )
 
 
@@ -50,9 +51,9 @@ def predict(rows: DataFrame, votes: DataFrame, targets: Sequence[str]) -> DataFr
     ballots = lookup_join(identified, votes, "word")
     # Whole numbers add up alike in any order, so equal texts always get equal predictions.
     tally = F.expr("sum(bigint(weight * 1e9)) AS tally")
+    best = "min_by(label, (-tally, label))"
     winners = [
-        F.expr(f"min_by(label, (-tally, label)) FILTER (WHERE target = '{name}')").alias(f"predicted_{name}")
-        for name in targets
+        F.expr(f"{best} FILTER (WHERE target = '{name}') AS predicted_{name}") for name in targets
     ]
     tallies = ballots.groupBy("row", "target", "label").agg(tally)
     return tallies.groupBy("row").agg(*winners).select("row.*", "*").drop("row")

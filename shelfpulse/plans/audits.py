@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.coerce import to_instant, to_number
 from shelfpulse.functions.keywords import extract_attributes
 from shelfpulse.functions.text import distinct_hashtags, has_text, normalize_text
-from shelfpulse.operators.aggregates import last_per_key
+from shelfpulse.operators.aggregates import last_per_key, summed
 from shelfpulse.operators.columns import compute_once
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.plans import catalog, linking, mart
@@ -36,7 +36,10 @@ def column_quality(
                    count({name}) AS readable_count, count_if({name} < 0) AS negative_count)"""
         for name in values
     ]
-    return probed.selectExpr(f"array({', '.join(profiles)}) AS profiles").select(F.inline("profiles"))
+    return (
+        probed.selectExpr(f"array({', '.join(profiles)}) AS profiles")
+        .select(F.inline("profiles"))
+    )
 
 
 def match_integrity(
@@ -61,7 +64,9 @@ def match_integrity(
 
 def link_funnel(posts: DataFrame, offers: DataFrame, matches: DataFrame) -> DataFrame:
     """Per platform, how many post rows are on topic and how they get their product."""
-    flagged = linking.with_image_flag(with_text_blob(posts).withColumn("topic", is_on_topic()), matches)
+    flagged = linking.with_image_flag(
+        with_text_blob(posts).withColumn("topic", is_on_topic()), matches
+    )
     open_text = F.expr("if(topic AND NOT shows_product, text_blob, NULL) AS text_blob")
     counted = materialize(flagged.groupBy("platform", "topic", "shows_product", open_text).count())
     return linking.with_text_match(counted, offers).groupBy("platform").agg(
@@ -85,7 +90,9 @@ def threshold_sweep(
     """
     topic = materialize(on_topic(posts).select("image_id", "text_blob"))
     matched = linking.with_text_match(topic, offers, min(thresholds))
-    counted = linking.with_image_flag(matched.groupBy("image_id", "product_id", "score").count(), matches)
+    counted = linking.with_image_flag(
+        matched.groupBy("image_id", "product_id", "score").count(), matches
+    )
     pictured = linking.image_products(matches).withColumn("agrees", F.lit(True))
     rows = [
         f"""struct({threshold} AS threshold,
@@ -132,19 +139,24 @@ def deduplicated_engagement(posts: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
     def per_image(frame: DataFrame) -> DataFrame:
-        return frame.where("topic").groupBy("image_id").agg(
-            F.expr("count(*) AS posts"), F.expr("sum(likes) AS likes"), F.expr("sum(comments) AS comments")
-        )
+        by_image = frame.where("topic").groupBy("image_id")
+        return by_image.agg(F.expr("count(*) AS posts"), *summed("likes", "comments"))
 
     latest = last_per_key(rows.where("post_id IS NOT NULL"), ["post_id"], "row_id")
-    once = per_image(latest).join(linking.best_image_products(matches), "image_id").groupBy("product_id").agg(
-        F.expr("sum(posts) AS num_posts"),
-        F.expr("sum(likes) AS total_likes"),
-        F.expr("sum(comments) AS total_comments"),
+    once = (
+        per_image(latest)
+        .join(linking.best_image_products(matches), "image_id")
+        .groupBy("product_id")
+        .agg(
+            F.expr("sum(posts) AS num_posts"),
+            F.expr("sum(likes) AS total_likes"),
+            F.expr("sum(comments) AS total_comments"),
+        )
     )
-    raw = lookup_join(mart.counted_matches(matches), per_image(rows), "image_id", "inner")
-    raw = raw.groupBy("product_id").agg(
-        F.expr("sum(posts * copies) AS raw_rows"), F.expr("sum(likes * copies) AS raw_likes")
+    raw = (
+        lookup_join(mart.counted_matches(matches), per_image(rows), "image_id", "inner")
+        .groupBy("product_id")
+        .agg(F.expr("sum(posts * copies) AS raw_rows"), F.expr("sum(likes * copies) AS raw_likes"))
     )
     return once.join(raw, "product_id")
 
@@ -169,4 +181,7 @@ def attribute_demand(posts: DataFrame, offers: DataFrame) -> DataFrame:
         .groupBy(normalize_text("category").alias("product_category"), "attribute")
         .agg(F.expr("count(DISTINCT product_id) AS product_count"))
     )
-    return demand.join(supply, ["product_category", "attribute"], "left").fillna({"product_count": 0})
+    return (
+        demand.join(supply, ["product_category", "attribute"], "left")
+        .fillna({"product_count": 0})
+    )

@@ -88,7 +88,8 @@ def price_summary(offers: DataFrame) -> DataFrame:
         median_of="price",
     )
     return summary.selectExpr(
-        "product_id", "price_min", "median AS price_median", "price_max", "avg_rating", "example_url"
+        "product_id", "price_min", "median AS price_median", "price_max", "avg_rating",
+        "example_url",
     )
 
 
@@ -101,7 +102,9 @@ def medians_by_currency(offers: DataFrame) -> DataFrame:
 
 def price_outliers(offers: DataFrame, factor: float = 10) -> DataFrame:
     """The offers priced ``factor`` times above or below their product's median in that currency."""
-    priced = offers.select("row_id", "product_id", "currency", "url", to_number("price").alias("price"))
+    priced = offers.select(
+        "row_id", "product_id", "currency", "url", to_number("price").alias("price")
+    )
     medians = medians_by_currency(offers).where("catalog_median > 0")
     return (
         lookup_join(priced, medians, ["product_id", "currency"], "inner")
@@ -146,7 +149,10 @@ def conflicts(
 ) -> DataFrame:
     """The fields on which a product's offers disagree beyond case and spacing, and the majority."""
     values = identified(offers).unpivot("product_id", list(fields), "field_name", "value")
-    counts = values.groupBy("product_id", "field_name", normalize_text("value").alias("value")).count()
+    counts = (
+        values.groupBy("product_id", "field_name", normalize_text("value").alias("value"))
+        .count()
+    )
     return (
         counts.where("value != ''")
         .groupBy("product_id", "field_name")

@@ -39,7 +39,10 @@ def product_identities(offers: DataFrame) -> DataFrame:
 
 def brand_spellings(brands: DataFrame, threshold: float = SPELLING_THRESHOLD) -> DataFrame:
     """Groups similar spellings in the column ``brand``; the most used one is the standard."""
-    counted = brands.groupBy(normalize_text("brand").alias("brand")).agg(F.expr("count(*) AS row_count"))
+    counted = (
+        brands.groupBy(normalize_text("brand").alias("brand"))
+        .agg(F.expr("count(*) AS row_count"))
+    )
     counted = materialize(counted).where("brand != ''")
     links = similarity_links(counted.select("brand"), RATIO, threshold)
     standard = F.expr("min_by(brand, (-row_count, brand)) AS standard_brand")

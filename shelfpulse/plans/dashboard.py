@@ -87,7 +87,9 @@ def facet_totals(view: DataFrame) -> DataFrame:
     blank = view.sparkSession.range(1, numPartitions=1).select()
     cube = view.unionByName(blank, allowMissingColumns=True).cube("category", "brand")
     totals = cube.agg(
-        F.expr("elt(int(grouping_id()) + 1, 'category_brand', 'category', 'brand', 'all') AS level"),
+        F.expr(
+            "elt(int(grouping_id()) + 1, 'category_brand', 'category', 'brand', 'all') AS level"
+        ),
         F.expr("count(num_posts) AS total_products"),
         F.expr("coalesce(sum(num_posts), 0) AS total_posts"),
         F.expr("coalesce(sum(total_likes), 0) AS total_likes"),
@@ -137,7 +139,11 @@ def top_categories(view: DataFrame, limit: int = 10) -> DataFrame:
 
 def top_brands(view: DataFrame, limit: int = 10) -> DataFrame:
     """Within each category, the brands whose products have the most posts."""
-    posts = view.dropna(subset=["category", "brand"]).groupBy("category", "brand").agg(_summed_posts())
+    posts = (
+        view.dropna(subset=["category", "brand"])
+        .groupBy("category", "brand")
+        .agg(_summed_posts())
+    )
     ranked = top_rows(posts, [F.desc("num_posts"), "brand"], limit, ["category"])
     return ranked.select("category", "rank", "brand", "num_posts")
 

@@ -35,12 +35,14 @@ def json_cells(files: DataFrame) -> DataFrame:
 
 
 def check(files: DataFrame) -> DataFrame:
-    """Add each file's parsed ``table``, its ``verdict``, ``missing_columns`` and ``record_count``."""
+    """Add each file's parsed ``table``, ``verdict``, ``missing_columns`` and ``record_count``."""
     table = F.coalesce(
         F.when(is_csv(), csv_table("content")), json_table(F.when(is_json(), F.col("content")))
     )
-    required = " ".join(f"WHEN '{name}' THEN array{names}" for name, names in REQUIRED_COLUMNS.items())
-    missing = f"array_join(sort_array(array_except(CASE dataset {required} END, table.columns)), ',')"
+    required = " ".join(
+        f"WHEN '{name}' THEN array{names}" for name, names in REQUIRED_COLUMNS.items()
+    )
+    missing = f"sort_array(array_except(CASE dataset {required} END, table.columns))"
     verdict = (
         F.when(~is_csv() & ~is_json(), "unsupported_format")
         .when(F.isnull("table"), "unreadable")
@@ -49,15 +51,18 @@ def check(files: DataFrame) -> DataFrame:
     )
     return (
         compute_once(files, "table", table)
-        .withColumn("missing_columns", F.expr(f"nullif({missing}, '')"))
-        .withColumns({"verdict": verdict, "record_count": F.expr("bigint(array_size(table.records))")})
+        .withColumn("missing_columns", F.expr(f"nullif(array_join({missing}, ','), '')"))
+        .withColumn("verdict", verdict)
+        .withColumn("record_count", F.expr("bigint(array_size(table.records))"))
     )
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The files that cannot be loaded, whole and with the reason."""
     refused = checked.where("verdict != 'ok'")
-    return refused.select("file_id", "file_name", "dataset", "verdict", "missing_columns", "content")
+    return refused.select(
+        "file_id", "file_name", "dataset", "verdict", "missing_columns", "content"
+    )
 
 
 def posts(checked: DataFrame) -> DataFrame:
@@ -107,7 +112,9 @@ def _records(checked: DataFrame, *datasets: str) -> DataFrame:
     return (
         checked.where((F.col("verdict") == "ok") & F.col("dataset").isin(*datasets))
         .selectExpr("file_id", "dataset", "table.columns", "posexplode(table.records)")
-        .selectExpr("file_id", "dataset", "pos + 1 AS record_no", "map_from_arrays(columns, col) AS cells")
+        .selectExpr(
+            "file_id", "dataset", "pos + 1 AS record_no", "map_from_arrays(columns, col) AS cells"
+        )
     )
 
 

@@ -48,18 +48,21 @@ def post_products(posts: DataFrame, offers: DataFrame, matches: DataFrame) -> Da
     predicted, and the most pictured product that has them is chosen.
     """
     described = catalog.first_offers(offers, *catalog.DESCRIPTION)
-    products = materialize(described.select("product_id", _words(*catalog.DESCRIPTION), *map(_label, TRAITS)))
+    traits = [_label(trait) for trait in TRAITS]
+    products = materialize(described.select("product_id", _words(*catalog.DESCRIPTION), *traits))
     rows = materialize(_with_pictured_product(on_topic(posts), matches, products.drop("words")))
     examples = rows.where(~_held_out()).drop("row_id").unionByName(products)
-    unseen = rows.where(_held_out()).selectExpr("row_id", "product_id AS pictured", "words")
-    wishes = predict(unseen, learn_votes(examples, TRAITS), TRAITS).select("*", _profiles("predicted_"))
+    unseen = rows.where(_held_out()).selectExpr("row_id", "product_id AS label", "words")
+    predicted = predict(unseen, learn_votes(examples, TRAITS), TRAITS)
 
-    ranked = examples.groupBy("product_id", *TRAITS).count().select("product_id", "count", _profiles())
-    favourites = first_per_key(ranked, ["profile"], "-count", "product_id").select("profile", "product_id")
+    offered = examples.groupBy("product_id", *TRAITS).count().select("*", _profiles())
+    favourites = first_per_key(offered, ["profile"], "-count", "product_id")
+    wanted = predicted.select("row_id", "label", _profiles("predicted_"))
+    closest = F.expr("min_by(product_id, level) FILTER (WHERE product_id IS NOT NULL)")
     return (
-        lookup_join(wishes, favourites, "profile")
-        .groupBy("row_id", F.col("pictured").alias("label"))
-        .agg(F.expr("min_by(product_id, level) FILTER (WHERE product_id IS NOT NULL) AS predicted_product_id"))
+        lookup_join(wanted, favourites.select("profile", "product_id"), "profile")
+        .groupBy("row_id", "label")
+        .agg(closest.alias("predicted_product_id"))
     )
 
 
@@ -67,7 +70,9 @@ def listing_categories(listings: DataFrame, offers: DataFrame) -> DataFrame:
     """Predict each listing's category with a model of the catalog, and fill the missing ones."""
     evidence = _words("product_name", "brand", "model")
     votes = learn_votes(offers.select(evidence, _label("category")), ["category"])
-    predicted = predict(listings.select("row_id", _label("category"), evidence), votes, ["category"])
+    predicted = predict(
+        listings.select("row_id", _label("category"), evidence), votes, ["category"]
+    )
     return predicted.withColumn("filled_category", F.coalesce("category", "predicted_category"))
 
 

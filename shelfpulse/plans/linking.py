@@ -49,7 +49,10 @@ def with_image_flag(posts: DataFrame, matches: DataFrame) -> DataFrame:
 
 def best_image_products(matches: DataFrame) -> DataFrame:
     """Each image's most confident product; unscored matches come last, ties go to the lowest id."""
-    usable = matches.select("image_id", "product_id", "score").dropna(subset=["image_id", "product_id"])
+    usable = (
+        matches.select("image_id", "product_id", "score")
+        .dropna(subset=["image_id", "product_id"])
+    )
     # NaN sorts after every number, which is where a missing score belongs.
     doubt = "coalesce(0 - score, double('NaN'))"
     return first_per_key(usable, ["image_id"], doubt, "product_id").drop("score")
@@ -106,7 +109,7 @@ def image_link_scores(posts: DataFrame, offers: DataFrame, matches: DataFrame) -
 def closest_values(
     texts: DataFrame, offers: DataFrame, field: str, threshold: float = VALUE_THRESHOLD
 ) -> DataFrame:
-    """For each distinct ``text``, the closest ``value`` of a catalog field and a whole ``score``."""
+    """Per distinct ``text``, the closest ``value`` of a catalog field and a whole ``score``."""
     values = offers.selectExpr(f"{field} AS text", "row_id", f"{field} AS value")
     winners = best_matches(texts, values, RATIO, threshold)
     return winners.selectExpr("text", "value", "int(score) AS score")

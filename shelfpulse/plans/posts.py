@@ -31,7 +31,9 @@ MAX_LISTED_KEYWORDS = 1_000_000
 def typed(posts: DataFrame) -> DataFrame:
     """Where present, turn ``likes`` and ``comments`` into counts and ``posted_at`` into a time."""
     readers = {"likes": to_count, "comments": to_count, "posted_at": to_instant}
-    return posts.withColumns({name: readers[name](name) for name in posts.columns if name in readers})
+    return posts.withColumns(
+        {name: readers[name](name) for name in posts.columns if name in readers}
+    )
 
 
 def clean(posts: DataFrame) -> DataFrame:
@@ -59,7 +61,8 @@ def on_topic(posts: DataFrame, keywords: Iterable[str | None] | None = None) ->
     chosen = [word.lower() for word in keywords or () if word and not word.isspace()]
     posts = with_text_blob(posts)
     if len(chosen) <= MAX_COMPILED_KEYWORDS:
-        return posts.where(rules.contains_any_word("text_blob", chosen) if chosen else is_on_topic())
+        words = chosen or vocabulary.TOPIC_KEYWORDS
+        return posts.where(rules.contains_any_word("text_blob", words))
     terms = posts.sparkSession.createDataFrame(zip(chosen), "term string")
     found = with_contained_terms(posts, "text_blob", terms, "_hits")
     whole = F.exists("_hits", lambda hit: rules.contains_word("text_blob", hit))
@@ -71,7 +74,9 @@ def keywords_of_market(market_keywords: DataFrame, market: str) -> list[str]:
     listed = market_keywords.where(F.col("market") == market).select("keyword").dropna().distinct()
     keywords = sorted(keyword for (keyword,) in listed.take(MAX_LISTED_KEYWORDS + 1))
     if len(keywords) > MAX_LISTED_KEYWORDS:
-        raise InputError(f"The market {market} has over {MAX_LISTED_KEYWORDS} keywords; use market_hits")
+        raise InputError(
+            f"The market {market} has over {MAX_LISTED_KEYWORDS} keywords; use market_hits"
+        )
     return keywords
 
 
@@ -82,10 +87,13 @@ def market_hits(posts: DataFrame, market_keywords: DataFrame) -> DataFrame:
     """
     lists = market_keywords.where(F.col("market").isNotNull() & has_text("keyword"))
     lists = lists.select("market", F.lower("keyword").alias("keyword")).distinct()
-    found = with_contained_terms(with_text_blob(posts), "text_blob", lists.select("keyword"), "hits")
+    found = with_contained_terms(
+        with_text_blob(posts), "text_blob", lists.select("keyword"), "hits"
+    )
     hits = found.select("row_id", "text_blob", F.explode_outer("hits").alias("keyword"))
+    whole_words = hits.where(rules.contains_word("text_blob", "keyword"))
     return (
-        lookup_join(hits.where(rules.contains_word("text_blob", "keyword")), lists, "keyword", "inner")
+        lookup_join(whole_words, lists, "keyword", "inner")
         .groupBy("market", "row_id")
         .agg(F.sort_array(F.collect_list("keyword")).alias("keywords"))
     )
@@ -96,7 +104,10 @@ def annotate(posts: DataFrame) -> DataFrame:
 
     Tags keep their case in the signal text, which is what lets them name a model.
     """
-    parts = {"caption_clean": normalize_text("caption"), "hashtags_list": extract_hashtags("hashtags")}
+    parts = {
+        "caption_clean": normalize_text("caption"),
+        "hashtags_list": extract_hashtags("hashtags"),
+    }
     return (
         posts.withColumns(parts)
         .withColumn("signal_text", F.concat_ws(" ", "caption_clean", "hashtags_list"))

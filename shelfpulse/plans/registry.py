@@ -25,11 +25,18 @@ BRANCH_DIGITS = 3
 
 NAME_LABEL = COMPANY_LABELS["company_name"]
 MAIN_LABELS = {
-    name: COMPANY_LABELS[name] for name in ("company_name", "address", "company_status", "issued_on")
+    name: COMPANY_LABELS[name] for name in (
+        "company_name",
+        "address",
+        "company_status",
+        "issued_on",
+    )
 }
 
 
-def requested_ids(rows: DataFrame, key: str = "tax_id", order: Sequence[str] = ("row_id",)) -> DataFrame:
+def requested_ids(
+    rows: DataFrame, key: str = "tax_id", order: Sequence[str] = ("row_id",)
+) -> DataFrame:
     """The distinct trimmed, non-blank ids, with their row count and where each is first seen."""
     ids = rows.groupBy(trim_text(quoted(key)).alias("tax_id")).agg(
         F.count("*").alias("lookup_rows"), F.min(F.struct(*order)).alias("first_seen")
@@ -40,7 +47,10 @@ def requested_ids(rows: DataFrame, key: str = "tax_id", order: Sequence[str] = (
 def with_first_page(ids: DataFrame, pages: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
     """Pair each id with the first page saved for its address, whatever that page's status."""
     saved = pages.select("request_url", "row_id", "status", "final_url", "html")
-    first = first_per_key(saved, ["request_url"], "row_id").withColumnRenamed("row_id", "page_row_id")
+    first = (
+        first_per_key(saved, ["request_url"], "row_id")
+        .withColumnRenamed("row_id", "page_row_id")
+    )
     addressed = ids.withColumn("request_url", F.concat(F.lit(search_url), "tax_id"))
     # Pages compress so well that they can pass for a small table, but must never be broadcast.
     return addressed.join(first.hint("merge"), "request_url", "left")
@@ -61,7 +71,7 @@ def judge(paired: DataFrame) -> DataFrame:
     """
     page = parse_page(F.expr("if(status = 200, html, NULL)"))
     pairs = f"""
-        filter(array_prepend(page.pairs, named_struct('label', '{NAME_LABEL}', 'value', page.heading)),
+        filter(array_prepend(page.pairs, struct('{NAME_LABEL}' AS label, page.heading AS value)),
                pair -> pair.value IS NOT NULL AND pair.label NOT IN ('tax_id', 'source_url'))
     """
     outcome = """
@@ -153,7 +163,9 @@ def label_usage(lookups: DataFrame) -> DataFrame:
 def label_catalog(lookups: DataFrame) -> DataFrame:
     """The labels numbered in the order in which they become columns of the enriched table."""
     numbered = with_position(label_usage(lookups), ["first_seen"], name="column_no")
-    return numbered.selectExpr("label", "int(column_no) AS column_no", "company_count", "filled_count")
+    return numbered.selectExpr(
+        "label", "int(column_no) AS column_no", "company_count", "filled_count"
+    )
 
 
 def enrich(rows: DataFrame, lookups: DataFrame, key: str = "tax_id") -> DataFrame:

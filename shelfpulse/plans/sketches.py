@@ -68,7 +68,9 @@ def rolling_reach(posts: DataFrame, days: int = 90) -> DataFrame:
     return (
         entries.withColumns({"post_rows": new_rows + F.zeroifnull(old_rows), **estimates})
         .where("arriving AND day IS NOT NULL")
-        .selectExpr("product_category", "date_from_unix_date(day) AS post_day", "post_rows", *sketches)
+        .selectExpr(
+            "product_category", "date_from_unix_date(day) AS post_day", "post_rows", *sketches
+        )
     )
 
 

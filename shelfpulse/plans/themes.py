@@ -20,7 +20,9 @@ MIN_WORD_POSTS = 3
 MIN_WORD_SHARE = 0.6
 
 
-def discover_themes(posts: DataFrame, themes: int = 24, shown_words: int = 6, seed: int = 7) -> DataFrame:
+def discover_themes(
+    posts: DataFrame, themes: int = 24, shown_words: int = 6, seed: int = 7
+) -> DataFrame:
     """Cluster the posts that neither category rule recognizes, and describe each theme.
 
     Only words that are mostly found in such posts count, which removes brands, stop words and
@@ -39,16 +41,22 @@ def discover_themes(posts: DataFrame, themes: int = 24, shown_words: int = 6, se
     )
     vocabulary = _telling_words(rows)
     telling = F.array_intersect("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    assigned = _assign(rows.where("unrecognized").withColumn("words", telling), vocabulary, themes, seed)
+    assigned = _assign(
+        rows.where("unrecognized").withColumn("words", telling), vocabulary, themes, seed
+    )
 
     uses = assigned.selectExpr("theme", "explode(words) AS word").groupBy("theme", "word").count()
-    typical = top_rows(uses, [F.desc("count"), "word"], shown_words, ["theme"]).groupBy("theme").agg(
-        F.expr("sort_array(collect_list((rank, word))).word AS typical_words")
+    # A word is typical if the theme uses it often and other themes seldom do.
+    uses = uses.selectExpr("*", "count / sum(count) OVER (PARTITION BY word) * count AS weight")
+    typical = (
+        top_rows(uses, [F.desc("weight"), "word"], shown_words, ["theme"])
+        .groupBy("theme")
+        .agg(F.expr("sort_array(collect_list((rank, word))).word AS typical_words"))
     )
     sizes = assigned.groupBy("theme").agg(
         F.expr("count(*) AS post_rows"),
         F.expr("count_if(on_topic) / count(*) AS on_topic_share"),
-        F.expr("sum(likes) AS total_likes"),
+        F.expr("percentile_approx(likes, 0.5) AS typical_likes"),
         F.expr("min(row_id) AS example_row_id"),
     )
     described = sizes.join(typical, "theme", "left")

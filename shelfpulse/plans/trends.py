@@ -26,7 +26,8 @@ from shelfpulse.vocabulary import UNKNOWN
 MATCH_THRESHOLD = 75
 
 POPULARITY_SIGNALS = (
-    "product_key", "product_category", "brand", "model", "attributes", "post_id", "likes", "comments",
+    "product_key", "product_category", "brand", "model", "attributes", "post_id", "likes",
+    "comments",
 )
 ALL_SIGNALS = ("row_id", "posted_at", *POPULARITY_SIGNALS)
 
@@ -72,7 +73,9 @@ def popularity(signals: DataFrame) -> DataFrame:
 
 def post_ids(signals: DataFrame) -> DataFrame:
     """The posts of each key as numbered rows, since a list per key would have no bound."""
-    numbered = with_position(signals.select("product_key", "row_id", "post_id"), ["row_id"], ["product_key"])
+    numbered = with_position(
+        signals.select("product_key", "row_id", "post_id"), ["row_id"], ["product_key"]
+    )
     return numbered.select("product_key", "position", "post_id")
 
 
@@ -86,11 +89,15 @@ def growth(signals: DataFrame, recent_months: int = 3, prior_months: int = 3) ->
     return growth_over(signals.withColumn("posts", F.lit(1)), periods)
 
 
-def comparison_periods(dated: DataFrame, recent_months: int = 3, prior_months: int = 3) -> Periods | None:
+def comparison_periods(
+    dated: DataFrame, recent_months: int = 3, prior_months: int = 3
+) -> Periods | None:
     """The two periods that hang on the latest ``posted_at``, if there is one."""
     latest = dated.agg(F.max("posted_at").alias("latest"))
     recent = latest.select(months_before("latest", recent_months).alias("start"))
-    starts = recent.select(F.unix_micros("start"), F.unix_micros(months_before("start", prior_months)))
+    starts = recent.select(
+        F.unix_micros("start"), F.unix_micros(months_before("start", prior_months))
+    )
     periods = Periods(*starts.first())
     return None if periods.recent is None else periods
 
@@ -144,9 +151,14 @@ def share_of_voice(signals: DataFrame) -> DataFrame:
         adjacent = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
         return F.when(adjacent, F.lag(value).over(by_month))
 
-    totals = brands.groupBy("month_start", "product_category").agg(F.sum("post_rows").alias("total"))
+    totals = (
+        brands.groupBy("month_start", "product_category")
+        .agg(F.sum("post_rows").alias("total"))
+    )
     totals = totals.withColumn("total_before", month_before("total", "product_category"))
-    brands = brands.withColumn("rows_before", month_before("post_rows", "product_category", "brand"))
+    brands = brands.withColumn(
+        "rows_before", month_before("post_rows", "product_category", "brand")
+    )
     return lookup_join(brands, totals, ["month_start", "product_category"], "inner").selectExpr(
         "month_start", "product_category", "brand", "post_rows", "engagement",
         "post_rows / total AS share", "coalesce(rows_before, 0) / total_before AS previous_share",
@@ -160,7 +172,9 @@ def image_matches(signals: DataFrame, offers: DataFrame, post_matches: DataFrame
     """
     mappings = post_matches.where("post_id IS NOT NULL").select("post_id", "row_id", "product_id")
     latest = last_per_key(mappings, ["post_id"], "row_id").drop("row_id")
-    mapped = lookup_join(signals.select("product_key", "row_id", "post_id"), latest, "post_id", "inner")
+    mapped = lookup_join(
+        signals.select("product_key", "row_id", "post_id"), latest, "post_id", "inner"
+    )
     chosen = first_per_key(mapped, ["product_key"], "row_id").where("product_id != ''")
     named = lookup_join(chosen, catalog.first_offers(offers, "product_name"), "product_id", "inner")
     return named.selectExpr(
@@ -168,7 +182,9 @@ def image_matches(signals: DataFrame, offers: DataFrame, post_matches: DataFrame
     )
 
 
-def with_text_match(keys: DataFrame, offers: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+def with_text_match(
+    keys: DataFrame, offers: DataFrame, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
     """Add to ``popularity`` rows, read twice, the offer whose words agree best, and its score."""
     candidates = offers.select(
         token_set(catalog.match_name()).alias("text"),
@@ -189,17 +205,19 @@ def with_catalog_match(
     threshold: float = MATCH_THRESHOLD,
 ) -> DataFrame:
     """Add one match and its ``source`` to each key: by image if possible, else by text."""
+
+    def by_text(rest: DataFrame) -> DataFrame:
+        source = F.expr("if(score > 0, 'text_match', 'no_match')")
+        return with_text_match(rest, offers, threshold).withColumn("source", source)
+
     if post_matches is None:
-        post_matches = signals.selectExpr("row_id", "post_id", "'' AS product_id").limit(0)
+        return by_text(materialize(keys))
     pictured = image_matches(signals, offers, post_matches).drop("post_id")
     joined = materialize(keys.join(pictured, "product_key", "left"))
-    by_image = joined.where("catalog_id IS NOT NULL")
-    rest = joined.where("catalog_id IS NULL").drop("catalog_id", "catalog_name")
-    return by_image.selectExpr("*", "100D AS score", "'image_match' AS source").unionByName(
-        with_text_match(rest, offers, threshold).selectExpr(
-            "*", "if(score > 0, 'text_match', 'no_match') AS source"
-        )
+    by_image = joined.where("catalog_id IS NOT NULL").selectExpr(
+        "*", "100D AS score", "'image_match' AS source"
     )
+    return by_image.unionByName(by_text(joined.where("catalog_id IS NULL").select(*keys.columns)))
 
 
 def report(
@@ -234,10 +252,14 @@ def top_categories(categorized: DataFrame, top_n: int = 10) -> DataFrame:
         F.expr("sum(comments) AS total_comments"),
         F.expr("sum(likes) / count(*) AS avg_engagement"),
     )
-    return top_rows(summary, [F.desc("post_count"), F.desc("total_likes"), "product_category"], top_n)
+    return top_rows(
+        summary, [F.desc("post_count"), F.desc("total_likes"), "product_category"], top_n
+    )
 
 
-def unmet_demand(signals: DataFrame, offers: DataFrame, post_matches: DataFrame | None) -> DataFrame:
+def unmet_demand(
+    signals: DataFrame, offers: DataFrame, post_matches: DataFrame | None
+) -> DataFrame:
     """The recognizable keys that the catalog cannot match, ranked within their category."""
     recognized = popularity(signals).where(f"category != '{UNKNOWN}' OR brand != '{UNKNOWN}'")
     matched = with_catalog_match(_with_growth(recognized, signals), signals, offers, post_matches)

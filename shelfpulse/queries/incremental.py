@@ -34,7 +34,8 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current offer of every url after three catalog loads that overlap in time."""
-    offers, store = read_table(spark, data_dir, "product_offers"), new_folder(spark, "current-offers")
+    offers = read_table(spark, data_dir, "product_offers")
+    store = new_folder(spark, "current-offers")
     for load in range(CATALOG_LOADS):
         sightings = offers.where(F.pmod("row_id", CATALOG_LOADS) == load)
         current = upsert_offers(store, f"catalog-{load}", sightings)

@@ -2,7 +2,8 @@ SELECT product_id, field_name, count(*) AS value_count, sum(offers)::BIGINT AS o
     first(value ORDER BY offers DESC, value) AS majority_value, max(offers) AS majority_count
 FROM (
     SELECT product_id, field_name, count(*) AS offers,
-        trim(regexp_replace(lower(coalesce(text, '')), '[\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g')) AS value
+        trim(regexp_replace(lower(coalesce(text, '')), '[\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g'))
+            AS value
     FROM (
         SELECT product_id, unnest(['brand', 'model', 'category', 'currency']) AS field_name,
             unnest([brand, model, category, currency]) AS text

@@ -15,6 +15,7 @@ FROM (
     SELECT 'post' AS kind, row_id, lower(signal_text) AS text FROM signal_texts
     UNION ALL
     SELECT 'offer', row_id,
-        trim(regexp_replace(lower(coalesce(product_name, '')), '[\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g'))
+        trim(regexp_replace(lower(coalesce(product_name, '')),
+            '[\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g'))
     FROM product_offers
 )

@@ -3,7 +3,8 @@ SELECT file_id, sheet_row, code AS supplier_code, note, if(outcome = 'ok', code,
     source_url, company_name, address, company_status, issued_on, field_count
 FROM (
     SELECT *,
-        regexp_replace(supplier_code, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')
+        regexp_replace(supplier_code,
+            '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')
             AS code
     FROM supplier_sheets
 )

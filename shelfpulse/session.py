@@ -23,6 +23,8 @@ RUNTIME_DEFAULTS = {
 
 STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Past 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "3",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -101,8 +101,9 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, kept: list[dict]) -> DataFrame:
         folder = f"{table.name}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        part = {"folder": folder, "bytes": Location(self.spark, f"{self.path}/data/{folder}").size()}
+        path = f"{self.path}/data/{folder}"
+        rows.write.parquet(path)
+        part = {"folder": folder, "bytes": Location(self.spark, path).size()}
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, part]}
         return self._scan(table, [part])
 

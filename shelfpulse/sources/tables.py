@@ -35,7 +35,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_table(
+    spark: SparkSession, path: str, name: str, files_per_batch: int = 1000
+) -> DataFrame:
     """The Parquet files arriving in a folder, or a single file, as a stream of table ``name``."""
     reader, location = configure(spark).readStream.schema(TABLES[name]), Location(spark, path)
     if not location.is_folder():

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,7 @@ from shelfpulse.functions.dates import MICROS_PER_DAY, utc_day
 from shelfpulse.functions.keywords import category_by_word
 from shelfpulse.jobs.incremental import add_links
 from shelfpulse.operators.aggregates import latest, summed
+from shelfpulse.operators.joins import lookup_join
 from shelfpulse.plans import mart, trends
 from shelfpulse.plans.posts import categorize, on_topic, product_signals, typed, with_text_blob
 from shelfpulse.session import materialize
@@ -32,7 +33,9 @@ _TOPIC_POSTS = (
 
 def _merge_days(days: DataFrame) -> DataFrame:
     """Every update of a day has seen more rows than the one before, and replaces it."""
-    figures = latest("post_rows + late_rows", "post_rows", "total_likes", "total_comments", "late_rows")
+    figures = latest(
+        "post_rows + late_rows", "post_rows", "total_likes", "total_comments", "late_rows"
+    )
     return days.groupBy("post_day", "product_category").agg(*figures)
 
 
@@ -89,10 +92,10 @@ def track_daily_categories(posts: DataFrame, path: str, every: str | None = None
     Lateness compares two times of the row itself, so arrival order cannot change the result.
     The state has one row per day and category.
     """
-    delay = f"unix_micros(exported_at) - unix_micros(posted_at) > {LATE_AFTER_DAYS * MICROS_PER_DAY}"
+    delay = F.unix_micros("exported_at") - F.unix_micros("posted_at")
     days = (
         typed(categorize(posts))
-        .withColumn("late", F.expr(delay))
+        .withColumn("late", delay > LATE_AFTER_DAYS * MICROS_PER_DAY)
         .groupBy(utc_day("posted_at").alias("post_day"), "product_category")
         .agg(
             F.expr("count_if(NOT late) AS post_rows"),
@@ -123,8 +126,8 @@ def track_product_engagement(
     """Keep ``ENGAGEMENT`` per product while posts and image matches arrive in either order.
 
     A stream-to-stream join would hold every post of a viral image in one task's state for good.
-    Instead both sides are stored, and each batch joins its new posts to all matches and its new
-    matches to the earlier posts.
+    Instead both sides are stored, and each batch is joined to itself and to the earlier posts and
+    matches of its own images.
     """
     arrivals = typed(on_topic(posts)).select("image_id", *mart.POST_FACTS).unionByName(
         matches.select("image_id", "product_id").dropna(), allowMissingColumns=True
@@ -136,10 +139,13 @@ def track_product_engagement(
 
     def update(store: Store, batch: DataFrame) -> None:
         earlier, new = store.read(_ARRIVALS), store.append(_ARRIVALS, batch)
-        fresh = links(new, store.read(_ARRIVALS))
+        fresh = links(new, new)
         if earlier is not None:
-            fresh = fresh.union(links(earlier, new))
-        store.upsert(ENGAGEMENT, add_links(store, fresh, F.expr("max(posted_at) AS last_posted_at")))
+            images = new.select("image_id").distinct()
+            earlier = materialize(lookup_join(earlier, images, "image_id", "left_semi"))
+            fresh = fresh.union(links(new, earlier)).union(links(earlier, new))
+        last_posted = F.expr("max(posted_at) AS last_posted_at")
+        store.upsert(ENGAGEMENT, add_links(store, fresh, last_posted))
 
     return into_store(arrivals.where("image_id IS NOT NULL"), path, update, every)
 
@@ -159,12 +165,15 @@ def track_trend_growth(
         store.upsert(_KEY_DAYS, store.append(_KEY_TIMES, times.sortWithinPartitions("posted_at")))
         counts = store.read(_KEY_DAYS)
         if periods := trends.comparison_periods(counts):
-            midnights = (start - start % MICROS_PER_DAY for start in periods)
-            split = " OR ".join(
-                f"posted_at BETWEEN timestamp_micros({low}) AND timestamp_micros({low + MICROS_PER_DAY - 1})"
-                for low in midnights
-            )
-            counts = counts.where(f"NOT ({split})").unionByName(store.read(_KEY_TIMES).where(split))
+            split = _on_day_of(periods.recent) | _on_day_of(periods.prior)
+            counts = counts.where(~split).unionByName(store.read(_KEY_TIMES).where(split))
         store.replace(GROWTH, trends.growth_over(counts, periods))
 
     return into_store(posts.select("caption", "hashtags", "posted_at"), path, update, every)
+
+
+def _on_day_of(micros: int) -> Column:
+    """Whether a post falls on the same UTC day, in a form that Parquet can skip data by."""
+    midnight = micros - micros % MICROS_PER_DAY
+    ends = (F.timestamp_micros(F.lit(end)) for end in (midnight, midnight + MICROS_PER_DAY - 1))
+    return F.col("posted_at").between(*ends)

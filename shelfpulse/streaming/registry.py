@@ -10,7 +10,9 @@ from shelfpulse.plans import registry
 from shelfpulse.sources.store import Store, Table
 from shelfpulse.streaming.runner import into_store
 
-COMPANIES = Table("companies", lambda pages: last_per_key(pages, ["tax_id"], "fetched_at", "page_row_id"))
+COMPANIES = Table(
+    "companies", lambda pages: last_per_key(pages, ["tax_id"], "fetched_at", "page_row_id")
+)
 FAILED_PAGES = Table("failed_pages")
 
 
@@ -28,7 +30,9 @@ def track_company_records(
         try:
             store.upsert(COMPANIES, batch.where("outcome = 'ok'").drop("outcome"))
             failed = batch.where("outcome != 'ok'")
-            store.append(FAILED_PAGES, failed.select("tax_id", "page_row_id", "fetched_at", "outcome"))
+            store.append(
+                FAILED_PAGES, failed.select("tax_id", "page_row_id", "fetched_at", "outcome")
+            )
         finally:
             batch.unpersist()
 

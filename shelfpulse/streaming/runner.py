@@ -41,4 +41,5 @@ def into_store(
             apply(store, batch)
             store.commit(_LOAD, number)
 
-    return checkpointed(stream, path, every).outputMode(output_mode).foreachBatch(commit_batch).start()
+    writer = checkpointed(stream, path, every).outputMode(output_mode)
+    return writer.foreachBatch(commit_batch).start()

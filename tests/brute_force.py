@@ -62,7 +62,7 @@ def lcs(a: str, b: str) -> int:
 
 
 def ratio(a: str, b: str) -> Fraction:
-    return Fraction(200 * lcs(*sorted([a, b], key=len)), len(a) + len(b)) if a and b else Fraction(0)
+    return Fraction(200 * lcs(*sorted([a, b], key=len)), len(a) + len(b) or 1)
 
 
 def token_set(a: str, b: str) -> Fraction:
@@ -77,7 +77,7 @@ def token_set(a: str, b: str) -> Fraction:
 
 
 def partial(a: str, b: str, above=0) -> Fraction:
-    """The best ratio over all windows; 0 if the whole texts have too little in common for ``above``."""
+    """The best ratio over all windows; 0 if the texts share too little to reach ``above``."""
     common, scores = lcs(a, b), {(0, 1)}
     for short, long in ((a, b), (b, a)):
         if len(short) <= len(long) and 200 * common >= above * (len(short) + common):
@@ -95,13 +95,13 @@ def weighted(a: str, b: str, above=0) -> Fraction:
     ordered = [" ".join(sorted(text.split())) for text in (a, b)]
     if stretch < 1.5:
         return max(ratio(a, b), discount * ratio(*ordered), discount * token_set(a, b))
+    scale = Fraction(9 if stretch <= 8 else 6, 10)
     if set(a.split()) & set(b.split()):
         tokens = 100
     else:
         distinct = [" ".join(sorted(set(text.split()))) for text in (a, b)]
-        tokens = max(partial(*pair, above) for pair in {tuple(ordered), tuple(distinct)})
-    scale = Fraction(9 if stretch <= 8 else 6, 10)
-    return max(ratio(a, b), scale * partial(a, b, above), discount * scale * tokens)
+        tokens = max(partial(*pair, above / scale) for pair in {tuple(ordered), tuple(distinct)})
+    return max(ratio(a, b), scale * partial(a, b, above / scale), discount * scale * tokens)
 
 
 def best(text: str | None, candidates: list[tuple], scorer, threshold) -> tuple:
@@ -239,7 +239,9 @@ def read_sheet(content: bytes, sheet: str | int, columns: list[str]) -> list[tup
         kind, stored = cell.getAttribute("t"), text(cell, "v")
         if kind == "s":
             return shared[int(stored)]
-        return str(int(Decimal(stored))) if stored and kind in ("", "n") else stored or text(cell, "t")
+        if stored and kind in ("", "n"):
+            return str(int(Decimal(stored)))
+        return stored or text(cell, "t")
 
     has_shared = "xl/sharedStrings.xml" in archive.namelist()
     shared = [text(item, "t") for item in elements("sharedStrings.xml", "si")] if has_shared else []
@@ -255,4 +257,6 @@ def read_sheet(content: bytes, sheet: str | int, columns: list[str]) -> list[tup
     header = {name: letters for letters, name in reversed(grid.pop(1, {}).items())}
     if columns[0] not in header:
         return []
-    return [(number, *(row.get(header.get(name)) for name in columns)) for number, row in grid.items()]
+    return [
+        (number, *(row.get(header.get(name)) for name in columns)) for number, row in grid.items()
+    ]

@@ -113,12 +113,12 @@ class Expected:
             yield row_id, product_id, int(score)
 
     def _fuzzy_match_token_set(self):
+        name = "concat_ws(' ', brand, model, product_name, category)"
         offers = self.sql(
-            "SELECT concat_ws(' ', brand, model, product_name, category), [product_id, product_name] "
-            "FROM product_offers ORDER BY row_id"
+            f"SELECT {name}, [product_id, product_name] FROM product_offers ORDER BY row_id"
         )
-        described = "product_key, concat_ws(' ', brand, model, category, example_attributes, product_key)"
-        for key, text in self.rows("key_popularity", described):
+        described = "concat_ws(' ', brand, model, category, example_attributes, product_key)"
+        for key, text in self.rows("key_popularity", f"product_key, {described}"):
             offer, score = brute_force.best(text, offers, brute_force.token_set, 75)
             yield key, *(offer or (None, None)), float(score)
 

@@ -32,7 +32,13 @@ def test_normalize_text(spark):
 
 def test_trim_keeps_inner_space_and_null(spark):
     long_gap = "a" + " " * 100_000 + "b"
-    cases = {f"{ALL_SPACES}a  b{ALL_SPACES}": "a  b", "a\n": "a", " ": "", long_gap: long_gap, None: None}
+    cases = {
+        f"{ALL_SPACES}a  b{ALL_SPACES}": "a  b",
+        "a\n": "a",
+        " ": "",
+        long_gap: long_gap,
+        None: None,
+    }
     check(spark, text.trim_text("text"), cases)
     check(spark, text.has_text("text"), {ALL_SPACES: False, "": False, " x": True, None: None})
 
@@ -68,7 +74,11 @@ def test_category_priority_is_list_order(spark):
     check(spark, keywords.category_by_word("text"), {"bottle by the crib": "crib", "cotton": None})
     cases = {"bottle by the crib": "baby bottle", "cotton": "crib", " Stroller": "unknown"}
     check(spark, keywords.category_by_substring("text"), cases)
-    check(spark, keywords.category_by_word("text", {"pets": ["Leash"]}), {"a leash": "pets", "cot": None})
+    check(
+        spark,
+        keywords.category_by_word("text", {"pets": ["Leash"]}),
+        {"a leash": "pets", "cot": None},
+    )
     check(spark, keywords.category_by_substring("text", {}), {"cot": "unknown"})
 
 
@@ -82,20 +92,47 @@ def test_attributes(spark):
 
 
 def test_model_is_the_first_capitalized_token(spark):
-    cases = {"nice BabyGear X1 Pro": "X1", "nice 123": "", "Đỏ": "Đỏ", "a " + "A-" * 9000: "A-" * 9000}
+    cases = {
+        "nice BabyGear X1 Pro": "X1",
+        "nice 123": "",
+        "Đỏ": "Đỏ",
+        "a " + "A-" * 9000: "A-" * 9000,
+    }
     check(spark, text.detect_model("text"), cases)
-    tokens = ["".join(letters) for n in range(1, 5) for letters in itertools.product("aÉǅ1_育", repeat=n)]
-    check(spark, text.detect_model("text"), {t: t if t.istitle() or t.isupper() else "" for t in tokens})
+    tokens = [
+        "".join(letters) for n in range(1, 5) for letters in itertools.product("aÉǅ1_育", repeat=n)
+    ]
+    check(
+        spark,
+        text.detect_model("text"),
+        {t: t if t.istitle() or t.isupper() else "" for t in tokens},
+    )
 
 
 def test_joined_texts(spark):
-    rows = frame(spark, "a string, b string, c string", [("crib", "x y", ""), (None, " ", "B a\ta")])
+    rows = frame(
+        spark, "a string, b string, c string", [("crib", "x y", ""), (None, " ", "B a\ta")]
+    )
     assert rows_of(rows.select(text.concat_fields("a", "b", "c"))) == [("crib x y",), ("  B a\ta",)]
     assert rows_of(rows.select(text.token_set("c"))) == [("",), ("B a",)]
     assert rows_of(rows.select(text.product_key("a", "b", "c")))[0] == ("crib | x y |",)
 
 
-UNREADABLE_NUMBERS = ["1,200", "$9", "5d", "1f", "NaN", "inf", "1e999", "١٢", "0x10", ".", "1 2", "", None]
+UNREADABLE_NUMBERS = [
+    "1,200",
+    "$9",
+    "5d",
+    "1f",
+    "NaN",
+    "inf",
+    "1e999",
+    "١٢",
+    "0x10",
+    ".",
+    "1 2",
+    "",
+    None,
+]
 
 
 def test_numbers(spark):
@@ -125,7 +162,11 @@ def test_times(spark):
         "0000-01-01", "05/31/2024", "yesterday", "", None,
     ]
     check(spark, coerce.to_instant("text"), cases | dict.fromkeys(unreadable))
-    check(spark, coerce.to_instant("text", "MM/dd/yyyy"), {"05/31/2024": datetime(2024, 5, 31), "x": None})
+    check(
+        spark,
+        coerce.to_instant("text", "MM/dd/yyyy"),
+        {"05/31/2024": datetime(2024, 5, 31), "x": None},
+    )
 
 
 def test_calendar_arithmetic_is_in_utc_and_clips_month_ends(spark):

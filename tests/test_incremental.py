@@ -35,7 +35,10 @@ def test_mart_loads_apply_once_and_a_stopped_one_can_be_rerun(spark, tmp_path, m
 
     def load(name, month, *rows):
         new = table(spark, "social_posts", *rows)
-        return refresh_mart(str(tmp_path), name, new, offers, matches, datetime(2024, month, 1)).select(figures)
+        return (
+            refresh_mart(str(tmp_path), name, new, offers, matches, datetime(2024, month, 1))
+            .select(figures)
+        )
 
     first = rows_of(load("first", 2, by_text, by_image))
     assert_rows(first, [("1", 1, 5, 5.0, 1), ("2", 1, 10, 5.0, 2)])
@@ -44,16 +47,25 @@ def test_mart_loads_apply_once_and_a_stopped_one_can_be_rerun(spark, tmp_path, m
         load("second", 6, by_text)
     assert_rows(Store(spark, str(tmp_path)).read(MART).select(figures), first)
     for _ in range(2):
-        assert_rows(load("second", 6, {**by_text, "likes": "7"}), [("1", 1, 12, 6.0, 0), ("2", 1, 10, 5.0, 0)])
+        assert_rows(
+            load("second", 6, {**by_text, "likes": "7"}),
+            [("1", 1, 12, 6.0, 0), ("2", 1, 10, 5.0, 0)],
+        )
 
 
 @pytest.mark.parametrize("days", [(1, 2, 1), (2, 1, 2)])
 def test_a_stale_sighting_never_overwrites_a_newer_one(spark, tmp_path, days):
     for day in days:
-        seen = {"url": "u", "price": "9" if day == 1 else "n/a", "exported_at": datetime(2024, 1, day)}
+        seen = {
+            "url": "u",
+            "price": "9" if day == 1 else "n/a",
+            "exported_at": datetime(2024, 1, day),
+        }
         offers = table(spark, "product_offers", seen, {**seen, "url": None})
         current = upsert_offers(str(tmp_path), f"day {day}", offers)
-    assert rows_of(current) == [("u", 1, None, None, None, None, datetime(2024, 1, 1), datetime(2024, 1, 2), 2)]
+    assert rows_of(current) == [
+        ("u", 1, None, None, None, None, datetime(2024, 1, 1), datetime(2024, 1, 2), 2)
+    ]
 
 
 class Arrivals:
@@ -77,15 +89,32 @@ class Arrivals:
 @pytest.mark.parametrize(
     "name, start, stored, sources",
     [
-        ("stream_daily_categories", posts.track_daily_categories, posts.DAILY_CATEGORIES, ["social_posts"]),
+        (
+            "stream_daily_categories",
+            posts.track_daily_categories,
+            posts.DAILY_CATEGORIES,
+            ["social_posts"],
+        ),
         ("stream_latest_posts", posts.track_latest_posts, posts.LATEST_POSTS, ["social_posts"]),
         ("stream_trend_growth", posts.track_trend_growth, posts.GROWTH, ["social_posts"]),
-        ("stream_product_engagement", posts.track_product_engagement, posts.ENGAGEMENT, ["social_posts", "image_matches"]),
-        ("stream_company_records", registry.track_company_records, registry.COMPANIES, ["registry_pages"]),
+        (
+            "stream_product_engagement",
+            posts.track_product_engagement,
+            posts.ENGAGEMENT,
+            ["social_posts", "image_matches"],
+        ),
+        (
+            "stream_company_records",
+            registry.track_company_records,
+            registry.COMPANIES,
+            ["registry_pages"],
+        ),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
-def test_a_stream_restarts_without_losing_or_doubling_rows(spark, few, tmp_path, monkeypatch, name, start, stored, sources):
+def test_a_stream_restarts_without_losing_or_doubling_rows(
+    spark, few, tmp_path, monkeypatch, name, start, stored, sources
+):
     path = str(tmp_path / "store")
     arrivals = Arrivals(few.folder, tmp_path)
     static = [read_table(spark, few.folder, "product_offers")] if stored is posts.GROWTH else []
@@ -93,7 +122,8 @@ def test_a_stream_restarts_without_losing_or_doubling_rows(spark, few, tmp_path,
     def run(quarters):
         for source in sources:
             arrivals.deliver(source, quarters)
-        start(*(arrivals.stream(spark, source) for source in sources), *static, path).awaitTermination()
+        streams = [arrivals.stream(spark, source) for source in sources]
+        start(*streams, *static, path).awaitTermination()
 
     run(1)
     for after in (False, True):

@@ -18,7 +18,14 @@ from tests.support import assert_rows, read_output, rows_of, table
 
 AS_OF = datetime(2024, 6, 1)
 POSTS = [
-    dict(post_id=f"p{n}", image_id=f"i{n}", caption=caption, hashtags=tags, likes=likes, comments=comments)
+    dict(
+        post_id=f"p{n}",
+        image_id=f"i{n}",
+        caption=caption,
+        hashtags=tags,
+        likes=likes,
+        comments=comments,
+    )
     | dict.fromkeys(["posted_at", "timestamp"], time)
     for n, caption, tags, likes, comments, time in [
         (1, "Blue Acme stroller", "#baby #X1", 10, 2, "2024-05-31 10:00:00"),
@@ -36,7 +43,9 @@ OFFERS = [
         ("02", "Nido crib", "Nido", "N2", "crib", "n/a", "USD", None, 5),
     ]
 ]
-IMAGE_MATCHES = [dict(image_id=i, product_id=p) for i, p in [("i1", "01"), ("i2", "01"), ("i4", "02")]]
+IMAGE_MATCHES = [
+    dict(image_id=i, product_id=p) for i, p in [("i1", "01"), ("i2", "01"), ("i4", "02")]
+]
 POST_MATCHES = [dict(post_id="p4", product_id="09"), dict(post_id="p4", product_id="02")]
 
 
@@ -48,7 +57,9 @@ def export(path: Path, dataset: str, records: list[dict], *extra: str) -> str:
         if path.suffix == ".csv":
             csv.writer(file).writerows([columns, *(row.values() for row in rows)])
         else:
-            file.write(json.dumps(rows) if path.suffix == ".json" else "\n".join(map(json.dumps, rows)))
+            file.write(
+                json.dumps(rows) if path.suffix == ".json" else "\n".join(map(json.dumps, rows))
+            )
     return str(path)
 
 
@@ -71,7 +82,8 @@ def mart_path(spark, inputs, tmp_path_factory):
 
 def test_the_written_mart(mart_path):
     assert sorted(",".join(row.values()) for row in read_output(mart_path)) == [
-        "01,2,40,6,20.0,3.0,1,Acme X1 stroller,Acme,X1,stroller,100.0,140.0,120.0,120.0,USD,u/a,u/b,",
+        "01,2,40,6,20.0,3.0,1,Acme X1 stroller,Acme,X1,stroller,"
+        "100.0,140.0,120.0,120.0,USD,u/a,u/b,",
         "02,1,7,1,7.0,1.0,0,Nido crib,Nido,N2,crib,,,,,USD,,,",
     ]
 
@@ -91,7 +103,8 @@ def test_keywords_apply_to_one_run_and_output_is_replaced(spark, inputs, tmp_pat
 def test_dashboard_panels(spark, mart_path):
     panels = open_dashboard(spark, mart_path).panels
     assert rows_of(panels["kpis"]) == [(1, 2, 100.0, 140.0)]
-    assert rows_of(panels["kpi_categories"]) == rows_of(panels["top_categories"]) == [(1, "stroller", 2)]
+    assert rows_of(panels["kpi_categories"]) == [(1, "stroller", 2)]
+    assert rows_of(panels["top_categories"]) == [(1, "stroller", 2)]
     assert rows_of(panels["top_brands"]) == [("stroller", 1, "Acme", 2)]
     assert rows_of(panels["recent_activity"]) == [(1, "01", "Acme X1 stroller", 1, 2)]
     narrowed = open_dashboard(spark, mart_path, Filters(min_likes=41))
@@ -113,23 +126,38 @@ def test_trend_report_from_mixed_formats(spark, tmp_path):
         figures,
         [
             ("unknown | unknown |", "", 100.0, None, "no_match", None, 0.0, None),
-            ("stroller | acme | X1", "12m, 9-12m, blue", 10.0, 1.5, "text_match", "01", 2200 / 27, 120.0),
+            (
+                "stroller | acme | X1",
+                "12m, 9-12m, blue",
+                10.0,
+                1.5,
+                "text_match",
+                "01",
+                2200 / 27,
+                120.0,
+            ),
             ("crib | unknown |", "cotton, organic", 7.0, 0.5, "image_match", "02", 100.0, None),
         ],
     )
-    assert [row["engagement_score"] for row in read_output(tmp_path / "out/top_products_summary")] == ["109", "51"]
+    leaders = read_output(tmp_path / "out/top_products_summary")
+    assert [row["engagement_score"] for row in leaders] == ["109", "51"]
     categories = read_output(tmp_path / "out/top_categories_summary")
     assert [row["product_category"] for row in categories] == ["stroller", "unknown"]
-    post_ids = {row["post_id"]: row["position"] for row in read_output(tmp_path / "out/product_post_ids")}
+    post_ids = {
+        row["post_id"]: row["position"] for row in read_output(tmp_path / "out/product_post_ids")
+    }
     assert post_ids == {"p1": "1", "p2": "2", "p3": "3", "p4": "1", "p5": "1"}
 
 
 def test_a_catalog_without_ids_makes_each_row_a_product(spark, inputs, tmp_path):
     listings = export(tmp_path / "listings.csv", "trend_catalog", OFFERS[::-1])
-    report = build_trend_report(spark, inputs[0], listings, str(tmp_path / "out")).product_popularity
+    output = str(tmp_path / "out")
+    report = build_trend_report(spark, inputs[0], listings, output).product_popularity
     matched = report.where("source = 'text_match'").select("catalog_id", "price_max", "avg_rating")
     assert rows_of(matched) == [("1", 140.0, None)]
-    with pytest.raises(MissingColumnsError, match="mart_catalog lacks the columns marketplace, product_id, rating"):
+    with pytest.raises(
+        MissingColumnsError, match="mart_catalog lacks the columns marketplace, product_id, rating"
+    ):
         build_product_mart(spark, inputs[0], listings, str(tmp_path / "mart"))
 
 
@@ -144,10 +172,15 @@ def test_command_line_ingests_a_drop_folder(spark, tmp_path):
     export(tmp_path / "drop/mart_matches/c.csv", "trend_matches", POST_MATCHES)
     # Made-up bytes that are not UTF-8.
     (tmp_path / "drop/trend_posts/d.json").write_bytes(b"\xff\xfe[")
-    assert main(["ingest", "--input", str(tmp_path / "drop"), "--output", str(tmp_path / "out")]) == 0
-    written = {name: spark.read.parquet(str(tmp_path / "out" / name)) for name in ("posts", "offers", "quarantine")}
+    assert main(["ingest", f"--input={tmp_path}/drop", f"--output={tmp_path}/out"]) == 0
+    written = {
+        name: spark.read.parquet(str(tmp_path / "out" / name))
+        for name in ("posts", "offers", "quarantine")
+    }
     assert written["posts"].where("posted_at IS NOT NULL").count() == 4
-    assert_rows(written["offers"].select("product_id", "price"), [("0", 100.0), ("1", 140.0), ("2", None)])
+    assert_rows(
+        written["offers"].select("product_id", "price"), [("0", 100.0), ("1", 140.0), ("2", None)]
+    )
     reasons = [("missing_columns", "image_id,score"), ("unreadable", None)]
     assert_rows(written["quarantine"].select("verdict", "missing_columns"), reasons)
 
@@ -159,7 +192,8 @@ def test_command_line_runs_the_reports(spark, inputs, tmp_path, capsys):
     assert "Wrote 2 products" in capsys.readouterr().out
     assert main(["trends", *files, "--output", str(tmp_path / "trends")]) == 0
     assert "stroller | acme | X1" in capsys.readouterr().out
-    assert main(["dashboard", "--mart", mart, "--prices", "120", "120", "--output", str(tmp_path / "view")]) == 0
+    options = ["--prices", "120", "120", "--output", str(tmp_path / "view")]
+    assert main(["dashboard", "--mart", mart, *options]) == 0
     assert [row["product_id"] for row in read_output(tmp_path / "view/product_table")] == ["01"]
     assert main(["dashboard", "--mart", f"{mart}/absent", "--output", str(tmp_path / "view")]) == 1
     assert "no product mart" in capsys.readouterr().err

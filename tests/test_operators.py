@@ -36,7 +36,9 @@ def test_clashing_names_get_a_suffix():
 
 
 def test_first_and_last_rows_keep_their_nulls(spark):
-    rows = frame(spark, "k string, n int, v string", [("a", 2, "x"), ("a", 1, None), (None, 3, "y")])
+    rows = frame(
+        spark, "k string, n int, v string", [("a", 2, "x"), ("a", 1, None), (None, 3, "y")]
+    )
     assert_rows(aggregates.first_per_key(rows, ["k"], "n"), [("a", 1, None), (None, 3, "y")])
     assert_rows(aggregates.last_per_key(rows, ["k"], "n"), [("a", 2, "x"), (None, 3, "y")])
 
@@ -75,8 +77,13 @@ def test_medians_and_smallest_values_are_exact(spark, settings, monkeypatch, lim
         urls[key] |= {url} - {None}
     source = frame(spark, "key string, value double, url string", rows)
     assert_rows(
-        aggregates.summarize(source, ["key"], F.count("value"), median_of="value", smallest_of="url"),
-        [(k, len(v), statistics.median(v) if v else None, sorted(urls[k])[:3]) for k, v in values.items()],
+        aggregates.summarize(
+            source, ["key"], F.count("value"), median_of="value", smallest_of="url"
+        ),
+        [
+            (k, len(v), statistics.median(v) if v else None, sorted(urls[k])[:3])
+            for k, v in values.items()
+        ],
     )
 
 
@@ -89,8 +96,15 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
-    facts = spark.range(60_000, numPartitions=8).selectExpr("xxhash64(id) AS v", "if(id % 3 = 0, 0, id) AS k")
-    joined = lookup_join(facts, facts.groupBy("k").count(), "k").groupBy("k").agg(F.max_by("count", "v"))
+    facts = (
+        spark.range(60_000, numPartitions=8)
+        .selectExpr("xxhash64(id) AS v", "if(id % 3 = 0, 0, id) AS k")
+    )
+    joined = (
+        lookup_join(facts, facts.groupBy("k").count(), "k")
+        .groupBy("k")
+        .agg(F.max_by("count", "v"))
+    )
     assert "skew=true" in final_plan(joined)
 
 
@@ -98,9 +112,32 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, settings):
 def test_contained_terms(spark, monkeypatch, limit):
     monkeypatch.setattr(containment, "MAX_BROADCAST_CHARACTERS", limit)
     long_name = "a brand whose name goes on and on and on"
-    terms = ["velmiq", "velmiqua", "ovel", "a+b", "é", "😀x", "?x", "q\nz", long_name, "ovel", "", None]
-    texts = ["lovely velmiqua", "a+b é", "x😀x", "q\nz", long_name[:-1], "-" * 9000 + long_name, "", None]
-    rows, dictionary = frame(spark, "text string", zip(texts * 2)), frame(spark, "t string", zip(terms))
+    terms = [
+        "velmiq",
+        "velmiqua",
+        "ovel",
+        "a+b",
+        "é",
+        "😀x",
+        "?x",
+        "q\nz",
+        long_name,
+        "ovel",
+        "",
+        None,
+    ]
+    texts = [
+        "lovely velmiqua",
+        "a+b é",
+        "x😀x",
+        "q\nz",
+        long_name[:-1],
+        "-" * 9000 + long_name,
+        "",
+        None,
+    ]
+    rows = frame(spark, "text string", zip(texts * 2))
+    dictionary = frame(spark, "t string", zip(terms))
 
     def hits(text):
         return sorted({t for t in terms if t and t in (text or "")}, key=lambda t: (-len(t), t))
@@ -121,7 +158,9 @@ def test_connected_components(spark, monkeypatch, remainder):
     links += [(f"r{chance.randrange(90)}", f"r{chance.randrange(90)}") for _ in range(40)]
     groups = brute_force.components({node for link in links for node in link}, links)
     result = graph.connected_components(frame(spark, "a string, b string", [*links, ("hub", None)]))
-    assert_rows(result, [(node, min(group)) for node, group in groups.items() if node != min(group)])
+    assert_rows(
+        result, [(node, min(group)) for node, group in groups.items() if node != min(group)]
+    )
 
 
 @pytest.mark.parametrize("remainder", [graph.MAX_REMAINDER, 60, 0])
@@ -130,6 +169,7 @@ def test_nearest_sources(spark, monkeypatch, remainder):
     chance = random.Random(3)
     groups = [{f"n{chance.randrange(70)}" for _ in range(chance.randrange(5))} for _ in range(60)]
     groups += [{"n1", "tie"}, {"n2", "tie"}, {"alone"}, {"far", "away"}]
-    sources, rows = ["n2", "n1", "alone", "absent"], frame(spark, "g array<string>", zip(map(list, groups)))
+    sources = ["n2", "n1", "alone", "absent"]
+    rows = frame(spark, "g array<string>", zip(map(list, groups)))
     result = graph.nearest_sources(rows, sources).select("node", "distance", "source")
     assert_rows(result, brute_force.distances(groups, sources))

@@ -20,7 +20,9 @@ KEYED_TIMES = "product_key string, posted_at timestamp"
 
 def products(spark, *rows: dict):
     usual = {"num_posts": 1, "total_likes": 0, "median_price": 1.0}
-    return frame(spark, mart.MART_SCHEMA, [{"product_id": str(n), **usual, **r} for n, r in enumerate(rows)])
+    return frame(
+        spark, mart.MART_SCHEMA, [{"product_id": str(n), **usual, **r} for n, r in enumerate(rows)]
+    )
 
 
 def test_growth_without_any_time_is_zero_for_every_key(spark):
@@ -52,15 +54,19 @@ def test_an_empty_mart_has_zero_totals(spark):
 
 
 def test_the_product_table_sorts_descending_with_ties_by_id(spark):
-    view = products(spark, {"median_price": 0.3}, {"median_price": 0.1 + 0.2}, {"median_price": 7.0})
-    assert [row[0] for row in rows_of(dashboard.product_table(view, "median_price"))] == ["2", "0", "1"]
+    view = products(
+        spark, {"median_price": 0.3}, {"median_price": 0.1 + 0.2}, {"median_price": 7.0}
+    )
+    by_price = dashboard.product_table(view, "median_price")
+    assert [row[0] for row in rows_of(by_price)] == ["2", "0", "1"]
     with pytest.raises(ValueError, match="Cannot sort by brand"):
         dashboard.product_table(view, "brand")
 
 
 def test_the_sweep_has_all_thresholds_even_without_posts(spark):
     empty = [table(spark, name) for name in ("social_posts", "product_offers", "image_matches")]
-    assert rows_of(audits.threshold_sweep(*empty, [70, 90])) == [(70, 0, 0, 0, None), (90, 0, 0, 0, None)]
+    sweep = audits.threshold_sweep(*empty, [70, 90])
+    assert rows_of(sweep) == [(70, 0, 0, 0, None), (90, 0, 0, 0, None)]
 
 
 def test_without_training_rows_predictions_are_null(spark):
@@ -72,12 +78,21 @@ def test_without_training_rows_predictions_are_null(spark):
 
 
 def test_unseen_or_missing_text_still_gets_a_prediction(spark):
-    crib, toy = {"product_name": "Cot", "category": "Crib "}, {"product_name": "Rattle", "category": "toy"}
-    listings = table(spark, "shop_listings", {}, {"product_name": "RATTLE"}, {"model": "?", "category": "X"})
-    predicted = learning.listing_categories(listings, table(spark, "product_offers", crib, crib, toy))
-    assert_rows(predicted, [(1, None, "crib", "crib"), (2, None, "toy", "toy"), (3, "x", "crib", "x")])
-
-    rows = table(spark, "social_posts", *({"likes": "0", "posted_at": f"202{n}-01-01"} for n in (3, 5)))
+    crib = {"product_name": "Cot", "category": "Crib "}
+    toy = {"product_name": "Rattle", "category": "toy"}
+    listings = table(
+        spark, "shop_listings", {}, {"product_name": "RATTLE"}, {"model": "?", "category": "X"}
+    )
+    predicted = learning.listing_categories(
+        listings, table(spark, "product_offers", crib, crib, toy)
+    )
+    assert_rows(
+        predicted, [(1, None, "crib", "crib"), (2, None, "toy", "toy"), (3, "x", "crib", "x")]
+    )
+
+    rows = table(
+        spark, "social_posts", *({"likes": "0", "posted_at": f"202{n}-01-01"} for n in (3, 5))
+    )
     assert rows_of(learning.expected_likes(rows, datetime(2024, 3, 1))) == [(2, 0.0, 0.0)]
 
 
@@ -114,7 +129,11 @@ def test_the_topic_filter_reads_few_columns_and_normalizes_once(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [registry_queries.company_fields, registry_queries.page_table_pairs, post_queries.filter_market_posts],
+    [
+        registry_queries.company_fields,
+        registry_queries.page_table_pairs,
+        post_queries.filter_market_posts,
+    ],
 )
 def test_python_sees_each_row_once(spark, query):
     assert plan_of(spark, query).count("ArrowEvalPython") == 1
@@ -126,7 +145,11 @@ def test_all_price_facts_take_one_shuffle(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [linking_queries.fuzzy_match_product, dashboard_queries.sorted_product_table, catalog_queries.ensure_product_id],
+    [
+        linking_queries.fuzzy_match_product,
+        dashboard_queries.sorted_product_table,
+        catalog_queries.ensure_product_id,
+    ],
 )
 def test_nothing_is_paired_blindly_or_gathered_in_one_task(spark, query):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(spark, query))

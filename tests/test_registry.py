@@ -35,11 +35,27 @@ def parsed(spark, pages: list) -> list[tuple]:
 
 def test_hand_worked_markup(spark):
     cases = {
-        "<!DOCTYPE html><title>T</title><H1 a='>'>Acme <b>Ltd</b></h1><h1>2</h1>": ("T Acme Ltd 2", "AcmeLtd", []),
-        "<script>'<h1>x'</script><style>a{}</style>a<!-- <h1> -->b &nbsp;1 < 2": ("a b \xa01 < 2", None, []),
-        "<table><tr><th>A</th><td>1 <i>A &amp; B</i><br>St</tr></table>x": ("A 1 A & B St x", None, [("A", "1 A & B St")]),
+        "<!DOCTYPE html><title>T</title><H1 a='>'>Acme <b>Ltd</b></h1><h1>2</h1>": (
+            "T Acme Ltd 2",
+            "AcmeLtd",
+            [],
+        ),
+        "<script>'<h1>x'</script><style>a{}</style>a<!-- <h1> -->b &nbsp;1 < 2": (
+            "a b \xa01 < 2",
+            None,
+            [],
+        ),
+        "<table><tr><th>A</th><td>1 <i>A &amp; B</i><br>St</tr></table>x": (
+            "A 1 A & B St x",
+            None,
+            [("A", "1 A & B St")],
+        ),
         "<table><tr><td>a<td>b": ("a b", None, [("a b", "b")]),
-        "<table><tr><td>a</td><td><table><tr><td>b</td><td/></table></table>": ("a b", None, [("b", "")]),
+        "<table><tr><td>a</td><td><table><tr><td>b</td><td/></table></table>": (
+            "a b",
+            None,
+            [("b", "")],
+        ),
         "<tr><td>no</td><td>table</td></tr><div><h1></div>after": ("no table after", "", []),
         "<b>" * 50_000 + "deep" + "</i>" * 50_000 + "<a x='" * 50_001: ("deep", None, []),
         None: ("", None, []),
@@ -50,7 +66,8 @@ def test_hand_worked_markup(spark):
 def test_tag_soup_equals_a_full_document_tree(spark):
     chance, names = random.Random(1), ["table", "tr", "tr", "td", "TD", "th", "h1", "div", "br"]
     parts = [form % name for name in names for form in ("<%s>", "<%s x='>'>", "</%s>", "<%s/>")]
-    parts += [" a ", "b&amp;c", "&#273;", "<!-- <td> -->", "<script><td></script>", "<td>x</td>"] * 3
+    parts += [" a ", "b&amp;c", "&#273;", "<td>x</td>"] * 3
+    parts += ["<!-- <td> -->", "<script><td></script>"] * 3
     pages = ["<table>" + "".join(chance.choices(parts, k=25)) for _ in range(1500)]
     assert parsed(spark, pages) == [brute_force.read_page(html) for html in pages]
 
@@ -71,10 +88,18 @@ def test_enrichment_keeps_every_row_and_suffixes_clashing_labels(spark, tmp_path
     result = enrich_table(rows, pages, str(tmp_path))
 
     assert {row["tax_id"]: row["outcome"] for row in read_output(tmp_path / "outcomes")} == {
-        "01": "ok", "02": "ok", "03": "bad_status", "04": "id_not_in_page", "06": "no_data", "07": "no_page",
+        "01": "ok", "02": "ok", "03": "bad_status", "04": "id_not_in_page", "06": "no_data",
+        "07": "no_page",
     }
     written = read_output(tmp_path / "enriched")
-    assert list(written[0]) == [*rows.columns, "source_url", registry.NAME_LABEL, "Note_2", "a.`b`", "NOTE_3"]
+    assert list(written[0]) == [
+        *rows.columns,
+        "source_url",
+        registry.NAME_LABEL,
+        "Note_2",
+        "a.`b`",
+        "NOTE_3",
+    ]
     assert len(written) == len(ids)
     assert_rows(
         result.wide.where("row_id <= 4").drop("row_id", "note"),
@@ -87,7 +112,8 @@ def test_enrichment_keeps_every_row_and_suffixes_clashing_labels(spark, tmp_path
 
 
 def test_a_hopeless_run_fails_before_writing(spark, tmp_path):
-    rows, pages = table(spark, "tax_lookups", {"tax_id": "01"}), table(spark, "registry_pages", page("02"))
+    rows = table(spark, "tax_lookups", {"tax_id": "01"})
+    pages = table(spark, "registry_pages", page("02"))
     with pytest.raises(MissingColumnsError, match="code; it has row_id, tax_id, note"):
         enrich_table(rows, pages, str(tmp_path), key="code")
     with pytest.raises(NoSuccessfulLookupError):
@@ -100,12 +126,18 @@ def test_command_line_enriches_tables_and_workbooks(spark, tmp_path):
     (tmp_path / "list.csv").write_text("the.code,city\n01,Hue\n02,\n")
     sheet = text_row("the.code", "city") + text_row("01", "Hue") + text_row("02")
     (tmp_path / "list.xlsx").write_bytes(workbook({"Cover": "", "Suppliers": sheet}))
-    for job, file, *options in [("enrich", "list.csv"), ("enrich-workbooks", "list.xlsx", "--sheet-index", "1")]:
+    for job, file, *options in [
+        ("enrich", "list.csv"),
+        ("enrich-workbooks", "list.xlsx", "--sheet-index", "1"),
+    ]:
         paths = {"--input": file, "--pages": "pages", "--output": job}
         arguments = [f"{name}={tmp_path / path}" for name, path in paths.items()]
         assert main([job, *arguments, "--key", "the.code", *options]) == 0
         written = read_output(tmp_path / job / "enriched")
-        facts = [(row["the.code"], row["city"], row["tax_id"], row[registry.NAME_LABEL]) for row in written]
+        facts = [
+            (row["the.code"], row["city"], row["tax_id"], row[registry.NAME_LABEL])
+            for row in written
+        ]
         assert sorted(facts) == [("01", "Hue", "01", "Acme"), ("02", "", "", "")]
 
 
@@ -120,20 +152,35 @@ def test_changes_follow_fetch_time_and_skip_bad_pages(spark):
         page(" ", ("kept", "b")),
     )
     changes = [("added", None, ""), ("dropped", "x", None), ("kept", "a", "b")]
-    assert_rows(registry.field_changes(pages), [("01", 1, datetime(2024, 1, 3), *c) for c in changes])
+    assert_rows(
+        registry.field_changes(pages), [("01", 1, datetime(2024, 1, 3), *c) for c in changes]
+    )
 
 
 def test_resuming_keeps_records_and_retries_only_failures(spark, tmp_path):
     requests = frame(spark, "row_id bigint, tax_id string", enumerate(["01", "02", "03", "04"]))
     runs = {
-        1: [page("01", status=500), page("01"), page("01"), page("02", status=429), page("03", shown="x")],
+        1: [
+            page("01", status=500),
+            page("01"),
+            page("01"),
+            page("02", status=429),
+            page("03", shown="x"),
+        ],
         2: [page("01", heading="New"), page("02")],
     }
     for run_no in (1, 1, 2, 1, 2):
         pages = table(spark, "registry_pages", *runs[run_no])
-        lookups = resume_lookups(str(tmp_path / "store"), run_no, requests, pages, str(tmp_path / "pending"))
+        lookups = resume_lookups(
+            str(tmp_path / "store"), run_no, requests, pages, str(tmp_path / "pending")
+        )
     assert_rows(
         lookups.select("tax_id", "outcome", "page_row_id", "run_no", "attempts"),
-        [("01", "ok", 2, 1, 2), ("02", "ok", 2, 2, 2), ("03", "id_not_in_page", 5, 1, 1), ("04", "no_page", None, None, 0)],
+        [
+            ("01", "ok", 2, 1, 2),
+            ("02", "ok", 2, 2, 2),
+            ("03", "id_not_in_page", 5, 1, 1),
+            ("04", "no_page", None, None, 0),
+        ],
     )
     assert sorted(row["tax_id"] for row in read_output(tmp_path / "pending")) == ["03", "04"]

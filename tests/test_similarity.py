@@ -36,11 +36,15 @@ def phrases(count: int, seed: int) -> list[str]:
         typo = chosen[:place] + chance.choice("aeiorx") + chosen[place + chance.randrange(2) :]
         return chosen if chance.random() < 0.4 else typo
 
-    return [" ".join(word() for _ in range(chance.choice([1, 1, 2, 3, 4, 6, 14]))) for _ in range(count)]
+    return [
+        " ".join(word() for _ in range(chance.choice([1, 1, 2, 3, 4, 6, 14]))) for _ in range(count)
+    ]
 
 
 def candidate_frame(spark, texts):
-    return frame(spark, "text string, row_id bigint, id int", [(t, 7 * n, n) for n, t in enumerate(texts)])
+    return frame(
+        spark, "text string, row_id bigint, id int", [(t, 7 * n, n) for n, t in enumerate(texts)]
+    )
 
 
 @given(st.lists(st.tuples(TEXTS, TEXTS), min_size=1, max_size=8))
@@ -57,7 +61,9 @@ def test_common_lengths_equal_the_textbook_table(pairs):
 @hypothesis_settings(deadline=None, database=None, max_examples=300)
 def test_the_index_keeps_a_pair_that_sits_exactly_on_the_bar(scorer, plain, text, candidates):
     number, score = brute_force.best(text, [(c, n) for n, c in enumerate(candidates)], plain, 1)
-    if score and not (scorer.floor and score <= scorer.floor.top and _shares_token(text, candidates)):
+    if score and not (
+        scorer.floor and score <= scorer.floor.top and _shares_token(text, candidates)
+    ):
         winners, scores = ShardIndex(candidates, scorer).best([text], np.array([float(score)]))
         assert (winners[0], scores[0]) == (number, float(score))
 
@@ -72,7 +78,8 @@ def test_hand_worked_scores(spark):
         ("", "acme"), (None, None),
     ]
     scores = [similarity("a", "b", scorer) for scorer in (RATIO, TOKEN_SET, WEIGHTED)]
-    assert rows_of(frame(spark, "a string, b string", pairs).select(scores).toDF("x", "y", "z")) == [
+    result = frame(spark, "a string, b string", pairs).select(scores)
+    assert rows_of(result.toDF("ratio", "token_set", "weighted")) == [
         (80, 80, 90), (1600 / 26, 100, 95), (32, 100, 90), (0, 0, 0), (0, 0, 0),
     ]
 
@@ -86,13 +93,17 @@ def test_scores_equal_brute_force(spark, scorer, plain):
     assert rows_of(result) == [(float(plain(*pair)),) for pair in pairs]
 
 
-@pytest.mark.parametrize("threshold, shard_weight", [(70, tiles.SHARD_WEIGHT), (50, 900), (88, 400)])
+@pytest.mark.parametrize(
+    "threshold, shard_weight", [(70, tiles.SHARD_WEIGHT), (50, 900), (88, 400)]
+)
 @pytest.mark.parametrize("scorer, plain", SCORERS)
 def test_best_match_equals_brute_force(spark, monkeypatch, scorer, plain, threshold, shard_weight):
     monkeypatch.setattr(tiles, "SHARD_WEIGHT", shard_weight)
     texts, offered = [*phrases(120, 4), None, "", "crib", "crib"], [None, "", *phrases(50, 5) * 2]
     rows = frame(spark, "query string", zip(texts))
-    result = similarity_join.with_best_match(rows, "query", candidate_frame(spark, offered), scorer, threshold)
+    result = similarity_join.with_best_match(
+        rows, "query", candidate_frame(spark, offered), scorer, threshold
+    )
     numbered = [(text, number) for number, text in enumerate(offered)]
     expected = [(text, *brute_force.best(text, numbered, plain, threshold)) for text in texts]
     assert_rows(result.select("query", "id", "score"), [(t, n, float(s)) for t, n, s in expected])
@@ -109,8 +120,12 @@ def test_approximate_matches_are_real(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "TOKEN_BLOCK_WEIGHT", 300)
     texts, offered = phrases(100, 6), phrases(40, 7)
     rows = frame(spark, "text string", zip(texts + offered))
-    found = rows_of(similarity_join.likely_matches(rows, candidate_frame(spark, offered), WEIGHTED, 70))
-    assert all(70 <= score == float(brute_force.weighted(text, offered[n])) for text, score, n in found)
+    found = rows_of(
+        similarity_join.likely_matches(rows, candidate_frame(spark, offered), WEIGHTED, 70)
+    )
+    assert all(
+        70 <= score == float(brute_force.weighted(text, offered[n])) for text, score, n in found
+    )
     assert {text for text, score, _ in found if score == 100} == set(offered)
 
 
@@ -119,7 +134,9 @@ def test_links_connect_what_all_pairs_would(spark, monkeypatch, shard_weight):
     monkeypatch.setattr(tiles, "SHARD_WEIGHT", shard_weight)
     clique = [f"the same long brand name {number}" for number in range(150)]
     texts = sorted({*phrases(150, 8), *clique})
-    links = rows_of(similarity_join.similarity_links(frame(spark, "t string", zip(texts)), RATIO, 80))
+    links = rows_of(
+        similarity_join.similarity_links(frame(spark, "t string", zip(texts)), RATIO, 80)
+    )
     pairs = [pair for pair in itertools.combinations(texts, 2) if brute_force.ratio(*pair) >= 80]
     assert brute_force.components(texts, links) == brute_force.components(texts, pairs)
     assert len(links) < len(pairs) / 5

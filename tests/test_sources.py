@@ -27,7 +27,9 @@ def test_csv_text(spark):
         f'a\n"{long_cell}"': [["a"], [long_cell.replace('""', '"')]],
         "a,b\n": [["a", "b"]],
     }
-    cases |= dict.fromkeys(["", "\N{BOM}", "\n\r\n", "a,a\n1,2", 'a\n"open\n', 'a\n"x""', "a\n1,2", "a\n1,"])
+    cases |= dict.fromkeys(
+        ["", "\N{BOM}", "\n\r\n", "a,a\n1,2", 'a\n"open\n', 'a\n"x""', "a\n1,2", "a\n1,"]
+    )
     assert parsed(spark, formats.csv_table, cases) == cases
 
 
@@ -47,7 +49,16 @@ def test_json_text(spark):
         "[]": [[]],
     }
     cases |= dict.fromkeys(
-        ["", " \n", "5", "[1]", '{"a": [1], "b": []}', '{"a": [1], "b": 2}', '{"a": 1}\n{"a"', '{"a": NaN}']
+        [
+            "",
+            " \n",
+            "5",
+            "[1]",
+            '{"a": [1], "b": []}',
+            '{"a": [1], "b": 2}',
+            '{"a": 1}\n{"a"',
+            '{"a": NaN}',
+        ]
     )
     cases["[" * 100_000] = None
     assert parsed(spark, formats.json_table, cases) == cases
@@ -55,8 +66,14 @@ def test_json_text(spark):
 
 def test_files_are_numbered_in_path_order(spark, tmp_path):
     (tmp_path / "b.CSV").write_text("id,text\n" + "".join(f"{n},n/a\n" for n in range(2, 300)))
-    (tmp_path / "a.CSV").write_text('\N{BOM}id,text\r\n00,"two\nlines, ""quoted"" \\"\r\n01, x \r\n')
-    rows = [("00", 'two\nlines, "quoted" \\', 0), ("01", " x ", 1), *((str(n), None, n) for n in range(2, 300))]
+    (tmp_path / "a.CSV").write_text(
+        '\N{BOM}id,text\r\n00,"two\nlines, ""quoted"" \\"\r\n01, x \r\n'
+    )
+    rows = [
+        ("00", 'two\nlines, "quoted" \\', 0),
+        ("01", " x ", 1),
+        *((str(n), None, n) for n in range(2, 300)),
+    ]
     result = files.read_files(spark, str(tmp_path), ordered=True)
     assert result.columns == ["id", "text", "row_id"]
     assert_rows(result, rows)
@@ -80,14 +97,25 @@ def test_json_files_of_mixed_layouts(spark, tmp_path, settings):
     (tmp_path / "1 a+b[1].json").write_text(json.dumps([{"id": 0, "a.b": "x"}], indent=2))
     (tmp_path / "2.jsonl").write_text('{"id": [1, 2]}')
     (tmp_path / "3.jsonl").write_text('{"id": 3, "a.b": 1.50}\n')
-    (tmp_path / "4.json").write_text("".join(f'{{"a.b": 1.50, "id": {n}}}\n\n' for n in range(4, 200)))
-    rows = [("0", "x", 0), ("1", None, 1), ("2", None, 2), *((str(n), "1.50", n) for n in range(3, 200))]
+    (tmp_path / "4.json").write_text(
+        "".join(f'{{"a.b": 1.50, "id": {n}}}\n\n' for n in range(4, 200))
+    )
+    rows = [
+        ("0", "x", 0),
+        ("1", None, 1),
+        ("2", None, 2),
+        *((str(n), "1.50", n) for n in range(3, 200)),
+    ]
     assert_rows(files.read_files(spark, str(tmp_path), ordered=True), rows)
     assert_rows(files.read_files(spark, str(tmp_path / "3.jsonl")), [("3", "1.50")])
 
 
 def test_unusable_inputs_fail_clearly(spark, tmp_path):
-    for name, text in {"posts.txt": "a\n1", "cut.json": '[{"a": 1', "matches.csv": "image_id\n1"}.items():
+    for name, text in {
+        "posts.txt": "a\n1",
+        "cut.json": '[{"a": 1',
+        "matches.csv": "image_id\n1",
+    }.items():
         (tmp_path / name).write_text(text)
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         files.read_files(spark, str(tmp_path / "absent.csv"))
@@ -95,14 +123,31 @@ def test_unusable_inputs_fail_clearly(spark, tmp_path):
         files.read_files(spark, str(tmp_path / "posts.txt"))
     with pytest.raises(InputError, match="cut.json"):
         files.read_files(spark, str(tmp_path / "cut.json"))
-    with pytest.raises(MissingColumnsError, match="mart_matches lacks the columns product_id, score"):
+    with pytest.raises(
+        MissingColumnsError, match="mart_matches lacks the columns product_id, score"
+    ):
         files.read_dataset(spark, str(tmp_path / "matches.csv"), "mart_matches")
 
 
 def test_written_csv_is_standard_and_lossless(spark, tmp_path):
-    texts = [' a,"b" ', "back\\", '\\"', "x\r\ny", "cr\ronly", "\n", "#tag", "NULL", "đỏ😀", "\0", '"', " "]
-    rows = [(text, [text, ""], datetime(2024, 1, 2, 3, 4, 5, 678901)) for text in texts] + [(None, [], None)]
-    source, path = frame(spark, "text string, `a.list` array<string>, at timestamp", rows), tmp_path / "out"
+    texts = [
+        ' a,"b" ',
+        "back\\",
+        '\\"',
+        "x\r\ny",
+        "cr\ronly",
+        "\n",
+        "#tag",
+        "NULL",
+        "đỏ😀",
+        "\0",
+        '"',
+        " ",
+    ]
+    moment = datetime(2024, 1, 2, 3, 4, 5, 678901)
+    rows = [(text, [text, ""], moment) for text in texts] + [(None, [], None)]
+    source = frame(spark, "text string, `a.list` array<string>, at timestamp", rows)
+    path = tmp_path / "out"
     sinks.write_csv(spark.range(50), str(path))
     sinks.write_csv(source, str(path))
     assert_rows(sinks.read_written_csv(spark, str(path), source.schema), rows)
@@ -114,7 +159,8 @@ def test_workbook_cells_and_rejections(spark):
     first = """
         <row r="1"><c r="B1" t="s"><v>0</v></c><c r="C1" t="s"><v>0</v></c>
                    <c r="AA1" t="str"><v>note</v></c></row>
-        <row r="3"><c r="B3" t="s"><v>1</v></c><c r="C3"><v>9</v></c><c r="AA3" t="b"><v>1</v></c></row>
+        <row r="3"><c r="B3" t="s"><v>1</v></c><c r="C3"><v>9</v></c>
+                   <c r="AA3" t="b"><v>1</v></c></row>
         <row r="4"><c r="B4"/></row>
         <row r="7"><c r="B7"><v>5.914325000000E+06</v></c><c r="AA7"><v>1.25</v></c></row>
         <row r="8"><c r="A8"><v>1</v></c></row>

@@ -16,14 +16,18 @@ def workbook(sheets: dict[str, str], shared: str = "") -> bytes:
     """The sheets appear as tabs in the given order, and are stored in the opposite one."""
 
     def links(*entries):
-        listed = "".join(f'<Relationship Id="{i}" Type="{OFFICE}/{k}" Target="{t}"/>' for i, k, t in entries)
+        listed = "".join(
+            f'<Relationship Id="{i}" Type="{OFFICE}/{k}" Target="{t}"/>' for i, k, t in entries
+        )
         return f"<Relationships>{listed}</Relationships>"
 
     numbers = {name: len(sheets) - place for place, name in enumerate(sheets)}
     tabs = "".join(f'<sheet name="{name}" r:id="r{number}"/>' for name, number in numbers.items())
     members = {
         "_rels/.rels": links(("r0", "officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{OFFICE}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook xmlns="{MAIN}" xmlns:r="{OFFICE}"><sheets>{tabs}</sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": links(
             ("r0", "sharedStrings", "/xl/sharedStrings.xml"),
             *((f"r{number}", "worksheet", f"sheet{number}.xml") for number in numbers.values()),
