@@ -134,7 +134,9 @@ def resume_lookups(
 
 def _attempts(ids: DataFrame, pages: DataFrame) -> DataFrame:
     """Each id's judged pages up to and including the first good one."""
-    judged = registry.judge(lookup_join(pages, ids, "tax_id", "left_semi"))
+    # The join may leave all pages of a much fetched id in one task, so deal them out to parse.
+    wanted = lookup_join(pages, ids, "tax_id", "left_semi").repartition("page_row_id")
+    judged = registry.judge(wanted)
     judged = materialize(judged.select("tax_id", "page_row_id", "outcome", "source_url", "fields"))
     wins = (
         judged.where("outcome = 'ok'")

@@ -51,7 +51,7 @@ def post_products(posts: DataFrame, offers: DataFrame, matches: DataFrame) -> Da
     traits = [_label(trait) for trait in TRAITS]
     products = materialize(described.select("product_id", _words(*catalog.DESCRIPTION), *traits))
     rows = materialize(_with_pictured_product(on_topic(posts), matches, products.drop("words")))
-    examples = rows.where(~_held_out()).drop("row_id").unionByName(products)
+    examples = catalog.identified(rows).where(~_held_out()).drop("row_id").unionByName(products)
     unseen = rows.where(_held_out()).selectExpr("row_id", "product_id AS label", "words")
     predicted = predict(unseen, learn_votes(examples, TRAITS), TRAITS)
 

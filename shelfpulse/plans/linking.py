@@ -101,7 +101,9 @@ def image_link_scores(posts: DataFrame, offers: DataFrame, matches: DataFrame) -
     described = catalog.first_offers(offers, *catalog.DESCRIPTION)
     described = described.select("product_id", catalog.search_blob().alias("search_blob"))
     pictured = lookup_join(image_products(matches), described, "product_id", "inner")
-    return lookup_join(posts, pictured, "image_id", "inner").select(
+    # Scoring costs far more than a shuffle, so a viral image's posts are dealt out evenly first.
+    pairs = lookup_join(posts, pictured, "image_id", "inner").repartition("row_id", "product_id")
+    return pairs.select(
         "row_id", "product_id", similarity("text_blob", "search_blob").alias("text_score")
     )
 

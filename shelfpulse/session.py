@@ -25,6 +25,8 @@ STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Past 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "3",
+    # Unlike the legacy format, this one has statistics by which scans skip old rows.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

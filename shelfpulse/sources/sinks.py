@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
+from shelfpulse.errors import InputError
 from shelfpulse.operators.columns import quoted
 from shelfpulse.session import materialize
+from shelfpulse.sources.storage import Location
 
 _DIALECT = {
     "header": True,
@@ -25,6 +27,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
     Lists, maps and structs become JSON text. Sorted rows keep their order across the files.
     """
+    _require_replaceable(rows.sparkSession, path)
     nested = {field.name: F.to_json(quoted(field.name)) for field in _nested_fields(rows.schema)}
     rows.withColumns(nested).write.options(**_DIALECT).csv(path, mode="overwrite")
 
@@ -49,9 +52,18 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing earlier output, and return it as stored."""
+    _require_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Spark's overwrite empties the whole folder, so it must hold nothing but earlier output."""
+    target = Location(spark, path)
+    foreign = any(not name.startswith("part-") for name in target.names())
+    if foreign or (target.exists() and not target.is_folder()):
+        raise InputError(f"{path} holds something other than earlier output; choose another path")
+
+
 def _nested_fields(schema: StructType) -> list[StructField]:
     return [field for field in schema if not isinstance(field.dataType, AtomicType)]

@@ -77,6 +77,13 @@ def test_without_training_rows_predictions_are_null(spark):
     assert rows_of(learning.expected_likes(rows, datetime(2024, 3, 1))) == [(5, 0.0, None)]
 
 
+def test_a_product_is_predicted_even_if_nothing_describes_it(spark):
+    rows = table(spark, "social_posts", *[{"caption": "baby"}] * 5)
+    offers = table(spark, "product_offers", {"product_id": "p"})
+    predicted = learning.post_products(rows, offers, table(spark, "image_matches"))
+    assert rows_of(predicted) == [(5, None, "p")]
+
+
 def test_unseen_or_missing_text_still_gets_a_prediction(spark):
     crib = {"product_name": "Cot", "category": "Crib "}
     toy = {"product_name": "Rattle", "category": "toy"}

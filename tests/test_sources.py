@@ -154,6 +154,14 @@ def test_written_csv_is_standard_and_lossless(spark, tmp_path):
     assert sorted(line["text"] for line in read_output(path)) == sorted([*texts, ""])
 
 
+def test_output_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(InputError, match="other than earlier output"):
+            sinks.write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_workbook_cells_and_rejections(spark):
     shared = "<si><t>tax_id</t></si><si><r><t>00</t></r><r><t>7 </t></r><rPh><t>x</t></rPh></si>"
     first = """
