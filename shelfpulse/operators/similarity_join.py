@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.errors import InputError
 from shelfpulse.functions.similarity import Scorer, similarity
 from shelfpulse.operators import tiles
 from shelfpulse.operators.aggregates import first_per_key
@@ -128,6 +129,8 @@ def _tokens() -> Column:
 
 def _with_bars(texts: DataFrame, catalog: DataFrame, scorer: Scorer, threshold: float) -> DataFrame:
     """Distinct texts with the ``score`` to reach and the ``row_id``, if any, that has it."""
+    if not 0 < threshold <= 100:
+        raise InputError(f"A similarity threshold lies above 0 and up to 100, not at {threshold}")
     queries = texts.toDF("text").where("text != ''").distinct()
     floor = scorer.floor
     if floor is None or floor.top < threshold:

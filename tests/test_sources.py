@@ -1,13 +1,15 @@
 """Readers, writers and the store. All malformed content here is made up for the tests."""
 
+import csv
 import json
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import InputError, MissingColumnsError, UnsupportedFormatError
-from shelfpulse.sources import files, formats, sinks, store, workbooks
+from shelfpulse.sources import files, formats, sinks, split_csv, store, workbooks
 from shelfpulse.sources.store import Store, Table
 from tests.support import assert_rows, evaluate, frame, read_output, rows_of, table
 from tests.workbook_builder import text_row, workbook
@@ -87,6 +89,25 @@ def test_a_csv_file_with_another_header_is_never_misread(spark, tmp_path):
         files.read_files(spark, str(tmp_path)).select("y").collect()
 
 
+@pytest.mark.parametrize("stray_quote", [False, True])
+def test_a_large_csv_file_is_read_in_pieces(spark, tmp_path, settings, monkeypatch, stray_quote):
+    settings({"spark.sql.files.maxPartitionBytes": "400"})
+    monkeypatch.setattr(files, "MAX_WHOLE_FILE_BYTES", 1000)
+    chance = random.Random(4)
+    texts = ["".join(chance.choices('ab ,"\n\\é', k=chance.randrange(1, 25))) for _ in range(200)]
+    texts[50] = "a cell longer than several pieces\n" * 40
+    for name, ending, chosen in (("a.csv", "\n", texts[:100]), ("b.csv", "\r\n", texts[100:])):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
+            records = [("the.text", "tail"), (), *((text, "NA") for text in chosen)]
+            csv.writer(file, lineterminator=ending).writerows(records)
+    if stray_quote:
+        (tmp_path / "c.csv").write_text('the.text,tail\n24" box,\n12" box,\n')
+        texts += ['24" box', '12" box']
+    assert (split_csv.csv_records(spark, str(tmp_path)) is None) == stray_quote
+    result = files.read_files(spark, str(tmp_path), ordered=True)
+    assert_rows(result, [(text, None, number) for number, text in enumerate(texts)])
+
+
 def test_an_unnamed_index_column_is_tolerated(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",x\n0,a\n")
     assert_rows(files.read_files(spark, str(tmp_path)).select("x"), [("a",)])
