@@ -50,7 +50,8 @@ class Whole(Measure):
     def evidence(self, agreement, left_size, right_size):
         total = left_size + right_size
         common = np.ceil(agreement * total / 2 - SLACK)
-        return common, 3 * common - total + 1
+        # Of the common bigrams, each character outside the subsequence breaks one at most.
+        return common, (common + 1) - (total - 2 * common)
 
     def fraction(self, pairs, wanted):
         return common_length(pairs), pairs.short + pairs.long
@@ -62,9 +63,9 @@ class SharedTokensFirst(Whole):
     def fraction(self, pairs, wanted):
         arranged = np.empty((2, len(wanted)), object)
         for pair, texts in enumerate(zip(pairs.shorter, pairs.longer)):
-            sides = [text.split(" ") for text in texts]
-            is_unshared = set(sides[0]).symmetric_difference(sides[1]).__contains__
-            arranged[:, pair] = [" ".join(sorted(tokens, key=is_unshared)) for tokens in sides]
+            sides = [set(text.split(" ")) for text in texts]
+            shared = sorted(sides[0] & sides[1])
+            arranged[:, pair] = [" ".join(shared + sorted(s.difference(shared))) for s in sides]
         return super().fraction(pair_up(*arranged), wanted)
 
 
@@ -73,19 +74,26 @@ class Window(Measure):
 
     def evidence(self, agreement, left_size, right_size):
         common = _covered(agreement, left_size, right_size)
-        return common, common * (3 - 2 / agreement) - 1 - SLACK
+        widest_total = 2 * common / agreement + SLACK
+        return common, (common - 1) - (widest_total - 2 * common)
 
     def fraction(self, pairs, wanted):
+        common, total = self._slide(pairs, wanted)
+        even = np.flatnonzero(pairs.short == pairs.long)
+        other = self._slide(pair_up(pairs.longer[even], pairs.shorter[even]), wanted[even])
+        better = other[0] * total[even] > common[even] * other[1]
+        common[even[better]], total[even[better]] = other[0][better], other[1][better]
+        return common, total
+
+    def _slide(self, pairs, wanted):
+        at_least = _covered(wanted, pairs.short, pairs.long)
         edits = (2 * pairs.short * (1 - wanted) + SLACK).astype(int)
-        even, hopeful = pairs.short == pairs.long, np.ones(len(edits), bool)
-        strict = (4 * edits < pairs.short) & ~even
-        hopeful[strict] = [*map(_pieces_recur, *pairs.where(strict)[:2], edits[strict].tolist())]
-        at_least, best = _covered(wanted, pairs.short, pairs.long), np.tile([[0], [1]], len(edits))
-        turned = pairs._replace(shorter=pairs.longer, longer=pairs.shorter)
-        for way, chosen in ((pairs, hopeful), (turned, even)):
-            found, known = best_window(way.where(chosen), at_least[chosen]), best[:, chosen]
-            best[:, chosen] = np.where(found[0] * known[1] > known[0] * found[1], found, known)
-        return best
+        hopeful = np.ones(len(edits), bool)
+        for pair in np.flatnonzero(4 * edits < pairs.short):
+            hopeful[pair] = _pieces_recur(pairs.shorter[pair], pairs.longer[pair], int(edits[pair]))
+        common, total = np.zeros_like(edits), np.ones_like(edits)
+        common[hopeful], total[hopeful] = best_window(pairs.where(hopeful), at_least[hopeful])
+        return common, total
 
 
 class SharedTokens(Measure):
@@ -207,12 +215,16 @@ SIMILAR_LENGTH = (1.0, np.nextafter(1.5, 0))
 UNEVEN_LENGTH = (1.5, 8.0)
 LOPSIDED_LENGTH = (np.nextafter(8.0, inf), inf)
 
+# Compares two texts character by character, which suits names and short codes.
 RATIO = Scorer((Part(100, Whole()),))
 
+# Ignores the order and repeats of tokens; a text whose tokens are all in the other scores 100.
 TOKEN_SET = Scorer(
     (Part(100, SharedTokens(), DISTINCT_TOKENS), Part(100, SharedTokensFirst(), DISTINCT_TOKENS))
 )
 
+# Compares texts of similar length as wholes, and otherwise looks for the shorter in the longer.
+# Parts that most often win come first, since each result spares the later ones work.
 WEIGHTED = Scorer(
     (
         Part(95, SharedTokens(), DISTINCT_TOKENS, SIMILAR_LENGTH),

@@ -113,7 +113,11 @@ def _symbol_grids(pairs: Pairs) -> list[np.ndarray]:
 
 
 def _comb(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Per column, where the strand that leaves it entered: a 1-based column, or 0 for a row."""
+    """Per column, where the strand that leaves it entered: a 1-based column, or 0 for a row.
+
+    One strand enters each row and each column. Two that meet in a cell swap directions if the
+    characters match or the strands have crossed before. The cells of a diagonal are independent.
+    """
     height, width = len(rows), len(columns)
     rows = np.ascontiguousarray(rows[::-1])
     across = np.zeros(rows.shape, np.min_scalar_type(width))

@@ -133,15 +133,17 @@ def resume_lookups(
 
 
 def _attempts(ids: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each id's judged pages up to and including the first good one."""
+    """Each id's assessed pages up to and including the first good one."""
     # The join may leave all pages of a much fetched id in one task, so deal them out to parse.
     wanted = lookup_join(pages, ids, "tax_id", "left_semi").repartition("page_row_id")
-    judged = registry.judge(wanted)
-    judged = materialize(judged.select("tax_id", "page_row_id", "outcome", "source_url", "fields"))
+    assessed = registry.assess(wanted)
+    assessed = materialize(
+        assessed.select("tax_id", "page_row_id", "outcome", "source_url", "fields")
+    )
     wins = (
-        judged.where("outcome = 'ok'")
+        assessed.where("outcome = 'ok'")
         .groupBy("tax_id")
         .agg(F.min("page_row_id").alias("won_at"))
     )
-    tried = lookup_join(judged, wins, "tax_id").where("won_at IS NULL OR page_row_id <= won_at")
+    tried = lookup_join(assessed, wins, "tax_id").where("won_at IS NULL OR page_row_id <= won_at")
     return tried.drop("won_at").withColumn("attempts", F.lit(1))

@@ -34,7 +34,7 @@ def run_lookups(
     order: Sequence[str] = ("row_id",),
     search_url: str = registry.SEARCH_URL,
 ) -> DataFrame:
-    """Judge every requested id. A bad page is an outcome, but no success at all is an error."""
+    """Assess every requested id. A bad page is an outcome, but no success at all is an error."""
     require_columns(rows, [key, *order], "The lookup list")
     require_columns(pages, PAGE_COLUMNS, "The table of saved pages")
     lookups = materialize(registry.look_up(rows, pages, key, order, search_url))

@@ -113,17 +113,19 @@ def threshold_sweep(
 
 def keyword_candidates(posts: DataFrame, matches: DataFrame) -> DataFrame:
     """The hashtags of posts that show a product and yet fail the topic filter."""
-    tagged = with_text_blob(posts.where("contains(hashtags, '#')")).select(
-        "image_id", "hashtags", is_on_topic().alias("topic")
+    tagged = with_text_blob(posts.where("contains(hashtags, '#')"))
+    uses = tagged.withColumn("topic", is_on_topic()).select(
+        F.explode(distinct_hashtags("hashtags")).alias("tag"),
+        "topic",
+        F.expr("if(topic, NULL, image_id) AS image_id"),
     )
     return (
-        linking.with_image_flag(tagged, matches)
-        .select("topic", "shows_product", F.explode(distinct_hashtags("hashtags")).alias("tag"))
+        linking.with_image_flag(uses.groupBy(uses.columns).count(), matches)
         .groupBy("tag")
         .agg(
-            F.expr("count(*) AS post_rows"),
-            F.expr("count_if(NOT topic) AS off_topic_rows"),
-            F.expr("count_if(NOT topic AND shows_product) AS missed_rows"),
+            F.expr("sum(count) AS post_rows"),
+            F.expr("sum(if(topic, 0, count)) AS off_topic_rows"),
+            F.expr("sum(if(shows_product, count, 0)) AS missed_rows"),
         )
         .where("missed_rows > 0")
         .selectExpr("*", "missed_rows / off_topic_rows AS hit_rate")

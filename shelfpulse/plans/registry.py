@@ -63,7 +63,7 @@ def pages_by_id(pages: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
     return lookups.where(has_text("tax_id")).withColumnRenamed("row_id", "page_row_id")
 
 
-def judge(paired: DataFrame) -> DataFrame:
+def assess(paired: DataFrame) -> DataFrame:
     """Replace each id's ``html`` by an ``outcome`` and, if that is ok, the company's ``fields``.
 
     The fields map labels to values in page order, the heading first. The first of equal labels
@@ -104,8 +104,8 @@ def look_up(
     order: Sequence[str] = ("row_id",),
     search_url: str = SEARCH_URL,
 ) -> DataFrame:
-    """One judged row per requested id. Only the pages that are needed get parsed, once each."""
-    return judge(with_first_page(requested_ids(rows, key, order), pages, search_url))
+    """One assessed row per requested id. Only the pages that are needed get parsed, once each."""
+    return assess(with_first_page(requested_ids(rows, key, order), pages, search_url))
 
 
 def restored_ids(rows: DataFrame, pages: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
@@ -120,7 +120,7 @@ def restored_ids(rows: DataFrame, pages: DataFrame, search_url: str = SEARCH_URL
         .where("digits > 0 AND lost > 0")
         .selectExpr("entered_id", "lookup_rows", "concat(repeat('0', lost), entered_id) AS tax_id")
     )
-    return judge(with_first_page(ids, pages, search_url))
+    return assess(with_first_page(ids, pages, search_url))
 
 
 def page_contents(pages: DataFrame) -> DataFrame:
@@ -197,7 +197,7 @@ def field_changes(pages: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
     Pages are numbered and joined to their predecessor, which spreads even a company that was
     fetched endlessly often over all tasks.
     """
-    good = judge(pages_by_id(pages, search_url).where("status = 200")).where("outcome = 'ok'")
+    good = assess(pages_by_id(pages, search_url).where("status = 200")).where("outcome = 'ok'")
     good = materialize(good.select("tax_id", "page_row_id", "fetched_at", "fields"))
     numbered = with_position(good, ["fetched_at", "page_row_id"], ["tax_id"])
     before = numbered.selectExpr("tax_id", "position + 1 AS position", "fields AS old")

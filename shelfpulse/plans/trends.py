@@ -51,21 +51,24 @@ def stored_signals(posts: DataFrame, offers: DataFrame, *columns: str) -> DataFr
 
 def popularity(signals: DataFrame) -> DataFrame:
     """Posts, engagement and mentioned attributes per product key."""
-    # A key determines its three parts, so grouping by them splits nothing.
-    totals = signals.groupBy("product_key", "product_category", "brand", "model").agg(
+    totals = signals.groupBy("product_key").agg(
         F.expr("count(DISTINCT post_id) AS post_count"),
         F.expr("sum(likes) AS total_likes"),
         F.expr("sum(comments) AS total_comments"),
     )
-    mentions = signals.selectExpr("product_key", "likes", "posexplode_outer(attributes)")
+    # A post has one row per attribute here, and only the first of them keeps its likes.
+    mentions = signals.selectExpr("*", "posexplode_outer(attributes) AS (place, attribute)")
     details = summarize(
-        mentions.withColumn("likes", F.expr("if(pos > 0, NULL, likes)")),
+        mentions.withColumn("likes", F.expr("if(place > 0, NULL, likes)")),
         ["product_key"],
-        F.expr("array_join(sort_array(collect_set(col)), ', ') AS example_attributes"),
+        F.expr("any_value(product_category) AS category"),
+        F.expr("any_value(brand) AS brand"),
+        F.expr("any_value(model) AS model"),
+        F.expr("array_join(sort_array(collect_set(attribute)), ', ') AS example_attributes"),
         median_of="likes",
     )
     return totals.join(details, "product_key").selectExpr(
-        "product_key", "product_category AS category", "brand", "model", "example_attributes",
+        "product_key", "category", "brand", "model", "example_attributes",
         "post_count", "total_likes", "total_comments", "median AS median_engagement",
         "total_likes + total_comments AS engagement_score",
     )

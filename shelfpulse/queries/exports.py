@@ -46,7 +46,8 @@ def scan_workbooks(spark: SparkSession, data_dir: str, sheet: str | int = 0) ->
     """The tax ids and notes on one sheet of every workbook; rejected files are listed apart."""
     workbooks = read_table(spark, data_dir, "lookup_workbooks")
     rejected_path = new_folder(spark, "rejected-workbooks")
-    return ingest_workbooks(workbooks, rejected_path, sheet, "tax_id", ["tax_id", "note"])
+    rows = ingest_workbooks(workbooks, rejected_path, sheet, "tax_id", ["tax_id", "note"])
+    return rows.drop("file_name")
 
 
 def _load(spark: SparkSession, data_dir: str, table: str, *datasets: str) -> DataFrame:

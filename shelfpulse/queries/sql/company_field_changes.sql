@@ -1,7 +1,7 @@
 WITH successive AS (
     SELECT tax_id, page_row_id, make_timestamp(epoch_us(fetched_at)) AS changed_at,
         lag(page_row_id) OVER (PARTITION BY tax_id ORDER BY fetched_at, page_row_id) AS earlier
-    FROM judged_pages
+    FROM assessed_pages
     WHERE outcome = 'ok'
 )
 SELECT tax_id, successive.page_row_id, changed_at, label,

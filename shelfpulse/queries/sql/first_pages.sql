@@ -1,2 +1,3 @@
--- The first page saved for each id, judged.
-SELECT * FROM judged_pages QUALIFY row_number() OVER (PARTITION BY tax_id ORDER BY page_row_id) = 1
+-- The first page saved for each id, assessed.
+SELECT * FROM assessed_pages
+QUALIFY row_number() OVER (PARTITION BY tax_id ORDER BY page_row_id) = 1

@@ -1,2 +1,2 @@
 SELECT tax_id, coalesce(outcome, 'no_page') AS outcome
-FROM join_lookup_pages LEFT JOIN judged_pages USING (tax_id, page_row_id)
+FROM join_lookup_pages LEFT JOIN assessed_pages USING (tax_id, page_row_id)

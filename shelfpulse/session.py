@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key are alike and compress well, so they look smaller than they are.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Text work is slow per byte, so small shuffles should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles a larger method, and the text rules easily generate one.

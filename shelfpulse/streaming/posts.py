@@ -21,7 +21,7 @@ from shelfpulse.plans import mart, trends
 from shelfpulse.plans.posts import categorize, on_topic, product_signals, typed, with_text_blob
 from shelfpulse.session import materialize
 from shelfpulse.sources.store import Store, Table
-from shelfpulse.streaming.runner import checkpointed, into_store
+from shelfpulse.streaming.runner import checkpointed, into_store, small_state
 
 LATE_AFTER_DAYS = 7
 
@@ -108,7 +108,8 @@ def track_daily_categories(posts: DataFrame, path: str, every: str | None = None
     def update(store: Store, changed: DataFrame) -> None:
         store.upsert(DAILY_CATEGORIES, changed.where("post_day IS NOT NULL"))
 
-    return into_store(days, path, update, every, "update")
+    with small_state(posts.sparkSession):
+        return into_store(days, path, update, every, "update")
 
 
 def track_latest_posts(posts: DataFrame, path: str, every: str | None = None) -> StreamingQuery:

@@ -20,7 +20,7 @@ def track_company_records(
     pages: DataFrame, path: str, every: str | None = None, search_url: str = registry.SEARCH_URL
 ) -> StreamingQuery:
     """Keep ``COMPANIES`` at each id's latest good page, and list the others in ``FAILED_PAGES``."""
-    judged = registry.judge(registry.pages_by_id(pages, search_url)).select(
+    assessed = registry.assess(registry.pages_by_id(pages, search_url)).select(
         "tax_id", "page_row_id", "fetched_at", "outcome", "source_url",
         *registry.label_columns(registry.MAIN_LABELS),
     )
@@ -36,4 +36,4 @@ def track_company_records(
         finally:
             batch.unpersist()
 
-    return into_store(judged, path, update, every)
+    return into_store(assessed, path, update, every)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfpulse.sources.store import Store
 
+SMALL_STATE_PARTITIONS = 4
+
 _LOAD = "stream"
 
 
@@ -22,6 +25,18 @@ def checkpointed(stream: DataFrame, path: str, every: str | None) -> DataStreamW
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in a few partitions, not one per shuffle task."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), SMALL_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def into_store(
     stream: DataFrame,
     path: str,

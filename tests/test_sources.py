@@ -199,14 +199,15 @@ def test_workbook_cells_and_rejections(spark):
     books = table(spark, "lookup_workbooks", *({"file_name": "f", "content": c} for c in contents))
 
     scanned = workbooks.scan_sheets(books)
-    assert workbooks.sheet_table(scanned).columns == ["file_id", "sheet_row", "tax_id", "note"]
-    rows = [(1, 3, "007 ", "TRUE"), (1, 7, "5914325", "1.25"), (1, 8, None, None)]
-    assert_rows(workbooks.sheet_table(scanned), rows)
+    sheet = workbooks.sheet_table(scanned)
+    assert sheet.columns == ["file_id", "file_name", "sheet_row", "tax_id", "note"]
+    rows = [(3, "007 ", "TRUE"), (7, "5914325", "1.25"), (8, None, None)]
+    assert_rows(sheet, [(1, "f", *row) for row in rows])
     reasons = [(2, "f", "unreadable"), (3, "f", "unreadable"), (4, "f", "missing_key_column")]
     assert_rows(workbooks.rejected_workbooks(scanned), reasons)
 
     named = workbooks.scan_sheets(books, "0")
-    assert_rows(workbooks.sheet_table(named, ["tax_id", "note"]), [(1, 2, "01", None)])
+    assert_rows(workbooks.sheet_table(named, ["tax_id", "note"]), [(1, "f", 2, "01", None)])
     assert (4, "f", "no_such_sheet") in rows_of(workbooks.rejected_workbooks(named))
 
 
