@@ -137,6 +137,9 @@ def _with_bars(texts: DataFrame, catalog: DataFrame, scorer: Scorer, threshold:
         return queries.selectExpr("text", "bigint(NULL) AS row_id", f"double({threshold}) AS score")
     holders = _first_holders(catalog, floor.stretch)
     stretch = F.expr("greatest(own_size, size) / least(own_size, size)")
+    # A text too long for any candidate cannot match, so its many tokens need not be joined.
+    longest = catalog.agg(F.max(F.length("text"))).scalar()
+    queries = queries.where(F.length("text") / scorer.reach(threshold) <= longest)
     tokens = queries.withColumn("own_size", F.length("text")).select("*", _tokens())
     return (
         lookup_join(tokens, holders, F.expr("token = held") & stretch.between(*floor.stretch))

@@ -69,31 +69,19 @@ def assess(paired: DataFrame) -> DataFrame:
     The fields map labels to values in page order, the heading first. The first of equal labels
     wins, and a page cannot supply the labels ``tax_id`` and ``source_url``.
     """
-    page = parse_page(F.expr("if(status = 200, html, NULL)"))
-    pairs = f"""
-        filter(array_prepend(page.pairs, struct('{NAME_LABEL}' AS label, page.heading AS value)),
-               pair -> pair.value IS NOT NULL AND pair.label NOT IN ('tax_id', 'source_url'))
-    """
+    parsed = compute_once(paired, "page", parse_page(F.expr("if(status = 200, html, NULL)")))
     outcome = """
         CASE WHEN page_row_id IS NULL THEN 'no_page'
              WHEN status IS DISTINCT FROM 200 THEN 'bad_status'
              WHEN NOT contains(replace(page.text, '-'), replace(tax_id, '-')) THEN 'id_not_in_page'
-             WHEN size(pairs) = 0 THEN 'no_data'
+             WHEN size(fields) = 0 THEN 'no_data'
              ELSE 'ok' END
     """
-    fields = """
-        if(outcome = 'ok',
-           map_from_entries(transform(array_distinct(pairs.label),
-                                      name -> pairs[int(array_position(pairs.label, name)) - 1])),
-           NULL)
-    """
     return (
-        compute_once(paired, "page", page)
-        .withColumn("pairs", F.expr(pairs))
-        .withColumn("outcome", F.expr(outcome))
-        .withColumn("fields", F.expr(fields))
+        compute_once(_with_fields(parsed), "outcome", F.expr(outcome))
+        .withColumn("fields", F.expr("if(outcome = 'ok', fields, NULL)"))
         .withColumn("source_url", F.expr("if(outcome = 'ok', final_url, NULL)"))
-        .drop("page", "pairs", "html", "status", "final_url", "request_url")
+        .drop("page", "html", "status", "final_url", "request_url")
     )
 
 
@@ -210,3 +198,21 @@ def field_changes(pages: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
         )
         .where("old_value IS DISTINCT FROM new_value")
     )
+
+
+def _with_fields(parsed: DataFrame) -> DataFrame:
+    """Add the first value of each label on the ``page``; sorting puts equal labels side by side."""
+    by_label = f"""
+        sort_array(filter(
+            transform(
+                array_prepend(page.pairs, struct('{NAME_LABEL}' AS label, page.heading AS value)),
+                (pair, place) -> struct(pair.label AS label, place, pair)),
+            entry -> entry.pair.value IS NOT NULL AND entry.label NOT IN ('tax_id', 'source_url')))
+    """
+    first_in_page_order = """
+        map_from_entries(sort_array(transform(
+            filter(by_label, (entry, n) -> n = 0 OR entry.label != by_label[n - 1].label),
+            entry -> struct(entry.place AS place, entry.pair AS pair))).pair)
+    """
+    entries = compute_once(parsed, "by_label", F.expr(by_label))
+    return compute_once(entries, "fields", F.expr(first_in_page_order)).drop("by_label")

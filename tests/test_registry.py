@@ -111,6 +111,16 @@ def test_enrichment_keeps_every_row_and_suffixes_clashing_labels(spark, tmp_path
     )
 
 
+def test_a_page_with_very_many_labels(spark):
+    pairs = [(f"label {number % 20_000}", number) for number in range(30_000)]
+    rows = table(spark, "tax_lookups", {"tax_id": "01"})
+    lookups = registry.look_up(
+        rows, table(spark, "registry_pages", page("01", *pairs, heading=None))
+    )
+    fields = registry.company_fields(lookups).select("label", "value", "position")
+    assert_rows(fields, [(label, str(number), number + 1) for label, number in pairs[:20_000]])
+
+
 def test_a_hopeless_run_fails_before_writing(spark, tmp_path):
     rows = table(spark, "tax_lookups", {"tax_id": "01"})
     pages = table(spark, "registry_pages", page("02"))
