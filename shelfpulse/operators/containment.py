@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.batched import map_texts
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.session import materialize
 
@@ -38,12 +39,10 @@ def _scan(spark: SparkSession, text: str, dictionary: list[str]) -> Column:
     automaton.make_automaton()
     shared = spark.sparkContext.broadcast(automaton)
 
-    def scan_batch(texts: pa.Array) -> pa.Array:
-        find = shared.value.iter
-        hits = ({hit for _, hit in find(value or "")} for value in texts.to_pylist())
-        return pa.array([[term for _, term in sorted(row)] for row in hits], pa.list_(pa.string()))
+    def contained(value: str) -> list[str]:
+        return [term for _, term in sorted({hit for _, hit in shared.value.iter(value)})]
 
-    return F.arrow_udf(scan_batch, "array<string>")(text)
+    return map_texts(text, contained, pa.list_(pa.string()))
 
 
 def _join(rows: DataFrame, text: str, terms: DataFrame, name: str) -> DataFrame:

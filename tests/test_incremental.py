@@ -80,7 +80,8 @@ class Arrivals:
         (self.folder / name).mkdir(exist_ok=True)
         for _ in range(quarters):
             quarter = self.delivered[name] = self.delivered.get(name, -1) + 1
-            pq.write_table(rows.take(order[quarter::4]), self.folder / name / f"{quarter}.parquet")
+            pq.write_table(rows.take(order[quarter::4]), draft := self.folder / "draft")
+            draft.rename(self.folder / name / f"{quarter}.parquet")
 
     def stream(self, spark, name: str):
         return stream_table(spark, str(self.folder / name), name, files_per_batch=1)
@@ -136,6 +137,22 @@ def test_a_stream_restarts_without_losing_or_doubling_rows(
     assert_rows(Store(spark, path).read(stored).select([c[0] for c in few.db.description]), rows)
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, few, tmp_path):
+    path, arrivals = str(tmp_path / "store"), Arrivals(few.folder, tmp_path)
+    arrivals.deliver("social_posts", 0)
+    running = posts.track_latest_posts(arrivals.stream(spark, "social_posts"), path, "1 second")
+    try:
+        arrivals.deliver("social_posts", 4)
+        # The first call may end with a trigger that listed the folder before the files came.
+        running.processAllAvailable()
+        running.processAllAvailable()
+        assert running.isActive
+    finally:
+        running.stop()
+    current = Store(spark, path).read(posts.LATEST_POSTS).drop("exported_at", "first_export")
+    assert_rows(current, few.rows("stream_latest_posts"))
+
+
 def test_topic_posts_are_appended_once_across_restarts(spark, few, tmp_path):
     path = str(tmp_path / "store")
     arrivals = Arrivals(few.folder, tmp_path)
