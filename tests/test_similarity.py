@@ -9,9 +9,10 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from shelfpulse.errors import InputError
 from shelfpulse.functions import subsequence
 from shelfpulse.functions.similarity import RATIO, TOKEN_SET, WEIGHTED, similarity
-from shelfpulse.operators import similarity_join, tiles
+from shelfpulse.operators import gram_index, shard_index, similarity_join, tiles
 from shelfpulse.operators.shard_index import ShardIndex
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of
@@ -72,6 +73,26 @@ def _shares_token(text, candidates):
     return not set(text.split()).isdisjoint(" ".join(candidates).split())
 
 
+@pytest.mark.parametrize("scorer, plain", SCORERS[:2])
+def test_a_crowded_index_searched_in_small_steps_stays_exact(monkeypatch, scorer, plain):
+    monkeypatch.setattr(gram_index, "INDEX_ROWS", 16)
+    monkeypatch.setattr(gram_index, "WORDS_PER_STEP", 10)
+    monkeypatch.setattr(shard_index, "PAIRS_PER_STEP", 50)
+    long_text = " ".join(phrases(30, 9))
+    texts, offered = [*phrases(80, 10), long_text], [*phrases(150, 11), long_text[3:].strip()]
+    winners, scores = ShardIndex(offered, scorer).best(texts, np.full(len(texts), 60.0))
+    numbered = [(text, number) for number, text in enumerate(offered)]
+    for text, winner, score in zip(texts, winners, scores):
+        number, exact = brute_force.best(text, numbered, plain, 60)
+        assert (winner, score) == ((number, float(exact)) if exact else (-1, 60))
+
+
+def test_a_threshold_outside_the_scale_is_refused(spark):
+    rows = frame(spark, "text string", [("crib",)])
+    with pytest.raises(InputError, match="threshold"):
+        similarity_join.best_matches(rows, candidate_frame(spark, ["crib"]), RATIO, 0)
+
+
 def test_hand_worked_scores(spark):
     pairs = [
         ("x10", "x1"), ("stroller acme", "acme stroller"), ("love my acme stroller", "acme"),
