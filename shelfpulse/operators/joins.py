@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfpulse.operators.columns import free_names
+from shelfpulse.session import configure, shuffle_partitions
 
-from shelfpulse.session import configure
+# The most rows of a few fixed-width columns that are sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+# The most keys that one join salts; any other key holds under 0.4% of the rows.
+MAX_SALTED_KEYS = 256
 
 _MORE_PARTITIONS_THAN_ANY_STAGE = 10_000_000
 
@@ -21,3 +31,39 @@ def lookup_join(
     """
     configure(facts.sparkSession)
     return facts.join(lookup.coalesce(_MORE_PARTITIONS_THAN_ANY_STAGE), on, how)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "left",
+) -> DataFrame:
+    """A ``lookup_join`` that splits hot keys itself, however the facts are stored.
+
+    One extra pass over the keys of ``facts`` finds those that would fill over half a task. Their
+    rows are dealt out by the columns ``spread_by``, and their lookup rows are repeated to match.
+    """
+    key = F.xxhash64(*keys)
+    shares = _task_shares(facts.select(key.alias("key")))
+    if not shares:
+        return lookup_join(facts, lookup, list(keys), how)
+    by_key = F.expr(f"map({', '.join(f'{hot}L, {count}' for hot, count in shares.items())})")
+    salts = F.coalesce(F.try_element_at(by_key, key), F.lit(1))
+    (salt,) = free_names(["_salt"], facts.columns + lookup.columns)
+    dealt = facts.withColumn(salt, F.pmod(F.hash(*spread_by), salts))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup_join(dealt, repeated, [*keys, salt], how).drop(salt)
+
+
+def _task_shares(keys: DataFrame) -> dict[int, int]:
+    """How many half tasks each hot ``key`` fills, by a sketch of fixed size."""
+    top, total = keys.selectExpr(f"approx_top_k(key, {MAX_SALTED_KEYS})", "count(*)").first()
+    half_task = max(1, total / (2 * shuffle_partitions(keys.sparkSession)))
+    return {key: math.ceil(rows / half_task) for key, rows in top or () if rows > half_task}
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Count a narrow table, and mark it for broadcast if it has few enough rows."""
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup

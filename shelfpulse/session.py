@@ -21,6 +21,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles a larger method, and the text rules easily generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A Python worker holds a batch, its result and their copies outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 STARTUP_DEFAULTS = {
@@ -76,6 +78,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: compact, and read column by column."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which derives from file sizes and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
