@@ -1,43 +1,36 @@
-"""Connected components and shortest distances, by repeated joins on a shrinking graph.
+"""Connected components and shortest distances, by repeated joins.
 
-Every iteration is written to shared storage and sheds the part of the graph that is settled.
-A small remainder is finished in one task, so that a long thin chain does not cost a cluster-wide
-iteration per link.
+Every iteration is written to shared storage, so a lost executor costs one iteration at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.joins import lookup_join
-from shelfpulse.session import materialize
+from shelfpulse.session import stash
 
-# The most rows that are left to the finishing task.
-MAX_REMAINDER = 50_000
+# Finished levels of a search are merged this often, so that its plan stays small.
+LEVELS_PER_MERGE = 16
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` the smallest node it is connected to, as ``component``.
 
-    ``links`` has two text columns. A node that is the smallest of its component gets no row.
-    Large-star and small-star steps (Kiveris et al., 2014) flatten any chain in logarithmically
-    many iterations, and never list the neighbours of a hub.
+    ``links`` has two columns of one type. A node that is the smallest of its component gets no
+    row. Large-star and small-star steps (Kiveris et al., 2014) flatten any chain in
+    logarithmically many iterations, and never list the neighbours of a hub.
     """
     edges = links.toDF("a", "b").where("a != b")
-    edges = materialize(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    settled = []
-    while edges.count() > MAX_REMAINDER:
-        marked = materialize(_mark_unsettled(materialize(_flatten(edges))))
-        settled.append(marked.where("unsettled IS NULL").select("high", "low"))
-        edges = marked.where("unsettled").select("high", "low")
-    remainder = _finish(edges, _label_components, "node string, component string")
-    return reduce(DataFrame.union, settled, remainder)
+    edges = edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
+    while not _are_stars(edges := stash(edges, "edges")):
+        edges = _flatten(edges)
+    return edges.toDF("node", "component")
 
 
 def smallest_connected(left: np.ndarray, right: np.ndarray, roots: np.ndarray) -> np.ndarray:
@@ -58,27 +51,24 @@ def nearest_sources(groups: DataFrame, sources: Iterable[str]) -> DataFrame:
     are null for a node that no source reaches.
     """
     numbered = groups.select(F.sort_array(groups.columns[0]).alias("nodes")).distinct()
-    members = materialize(
-        numbered.withColumn("group", F.monotonically_increasing_id())
+    members = stash(
+        numbered.withColumn("group", F.unhex(F.md5(F.to_json("nodes"))))
         .select("group", F.explode("nodes").alias("node"))
-        .withColumn("source", F.when(F.col("node").isin(*sources), F.col("node")))
+        .withColumn("source", F.when(F.col("node").isin(*sources), F.col("node"))),
+        "members",
     )
-    frontier = members.select("node", "source").dropna().distinct()
-    levels = [frontier.withColumn("distance", F.lit(0))]
+    frontier, levels, distance = members.select("node", "source").dropna().distinct(), [], 0
     # Only groups that the search has not crossed stay; a source marks the frontier among them.
-    while (sizes := members.agg(F.count("*"), F.count("source")).first())[1]:
-        if sizes[0] <= MAX_REMAINDER:
-            rest = _finish(members, _walk_outward, "node string, source string, distance int")
-            rest = rest.withColumn("distance", F.col("distance") + (len(levels) - 1))
-            return reduce(DataFrame.union, levels, rest)
+    while not frontier.isEmpty():
+        levels.append(frontier.withColumn("distance", F.lit(distance)))
+        if len(levels) == LEVELS_PER_MERGE:
+            levels = [stash(reduce(DataFrame.union, levels), "levels")]
         crossed = members.dropna().groupBy("group").agg(F.min("source").alias("via"))
         ahead = lookup_join(members.where("source IS NULL"), crossed, "group")
-        frontier = materialize(
-            ahead.dropna(subset="via").groupBy("node").agg(F.min("via").alias("source"))
-        )
-        levels.append(frontier.withColumn("distance", F.lit(len(levels))))
+        reached = ahead.dropna(subset="via").groupBy("node").agg(F.min("via").alias("source"))
+        frontier, distance = stash(reached, "frontier"), distance + 1
         waiting = ahead.where("via IS NULL").select("group", "node")
-        members = materialize(lookup_join(waiting, frontier, "node"))
+        members = stash(lookup_join(waiting, frontier, "node"), "members")
     unreached = members.selectExpr("node", "source", "int(NULL) AS distance").distinct()
     return reduce(DataFrame.union, levels, unreached)
 
@@ -90,40 +80,13 @@ def _flatten(edges: DataFrame) -> DataFrame:
         return frame.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("parent"))
 
     lifted = lookup_join(edges, parents(edges, "low"), "low")
-    lifted = materialize(lifted.selectExpr("high", "coalesce(parent, low) AS low"))
+    lifted = lifted.selectExpr("high", "coalesce(parent, low) AS low")
     merged = lookup_join(lifted, parents(lifted, "high"), "high")
     return merged.selectExpr("if(low = parent, high, low) AS high", "parent AS low").distinct()
 
 
-def _mark_unsettled(edges: DataFrame) -> DataFrame:
-    """Flag every edge but those of finished stars, whose leaves have no other edge."""
-    degrees = edges.selectExpr("explode(array(high, low)) AS high").groupBy("high").count()
-    centres = lookup_join(edges, degrees.where("count > 1"), "high", "left_semi").select("low")
-    unsettled = centres.union(edges.select("high")).distinct().withColumn("unsettled", F.lit(True))
-    return lookup_join(edges, unsettled, "low")
-
-
-def _finish(rows: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str):
-    return rows.groupBy().applyInPandas(solve, schema)
-
-
-def _label_components(edges: pd.DataFrame) -> pd.DataFrame:
-    numbers, nodes = pd.factorize(np.concatenate([edges.high, edges.low]), sort=True)
-    roots = smallest_connected(*numbers.reshape(2, -1), np.arange(len(nodes)))
-    return pd.DataFrame({"node": nodes, "component": nodes[roots]})[nodes != nodes[roots]]
-
-
-def _walk_outward(members: pd.DataFrame) -> pd.DataFrame:
-    nodes, groups = members.node.to_numpy(), members.group.to_numpy()
-    rows_of_node, rows_of_group = members.groupby("node").indices, members.groupby("group").indices
-    starts = members.dropna().drop_duplicates("node").sort_values("source")
-    # The queue stays ordered by distance and source, so a node's first visit is its best.
-    queue = [(node, source, 0) for node, source in zip(starts.node, starts.source)]
-    unseen = set(nodes).difference(starts.node)
-    for node, source, distance in queue:
-        for group in groups[rows_of_node[node]]:
-            found = unseen.intersection(nodes[rows_of_group.pop(group, [])])
-            unseen -= found
-            queue.extend((other, source, distance + 1) for other in found)
-    rows = queue[len(starts) :] + [(node, None, None) for node in unseen]
-    return pd.DataFrame(rows, columns=["node", "source", "distance"], dtype=object)
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node that has a smaller neighbour has no other edge."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
+    nodes = ends.groupBy("node").agg(F.expr("any(is_leaf) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").count() == 0
