@@ -13,13 +13,23 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm import bpe
 from shelfpulse.llm.decontamination import decontaminate
+from shelfpulse.llm.documents import text_or_empty, words_of
+from shelfpulse.llm.language_id import train_language_identifier
+from shelfpulse.llm.license_rules import CORE_PHRASES
+from shelfpulse.llm.licenses import scan_licenses
 from shelfpulse.llm.line_dedup import remove_boilerplate
+from shelfpulse.llm.quality_classifier import train_quality_classifier
 from shelfpulse.llm.quality_rules import judge_quality
 from shelfpulse.llm.simhash import near_copy_groups
+from shelfpulse.llm.substring_dedup import remove_repeated_words
+from shelfpulse.llm.suffix_dedup import remove_repeated_bytes
+from shelfpulse.operators.columns import compute_once
+from shelfpulse.operators.joins import broadcast_if_small
 from shelfpulse.session import configure
 from shelfpulse.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+MIN_QUALITY_SCORE = 0.3
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -32,6 +42,53 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_rank_file(os.path.join(folder, RANK_FILE))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word runs that earlier documents have."""
+    cut = remove_repeated_words(read_corpus(spark, data_dir))
+    return compute_once(cut, "kept", words_of(text_or_empty("kept_text"))).select(
+        "doc_id",
+        (_count("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        _digest(F.array_join("kept", " ")).alias("kept_sha256"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where the four core phrases stand in it."""
+    core = F.filter("detections", lambda found: found.rule < len(CORE_PHRASES))
+    return scan_licenses(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _count(core).alias("n_base"),
+        F.array_min(core.start).cast("long").alias("first_word"),
+        F.array_max(core.start).cast("long").alias("last_word"),
+        _listed(core.label).alias("base_labels"),
+        _listed(F.concat(core.label, "licenses")).alias("labels"),
+        F.col("license_score").alias("score"),
+        _listed("licenses").alias("resolved_labels"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A third of the documents is held out, to measure accuracy."""
+    docs = read_corpus(spark, data_dir).withColumn("held_out", _in_fold(1, of=3))
+    identifier = train_language_identifier(docs.where("NOT held_out"))
+    return identifier.identify(docs).select(
+        "doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte runs that occur twice anywhere."""
+    return remove_repeated_bytes(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        (F.length("kept_bytes") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        _count("removed_spans").alias("n_spans"),
+        _digest("kept_bytes").alias("kept_sha256"),
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id among its near copies."""
     return near_copy_groups(read_corpus(spark, data_dir)).selectExpr(
@@ -46,6 +103,18 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality. A fifth of the labels is held out, to measure accuracy."""
+    docs, held_out = read_corpus(spark, data_dir).select("doc_id", "text"), _in_fold(0, of=5)
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out)
+    labels = broadcast_if_small(labels.selectExpr("doc_id", "quality AS label"))
+    classifier = train_quality_classifier(docs.join(labels, "doc_id"))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return classifier.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes they decode to."""
     vocabulary, ids = default_vocabulary(), F.col("token_ids")
@@ -81,6 +150,14 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _listed(values: Column | str) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(values)), ",")
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 

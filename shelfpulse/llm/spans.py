@@ -2,19 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.arrays import token_bounds
+from shelfpulse.llm.documents import (
+    document_key,
+    read_texts,
+    text_or_empty,
+    with_fields,
+    with_found,
+)
 
 Span = tuple[int, int]
 SPANS = "array<struct<start: int, stop: int>>"
 
 
+def cut_spans(
+    docs: DataFrame, found: DataFrame, cut: Callable[[bytes, list[Span]], bytes], kept: str
+) -> DataFrame:
+    """Remove from each document the spans that ``found`` lists by ``key``, ``start`` and ``stop``.
+
+    Adds ``removed_spans``, ``n_removed`` and the binary column named ``kept``. Only texts that
+    lose something are sent to Python.
+    """
+
+    def read(texts: pa.Array, spans: pa.Array) -> tuple[list, list]:
+        runs = list(map(merged, span_lists(spans)))
+        return runs, list(map(cut, texts.to_pylist(), runs))
+
+    listed = F.collect_set(F.struct("start", "stop")).alias("removed_spans")
+    marked = with_found(docs, document_key(text_or_empty()), found.groupBy("key").agg(listed))
+    spans, schema = F.col("removed_spans"), f"removed_spans {SPANS}, {kept} binary"
+    done = with_fields(
+        marked, read_texts(read, schema, F.when(spans.isNotNull(), F.col("text")), spans)
+    )
+    rest = F.when(F.size(spans) > 0, F.col(kept)).otherwise(F.col("text").cast("binary"))
+    return done.withColumns({"n_removed": total_length(spans), kept: rest})
+
+
 def total_length(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
 
