@@ -67,7 +67,7 @@ class WaveletTree:
             codes[slots] = codes[done:].copy()
 
     def sorted_positions(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The count of smaller symbols plus that of ``symbols`` before each row of ``positions``."""
+        """For each row of ``positions``: all smaller symbols, plus the equal ones before it."""
         ascending = symbols.argsort()
         symbols, positions = symbols[ascending], positions[:, ascending]
         codes = self.codes[symbols]

@@ -58,7 +58,7 @@ class WindowSearch:
     hot_anchor: int = HOT_ANCHOR
 
     def run(self, docs: DataFrame) -> DataFrame:
-        """What ``solve`` finds, by document ``key``: symbols ``start`` to ``stop``, and ``value``."""
+        """The findings by document ``key``: symbols ``start`` to ``stop``, and ``value``."""
         if self.window < 1:
             raise ValueError("A window needs at least one symbol")
         configure(docs.sparkSession)

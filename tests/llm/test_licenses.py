@@ -67,7 +67,8 @@ def test_odd_rows(spark):
 def test_the_query_counts_every_core_phrase(spark):
     expected = []
     for row in corpus.sample_table("documents"):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", row["text"].encode().lower().decode())
+        lowered = row["text"].encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         places = [
             (start, rule.label)
             for rule, phrase in ((rule, rule.pattern.split()) for rule in CORE_PHRASES)

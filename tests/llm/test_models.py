@@ -89,8 +89,8 @@ def test_held_out_languages_of_the_sample_corpus(spark):
 
 def test_coordinate_descent_reaches_the_minimum_of_the_hinge_loss():
     draw = np.random.default_rng(0)
-    present = draw.random((80, 6)) < 0.5
-    signs, ratios = np.where(present[:, 0] ^ (draw.random(80) < 0.1), 1.0, -1.0), draw.normal(size=6)
+    present, ratios = draw.random((80, 6)) < 0.5, draw.normal(size=6)
+    signs = np.where(present[:, 0] ^ (draw.random(80) < 0.1), 1.0, -1.0)
     offsets = np.append(0, present.sum(axis=1).cumsum())
     model = quality_classifier.fit_hinge_loss(
         present.nonzero()[1], offsets, signs, ratios, 1.0, max_passes=2000, tolerance=1e-7

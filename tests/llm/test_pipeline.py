@@ -52,10 +52,11 @@ def test_each_stage_removes_its_own_planted_cases(spark, tmp_path):
         left.append(sorted(doc_id for (doc_id,) in rows_of(docs.select("doc_id"))))
     assert left[0] == left[1] == sorted([4, *clean, 202, 203, 204])
     assert left[2] == [*clean, 203, 204]
-    assert_rows(docs.select("doc_id", "text"), [*clean.items(), (204, f"{corpus.prose(2.5, 500)} ")])
+    clean[204] = f"{corpus.prose(2.5, 500)} "
+    assert_rows(docs.select("doc_id", "text"), clean.items())
 
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
-    assert_rows(tokens.selectExpr("doc_id", "round_trip AND n_tokens > 0"), zip(left[3], [True] * 151))
+    assert_rows(tokens.where("round_trip AND n_tokens > 0").select("doc_id"), zip(clean))
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

@@ -83,7 +83,7 @@ def test_a_wavelet_tree_ranks_in_about_the_space_of_the_entropy():
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.text("abc", min_size=1, max_size=200), min_size=1, max_size=4), st.integers(1, 9))
+@given(st.lists(st.text("abc", max_size=200), min_size=1, max_size=4), st.integers(1, 9))
 def test_matching_statistics_against_earlier_texts(texts, cap):
     offsets = offsets_of([len(text) + 1 for text in texts])
     symbols = by_frequency(list("".join(f"{text}|" for text in texts).encode()))
@@ -131,7 +131,7 @@ def test_a_passage_in_every_document_is_spread_over_small_places(spark):
         return one, one, one + 1, one + len(shard)
 
     shared = corpus.prose(0, 12)
-    rows = [(n, f"{corpus.prose(n, 9)} {shared} {corpus.prose(-n - 0.5, 9)}") for n in range(1, 300)]
+    rows = [(n, f"{corpus.prose(n, 9)} {shared} {corpus.prose(n + 0.5, 9)}") for n in range(1, 300)]
     search = passages.WindowSearch(
         40, flat_bytes, lambda text: text, lambda text, at, size: text.substr(at + 1, size),
         place_sizes, shard_bytes=1, hot_anchor=4,
@@ -154,7 +154,8 @@ def test_repeated_words_equal_brute_force(spark, hot_anchor):
     rows = corpus.with_odd_rows(corpus.patchwork(4, 40))
     cut = remove_repeated_words(corpus.documents(spark, rows), 12, 3000, hot_anchor).checkpoint()
     found = rows_of(cut.select("doc_id", "n_removed", "kept_text"))
-    assert_rows([(*row, (text or "").encode().split()) for *row, text in found], words_left(rows, 12))
+    worded = [(*row, (text or "").encode().split()) for *row, text in found]
+    assert_rows(worded, words_left(rows, 12))
     assert cut.where("n_removed = 0 AND kept_text IS DISTINCT FROM text").isEmpty()
     assert corpus.keeps_own_columns(cut)
 

@@ -29,7 +29,7 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
     ids = [(doc_id, value) for (doc_id, _), value in zip(rows, prints)]
     known = [(doc_id, value) for doc_id, value in ids if doc_id is not None]
     return [
-        (doc_id, f"{own:016x}", min((n for n, value in known if value in groups[own]), default=None))
+        (doc_id, f"{own:016x}", min((n for n, its in known if its in groups[own]), default=None))
         for doc_id, own in ids
     ]
 
