@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.errors import InputError, MissingColumnsError
+from shelfpulse.errors import MissingColumnsError
 
-# As many columns as a spreadsheet can show; names found in the data must stay below it.
-MAX_COLUMNS = 16_384
+# This many names found in the data become columns. Any further ones share one column, as JSON.
+MAX_COLUMNS = 1_000
+OTHER_FIELDS = "other_fields"
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -35,12 +37,17 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def collect_names(names: DataFrame) -> list[str]:
-    """The values of a one-column frame that are to become the names of columns."""
+def leading_names(names: DataFrame) -> tuple[list[str], bool]:
+    """The values of a sorted one-column frame that become columns, and whether there are more."""
     found = [name for (name,) in names.take(MAX_COLUMNS + 1)]
-    if len(found) > MAX_COLUMNS:
-        raise InputError(f"The data names over {MAX_COLUMNS} columns; list the ones to keep")
-    return found
+    return found[:MAX_COLUMNS], len(found) > MAX_COLUMNS
+
+
+def other_fields(fields: str, shown: list[str]) -> Column:
+    """The entries of a map that have no column of their own, as a JSON object; null if none."""
+    listed = F.from_json(F.lit(json.dumps(shown)), "array<string>")
+    rest = F.map_filter(fields, lambda name, _: ~F.array_contains(listed, name))
+    return F.when(F.size(rest) > 0, F.to_json(rest))
 
 
 def free_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
