@@ -9,13 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import NoSuccessfulLookupError
-from shelfpulse.operators.columns import collect_names, free_names, quoted, require_columns
-from shelfpulse.plans import registry
+from shelfpulse.operators.columns import (
+    OTHER_FIELDS,
+    free_names,
+    leading_names,
+    other_fields,
+    quoted,
+    require_columns,
+)
+from shelfpulse.plans import registry, sheets
 from shelfpulse.session import materialize, run_together
-from shelfpulse.sources.sinks import write_csv
-from shelfpulse.sources.workbooks import rejected_workbooks, scan_sheets, sheet_table
+from shelfpulse.sources.sinks import publish_csv, write_csv
+from shelfpulse.sources.workbooks import (
+    rejected_workbooks,
+    scan_sheets,
+    sheet_table,
+    write_workbooks,
+)
 
 PAGE_COLUMNS = ("row_id", "request_url", "final_url", "status", "html")
+SHEET_ORDER = ("file_id", "sheet_row")
 
 
 @dataclass(frozen=True)
@@ -52,29 +65,32 @@ def enrich_table(
     labels: Sequence[str] | None = None,
     search_url: str = registry.SEARCH_URL,
 ) -> Enrichment:
-    """Write the CSV tables ``enriched`` and ``outcomes``, or nothing if no id succeeds.
+    """Write the CSV tables ``outcomes``, ``fields`` and ``enriched``; nothing if no id succeeds.
 
-    Each input row comes out once, followed by ``source_url`` and one column per label: the given
-    ``labels``, or else all, as first seen when the input is read in ``order``. A name that
-    another column has gets a numeric suffix.
+    ``fields`` has a row for every label of every company. In ``enriched`` each input row comes out
+    once, followed by ``source_url`` and one column per label: the given ``labels``, or else all,
+    as first seen when the input is read in ``order``. Labels past the first thousand share the
+    JSON column ``other_fields``. A name that another column has gets a numeric suffix.
     """
     lookups = run_lookups(rows, pages, key, order, search_url)
-    if labels is None:
-        labels = collect_names(registry.label_usage(lookups).orderBy("first_seen").select("label"))
+    outcomes = lookups.select("tax_id", "outcome")
+    fields = registry.company_fields(lookups).select("tax_id", "position", "label", "value")
+    first_seen = registry.label_usage(lookups).orderBy("first_seen").select("label")
+    enriched, (shown, overflows), *_ = run_together(
+        rows.sparkSession,
+        lambda: registry.enrich(rows, lookups, key, order),
+        lambda: leading_names(first_seen) if labels is None else (labels, False),
+        lambda: write_csv(outcomes, f"{output_dir}/outcomes"),
+        lambda: write_csv(fields, f"{output_dir}/fields"),
+    )
     added = [] if key == "tax_id" else [("tax_id", registry.confirmed_id())]
     added.append(("source_url", F.col("_company.source_url")))
-    added += [(label, F.try_element_at("_company.fields", F.lit(label))) for label in labels]
+    added += [(label, F.try_element_at("_company.fields", F.lit(label))) for label in shown]
+    added += [(OTHER_FIELDS, other_fields("_company.fields", shown))] if overflows else []
     names = free_names([name for name, _ in added], [*rows.columns, "_company"])
-
-    enriched = registry.enrich(rows, lookups, key)
     facts = [value.alias(name) for name, (_, value) in zip(names, added)]
     wide = enriched.select(*map(quoted, rows.columns), *facts)
-    outcomes = lookups.select("tax_id", "outcome")
-    run_together(
-        rows.sparkSession,
-        lambda: write_csv(wide, f"{output_dir}/enriched"),
-        lambda: write_csv(outcomes, f"{output_dir}/outcomes"),
-    )
+    write_csv(wide, f"{output_dir}/enriched")
     return Enrichment(enriched, wide, outcomes)
 
 
@@ -85,6 +101,7 @@ def enrich_workbooks(
     sheet: str | int = 0,
     key: str = "tax_id",
     columns: Sequence[str] | None = None,
+    labels: Sequence[str] | None = None,
     search_url: str = registry.SEARCH_URL,
 ) -> Enrichment:
     """``enrich_table`` over one sheet of many workbooks, also writing ``rejected_workbooks``.
@@ -93,6 +110,36 @@ def enrich_workbooks(
     """
     scanned = materialize(scan_sheets(workbooks, sheet, key))
     rows = sheet_table(scanned, columns)
-    result = enrich_table(rows, pages, output_dir, key, ["file_id", "sheet_row"], None, search_url)
+    result = enrich_table(rows, pages, output_dir, key, SHEET_ORDER, labels, search_url)
     write_csv(rejected_workbooks(scanned), f"{output_dir}/rejected_workbooks")
     return result
+
+
+def return_workbooks(
+    workbooks: DataFrame,
+    pages: DataFrame,
+    output_dir: str,
+    sheet: str | int = 0,
+    key: str = "tax_id",
+    search_url: str = registry.SEARCH_URL,
+) -> DataFrame:
+    """Give each list back as ``workbooks/<file_id>.xlsx``, with the registry's facts added.
+
+    The user's cells keep their place, type and number format. Returns the CSV table ``report``,
+    which says for every input what it was ``written_as`` or the ``reason`` why it was not. The job
+    removes no workbook, so only that report tells this run's files from those of earlier ones.
+    """
+    require_columns(pages, PAGE_COLUMNS, "The table of saved pages")
+    scanned = materialize(scan_sheets(workbooks, sheet, key, typed=True))
+    listed_id = F.when(F.col("sheet_row") > 1, F.col("cells")[key])
+    rows = scanned.where("reason IS NULL").withColumn("tax_id", listed_id).drop("cells")
+    lookups = registry.look_up(rows, pages, "tax_id", SHEET_ORDER, search_url)
+    enriched = materialize(registry.enrich(rows, lookups, "tax_id", SHEET_ORDER))
+    written = write_workbooks(sheets.with_fact_cells(enriched), f"{output_dir}/workbooks")
+    report = (
+        workbooks.select("file_id", "file_name")
+        .join(written, "file_id", "left")
+        .join(rejected_workbooks(scanned).drop("file_name"), "file_id", "left")
+        .withColumn("reason", F.expr("if(written_as IS NULL, nvl(reason, 'no_id_found'), NULL)"))
+    )
+    return publish_csv(report, f"{output_dir}/report")

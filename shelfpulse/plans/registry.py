@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.markup import parse_page
 from shelfpulse.functions.text import has_text, trim_text
-from shelfpulse.operators.aggregates import first_per_key
 from shelfpulse.operators.columns import compute_once, quoted
-from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.joins import broadcast_if_small, salted_join
 from shelfpulse.operators.ranking import with_position
 from shelfpulse.session import materialize
 from shelfpulse.vocabulary import COMPANY_LABELS
@@ -45,15 +44,19 @@ def requested_ids(
 
 
 def with_first_page(ids: DataFrame, pages: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
-    """Pair each id with the first page saved for its address, whatever that page's status."""
-    saved = pages.select("request_url", "row_id", "status", "final_url", "html")
-    first = (
-        first_per_key(saved, ["request_url"], "row_id")
-        .withColumnRenamed("row_id", "page_row_id")
-    )
+    """Pair each id with the first page saved for its address, whatever that page's status.
+
+    Pages are chosen by address and row id alone, and only the chosen ones are then read in full.
+    """
+    firsts = pages.groupBy("request_url").agg(F.min("row_id").alias("page_row_id"))
     addressed = ids.withColumn("request_url", F.concat(F.lit(search_url), "tax_id"))
+    paired = materialize(addressed.join(firsts, "request_url", "left"))
+    saved = pages.selectExpr("row_id AS page_row_id", "status", "final_url", "html")
+    wanted = broadcast_if_small(paired.select("page_row_id"))
     # Pages compress so well that they can pass for a small table, but must never be broadcast.
-    return addressed.join(first.hint("merge"), "request_url", "left")
+    chosen = saved.join(wanted, "page_row_id", "left_semi").hint("merge")
+    unpaired = paired.where("page_row_id IS NULL")
+    return paired.join(chosen, "page_row_id").unionByName(unpaired, allowMissingColumns=True)
 
 
 def pages_by_id(pages: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
@@ -156,11 +159,15 @@ def label_catalog(lookups: DataFrame) -> DataFrame:
     )
 
 
-def enrich(rows: DataFrame, lookups: DataFrame, key: str = "tax_id") -> DataFrame:
+def enrich(
+    rows: DataFrame, lookups: DataFrame, key: str = "tax_id", order: Sequence[str] = ("row_id",)
+) -> DataFrame:
     """Every input row once, its key trimmed, with its lookup in the struct column ``_company``."""
     company = F.struct("tax_id", "outcome", "source_url", "fields").alias("_company")
-    trimmed = rows.withColumn(key, trim_text(quoted(key)))
-    return lookup_join(trimmed, lookups.select(company), F.expr(f"{quoted(key)} = _company.tax_id"))
+    trimmed = rows.withColumns(dict.fromkeys([key, "_id"], trim_text(quoted(key))))
+    companies = lookups.select(F.col("tax_id").alias("_id"), company)
+    joined = salted_join(trimmed, companies, ["_id"], list(map(quoted, order)))
+    return joined.drop("_id")
 
 
 def confirmed_id() -> Column:

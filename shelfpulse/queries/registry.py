@@ -6,10 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.jobs.registry import enrich_table, enrich_workbooks, run_lookups
+from shelfpulse.jobs.registry import enrich_table, enrich_workbooks, return_workbooks, run_lookups
 from shelfpulse.plans import registry
 from shelfpulse.session import new_folder
+from shelfpulse.sources.files import read_folder
 from shelfpulse.sources.tables import read_table, read_tables
+from shelfpulse.sources.workbooks import scan_sheets
 from shelfpulse.vocabulary import COMPANY_LABELS
 
 _IDS_AND_PAGES = ("tax_lookups", "registry_pages")
@@ -90,5 +92,16 @@ def workbook_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.main_facts(result.rows, "file_id", "sheet_row", *columns, tax_id)
 
 
+def write_enriched_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each lookup list back as an enriched workbook, and return every cell as read back."""
+    workbooks, pages = read_tables(spark, data_dir, "lookup_workbooks", "registry_pages")
+    return_workbooks(workbooks, pages, output_dir := new_folder(spark, "enriched-workbooks"))
+    written = read_folder(spark, output_dir).where("dataset = 'workbooks'").selectExpr(
+        r"bigint(regexp_extract(file_name, r'([^/]+)\.xlsx$')) AS file_id", "file_name", "content"
+    )
+    cells = scan_sheets(written, typed=True).selectExpr("*", "inline(typed_cells)")
+    return cells.selectExpr("file_id", "sheet_row", "column_no", "kind cell_type", "text cell")
+
+
 def _lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.look_up(*read_tables(spark, data_dir, *_IDS_AND_PAGES))

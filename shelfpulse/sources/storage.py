@@ -19,6 +19,10 @@ class Location:
     def exists(self) -> bool:
         return bool(self._files.globStatus(self._path))
 
+    def uri(self) -> str:
+        """The full address, with the scheme of the file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 

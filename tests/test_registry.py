@@ -1,5 +1,6 @@
 """Page parsing and company lookups. Every page, id and company here is made up for the tests."""
 
+import json
 import random
 from datetime import datetime
 
@@ -10,7 +11,9 @@ from shelfpulse.errors import MissingColumnsError, NoSuccessfulLookupError
 from shelfpulse.functions.markup import parse_page
 from shelfpulse.jobs.incremental import resume_lookups
 from shelfpulse.jobs.registry import enrich_table
+from shelfpulse.operators import columns
 from shelfpulse.plans import registry
+from shelfpulse.sources import xlsx
 from tests import brute_force
 from tests.support import assert_rows, evaluate, frame, read_output, table
 from tests.workbook_builder import text_row, workbook
@@ -121,6 +124,49 @@ def test_a_page_with_very_many_labels(spark):
     assert_rows(fields, [(label, str(number), number + 1) for label, number in pairs[:20_000]])
 
 
+def test_a_page_with_more_labels_than_columns_loses_none(spark, tmp_path):
+    pairs = {f"label {number}": str(number) for number in range(17_000)}
+    rows = table(spark, "tax_lookups", {"tax_id": "01"}, {"tax_id": "02"})
+    pages = table(spark, "registry_pages", page("01"), page("02", *pairs.items()))
+    result = enrich_table(rows, pages, str(tmp_path))
+    usual, crowded = result.wide.toArrow().sort_by("row_id").to_pylist()
+    assert (usual[registry.NAME_LABEL], usual[columns.OTHER_FIELDS]) == ("Acme", None)
+    assert pairs.items() <= (crowded | json.loads(crowded[columns.OTHER_FIELDS])).items()
+    assert len(read_output(tmp_path / "fields")) == 17_002
+
+
+def test_workbooks_are_returned_with_their_own_cells_intact(spark, tmp_path):
+    facts = [("note", "from page"), ("note_y", "a\x01 &amp; b"), ("blank", "")]
+    pages = table(spark, "registry_pages", page("01", *facts), page("7", ("later", "x")))
+    pages.write.parquet(str(tmp_path / "pages"))
+    sheet = text_row("since", "code", "note") + text_row("", " 01 ") + text_row("", "02")
+    sheet += '<row r="6"><c s="1"><v>45351</v></c><c><v>7.0</v></c>'
+    sheet += '<c r="E6" t="b"><v>1</v></c></row>'
+    (folder := tmp_path / "my lists").mkdir()
+    (folder / "good.xlsx").write_bytes(workbook({"Cover": "", "List": sheet}, formats=[0, 14]))
+    (folder / "failing.xlsx").write_bytes(workbook({"List": text_row("code") + text_row("02")}))
+    (folder / "cut.xlsx").write_bytes(b"made up")
+    options = [f"--input={folder}", f"--pages={tmp_path}/pages", "--sheet=List", "--key=code"]
+    assert main(["return-workbooks", *options, f"--output={tmp_path}/new lists"]) == 0
+
+    report = {r["reason"]: r["written_as"] for r in read_output(tmp_path / "new lists/report")}
+    (written,) = (tmp_path / "new lists/workbooks").iterdir()
+    assert report == {"": written.name, "no_id_found": "", "unreadable": ""}
+    grid = xlsx.read_sheet(written.read_bytes(), 0)
+    added = ["source_url", registry.NAME_LABEL, "note_y", "note_y_y", "blank", "later"]
+    assert {n: {place: cell.text for place, cell in row.items()} for n, row in grid.items()} == {
+        1: {1: "since", 2: "code", 3: "note", **dict(enumerate(added, start=6))},
+        2: {2: "01", 6: "final/01", 7: "Acme", 8: "from page", 9: "a\x01 & b"},
+        3: {2: "02"},
+        6: {1: "2024-02-29 00:00:00", 2: "7", 5: "true", 6: "final/7", 7: "Acme", 11: "x"},
+    }
+    assert [grid[6][place].kind for place in (1, 2, 5)] == ["date", "text", "boolean"]
+
+    assert main(["enrich-workbooks", *options, "--labels=later", f"--output={tmp_path}/csv"]) == 0
+    dated = [row for row in read_output(tmp_path / "csv/enriched") if row["later"]]
+    assert [row["since"] for row in dated] == ["2024-02-29 00:00:00"] and "blank" not in dated[0]
+
+
 def test_a_hopeless_run_fails_before_writing(spark, tmp_path):
     rows = table(spark, "tax_lookups", {"tax_id": "01"})
     pages = table(spark, "registry_pages", page("02"))

@@ -12,8 +12,13 @@ def text_row(*texts: str) -> str:
     return f"<row>{cells}</row>"
 
 
-def workbook(sheets: dict[str, str], shared: str = "") -> bytes:
-    """The sheets appear as tabs in the given order, and are stored in the opposite one."""
+def workbook(
+    sheets: dict[str, str], shared: str = "", formats: list = (), from_1904: bool = False
+) -> bytes:
+    """The sheets appear as tabs in the given order, and are stored in the opposite one.
+
+    Each of ``formats``, a built-in id or a format code, becomes a cell style.
+    """
 
     def links(*entries):
         listed = "".join(
@@ -23,12 +28,20 @@ def workbook(sheets: dict[str, str], shared: str = "") -> bytes:
 
     numbers = {name: len(sheets) - place for place, name in enumerate(sheets)}
     tabs = "".join(f'<sheet name="{name}" r:id="r{number}"/>' for name, number in numbers.items())
+    own = {code: 170 + n for n, code in enumerate(formats) if isinstance(code, str)}
+    codes = "".join(f"<numFmt numFmtId='{n}' formatCode='{code}'/>" for code, n in own.items())
+    styles = "".join(f'<xf numFmtId="{own.get(code, code)}"/>' for code in formats)
     members = {
+        "xl/styles.xml": (
+            f"<styleSheet><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"
+        ),
         "_rels/.rels": links(("r0", "officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
-            f'<workbook xmlns="{MAIN}" xmlns:r="{OFFICE}"><sheets>{tabs}</sheets></workbook>'
+            f'<workbook xmlns="{MAIN}" xmlns:r="{OFFICE}">'
+            f'<workbookPr date1904="{from_1904:d}"/><sheets>{tabs}</sheets></workbook>'
         ),
         "xl/_rels/workbook.xml.rels": links(
+            ("s", "styles", "styles.xml"),
             ("r0", "sharedStrings", "/xl/sharedStrings.xml"),
             *((f"r{number}", "worksheet", f"sheet{number}.xml") for number in numbers.values()),
         ),
