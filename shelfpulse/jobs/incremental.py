@@ -37,7 +37,8 @@ def _merge_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy("tax_id").agg(*last_tried, *summed("attempts"))
 
 
-LINKS = Table("links")
+LINKS = Table("links", found_by="post_id")
+LINK_TIMES = Table("link_times")
 MART = Table("mart")
 CURRENT_OFFERS = Table("current_offers", _merge_offers)
 LOOKUPS = Table("lookups", _merge_attempts)
@@ -54,15 +55,18 @@ def refresh_mart(
 ) -> DataFrame:
     """Link only this load's posts, merge them into the stored mart and return that mart.
 
-    Recent counts are taken afresh from the stored links, so they follow ``as_of`` for products
-    without new posts too.
+    Recent counts are taken afresh, so they follow ``as_of`` for products without new posts too.
+    They come from a table in time order, whose older data Parquet skips.
     """
     store = Store(posts.sparkSession, store_path)
     if not store.has_load(load):
-        changes = add_links(store, mart.product_links(posts, offers, matches, keywords))
+        links = materialize(mart.product_links(posts, offers, matches, keywords))
+        changes = add_links(store, links)
+        times = links.select("product_id", "posted_at", "copies").dropna()
+        store.append(LINK_TIMES, times.sortWithinPartitions("posted_at"))
         if (before := store.read(MART)) is not None:
             changes = changes.unionByName(before.select("product_id", *mart.TOTALS))
-        recent = store.read(LINKS).where(mart.is_recent(as_of))
+        recent = store.read(LINK_TIMES).where(mart.is_recent(as_of))
         recent = recent.selectExpr("product_id", "copies AS recent_post_count")
         changes = changes.unionByName(recent, allowMissingColumns=True)
         totals = changes.groupBy("product_id").agg(*summed(*mart.TOTALS, "recent_post_count"))
@@ -76,7 +80,7 @@ def add_links(store: Store, links: DataFrame, *extra: Column) -> DataFrame:
 
     A post that an earlier load linked to the same product adds nothing to ``num_posts``.
     """
-    earlier, links = store.read(LINKS), store.append(LINKS, links)
+    links, earlier = store.append_beside(LINKS, links)
     if earlier is not None:
         pair = ["product_id", "post_id"]
         repeats = lookup_join(earlier, links.select(*pair).distinct(), pair, "left_semi")

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse.sources.storage import Location
@@ -22,15 +24,19 @@ from shelfpulse.sources.storage import Location
 SMALL_TABLE_BYTES = 256 << 20
 MAX_PENDING_SHARE = 0.25
 MAX_PARTS = 32
+# A table that is searched by a column is hashed into folders of about this size.
+BUCKET_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. ``merge`` reduces rows to one per key, and must not depend on their order
-    or on how they were grouped before. Without it the table only grows."""
+    or on how they were grouped before. Without it the table only grows, and may be laid out
+    so that rows can be ``found_by`` one column without reading all of it."""
 
     name: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    found_by: str | None = None
 
 
 class Store:
@@ -38,9 +44,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        commits = Location(spark, f"{path}/commits").names()
-        self._commit = max((int(name) for name in commits if name.isdigit()), default=0)
-        state = json.loads(self._commit_file().read_text()) if self._commit else {}
+        self._commit = self._last_commit()
+        state = json.loads(self._commit_file(self._commit).read_text()) if self._commit else {}
         self._loads, self._tables = state.get("loads", {}), state.get("tables", {})
 
     def has_load(self, load: str, number: int = 0) -> bool:
@@ -66,6 +71,16 @@ class Store:
             self._write(table, self._scan(table, small), large)
         return self._write(table, rows, self._parts(table))
 
+    def append_beside(self, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Append ``rows``; return them and the earlier buckets that their keys fall in, if any."""
+        parts, new = self._parts(table), self.append(table, rows)
+        if not parts:
+            return new, None
+        # Counts are powers of two, so the finest bucket tells the others. There is one per folder.
+        finest = _bucket(table, max(part.get("buckets", 1) for part in parts))
+        touched = [bucket for (bucket,) in new.select(finest).distinct().collect()]
+        return new, self._scan(table, parts, touched)
+
     def upsert(self, table: Table, changes: DataFrame) -> None:
         """Insert the new keys of ``changes`` and merge the known ones into their stored rows."""
         kept, folded = self._parts(table), []
@@ -81,7 +96,8 @@ class Store:
         """Publish everything written since the store was opened, as the effect of ``load``."""
         self._commit += 1
         self._loads[load] = number
-        self._commit_file().publish_text(json.dumps({"loads": self._loads, "tables": self._tables}))
+        state = {"loads": self._loads, "tables": self._tables}
+        self._commit_file(self._commit).publish_text(json.dumps(state))
 
     def unused_folders(self) -> list[str]:
         """Data that only older states or failed loads refer to, for a retention job to remove."""
@@ -89,24 +105,58 @@ class Store:
         folders = Location(self.spark, f"{self.path}/data").names()
         return sorted(f"{self.path}/data/{folder}" for folder in folders if folder not in used)
 
-    def _commit_file(self) -> Location:
-        return Location(self.spark, f"{self.path}/commits/{self._commit:010d}")
+    def _last_commit(self) -> int:
+        """Commits are numbered without gaps, so the last is found by bisection, not by listing."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._commit_file(n).exists())
+
+    def _commit_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/commits/{number:010d}")
 
     def _parts(self, table: Table) -> list[dict]:
         return self._tables.get(table.name, {}).get("parts", [])
 
-    def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
+    def _scan(self, table: Table, parts: list[dict], buckets: list[int] | None = None) -> DataFrame:
+        folders = []
+        for part in parts:
+            path = f"{self.path}/data/{part['folder']}"
+            if "buckets" not in part:
+                folders.append(path)
+                continue
+            wanted = set(part["filled"])
+            if buckets is not None:
+                wanted &= {bucket % part["buckets"] for bucket in buckets}
+            folders += [f"{path}/bucket={bucket}" for bucket in sorted(wanted)]
         reader = self.spark.read.schema(StructType.fromJson(self._tables[table.name]["schema"]))
-        return reader.parquet(*(f"{self.path}/data/{part['folder']}" for part in parts))
+        return reader.parquet(*folders)
 
     def _write(self, table: Table, rows: DataFrame, kept: list[dict]) -> DataFrame:
-        folder = f"{table.name}-{uuid.uuid4().hex}"
-        path = f"{self.path}/data/{folder}"
-        rows.write.parquet(path)
-        part = {"folder": folder, "bytes": Location(self.spark, path).size()}
+        part = self._write_folder(table, rows.write)
+        if table.found_by and part["bytes"] > BUCKET_BYTES:
+            part = self._divide(table, part)
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, part]}
         return self._scan(table, [part])
 
+    def _divide(self, table: Table, part: dict) -> dict:
+        """Rewrite a part, now that its size is known, in as many buckets as that calls for."""
+        count = 1 << (part["bytes"] // BUCKET_BYTES).bit_length()
+        rows = self.spark.read.parquet(f"{self.path}/data/{part['folder']}")
+        dealt = rows.withColumn("bucket", _bucket(table, count)).repartition("bucket")
+        part = self._write_folder(table, dealt.write.partitionBy("bucket"))
+        names = Location(self.spark, f"{self.path}/data/{part['folder']}").names()
+        return part | {"buckets": count, "filled": [int(name.split("=")[1]) for name in names]}
+
+    def _write_folder(self, table: Table, writer: DataFrameWriter) -> dict:
+        folder = f"{table.name}-{uuid.uuid4().hex}"
+        writer.parquet(path := f"{self.path}/data/{folder}")
+        return {"folder": folder, "bytes": Location(self.spark, path).size()}
+
+
+def _bucket(table: Table, count: int) -> Column:
+    return F.pmod(F.xxhash64(table.found_by), count)
+
 
 def _split_by_size(parts: list[dict]) -> tuple[list[dict], list[dict]]:
     """The larger half of the parts and the smaller half."""

@@ -21,7 +21,7 @@ from shelfpulse.plans import mart, trends
 from shelfpulse.plans.posts import categorize, on_topic, product_signals, typed, with_text_blob
 from shelfpulse.session import materialize
 from shelfpulse.sources.store import Store, Table
-from shelfpulse.streaming.runner import checkpointed, into_store, small_state
+from shelfpulse.streaming.runner import checkpointed, into_store, with_small_state
 
 LATE_AFTER_DAYS = 7
 
@@ -65,7 +65,7 @@ LATEST_POSTS = Table("latest_posts", _merge_posts)
 ENGAGEMENT = Table("engagement", _merge_engagement)
 GROWTH = Table("growth")
 
-_ARRIVALS = Table("arrivals")
+_ARRIVALS = Table("arrivals", found_by="image_id")
 _KEY_TIMES = Table("key_times")
 _KEY_DAYS = Table("key_days", _merge_key_days)
 
@@ -108,8 +108,7 @@ def track_daily_categories(posts: DataFrame, path: str, every: str | None = None
     def update(store: Store, changed: DataFrame) -> None:
         store.upsert(DAILY_CATEGORIES, changed.where("post_day IS NOT NULL"))
 
-    with small_state(posts.sparkSession):
-        return into_store(days, path, update, every, "update")
+    return into_store(with_small_state(days), path, update, every, "update")
 
 
 def track_latest_posts(posts: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -139,7 +138,7 @@ def track_product_engagement(
         return mart.image_links(with_posts.where("product_id IS NULL"), counted)
 
     def update(store: Store, batch: DataFrame) -> None:
-        earlier, new = store.read(_ARRIVALS), store.append(_ARRIVALS, batch)
+        new, earlier = store.append_beside(_ARRIVALS, batch)
         fresh = links(new, new)
         if earlier is not None:
             images = new.select("image_id").distinct()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfpulse.session import shuffle_partitions
 from shelfpulse.sources.store import Store
 
 SMALL_STATE_PARTITIONS = 4
@@ -25,16 +26,20 @@ def checkpointed(stream: DataFrame, path: str, every: str | None) -> DataStreamW
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in a few partitions, not one per shuffle task."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), SMALL_STATE_PARTITIONS))
+def with_small_state(stream: DataFrame) -> DataFrame:
+    """The stream in a copy of its session that keeps state in a few partitions, not in hundreds."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    partitions = min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS)
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(setting, usual)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def into_store(

@@ -160,3 +160,9 @@ def test_topic_posts_are_appended_once_across_restarts(spark, few, tmp_path):
         arrivals.deliver("social_posts", quarters)
         posts.append_topic_posts(arrivals.stream(spark, "social_posts"), path).awaitTermination()
     assert_rows(posts.read_topic_posts(spark, path), few.rows("stream_topic_posts"))
+
+
+def test_starting_a_stream_leaves_the_callers_session_alone(spark, few, tmp_path, monkeypatch):
+    arriving = stream_table(spark, f"{few.folder}/social_posts.parquet", "social_posts")
+    monkeypatch.setattr(spark.conf, "set", None)
+    posts.track_daily_categories(arriving, str(tmp_path)).awaitTermination()

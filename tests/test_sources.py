@@ -1,6 +1,5 @@
 """Readers, writers and the store. All malformed content here is made up for the tests."""
 
-import csv
 import json
 import random
 from datetime import datetime
@@ -9,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import InputError, MissingColumnsError, UnsupportedFormatError
-from shelfpulse.sources import files, formats, sinks, split_csv, store, workbooks
+from shelfpulse.operators import columns
+from shelfpulse.sources import files, formats, sinks, store, workbooks, xlsx
+from shelfpulse.sources.storage import Location
 from shelfpulse.sources.store import Store, Table
 from tests.support import assert_rows, evaluate, frame, read_output, rows_of, table
 from tests.workbook_builder import text_row, workbook
@@ -81,33 +82,57 @@ def test_files_are_numbered_in_path_order(spark, tmp_path):
     assert_rows(result, rows)
 
 
-def test_a_csv_file_with_another_header_is_never_misread(spark, tmp_path):
-    (tmp_path / "a [1].csv").write_text("x,y\n1,2\n")
-    assert_rows(files.read_files(spark, str(tmp_path)).select("y"), [("2",)])
-    (tmp_path / "b.csv").write_text("y,x\n4,3\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        files.read_files(spark, str(tmp_path)).select("y").collect()
+def write_files(folder, **texts: str | bytes) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / f"{name}.csv").write_bytes(text.encode() if isinstance(text, str) else text)
+    return str(folder)
 
 
-@pytest.mark.parametrize("stray_quote", [False, True])
-def test_a_large_csv_file_is_read_in_pieces(spark, tmp_path, settings, monkeypatch, stray_quote):
-    settings({"spark.sql.files.maxPartitionBytes": "400"})
-    monkeypatch.setattr(files, "MAX_WHOLE_FILE_BYTES", 1000)
+@pytest.mark.parametrize("piece", ["128m", "300"])
+def test_csv_files_give_the_same_rows_however_they_are_split(spark, tmp_path, settings, piece):
+    settings({"spark.sql.files.maxPartitionBytes": piece})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     chance = random.Random(4)
-    texts = ["".join(chance.choices('ab ,"\n\\é', k=chance.randrange(1, 25))) for _ in range(200)]
-    texts[50] = "a cell longer than several pieces\n" * 40
-    for name, ending, chosen in (("a.csv", "\n", texts[:100]), ("b.csv", "\r\n", texts[100:])):
-        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
-            records = [("the.text", "tail"), (), *((text, "NA") for text in chosen)]
-            csv.writer(file, lineterminator=ending).writerows(records)
-    if stray_quote:
-        (tmp_path / "c.csv").write_text('the.text,tail\n24" box,\n12" box,\n')
-        texts += ['24" box', '12" box']
-    assert (split_csv.csv_records(spark, str(tmp_path)) is None) == stray_quote
-    result = files.read_files(spark, str(tmp_path), ordered=True)
+    texts = ["".join(chance.choices('ab ,"\r\n\\é', k=chance.randrange(1, 25))) for _ in range(120)]
+    texts[50] = "a cell longer than several pieces\n\n" * 30
+    cells = ['"' + text.replace('"', '""') + '"' for text in texts]
+    for place in range(3, 120, 9):
+        cells[place] = texts[place] = '24" box'
+    lines = [cell + chance.choice([",NA\n", ",\r\n", "\n", "\r\n\r\n"]) for cell in cells]
+    path = write_files(
+        tmp_path,
+        a="\N{BOM}\nthe.text,tail\r\n" + "".join(lines[:80]),
+        b='"the.text","tail"\n' + "".join(lines[80:]).rstrip(),
+    )
+    result = files.read_files(spark, path, ordered=True)
+    assert result.columns == ["the.text", "tail", "row_id"]
     assert_rows(result, [(text, None, number) for number, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize("piece", ["128m", "8"])
+@pytest.mark.parametrize(
+    "text, fault",
+    [
+        (",b,a\n0,1,2\n", "another header"),
+        (',a,b\n0,"1,2\n3,4,5\n6,7,8\n', "unclosed quote"),
+        (",a,b\n0,1,2\n3,4,5,6\n", "longer than its header"),
+        (",a,a\n", "repeats a column name"),
+        (b",a,b\n0,\xff,2\n", "not UTF-8"),
+    ],
+)
+def test_a_broken_csv_file_fails_by_name(spark, tmp_path, settings, piece, text, fault):
+    settings({"spark.sql.files.maxPartitionBytes": piece})
+    with pytest.raises(InputError, match=f"odd.csv .*{fault}"):
+        files.read_files(spark, write_files(tmp_path, good=",a,b\n0,1,2\n", odd=text))
+
+
+@pytest.mark.parametrize("second, ids", [("3", [7, 3]), ("7", [0, 1]), ("", [0, 1]), ("x", [0, 1])])
+def test_own_row_ids_are_kept_only_if_unique(spark, tmp_path, second, ids):
+    path = write_files(tmp_path, **{"a [1]": "row_id,v\n7,a\n", "b": f"row_id,v\n{second},b\n"})
+    assert_rows(files.read_files(spark, path, ordered=True), zip(ids, "ab"))
+
+
 def test_an_unnamed_index_column_is_tolerated(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",x\n0,a\n")
     assert_rows(files.read_files(spark, str(tmp_path)).select("x"), [("a",)])
@@ -131,6 +156,24 @@ def test_json_files_of_mixed_layouts(spark, tmp_path, settings):
     assert_rows(files.read_files(spark, str(tmp_path / "3.jsonl")), [("3", "1.50")])
 
 
+@pytest.mark.parametrize("place", [0, 30, 60])
+def test_one_bad_json_line_fails_by_name_before_any_parsing(spark, tmp_path, monkeypatch, place):
+    monkeypatch.delattr(files, "json_table")
+    lines = ['{"id": 1}'] * 60
+    (tmp_path / "big.jsonl").write_text("\n".join([*lines[:place], '{"id": ', *lines[place:]]))
+    with pytest.raises(InputError, match="big.jsonl has a line"):
+        files.read_files(spark, str(tmp_path))
+
+
+def test_json_fields_beyond_the_columns_are_kept_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(columns, "MAX_COLUMNS", 1)
+    (tmp_path / "a.jsonl").write_text('{"a": 1}\n{"a": 2, "b": "x", "price": 1.50}')
+    (tmp_path / "b.json").write_text('[{"c": 3}]')
+    result = files.read_files(spark, str(tmp_path))
+    assert result.columns == ["a", "price", "other_fields"]
+    assert_rows(result, [("1", None, None), ("2", "1.50", '{"b":"x"}'), (None, None, '{"c":"3"}')])
+
+
 def test_unusable_inputs_fail_clearly(spark, tmp_path):
     for name, text in {
         "posts.txt": "a\n1",
@@ -211,6 +254,27 @@ def test_workbook_cells_and_rejections(spark):
     assert (4, "f", "no_such_sheet") in rows_of(workbooks.rejected_workbooks(named))
 
 
+@pytest.mark.parametrize("from_1904, day", [(False, "2024-02-29"), (True, "2028-03-01")])
+def test_typed_cells_survive_being_written_back(from_1904, day):
+    formats = [0, 14, "dd/mm/yyyy\\ hh:mm", '0.0 "days";[Red]0']
+    values = [(1, "45351"), (2, "45351.50000001"), (3, "7.50"), (0, "1E-7"), (1, "1E9")]
+    row = "".join(f'<c s="{style}"><v>{value}</v></c>' for style, value in values)
+    row += '<c t="b"><v>0</v></c><c r="AB1" t="d"><v>2020-01-02T03:04:05</v></c>'
+    sheet = f"<row>{row}</row>" + text_row(" a&amp;_x000D__x005F_x0041_ ")
+    grid = xlsx.read_sheet(workbook({"s": sheet}, formats=formats, from_1904=from_1904), 0)
+    assert [cell[:2] for cells in grid.values() for cell in cells.values()] == [
+        ("date", f"{day} 00:00:00"),
+        ("date", f"{day} 12:00:00"),
+        ("number", "7.5"),
+        ("number", "0.0000001"),
+        ("number", "1000000000"),
+        ("boolean", "false"),
+        ("date", "2020-01-02 03:04:05"),
+        ("text", " a&\r_x0041_ "),
+    ]
+    assert xlsx.read_sheet(xlsx.write_sheet(grid), 0) == grid
+
+
 TOTALS = Table("totals", lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount")))
 LOG = Table("log")
 
@@ -244,3 +308,23 @@ def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
     assert_rows(tables.read(TOTALS).where("key = 0"), [(0, 6)])
     assert tables.read(TOTALS).count() == 20_000
     assert_rows(tables.read(LOG), [(0, 1)] * 6)
+
+
+def test_a_batch_reads_only_the_history_of_its_own_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 10_000)
+    history, tables = Table("history", found_by="key"), Store(spark, str(tmp_path))
+    tables.append(history, spark.range(20_000).selectExpr("id DIV 2 AS key", "id AS amount"))
+    tables.commit("first")
+    tables = Store(spark, str(tmp_path))
+    _, earlier = tables.append_beside(history, frame(spark, "key long, amount long", [(21, 0)]))
+    assert len(earlier.inputFiles()) == 1 and len(tables.read(history).inputFiles()) > 10
+    assert_rows(earlier.where("key = 21"), [(21, 42), (21, 43)])
+    assert tables.read(history).count() == 20_001
+
+
+def test_opening_a_store_lists_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "names")
+    for number in range(19):
+        tables = Store(spark, str(tmp_path))
+        assert tables.has_load("load", number - 1) and not tables.has_load("load", number)
+        tables.commit("load", number)
