@@ -3,6 +3,10 @@
 A scorer is the maximum of a few parts. Each part compares one form of the two texts by one
 measure. Scores come from a single division of whole numbers, so equal fractions are equal
 doubles and ties are exact.
+
+``similarity`` scores pairs of columns in Spark, where only common subsequences need Python.
+``Scorer.score`` gives the same numbers inside a tile of the exact join, whose pairs never become
+rows.
 """
 
 from __future__ import annotations
@@ -30,7 +34,20 @@ _FORMS = {
 
 
 class Measure(ABC):
-    """A way to compare texts, giving an agreement from 0 to 1. Both methods work on arrays."""
+    """A way to compare texts, giving an agreement from 0 to 1."""
+
+    def column(self, left: Column, right: Column, wanted: Column) -> Column:
+        """``fraction`` for two columns, as a struct of ``common`` and ``total``; 0 for a null."""
+
+        def compare(lefts: pa.Array, rights: pa.Array, least: pa.Array) -> pa.Array:
+            lefts, rights, least = (side.to_numpy(False) for side in (lefts, rights, least))
+            given = np.flatnonzero(lefts.astype(bool) & rights.astype(bool))
+            common, total = np.zeros(len(lefts), int), np.ones(len(lefts), int)
+            pairs = pair_up(lefts[given], rights[given])
+            common[given], total[given] = self.fraction(pairs, least[given])
+            return pa.StructArray.from_arrays([common, total], ["common", "total"])
+
+        return F.arrow_udf(compare, "common bigint, total bigint")(left, right, wanted)
 
     @abstractmethod
     def evidence(self, agreement, left_size, right_size):
@@ -60,6 +77,11 @@ class Whole(Measure):
 class SharedTokensFirst(Whole):
     """The common subsequence once the shared tokens are moved to the front of both texts."""
 
+    def column(self, left, right, wanted):
+        shared = _shared_tokens(left, right)
+        sides = [F.array_join(F.array_union(shared, F.split(t, " ")), " ") for t in (left, right)]
+        return Whole().column(*sides, wanted)
+
     def fraction(self, pairs, wanted):
         arranged = np.empty((2, len(wanted)), object)
         for pair, texts in enumerate(zip(pairs.shorter, pairs.longer)):
@@ -99,6 +121,11 @@ class Window(Measure):
 class SharedTokens(Measure):
     """The shared tokens against the shorter text."""
 
+    def column(self, left, right, wanted):
+        common = F.length(F.array_join(_shared_tokens(left, right), " "))
+        total = common + F.least(F.length(left), F.length(right))
+        return F.struct(common.alias("common"), total.alias("total"))
+
     def evidence(self, agreement, left_size, right_size):
         common = _covered(agreement, left_size, right_size)
         return common, common + 1
@@ -112,6 +139,10 @@ class SharedTokens(Measure):
 class AnyToken(SharedTokens):
     """Full agreement if the texts share a token."""
 
+    def column(self, left, right, wanted):
+        common = F.arrays_overlap(F.split(left, " "), F.split(right, " ")).cast("int")
+        return F.struct(common.alias("common"), F.lit(2).alias("total"))
+
     def evidence(self, agreement, left_size, right_size):
         return 1, 2
 
@@ -119,6 +150,18 @@ class AnyToken(SharedTokens):
         return np.sign(super().fraction(pairs, wanted)[0]), 2
 
 
+def _shared_tokens(left: Column, right: Column) -> Column:
+    return F.array_intersect(F.split(left, " "), F.split(right, " "))
+
+
+def _in_form(text: Column, form: str) -> Column:
+    """A text column in one of the forms; null if that is empty."""
+    if form != AS_WRITTEN:
+        tokens = F.sort_array(F.array_remove(F.split(text, " "), ""))
+        text = F.array_join(F.array_distinct(tokens) if form == DISTINCT_TOKENS else tokens, " ")
+    return F.get(F.array_remove(F.array(text), ""), 0)
+
+
 def _pieces_recur(shorter: str, longer: str, edits: int) -> bool:
     """An edit spoils one piece of the shorter text at most; the others must recur as they are."""
     size = len(shorter) // (2 * edits + 1) + 1
@@ -143,6 +186,15 @@ class Part:
     form: str = AS_WRITTEN
     stretch: tuple[float, float] = (1.0, inf)
 
+    def column(self, left: Column, right: Column, bar: Column) -> Column:
+        """The part's score where it applies and could reach ``bar``; else 0 or null."""
+        sizes = F.length(left), F.length(right)
+        stretch = F.try_divide(F.greatest(*sizes), F.least(*sizes))
+        applies = stretch.between(*self.stretch) & (bar <= self.top)
+        sides = [_in_form(F.when(applies, text), self.form) for text in (left, right)]
+        fraction = F.array(self.measure.column(*sides, bar / self.top))
+        return F.transform(fraction, lambda one: 2.0 * self.top * one.common / one.total)[0]
+
     def evidence(self, bar, stretch, left_size, right_size):
         """Shared characters and bigrams needed to score ``bar``; endless where it cannot be."""
         agreement = np.clip(bar / self.top, 10 * SLACK, 1)
@@ -192,7 +244,7 @@ class Scorer:
         """
         stretch = length_quotient(left.sizes[AS_WRITTEN][rows], right.sizes[AS_WRITTEN][columns])
         scores = np.zeros(len(rows))
-        for part in filter(None, (self.floor, *self.parts)):
+        for part in self.parts:
             sizes = left.sizes[part.form][rows], right.sizes[part.form][columns]
             bars = np.maximum(bars, scores)
             needed = part.evidence(bars, stretch, *sizes)
@@ -243,16 +295,14 @@ WEIGHTED = Scorer(
 )
 
 
-def similarity(left: Column | str, right: Column | str, scorer: Scorer = WEIGHTED) -> Column:
+def similarity(
+    left: str, right: str, scorer: Scorer = WEIGHTED, at_least: Column | float = 0.0
+) -> Column:
     """Score two text columns row by row; 0 if either is null or empty.
 
-    Tokens are set apart by plain spaces, so other white space should be collapsed first.
+    Tokens are set apart by plain spaces, so other white space should be collapsed first. A score
+    below ``at_least`` may be understated, which saves work.
     """
-
-    def score_batch(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        sides = [Texts(side.fill_null("").to_pylist(), scorer) for side in (lefts, rights)]
-        pairs = np.arange(len(lefts))
-        at_most = np.minimum(*(side.sizes[AS_WRITTEN] for side in sides))
-        return pa.array(scorer.score(*sides, pairs, pairs, 0, at_most, at_most + 1))
-
-    return F.arrow_udf(score_batch, "double")(left, right)
+    parts = filter(None, (scorer.floor, *scorer.parts))
+    scores = [part.column(F.col(left), F.col(right), F.lit(at_least)) for part in parts]
+    return F.greatest(F.lit(0.0), *scores)

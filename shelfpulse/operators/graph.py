@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,16 +32,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
-def smallest_connected(left: np.ndarray, right: np.ndarray, roots: np.ndarray) -> np.ndarray:
-    """Update ``roots``, each numbered node's smallest connected node, with more edges."""
-    while (roots[left] != roots[right]).any():
-        ends = roots[left], roots[right]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
-
-
 def nearest_sources(groups: DataFrame, sources: Iterable[str]) -> DataFrame:
     """Give each ``node`` its ``distance`` to the nearest ``source``, the smallest on a tie.
 

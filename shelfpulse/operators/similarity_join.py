@@ -3,9 +3,10 @@
 1. Both sides are reduced to their distinct texts, so a text that is repeated costs nothing more.
 2. If sharing a token earns a fixed score, an equi-join on tokens finds each text's first such
    candidate. That score becomes the bar which anything else has to reach.
-3. Texts are routed to blocks of candidates: by length for the exact join, by rare tokens for
-   the approximate one. Blocks are cut into tiles of bounded size.
-4. In a tile, an index of bigrams rules out nearly all candidates, and only winners leave it.
+3. The approximate join scores only the pairs that an equi-join on rare tokens yields.
+4. The exact join has no such key: a score of 85 allows an edit in every third character. It routes
+   texts to the candidates of a suitable length, in tiles of bounded size. There an index of
+   bigrams rules out nearly all of them, but its cost grows with texts times candidates.
 5. A grouping picks each text's overall winner.
 """
 
@@ -24,16 +25,14 @@ from shelfpulse.errors import InputError
 from shelfpulse.functions.similarity import Scorer, similarity
 from shelfpulse.operators import tiles
 from shelfpulse.operators.aggregates import first_per_key
-from shelfpulse.operators.graph import smallest_connected
-from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.columns import compute_once
+from shelfpulse.operators.joins import lookup_join, salted_join
 from shelfpulse.operators.ranking import top_rows
 from shelfpulse.operators.shard_index import ShardIndex
-from shelfpulse.session import materialize
+from shelfpulse.session import materialize, shuffle_partitions
 
 # The approximate join files each candidate under this many of its rarest tokens.
 ANCHOR_TOKENS = 2
-TOKEN_BUCKETS = 1 << 16
-TOKEN_BLOCK_WEIGHT = 40_000
 
 _FOUND = "text string, row_id bigint, score double"
 
@@ -57,35 +56,43 @@ def best_matches(
         partial(_search_best, scorer=scorer),
         _FOUND,
     )
-    return _winners(queries, found, catalog).drop("winner")
+    return _winners(queries.dropna().union(found), catalog)
 
 
 def likely_matches(
-    texts: DataFrame, candidates: DataFrame, scorer: Scorer, threshold: float
+    texts: DataFrame,
+    candidates: DataFrame,
+    scorer: Scorer,
+    threshold: float,
+    anchor_tokens: int = ANCHOR_TOKENS,
 ) -> DataFrame:
-    """Like ``best_matches``, but a text only visits the blocks of its own tokens.
+    """Like ``best_matches``, but only the pairs of ``anchored_pairs`` are scored.
 
-    Its cost then follows its token count and not the size of the catalog. Every match is real,
-    but a better one is missed if the text lacks all of that candidate's rarest tokens.
+    Every match is real, but a better one is missed if the text has none of that candidate's
+    ``anchor_tokens`` rarest tokens.
     """
     catalog = _distinct_candidates(candidates)
     queries = materialize(_with_bars(texts, catalog, scorer, threshold))
-    tokens = catalog.select("text", "row_id", _tokens())
-    counted = lookup_join(tokens, tokens.groupBy("token").count(), "token")
-    anchored = materialize(top_rows(counted, ["count", "token"], ANCHOR_TOKENS, ["row_id"]))
-    anchors = anchored.select("token").distinct()
-    visits = lookup_join(queries.select("*", _tokens()), anchors, "token", "left_semi")
-    bucket = F.pmod(F.xxhash64("token"), TOKEN_BUCKETS).alias("key")
-    found = tiles.search_tiles(
-        visits.select(*queries.columns, bucket),
-        anchored.select("text", "row_id", bucket),
-        _token_blocks,
-        partial(_search_best, scorer=scorer),
-        _FOUND,
+    offered = catalog.selectExpr("text AS candidate", "row_id")
+    # A candidate that set the bar through any shared token may score higher still.
+    pairs = anchored_pairs(queries.drop("row_id"), catalog, anchor_tokens).unionByName(
+        lookup_join(queries.dropna(), offered, "row_id", "inner")
     )
-    # A candidate that won through a shared token was not visited, and may score higher still.
-    rescored = similarity("text", "winner", scorer)
-    return _winners(queries, found, catalog).withColumn("score", rescored).drop("winner")
+    # Scoring costs far more than the bytes suggest, so small shuffles must not be merged.
+    pairs = pairs.repartition(shuffle_partitions(texts.sparkSession), "text", "row_id").distinct()
+    score = similarity("text", "candidate", scorer, at_least=F.col("score"))
+    scored = compute_once(pairs, "exact", score).where("exact >= score")
+    return _winners(scored.selectExpr("text", "row_id", "exact AS score"), catalog)
+
+
+def anchored_pairs(queries: DataFrame, catalog: DataFrame, anchor_tokens: int) -> DataFrame:
+    """Add to each query's ``text`` every ``candidate`` one of whose rarest tokens it has."""
+    tokens = catalog.select(F.col("text").alias("candidate"), "row_id", _tokens())
+    counted = lookup_join(tokens, tokens.groupBy("token").count(), "token")
+    anchored = top_rows(counted, ["count", "token"], anchor_tokens, ["row_id"])
+    visits = queries.select("*", _tokens())
+    pairs = salted_join(visits, anchored, ["token"], ["text"], "inner")
+    return pairs.drop("token", "rank", "count")
 
 
 def with_best_match(
@@ -166,9 +173,9 @@ def _first_holders(catalog: DataFrame, stretch: tuple[float, float]) -> DataFram
     return needed.where("needed").drop("needed")
 
 
-def _winners(queries: DataFrame, found: DataFrame, catalog: DataFrame) -> DataFrame:
-    best = first_per_key(queries.dropna().union(found), ["text"], "-score", "row_id")
-    return lookup_join(best, catalog.withColumnRenamed("text", "winner"), "row_id").drop("row_id")
+def _winners(scored: DataFrame, catalog: DataFrame) -> DataFrame:
+    best = first_per_key(scored, ["text"], "-score", "row_id")
+    return lookup_join(best, catalog.drop("text"), "row_id").drop("row_id")
 
 
 def _keyed_by_length(rows: DataFrame) -> DataFrame:
@@ -189,11 +196,6 @@ def _length_blocks(
     return blocks
 
 
-def _token_blocks(queries: tiles.Sizes, candidates: tiles.Sizes) -> list[tiles.Block]:
-    visited = {key: size for key, size in candidates.items() if key in queries}
-    return [tiles.Block(keys, keys) for keys in _pack(visited, TOKEN_BLOCK_WEIGHT)]
-
-
 def _pack(sizes: tiles.Sizes, capacity: int) -> list[list[int]]:
     """Runs of neighbouring keys that together stay within ``capacity``, or stand alone."""
     runs, load = [], inf
@@ -231,10 +233,20 @@ def _search_links(
         partners, bars = np.full(len(batch), -1), np.full(len(batch), float(threshold))
         for rows, columns, _ in index.matches(batch["text"].to_pylist(), bars):
             partners[rows] = np.where(partners[rows] < 0, columns, partners[rows])
-            roots = smallest_connected(partners[rows], columns, roots)
+            roots = _smallest_connected(partners[rows], columns, roots)
         linked = partners >= 0
         yield pa.record_batch(
             {"a": batch["text"].filter(linked), "b": members.take(partners[linked])}
         )
     merged = np.flatnonzero(roots != np.arange(len(roots)))
     yield pa.record_batch({"a": members.take(merged), "b": members.take(roots[merged])})
+
+
+def _smallest_connected(left: np.ndarray, right: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Update ``roots``, each numbered node's smallest connected node, with more edges."""
+    while (roots[left] != roots[right]).any():
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots

@@ -30,7 +30,7 @@ def fuzzy_match_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_text_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``fuzzy_match_product`` at a cost per post that does not grow with the catalog.
+    """``fuzzy_match_product`` that compares a post only with offers whose rare words it has.
 
     Every match is real, but a few posts get a weaker one than the best.
     """

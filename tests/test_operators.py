@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.errors import MissingColumnsError
 from shelfpulse.operators import aggregates, columns, containment, graph, ranking
-from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.joins import lookup_join, salted_join
 from tests import brute_force
 from tests.support import assert_rows, final_plan, frame, rows_of
 
@@ -108,6 +108,17 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, settings):
     assert "skew=true" in final_plan(joined)
 
 
+def test_a_hot_key_from_a_single_partition_is_salted(spark, settings):
+    settings({**MANY_SMALL_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.shuffle.partitions": "24"})
+    facts = spark.range(6000, numPartitions=1).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
+    joined = salted_join(facts, spark.range(3000).selectExpr("id AS k", "-id AS v"), ["k"], ["id"])
+    rows = rows_of(joined.select("id", "v", F.spark_partition_id()))
+    expected = [(n, 0 if n % 3 == 0 else -n if n < 3000 else None) for n in range(6000)]
+    assert_rows([row[:2] for row in rows], expected)
+    assert max(Counter(row[2] for row in rows).values()) < 6000 / 7
+
+
 @pytest.mark.parametrize("limit", [containment.MAX_BROADCAST_CHARACTERS, 0])
 def test_contained_terms(spark, monkeypatch, limit):
     monkeypatch.setattr(containment, "MAX_BROADCAST_CHARACTERS", limit)
@@ -148,11 +159,9 @@ def test_contained_terms(spark, monkeypatch, limit):
     assert_rows(nothing, [(text, []) for text in texts * 2])
 
 
-@pytest.mark.parametrize("remainder", [graph.MAX_REMAINDER, 100, 0])
-def test_connected_components(spark, monkeypatch, remainder):
-    monkeypatch.setattr(graph, "MAX_REMAINDER", remainder)
+def test_connected_components(spark):
     chance = random.Random(2)
-    chain = [f"c{number}" for number in chance.sample(range(90), 90)]
+    chain = [f"c{number}" for number in chance.sample(range(900), 900)]
     links = [*zip(chain, chain[1:]), ("self", "self"), ("😀", "￮"), ("￮", "😀")]
     links += [("hub", f"{letter}{number}") for letter in "az" for number in range(40)]
     links += [(f"r{chance.randrange(90)}", f"r{chance.randrange(90)}") for _ in range(40)]
@@ -163,12 +172,11 @@ def test_connected_components(spark, monkeypatch, remainder):
     )
 
 
-@pytest.mark.parametrize("remainder", [graph.MAX_REMAINDER, 60, 0])
-def test_nearest_sources(spark, monkeypatch, remainder):
-    monkeypatch.setattr(graph, "MAX_REMAINDER", remainder)
+def test_nearest_sources(spark):
     chance = random.Random(3)
     groups = [{f"n{chance.randrange(70)}" for _ in range(chance.randrange(5))} for _ in range(60)]
     groups += [{"n1", "tie"}, {"n2", "tie"}, {"alone"}, {"far", "away"}]
+    groups += [{"n1", "c0"}, *({f"c{n}", f"c{n + 1}"} for n in range(graph.LEVELS_PER_MERGE))]
     sources = ["n2", "n1", "alone", "absent"]
     rows = frame(spark, "g array<string>", zip(map(list, groups)))
     result = graph.nearest_sources(rows, sources).select("node", "distance", "source")

@@ -137,8 +137,16 @@ def test_nothing_to_match(spark, matcher, texts, offered):
     assert matcher(rows, candidate_frame(spark, offered), WEIGHTED, 70).isEmpty()
 
 
-def test_approximate_matches_are_real(spark, monkeypatch):
-    monkeypatch.setattr(similarity_join, "TOKEN_BLOCK_WEIGHT", 300)
+def test_the_approximate_join_forms_pairs_in_proportion_to_the_texts(spark):
+    def pairs(size: int) -> int:
+        offered = [f"brand{n // 2} model{n} baby stroller" for n in range(size)]
+        texts = frame(spark, "text string", [(f"my new {text}",) for text in offered])
+        return similarity_join.anchored_pairs(texts, candidate_frame(spark, offered), 2).count()
+
+    assert (pairs(50), pairs(500)) == (150, 1500)
+
+
+def test_approximate_matches_are_real(spark):
     texts, offered = phrases(100, 6), phrases(40, 7)
     rows = frame(spark, "text string", zip(texts + offered))
     found = rows_of(
