@@ -8,11 +8,13 @@ share of the word's uses, no word has more than a handful, and scoring is linear
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.aggregates import first_per_key
+from shelfpulse.operators.joins import lookup_join, salted_join
 from shelfpulse.session import materialize
 
 MIN_SHARE = 0.1
@@ -21,39 +23,47 @@ DOUBT = 2
 # Shares are raised to this power, which lets one telling word outweigh several vague ones.
 SHARPNESS = 3
 
-# Every text also holds the empty word. Its vote weighs nothing and names the commonest label.
-_WORDS = "explode(array_union(coalesce(words, array()), array(''))) AS word"
+_WORDS = "explode(array_distinct(words)) AS word"
 
 
-def learn_votes(examples: DataFrame, targets: Sequence[str]) -> DataFrame:
+class Votes(NamedTuple):
+    """The votes by word, and each target's commonest label for the texts that get none."""
+
+    by_word: DataFrame
+    commonest: dict[str, str]
+
+
+def learn_votes(examples: DataFrame, targets: Sequence[str]) -> Votes:
     """Learn each ``targets`` column from the array ``words``, skipping null labels."""
-    labelled = examples.unpivot("words", list(targets), "target", "label")
-    uses = labelled.where("label IS NOT NULL").selectExpr("target", _WORDS, "label")
+    labelled = examples.unpivot("words", list(targets), "target", "label").dropna(subset="label")
+    uses = labelled.selectExpr("target", _WORDS, "label")
     counts = materialize(uses.groupBy("target", "word", "label").count())
-    totals = counts.groupBy("target", "word").agg(
-        F.expr("sum(count) AS total"), F.expr("max(count) AS most")
-    )
-    return (
+    totals = counts.groupBy("target", "word").agg(F.expr("sum(count) AS total"))
+    by_word = (
         lookup_join(counts, totals, ["target", "word"], "inner")
         .withColumn("share", F.expr(f"count / (total + {DOUBT})"))
-        .where(f"if(word = '', count = most, share >= {MIN_SHARE})")
-        .withColumn("weight", F.expr(f"if(word = '', 0, pow(share, {SHARPNESS}))"))
-        .select("target", "word", "label", "weight")
+        .where(f"share >= {MIN_SHARE}")
+        .selectExpr("target", "word", "label", f"pow(share, {SHARPNESS}) AS weight")
     )
+    sizes = labelled.groupBy("target", "label").count()
+    commonest = first_per_key(sizes, ["target"], "-count", "label").select("target", "label")
+    return Votes(by_word, dict(commonest.collect()))
 
 
-def predict(rows: DataFrame, votes: DataFrame, targets: Sequence[str]) -> DataFrame:
+def predict(rows: DataFrame, votes: Votes, targets: Sequence[str]) -> DataFrame:
     """Replace ``words`` by a column ``predicted_<target>`` for each target.
 
     The other columns must identify the row. A prediction is null only if nothing was learned.
     """
-    identified = rows.select(F.struct(*rows.drop("words").columns).alias("row"), F.expr(_WORDS))
-    ballots = lookup_join(identified, votes, "word")
+    texts = materialize(rows.select(F.struct(*rows.drop("words").columns).alias("row"), "words"))
+    cast = salted_join(texts.selectExpr("row", _WORDS), votes.by_word, ["word"], ["row"], "inner")
+    ballots = cast.unionByName(texts.select("row"), allowMissingColumns=True)
     # Whole numbers add up alike in any order, so equal texts always get equal predictions.
     tally = F.expr("sum(bigint(weight * 1e9)) AS tally")
-    best = "min_by(label, (-tally, label))"
-    winners = [
-        F.expr(f"{best} FILTER (WHERE target = '{name}') AS predicted_{name}") for name in targets
-    ]
+
+    def winner(target: str) -> Column:
+        best = F.expr(f"min_by(label, (-tally, label)) FILTER (WHERE target = '{target}')")
+        return F.coalesce(best, F.lit(votes.commonest.get(target))).alias(f"predicted_{target}")
+
     tallies = ballots.groupBy("row", "target", "label").agg(tally)
-    return tallies.groupBy("row").agg(*winners).select("row.*", "*").drop("row")
+    return tallies.groupBy("row").agg(*map(winner, targets)).select("row.*", "*").drop("row")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from shelfpulse.functions.coerce import to_number
 from shelfpulse.functions.dates import as_utc, utc_day
 from shelfpulse.functions.text import normalize_text, words
 from shelfpulse.operators.aggregates import first_per_key
-from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.joins import lookup_join, salted_join
 from shelfpulse.operators.word_votes import learn_votes, predict
 from shelfpulse.plans import catalog, linking
 from shelfpulse.plans.posts import on_topic, typed
@@ -24,10 +24,11 @@ from shelfpulse.session import materialize
 HOLD_OUT_EVERY = 5
 
 TRAITS = ("brand", "category", "model")
-# The predicted traits that a product has to share, from the best agreement to the last resort.
-FALLBACKS = (TRAITS, ("brand", "category"), ("category", "model"), ("category",), ("brand",), ())
+# The predicted traits that a product has to share, from the best agreement to the worst.
+FALLBACKS = (TRAITS, ("brand", "category"), ("category", "model"), ("category",), ("brand",))
 
-LIKES_FEATURES = 512
+# Every word and circumstance is hashed into one of this many features.
+LIKES_FEATURES = 1 << 18
 # A feature's effect is shrunk as if this many more posts had it and showed no effect.
 LIKES_SHRINKAGE = 20
 
@@ -55,14 +56,16 @@ def post_products(posts: DataFrame, offers: DataFrame, matches: DataFrame) -> Da
     unseen = rows.where(_held_out()).selectExpr("row_id", "product_id AS label", "words")
     predicted = predict(unseen, learn_votes(examples, TRAITS), TRAITS)
 
-    offered = examples.groupBy("product_id", *TRAITS).count().select("*", _profiles())
-    favourites = first_per_key(offered, ["profile"], "-count", "product_id")
-    wanted = predicted.select("row_id", "label", _profiles("predicted_"))
+    offered = examples.groupBy("product_id", *TRAITS).count()
+    most_pictured = offered.selectExpr("min_by(product_id, (-count, product_id))").first()[0]
+    profiled = offered.select("*", _profiles())
+    favourites = first_per_key(profiled, ["profile"], "-count", "product_id")
+    wanted = materialize(predicted).select("row_id", "label", _profiles("predicted_"))
     closest = F.expr("min_by(product_id, level) FILTER (WHERE product_id IS NOT NULL)")
     return (
-        lookup_join(wanted, favourites.select("profile", "product_id"), "profile")
+        salted_join(wanted, favourites.select("profile", "product_id"), ["profile"], ["row_id"])
         .groupBy("row_id", "label")
-        .agg(closest.alias("predicted_product_id"))
+        .agg(F.coalesce(closest, F.lit(most_pictured)).alias("predicted_product_id"))
     )
 
 
@@ -93,11 +96,14 @@ def expected_likes(posts: DataFrame, cutoff: datetime) -> DataFrame:
     )
     past, recent = rows.where("past"), rows.where("NOT past")
     if examples := past.count():
-        features = CountVectorizer(
-            inputCol="evidence", outputCol="features", vocabSize=LIKES_FEATURES, binary=True
+        features = HashingTF(
+            inputCol="evidence", outputCol="features", numFeatures=LIKES_FEATURES, binary=True
         )
         regression = LinearRegression(
-            labelCol="log_likes", regParam=LIKES_SHRINKAGE / examples, standardization=False
+            labelCol="log_likes",
+            regParam=LIKES_SHRINKAGE / examples,
+            standardization=False,
+            tol=1e-4,
         )
         recent = Pipeline(stages=[features, regression]).fit(past).transform(recent)
     else:

@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.keywords import category_by_word
 from shelfpulse.functions.text import words
-from shelfpulse.operators.ranking import top_rows
+from shelfpulse.operators.aggregates import first_per_key
+from shelfpulse.operators.joins import salted_join
+from shelfpulse.operators.ranking import top_rows, with_position
 from shelfpulse.plans.posts import categorize, is_on_topic, typed, with_text_blob
 from shelfpulse.session import materialize
 from shelfpulse.vocabulary import UNKNOWN
 
-VOCABULARY_SIZE = 1024
-MIN_WORD_POSTS = 3
-# A word is telling if at least this share of its posts have no recognized category.
-MIN_WORD_SHARE = 0.6
-
 
 def discover_themes(
-    posts: DataFrame, themes: int = 24, shown_words: int = 6, seed: int = 7
+    posts: DataFrame,
+    shown_words: int = 6,
+    min_word_posts: int = 3,
+    min_word_share: float = 0.6,
+    passes: int = 2,
 ) -> DataFrame:
-    """Cluster the posts that neither category rule recognizes, and describe each theme.
+    """Group the posts that neither category rule recognizes, and describe each theme.
+
+    A word is telling if it is in ``min_word_posts`` such posts, and these are ``min_word_share`` of
+    all that have it. Every telling word counts, however rare, and the data decides how many themes
+    there are. A post starts in the theme of its most used telling word. In each of the ``passes``,
+    words then follow most of their posts and posts their words. A word that is spread over many
+    themes has little say, and is not shown as typical.
 
-    Only words that are mostly found in such posts count, which removes brands, stop words and
-    sales phrases in any language. A large theme with a high ``on_topic_share`` is probably a
-    product category that the vocabulary lacks. Theme 0 holds the posts with no telling word.
+    Themes are numbered by size, and theme 0 holds the posts with no telling word. A large theme
+    with a high ``on_topic_share`` is probably a product category that the vocabulary lacks.
     """
     unrecognized = (F.col("product_category") == UNKNOWN) & category_by_word("text_blob").isNull()
     rows = materialize(
@@ -39,46 +43,49 @@ def discover_themes(
             unrecognized.alias("unrecognized"),
         )
     )
-    vocabulary = _telling_words(rows)
-    telling = F.array_intersect("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    assigned = _assign(
-        rows.where("unrecognized").withColumn("words", telling), vocabulary, themes, seed
-    )
+    uses = _telling_uses(rows, min_word_posts, min_word_share)
+    members = first_per_key(uses, ["row_id"], "-posts", "word").selectExpr("row_id", "word AS seed")
+    for _ in range(passes):
+        ballots = salted_join(uses, _word_homes(uses, members), ["word"], ["row_id"])
+        tallies = ballots.groupBy("row_id", "seed").agg(F.sum("weight").alias("weight"))
+        members = first_per_key(tallies, ["row_id"], "-weight", "seed")
+        members = materialize(members.select("row_id", "seed"))
 
-    uses = assigned.selectExpr("theme", "explode(words) AS word").groupBy("theme", "word").count()
-    # A word is typical if the theme uses it often and other themes seldom do.
-    uses = uses.selectExpr("*", "count / sum(count) OVER (PARTITION BY word) * count AS weight")
+    faithful = _word_homes(uses, members).where("share > 0.5")
     typical = (
-        top_rows(uses, [F.desc("weight"), "word"], shown_words, ["theme"])
-        .groupBy("theme")
+        top_rows(faithful, [F.desc("weight"), "word"], shown_words, ["seed"])
+        .groupBy("seed")
         .agg(F.expr("sort_array(collect_list((rank, word))).word AS typical_words"))
     )
-    sizes = assigned.groupBy("theme").agg(
+    sizes = rows.where("unrecognized").join(members, "row_id", "left").groupBy("seed").agg(
         F.expr("count(*) AS post_rows"),
         F.expr("count_if(on_topic) / count(*) AS on_topic_share"),
         F.expr("percentile_approx(likes, 0.5) AS typical_likes"),
         F.expr("min(row_id) AS example_row_id"),
     )
-    described = sizes.join(typical, "theme", "left")
-    return described.withColumn("typical_words", F.expr("coalesce(typical_words, array())"))
+    by_size = [F.isnull("seed"), F.desc("post_rows"), "seed"]
+    return with_position(materialize(sizes.join(typical, "seed", "left")), by_size).selectExpr(
+        "int(if(seed IS NULL, 0, position)) AS theme",
+        *sizes.drop("seed").columns,
+        "coalesce(typical_words, array()) AS typical_words",
+    )
 
 
-def _telling_words(rows: DataFrame) -> list[str]:
-    counts = rows.selectExpr("unrecognized", "explode(words) AS word").groupBy("word").agg(
+def _telling_uses(rows: DataFrame, min_posts: int, min_share: float) -> DataFrame:
+    """Each unrecognized post's telling words, with the number of such ``posts`` that use each."""
+    uses = rows.selectExpr("row_id", "unrecognized", "explode(words) AS word")
+    counts = uses.groupBy("word").agg(
         F.expr("count_if(unrecognized) AS posts"), F.expr("count(*) AS all_posts")
     )
-    telling = counts.where(f"posts >= greatest({MIN_WORD_POSTS}, {MIN_WORD_SHARE} * all_posts)")
-    return [row.word for row in telling.orderBy(F.desc("posts"), "word").take(VOCABULARY_SIZE)]
+    telling = counts.where(f"posts >= greatest({min_posts}, {min_share} * all_posts)")
+    found = salted_join(uses.where("unrecognized"), telling, ["word"], ["row_id"], "inner")
+    return materialize(found.select("row_id", "word", "posts"))
 
 
-def _assign(rows: DataFrame, vocabulary: list[str], themes: int, seed: int) -> DataFrame:
-    """Add each post's ``theme``, by k-means on the direction of its word vector."""
-    if not vocabulary:
-        return rows.withColumn("theme", F.lit(0))
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(rows)
-    vectors = materialize(Normalizer(inputCol="counts", outputCol="features").transform(counted))
-    worded = vectors.where("size(words) > 0")
-    model = KMeans(k=themes, distanceMeasure="cosine", maxIter=10, seed=seed).fit(worded)
-    clustered = model.transform(worded).select(*rows.columns, F.expr("prediction + 1 AS theme"))
-    wordless = vectors.where("size(words) = 0").select(*rows.columns, F.lit(0).alias("theme"))
-    return clustered.union(wordless)
+def _word_homes(uses: DataFrame, members: DataFrame) -> DataFrame:
+    """Each word's main theme, the ``share`` of its posts that are there, and its ``weight``."""
+    counts = uses.join(members, "row_id").groupBy("word", "seed", "posts").count()
+    return first_per_key(counts, ["word"], "-count", "seed").selectExpr(
+        "word", "seed", "count / posts AS share",
+        "bigint(1000 * count * pow(count / posts, 2)) AS weight",
+    )
