@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.errors import InputError
 from shelfpulse.jobs.ingest import ingest_exports
 from shelfpulse.jobs.mart import build_product_mart, open_dashboard
-from shelfpulse.jobs.registry import enrich_table, enrich_workbooks
+from shelfpulse.jobs.registry import enrich_table, enrich_workbooks, return_workbooks
 from shelfpulse.jobs.trends import build_trend_report
 from shelfpulse.plans import dashboard, linking, registry, trends
+from shelfpulse.plans.posts import Market
 from shelfpulse.session import build_session
 from shelfpulse.sources.files import read_files, read_folder
 
@@ -42,6 +45,7 @@ def _mart(spark: SparkSession, options: argparse.Namespace) -> None:
         options.as_of,
         options.threshold,
         options.approximate,
+        options.time_formats,
     )
     print(f"Wrote {written.product_count} products to {options.output}")
 
@@ -56,6 +60,10 @@ def _trends(spark: SparkSession, options: argparse.Namespace) -> None:
         options.image_matches,
         options.top_n,
         options.threshold,
+        options.market,
+        options.recent_months,
+        options.prior_months,
+        options.time_formats,
     )
     _show(report.top_categories, options.top_n)
     figures = ("rank", "product_key", "engagement_score", "trend_growth", "price_median")
@@ -75,20 +83,28 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add registry facts to a CSV or JSON list of tax ids."""
     rows, pages = read_files(spark, options.input, ordered=True), spark.read.parquet(options.pages)
-    result = enrich_table(rows, pages, options.output, options.key, search_url=options.search_url)
+    choices = {"labels": options.labels, "search_url": options.search_url}
+    result = enrich_table(rows, pages, options.output, options.key, **choices)
     _show(result.outcomes.groupBy("outcome").count())
 
 
 def _enrich_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add registry facts to one sheet of an XLSX file, or of a folder of them."""
     workbooks, pages = read_folder(spark, options.input), spark.read.parquet(options.pages)
-    sheet = options.sheet_index if options.sheet is None else options.sheet
-    result = enrich_workbooks(
-        workbooks, pages, options.output, sheet, options.key, search_url=options.search_url
-    )
+    choices = {"key": options.key, "labels": options.labels, "search_url": options.search_url}
+    result = enrich_workbooks(workbooks, pages, options.output, options.sheet, **choices)
     _show(result.outcomes.groupBy("outcome").count())
 
 
+def _return_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write each XLSX list back as a workbook of its own, with registry facts added."""
+    workbooks, pages = read_folder(spark, options.input), spark.read.parquet(options.pages)
+    report = return_workbooks(
+        workbooks, pages, options.output, options.sheet, options.key, options.search_url
+    )
+    _show(report.fillna({"reason": "written"}).groupBy("reason").count())
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a drop folder of exports into typed tables and quarantine the bad files."""
     tables = ingest_exports(read_folder(spark, options.input), options.output)
@@ -99,6 +115,13 @@ def _show(rows: DataFrame, limit: int = 20) -> None:
     rows.show(limit, truncate=False)
 
 
+def _market(path: str) -> Market:
+    try:
+        return Market(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfpulse", description="Market research batch jobs.")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -115,10 +138,19 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--catalog", required=True)
         command.add_argument("--image-matches")
         command.add_argument("--threshold", type=float, default=threshold, help="for text matches")
+        command.add_argument("--time-formats", nargs="+", default=(), help="such as dd/MM/yyyy")
     mart.add_argument("--keywords", nargs="+", help="replace the default topic keywords")
     mart.add_argument("--as-of", type=datetime.fromisoformat, help="end of the recent period")
     mart.add_argument("--approximate", action="store_true", help="for very large catalogs")
     report.add_argument("--top-n", type=int, default=10)
+    report.add_argument(
+        "--market",
+        type=_market,
+        default=Market(),
+        help="JSON file with categories, attribute_tokens or attribute_substrings",
+    )
+    report.add_argument("--recent-months", type=int, default=3)
+    report.add_argument("--prior-months", type=int, default=3)
 
     view = job("dashboard", _dashboard)
     view.add_argument("--mart", required=True, help="output of the mart job")
@@ -131,14 +163,18 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("--brand-category", help="category whose brands are ranked")
 
     table, workbooks = job("enrich", _enrich), job("enrich-workbooks", _enrich_workbooks)
-    for command in (table, workbooks):
+    returned = job("return-workbooks", _return_workbooks)
+    for command in (table, workbooks, returned):
         command.add_argument("--input", required=True)
         command.add_argument("--pages", required=True, help="Parquet table of saved pages")
         command.add_argument("--key", default="tax_id", help="column that holds the tax id")
         command.add_argument("--search-url", default=registry.SEARCH_URL, help="precedes the id")
-    sheet = workbooks.add_mutually_exclusive_group()
-    sheet.add_argument("--sheet", help="name of the sheet")
-    sheet.add_argument("--sheet-index", type=int, default=0, help="position of the sheet, from 0")
+    for command in (table, workbooks):
+        command.add_argument("--labels", nargs="+", help="the labels to add; default: all")
+    for command in (workbooks, returned):
+        sheet = command.add_mutually_exclusive_group()
+        sheet.add_argument("--sheet", default=0, help="name of the sheet")
+        sheet.add_argument("--sheet-index", dest="sheet", type=int, help="its position, from 0")
 
     ingest = job("ingest", _ingest)
     ingest.add_argument("--input", required=True, help="folder with one subfolder per dataset")

@@ -10,12 +10,13 @@ from math import inf
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.text import SPACE
+from shelfpulse.functions.text import SPACE, trim_text
 
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
+_YEARS_1_TO_9999 = -62_135_596_800, 253_402_300_799
 
 
 def to_number(text: Column | str) -> Column:
@@ -27,9 +28,8 @@ def to_number(text: Column | str) -> Column:
 def to_count(text: Column | str) -> Column:
     """A number truncated toward zero; 0 if it is missing, unreadable or beyond 64 bits."""
     plain = _trimmed_match(text, "[0-9]{1,18}").cast("long")
-    number = _trimmed_match(text, _NUMBER)
-    in_range = F.when(F.abs(number.cast("double")).between(1, 1e19), number)
-    return F.coalesce(plain, in_range.try_cast("decimal(38, 18)").try_cast("long"), F.lit(0))
+    whole = F.transform(F.array(_trimmed_match(text, _NUMBER)), _whole_part)[0]
+    return F.coalesce(plain, whole.try_cast("long"), F.lit(0))
 
 
 def to_instant(text: Column | str, *formats: str) -> Column:
@@ -42,8 +42,20 @@ def to_instant(text: Column | str, *formats: str) -> Column:
         _trimmed_match(text, _DATE + _TIME + _ZONE),
         F.concat(_trimmed_match(text, _DATE), F.lit(" 00:00:00Z")),
     )
-    others = [F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{f} X")) for f in formats]
-    return F.coalesce(F.try_to_timestamp(zoned), *others)
+    in_utc = F.concat(trim_text(text), F.lit(" Z"))
+    others = [F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in formats]
+    plausible = [F.when(F.unix_seconds(time).between(*_YEARS_1_TO_9999), time) for time in others]
+    return F.coalesce(F.try_to_timestamp(zoned), *plausible)
+
+
+def _whole_part(number: Column) -> Column:
+    """The sign and the digits before the point, cut from the text so that nothing is rounded."""
+    sign, before, after, exponent = (
+        F.regexp_extract(number, r"([+-]?)([0-9]*)\.?([0-9]*)[eE]?(.*)", n) for n in (1, 2, 3, 4)
+    )
+    point = F.length(before) + F.zeroifnull(exponent.try_cast("int"))
+    whole = F.concat(sign, F.rpad(F.concat(before, after), point, "0"))
+    return F.when(F.abs(number.cast("double")).between(1, 1e19), whole)
 
 
 def _trimmed_match(text: Column | str, pattern: str) -> Column:

@@ -58,7 +58,7 @@ def extract_attributes(
     tests = {token: _has_word(column, token, joiners="-") for token in tokens}
     tests.update({substring: _has_substring(column, substring) for substring in substrings})
     hits = ", ".join(f"if({tests[name]}, {_literal(name)}, NULL)" for name in sorted(tests))
-    return F.expr(f"array_compact(array({hits}))")
+    return F.expr(f"array_compact(array({hits}))").cast("array<string>")
 
 
 def _first_category(categories: Categories, test: Callable[[str], str], default: str) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfpulse.functions.coerce import to_instant
 from shelfpulse.operators.similarity_join import best_matches, likely_matches
 from shelfpulse.plans import dashboard, linking
 from shelfpulse.plans.mart import MART_SCHEMA, product_mart
+from shelfpulse.plans.posts import Keywords
 from shelfpulse.session import materialize, run_together
 from shelfpulse.sources.files import read_dataset
 from shelfpulse.sources.sinks import publish_csv, read_written_csv, write_csv
@@ -50,22 +52,26 @@ def build_product_mart(
     catalog_path: str,
     output_path: str,
     image_matches_path: str | None = None,
-    keywords: Iterable[str] | None = None,
+    keywords: Keywords = None,
     as_of: datetime | None = None,
     threshold: float = linking.PRODUCT_THRESHOLD,
     approximate: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> WrittenMart:
     """Link the on-topic posts to products and write one CSV row per product.
 
     ``keywords`` replace the default topic list for this run only, and ``as_of``, now by default,
     ends the period that counts as recent. ``approximate`` trades a few weaker text matches for
-    a cost that does not grow with the catalog.
+    far fewer comparisons. ``time_formats`` are datetime patterns for post times that are not ISO.
     """
-    posts = read_dataset(spark, posts_path, "mart_posts")
-    offers = read_dataset(spark, catalog_path, "mart_catalog", ordered=True)
-    matches = None
-    if image_matches_path:
-        matches = read_dataset(spark, image_matches_path, "mart_matches")
+    posts, offers, matches = run_together(
+        spark,
+        partial(read_dataset, spark, posts_path, "mart_posts"),
+        partial(read_dataset, spark, catalog_path, "mart_catalog", ordered=True),
+        partial(read_dataset, spark, image_matches_path, "mart_matches"),
+    )
+    if time_formats:
+        posts = posts.withColumn("posted_at", to_instant("posted_at", *time_formats))
     as_of = as_of or datetime.now(UTC)
     matcher = likely_matches if approximate else best_matches
     mart = product_mart(posts, offers, matches, as_of, keywords, threshold, matcher)

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.columns import quoted
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.ranking import top_rows, with_running_total
-from shelfpulse.session import estimated_bytes, materialize
+from shelfpulse.session import materialize
 
 # The most values of one key that an aggregate buffer may have to hold.
 MAX_GROUP_ROWS = 1_000_000
 # The most oversized keys whose results are broadcast, which covers 10^11 rows.
 MAX_BROADCAST_KEYS = 100_000
 
+_IN_THE_MIDDLE = "count > 0 AND 2 * _through >= _size AND 2 * (_through - count) <= _size"
+
 
 def summed(*columns: str) -> list[Column]:
     """Aggregates that add up each column under its own name."""
@@ -86,13 +88,28 @@ def summarize(
     return grouped.withColumn("median", F.expr(f"coalesce(median, {middle})")).drop("_sorted")
 
 
+def histogram_median(
+    counts: DataFrame, keys: list[str], column: str, *aggregates: Column
+) -> DataFrame:
+    """Each key's exact ``median``, from rows that hold a value of ``column`` and its ``count``.
+
+    A key costs one task as many rows as it has distinct values, however often they occur.
+    """
+    of_key = Window.partitionBy(keys).orderBy(column)
+    through = F.sum("count").over(of_key.rowsBetween(Window.unboundedPreceding, 0))
+    size = F.sum("count").over(
+        of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    median = F.expr(f"avg(if({_IN_THE_MIDDLE}, double({column}), NULL)) AS median")
+    placed = counts.withColumns({"_through": through, "_size": size})
+    return placed.groupBy(keys).agg(median, *aggregates)
+
+
 def _large_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame | None, int]:
-    """The keys over ``MAX_GROUP_ROWS`` and their number; a few megabytes need no counting."""
-    if estimated_bytes(rows) <= 8 * MAX_GROUP_ROWS:
-        return None, 0
-    sizes = rows.groupBy(*keys).count()
-    large = materialize(sizes.where(F.col("count") > MAX_GROUP_ROWS).select(*keys))
-    return large, large.count()
+    """The keys over ``MAX_GROUP_ROWS`` and their number."""
+    large = rows.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS).select(*keys)
+    count = large.count()
+    return materialize(large) if count else None, count
 
 
 def _distributed_median(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
@@ -102,7 +119,7 @@ def _distributed_median(rows: DataFrame, keys: list[str], column: str) -> DataFr
     running = with_running_total(counts, F.col("count"), [column], keys, "_through")
     return (
         lookup_join(running, sizes, keys, "inner")
-        .where("2 * _through >= _size AND 2 * (_through - count) <= _size")
+        .where(_IN_THE_MIDDLE)
         .groupBy(*keys)
         .agg(F.avg(column).alias("_median"))
     )

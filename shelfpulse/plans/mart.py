@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import as_utc
 from shelfpulse.operators.similarity_join import Matcher, best_matches
 from shelfpulse.plans import catalog, linking
-from shelfpulse.plans.posts import on_topic, typed
+from shelfpulse.plans.posts import Keywords, on_topic, typed
 
 RECENT_PERIOD = timedelta(days=90)
 
@@ -32,7 +31,7 @@ def product_mart(
     offers: DataFrame,
     matches: DataFrame | None,
     as_of: datetime,
-    keywords: Iterable[str] | None = None,
+    keywords: Keywords = None,
     threshold: float = linking.PRODUCT_THRESHOLD,
     matcher: Matcher = best_matches,
 ) -> DataFrame:
@@ -65,7 +64,7 @@ def product_links(
     posts: DataFrame,
     offers: DataFrame,
     matches: DataFrame | None,
-    keywords: Iterable[str] | None = None,
+    keywords: Keywords = None,
     threshold: float = linking.PRODUCT_THRESHOLD,
     matcher: Matcher = best_matches,
 ) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse import vocabulary
-from shelfpulse.errors import InputError
 from shelfpulse.functions import keywords as rules
 from shelfpulse.functions.coerce import to_count, to_instant
 from shelfpulse.functions.text import (
@@ -20,20 +20,36 @@ from shelfpulse.functions.text import (
 )
 from shelfpulse.operators.columns import compute_once
 from shelfpulse.operators.containment import with_contained_terms
-from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.joins import lookup_join, salted_join
+from shelfpulse.session import stash
 
 # A keyword list up to this long is compiled into the filter; a longer one is searched as a whole.
 MAX_COMPILED_KEYWORDS = 200
-# The longest list that is read out of a table; ``market_hits`` works on tables of any size.
-MAX_LISTED_KEYWORDS = 1_000_000
+
+Keywords = Iterable[str | None] | DataFrame | None
+
+
+@dataclass(frozen=True)
+class Market:
+    """The words by which the trend report reads posts; by default those of baby products.
+
+    ``categories`` maps names to substrings, in order of priority. It may also be a table of
+    ``category`` and ``keyword`` of any size, whose categories are tried in the order of their
+    names. Attributes are found as whole tokens or as substrings of the lower-cased text.
+    """
+
+    categories: rules.Categories | DataFrame = field(
+        default_factory=vocabulary.SUBSTRING_CATEGORIES.copy
+    )
+    attribute_tokens: Sequence[str] = vocabulary.COLOURS + vocabulary.MATERIALS
+    attribute_substrings: Sequence[str] = vocabulary.SIZES
 
 
 def typed(posts: DataFrame) -> DataFrame:
-    """Where present, turn ``likes`` and ``comments`` into counts and ``posted_at`` into a time."""
+    """Turn ``likes`` and ``comments`` into counts and ``posted_at`` into a time, where not yet."""
     readers = {"likes": to_count, "comments": to_count, "posted_at": to_instant}
-    return posts.withColumns(
-        {name: readers[name](name) for name in posts.columns if name in readers}
-    )
+    pending = [name for name, kind in posts.dtypes if name in readers and kind != "timestamp"]
+    return posts.withColumns({name: readers[name](name) for name in pending})
 
 
 def clean(posts: DataFrame) -> DataFrame:
@@ -53,31 +69,35 @@ def is_on_topic() -> Column:
     return rules.contains_any_word("text_blob", vocabulary.TOPIC_KEYWORDS)
 
 
-def on_topic(posts: DataFrame, keywords: Iterable[str | None] | None = None) -> DataFrame:
+def on_topic(posts: DataFrame, keywords: Keywords = None) -> DataFrame:
     """The posts with a topic keyword as a whole word, and their ``text_blob``.
 
-    If ``keywords`` has any that are not blank, those replace the default list.
+    ``keywords`` is a list or a one-column table. If it has any that are not blank, those replace
+    the default list.
     """
-    chosen = [word.lower() for word in keywords or () if word and not word.isspace()]
-    posts = with_text_blob(posts)
-    if len(chosen) <= MAX_COMPILED_KEYWORDS:
-        words = chosen or vocabulary.TOPIC_KEYWORDS
-        return posts.where(rules.contains_any_word("text_blob", words))
-    terms = posts.sparkSession.createDataFrame(zip(chosen), "term string")
-    found = with_contained_terms(posts, "text_blob", terms, "_hits")
+    if not isinstance(keywords, DataFrame):
+        chosen = [word.lower() for word in keywords or () if word and not word.isspace()]
+        if len(chosen) <= MAX_COMPILED_KEYWORDS:
+            words = chosen or vocabulary.TOPIC_KEYWORDS
+            return with_text_blob(posts).where(rules.contains_any_word("text_blob", words))
+        keywords = posts.sparkSession.createDataFrame(zip(chosen), "term string")
+    terms = keywords.toDF("term").where(has_text("term")).select(F.lower("term"))
+    if terms.isEmpty():
+        return on_topic(posts)
+    found = with_contained_terms(with_text_blob(posts), "text_blob", terms, "_hits")
     whole = F.exists("_hits", lambda hit: rules.contains_word("text_blob", hit))
     return found.where(whole).drop("_hits")
 
 
-def keywords_of_market(market_keywords: DataFrame, market: str) -> list[str]:
+def keywords_of_market(market_keywords: DataFrame, market: str) -> DataFrame:
     """One market's keywords, for use in place of the default topic list."""
-    listed = market_keywords.where(F.col("market") == market).select("keyword").dropna().distinct()
-    keywords = sorted(keyword for (keyword,) in listed.take(MAX_LISTED_KEYWORDS + 1))
-    if len(keywords) > MAX_LISTED_KEYWORDS:
-        raise InputError(
-            f"The market {market} has over {MAX_LISTED_KEYWORDS} keywords; use market_hits"
-        )
-    return keywords
+    return market_keywords.where(F.col("market") == market).select("keyword")
+
+
+def markets_as_categories(market_keywords: DataFrame) -> DataFrame:
+    """Every named market with its lower-cased keywords, for use as ``Market.categories``."""
+    lists = market_keywords.where(F.col("market").isNotNull() & has_text("keyword"))
+    return lists.selectExpr("market AS category", "lower(keyword) AS keyword").distinct()
 
 
 def market_hits(posts: DataFrame, market_keywords: DataFrame) -> DataFrame:
@@ -85,8 +105,7 @@ def market_hits(posts: DataFrame, market_keywords: DataFrame) -> DataFrame:
 
     All markets share one pass over the text, however many keywords they have.
     """
-    lists = market_keywords.where(F.col("market").isNotNull() & has_text("keyword"))
-    lists = lists.select("market", F.lower("keyword").alias("keyword")).distinct()
+    lists = markets_as_categories(market_keywords).withColumnRenamed("category", "market")
     found = with_contained_terms(
         with_text_blob(posts), "text_blob", lists.select("keyword"), "hits"
     )
@@ -99,7 +118,7 @@ def market_hits(posts: DataFrame, market_keywords: DataFrame) -> DataFrame:
     )
 
 
-def annotate(posts: DataFrame) -> DataFrame:
+def annotate(posts: DataFrame, market: Market = Market()) -> DataFrame:
     """Add ``caption_clean``, ``hashtags_list``, ``signal_text`` (both joined) and ``attributes``.
 
     Tags keep their case in the signal text, which is what lets them name a model.
@@ -108,20 +127,32 @@ def annotate(posts: DataFrame) -> DataFrame:
         "caption_clean": normalize_text("caption"),
         "hashtags_list": extract_hashtags("hashtags"),
     }
+    tokens = [token.lower() for token in market.attribute_tokens]
+    substrings = [substring.lower() for substring in market.attribute_substrings]
     return (
         posts.withColumns(parts)
         .withColumn("signal_text", F.concat_ws(" ", "caption_clean", "hashtags_list"))
         .withColumn("attributes", F.lower("signal_text"))
-        .withColumn("attributes", rules.extract_attributes("attributes"))
+        .withColumn("attributes", rules.extract_attributes("attributes", tokens, substrings))
     )
 
 
-def categorize(
-    posts: DataFrame, categories: rules.Categories = vocabulary.SUBSTRING_CATEGORIES
-) -> DataFrame:
+def categorize(posts: DataFrame, market: Market = Market()) -> DataFrame:
     """Annotated posts with the ``product_category`` of the loose substring rules."""
-    category = rules.category_by_substring("signal_text", categories)
-    return annotate(posts).withColumn("product_category", category)
+    annotated, categories = annotate(posts, market), market.categories
+    if not isinstance(categories, DataFrame):
+        category = rules.category_by_substring("signal_text", categories)
+        return annotated.withColumn("product_category", category)
+    found = with_contained_terms(annotated, "signal_text", categories.select("keyword"), "_hits")
+    found = stash(found.drop("product_category"), "category-hits")
+    hits = found.select("_hits").distinct().withColumn("keyword", F.explode("_hits"))
+    firsts = (
+        lookup_join(hits, categories, "keyword")
+        .groupBy("_hits")
+        .agg(F.min("category").alias("product_category"))
+    )
+    chosen = salted_join(found, firsts, ["_hits"], ["signal_text"]).drop("_hits")
+    return chosen.fillna({"product_category": vocabulary.UNKNOWN})
 
 
 def with_brand(annotated: DataFrame, offers: DataFrame) -> DataFrame:
@@ -131,13 +162,9 @@ def with_brand(annotated: DataFrame, offers: DataFrame) -> DataFrame:
     return found.withColumn("brand", F.get("brand", 0))
 
 
-def product_signals(
-    posts: DataFrame,
-    offers: DataFrame,
-    categories: rules.Categories = vocabulary.SUBSTRING_CATEGORIES,
-) -> DataFrame:
+def product_signals(posts: DataFrame, offers: DataFrame, market: Market = Market()) -> DataFrame:
     """Typed posts with the category, brand and model they talk about, and a key of the three."""
-    named = with_brand(categorize(posts, categories), offers).withColumns(
+    named = with_brand(categorize(posts, market), offers).withColumns(
         {
             "brand": F.coalesce("brand", F.lit(vocabulary.UNKNOWN)),
             "model": detect_model("signal_text"),

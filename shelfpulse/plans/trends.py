@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import months_before, utc_day
 from shelfpulse.functions.similarity import TOKEN_SET
 from shelfpulse.functions.text import concat_fields, token_set
-from shelfpulse.operators.aggregates import first_per_key, last_per_key, summarize
+from shelfpulse.operators.aggregates import first_per_key, histogram_median, last_per_key
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.ranking import top_rows, with_position
 from shelfpulse.operators.similarity_join import with_best_match
 from shelfpulse.plans import catalog
-from shelfpulse.plans.posts import product_signals
+from shelfpulse.plans.posts import Market, product_signals
 from shelfpulse.session import materialize
 from shelfpulse.vocabulary import UNKNOWN
 
@@ -44,9 +44,11 @@ class Periods(NamedTuple):
     prior: int
 
 
-def stored_signals(posts: DataFrame, offers: DataFrame, *columns: str) -> DataFrame:
+def stored_signals(
+    posts: DataFrame, offers: DataFrame, *columns: str, market: Market = Market()
+) -> DataFrame:
     """The given signal columns, or all of them, computed once and without the posts' text."""
-    return materialize(product_signals(posts, offers).select(*(columns or ALL_SIGNALS)))
+    return materialize(product_signals(posts, offers, market).select(*(columns or ALL_SIGNALS)))
 
 
 def popularity(signals: DataFrame) -> DataFrame:
@@ -56,19 +58,16 @@ def popularity(signals: DataFrame) -> DataFrame:
         F.expr("sum(likes) AS total_likes"),
         F.expr("sum(comments) AS total_comments"),
     )
-    # A post has one row per attribute here, and only the first of them keeps its likes.
+    # A post has one row per attribute here, and only the first of them counts.
     mentions = signals.selectExpr("*", "posexplode_outer(attributes) AS (place, attribute)")
-    details = summarize(
-        mentions.withColumn("likes", F.expr("if(place > 0, NULL, likes)")),
-        ["product_key"],
-        F.expr("any_value(product_category) AS category"),
-        F.expr("any_value(brand) AS brand"),
-        F.expr("any_value(model) AS model"),
-        F.expr("array_join(sort_array(collect_set(attribute)), ', ') AS example_attributes"),
-        median_of="likes",
+    named = ["product_key", "product_category", "brand", "model"]
+    histogram = mentions.groupBy(*named, "likes", "attribute").agg(
+        F.expr("count_if(place IS NULL OR place = 0) AS count")
     )
+    listed = F.expr("array_join(sort_array(collect_set(attribute)), ', ') AS example_attributes")
+    details = histogram_median(histogram, named, "likes", listed)
     return totals.join(details, "product_key").selectExpr(
-        "product_key", "category", "brand", "model", "example_attributes",
+        "product_key", "product_category AS category", "brand", "model", "example_attributes",
         "post_count", "total_likes", "total_comments", "median AS median_engagement",
         "total_likes + total_comments AS engagement_score",
     )
@@ -229,6 +228,8 @@ def report(
     post_matches: DataFrame | None,
     threshold: float = MATCH_THRESHOLD,
     top_n: int | None = None,
+    recent_months: int = 3,
+    prior_months: int = 3,
 ) -> DataFrame:
     """Popularity, growth, catalog match and prices of every key.
 
@@ -237,7 +238,8 @@ def report(
     keys = popularity(signals)
     if top_n is not None:
         keys = top_products(keys, top_n).drop("rank")
-    keys = _with_growth(keys, signals).withColumn("social_key", F.col("product_key"))
+    keys = _with_growth(keys, signals, recent_months, prior_months)
+    keys = keys.withColumn("social_key", F.col("product_key"))
     matched = with_catalog_match(keys, signals, offers, post_matches, threshold)
     return lookup_join(matched, catalog.price_summary(offers), F.expr("catalog_id = product_id"))
 
@@ -272,8 +274,9 @@ def unmet_demand(
     return with_position(materialize(unmatched), _by_engagement(), ["category"], "rank")
 
 
-def _with_growth(keys: DataFrame, signals: DataFrame) -> DataFrame:
-    return keys.join(growth(signals).select("product_key", "trend_growth"), "product_key", "left")
+def _with_growth(keys: DataFrame, signals: DataFrame, *months: int) -> DataFrame:
+    grown = growth(signals, *months).select("product_key", "trend_growth")
+    return keys.join(grown, "product_key", "left")
 
 
 def _by_engagement() -> list:

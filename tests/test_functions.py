@@ -145,6 +145,7 @@ def test_counts(spark):
         "12.9": 12, "-3.7": -3, "1e3": 1000, " +7 ": 7, "5.": 5, "-.9": 0, "1e-999999999": 0,
         "9007199254740993": 2**53 + 1, "9223372036854775807": 2**63 - 1, "9223372036854775808": 0,
         "-9223372036854775808": -(2**63), "1e19": 0, "0" * 50 + "1": 1,
+        "12." + "9" * 50: 12, "-1.2" + "9" * 50 + "e1": -12, "0." + "9" * 50: 0, "1250e-2": 12,
     }
     check(spark, coerce.to_count("text"), cases | dict.fromkeys(UNREADABLE_NUMBERS, 0))
 
@@ -165,7 +166,8 @@ def test_times(spark):
     check(
         spark,
         coerce.to_instant("text", "MM/dd/yyyy"),
-        {"05/31/2024": datetime(2024, 5, 31), "x": None},
+        {" 05/31/2024\n": datetime(2024, 5, 31)}
+        | dict.fromkeys(["x", "5/31/2024", "02/30/2024", "05/31/24", "05/31/0000", "05/31/2024 1"]),
     )
 
 

@@ -197,3 +197,18 @@ def test_command_line_runs_the_reports(spark, inputs, tmp_path, capsys):
     assert [row["product_id"] for row in read_output(tmp_path / "view/product_table")] == ["01"]
     assert main(["dashboard", "--mart", f"{mart}/absent", "--output", str(tmp_path / "view")]) == 1
     assert "no product mart" in capsys.readouterr().err
+
+
+def test_command_line_reports_on_another_market(spark, inputs, tmp_path):
+    days = ["03/04/2024", "2024-03-20", "01/03/2024", "01/01/2024"]
+    posts = [{"caption": "Blue mesh tent for the pram", "timestamp": day} for day in days]
+    blank = dict.fromkeys(REQUIRED_COLUMNS["trend_posts"])
+    (tmp_path / "camping.json").write_text(json.dumps([blank | post for post in posts]))
+    market = {"categories": {"shelter": ["tent"], "bed": ["mesh"]}, "attribute_tokens": ["Mesh"]}
+    (tmp_path / "market.json").write_text(json.dumps(market))
+    options = [f"--posts={tmp_path}/camping.json", f"--market={tmp_path}/market.json"]
+    options += ["--recent-months=1", "--prior-months=2", "--time-formats=dd/MM/yyyy"]
+    assert main(["trends", *options, f"--catalog={inputs[1]}", f"--output={tmp_path}/out"]) == 0
+    (row,) = read_output(tmp_path / "out/product_popularity")
+    found = row["category"], row["example_attributes"], row["trend_growth"]
+    assert found == ("shelter", "mesh", "1.5")
