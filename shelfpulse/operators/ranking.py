@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.session import materialize
+from shelfpulse.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -46,6 +46,8 @@ def with_running_total(
     within_range = Window.partitionBy("_range", *keys).orderBy(*order)
     local = F.sum(amount).over(within_range.rowsBetween(Window.unboundedPreceding, 0))
     shifted = _with_key_offsets(ranged, totals, keys) if keys else _with_offsets(ranged, totals)
+    # Hashing the ranges would put several in one task and leave others idle.
+    shifted = shifted.repartitionById(shuffle_partitions(rows.sparkSession), F.col("_range"))
     return shifted.withColumn(name, local + F.zeroifnull("_offset")).select(*rows.columns, name)
 
 

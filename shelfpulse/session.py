@@ -89,11 +89,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which derives from file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def run_together(spark: SparkSession, *steps: Callable) -> list:
     """Run independent Spark actions side by side, so that one's tail leaves no core idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

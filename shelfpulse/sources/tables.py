@@ -4,26 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.session import configure, estimated_bytes
+from shelfpulse.session import configure
 from shelfpulse.sources.schemas import TABLES
 from shelfpulse.sources.storage import Location
 
-# Stored bytes that keep one task busy, for the tables whose rows are costly to process.
-BYTES_PER_TASK = {
-    "social_posts": 128 << 10,
-    "product_offers": 256 << 10,
-    "registry_pages": 64 << 10,
-    "export_files": 64 << 10,
-    "lookup_workbooks": 32 << 10,
-}
-# With this much input per core, the scan itself keeps the cluster busy.
-AMPLE_BYTES_PER_CORE = 4 << 20
+# A session may name a number of tasks here, if its tables are too few files to occupy all cores.
+TEXT_TASKS_SETTING = "spark.shelfpulse.textTasks"
+_TEXT_TABLES = ("social_posts", "registry_pages", "export_files", "lookup_workbooks")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table under its declared schema."""
     table = configure(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    return _spread(table, name, estimated_bytes(table))
+    return _dealt_out(table, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -47,11 +40,9 @@ def stream_table(
         folder, slash, file = path.rpartition("/")
         path = f"{folder}{slash}{{{file}}}"
     stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return _spread(stream, name, location.size())
+    return _dealt_out(stream, name)
 
 
-def _spread(rows: DataFrame, name: str, size: int) -> DataFrame:
-    """Deal a small scan out to the idle cores; a large one is left without a shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // BYTES_PER_TASK[name]) if name in BYTES_PER_TASK else 1
-    return rows.repartition(tasks) if tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE else rows
+def _dealt_out(rows: DataFrame, name: str) -> DataFrame:
+    tasks = rows.sparkSession.conf.get(TEXT_TASKS_SETTING, None)
+    return rows.repartition(int(tasks)) if tasks and name in _TEXT_TABLES else rows

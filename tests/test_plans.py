@@ -12,7 +12,6 @@ from shelfpulse.queries import exports as export_queries
 from shelfpulse.queries import linking as linking_queries
 from shelfpulse.queries import posts as post_queries
 from shelfpulse.queries import registry as registry_queries
-from shelfpulse.sources import tables
 from tests.support import assert_rows, data_dir, final_plan, frame, rows_of, table
 
 KEYED_TIMES = "product_key string, posted_at timestamp"
@@ -109,6 +108,24 @@ def test_themes_of_very_few_posts(spark, captions, count):
     assert themes.discover_themes(rows).count() == count
 
 
+def test_a_theme_of_rare_words_is_found_behind_thousands_of_common_ones(spark):
+    common = [" ".join(f"word{theme}x{n}" for n in range(700)) for theme in range(3)]
+    captions = [*(f"{text} at" for text in common * 6), *["zorbing helmet"] * 3, "hello"]
+    rows = table(spark, "social_posts", *({"caption": caption} for caption in captions))
+    found = {tuple(row.typical_words): row for row in themes.discover_themes(rows).collect()}
+    assert found["helmet", "zorbing"].post_rows == 3 and found[()].theme == 0
+
+
+def test_a_rare_word_counts_for_expected_likes(spark):
+    common = " ".join(f"word{n}" for n in range(2000))
+    posts = [(common, "0", "2023")] * 300 + [(f"{common} giveaway", "1000", "2023")] * 100
+    posts += [(common, "0", "2025"), (f"{common} giveaway", "0", "2025")]
+    rows = [{"caption": c, "likes": n, "posted_at": f"{year}-01-01"} for c, n, year in posts]
+    predicted = learning.expected_likes(table(spark, "social_posts", *rows), datetime(2024, 3, 1))
+    usual, promoted = (row[2] for row in sorted(rows_of(predicted)))
+    assert promoted - usual > 4
+
+
 def plan_of(spark, query) -> str:
     return final_plan(query(spark, data_dir("sf0.001")))
 
@@ -123,8 +140,7 @@ def plan_of(spark, query) -> str:
         export_queries.scan_csv_exports,
     ],
 )
-def test_row_by_row_queries_need_neither_a_shuffle_nor_python(spark, monkeypatch, query):
-    monkeypatch.setattr(tables, "AMPLE_BYTES_PER_CORE", 0)
+def test_row_by_row_queries_need_neither_a_shuffle_nor_python(spark, query):
     assert not re.search("Exchange|Python|InArrow", plan_of(spark, query))
 
 
@@ -146,6 +162,10 @@ def test_python_sees_each_row_once(spark, query):
     assert plan_of(spark, query).count("ArrowEvalPython") == 1
 
 
+def test_pages_are_not_aggregated(spark):
+    assert "Aggregate" not in plan_of(spark, registry_queries.company_fields)
+
+
 def test_all_price_facts_take_one_shuffle(spark):
     assert plan_of(spark, catalog_queries.product_prices).count("Exchange") == 1
 
