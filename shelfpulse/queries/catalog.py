@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.plans import catalog
-from shelfpulse.sources.tables import read_table
+from shelfpulse.plans import catalog, prices
+from shelfpulse.plans.posts import on_topic, typed
+from shelfpulse.sources.tables import read_table, read_tables
 
 
 def clean_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +51,14 @@ def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers whose price is probably a typing error, and distorts the mart's price range."""
     return catalog.price_outliers(read_table(spark, data_dir, "product_offers"))
+
+
+def offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each offer url kept its price, showing discounts and price rises."""
+    return prices.price_periods(read_table(spark, data_dir, "product_offers"))
+
+
+def price_at_post_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each image-linked post with the prices that its product had when it was posted."""
+    posts, *rest = read_tables(spark, data_dir, "social_posts", "product_offers", "image_matches")
+    return prices.prices_when_posted(typed(on_topic(posts)), *rest)

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.jobs.incremental import refresh_mart, resume_lookups, upsert_offers
+from shelfpulse.jobs.relinking import apply_catalog_load
 from shelfpulse.plans import registry
 from shelfpulse.queries import AS_OF
 from shelfpulse.session import new_folder
 from shelfpulse.sources.tables import read_table, read_tables
 
 JANUARY = datetime(2024, 1, 1, tzinfo=UTC)
+MARCH = datetime(2024, 3, 1, tzinfo=UTC)
 MAY = datetime(2024, 5, 1, tzinfo=UTC)
 CATALOG_LOADS = 3
 
@@ -32,6 +34,19 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart
 
 
+def relink_changed_catalog(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
+    """Each post's text link before and after the offers since March joined the stored catalog."""
+    posts, offers, matches = read_tables(
+        spark, data_dir, "social_posts", "product_offers", "image_matches"
+    )
+    early, store = F.col("exported_at") < MARCH, path or new_folder(spark, "relinked-mart")
+    for load, in_load in {"before-march": early, "since-march": ~early}.items():
+        links = apply_catalog_load(store, load, offers.where(in_load), posts, matches, AS_OF)
+    return links
+
+
 def upsert_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current offer of every url after three catalog loads that overlap in time."""
     offers = read_table(spark, data_dir, "product_offers")
