@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from shelfpulse.errors import InputError
 from shelfpulse.llm.arrays import offsets_of
-from shelfpulse.llm.documents import let, share, text_or_empty
-from shelfpulse.operators.columns import compute_once
-from shelfpulse.session import stash
+from shelfpulse.llm.documents import let, text_or_empty
+from shelfpulse.session import configure, stash
 
 # The split pattern of the public 50k byte-level vocabularies; (?U) makes \s cover Unicode.
 SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -33,6 +32,12 @@ SHARED_WORD_BYTES = 32
 
 # Spark searches a map key by key, so the rank map is divided into this prime number of small ones.
 _RANK_BUCKETS = 32_749
+# A word of more pieces merges all occurrences of a pair in one step, to avoid quadratic time.
+_SHORT_WORD = 512
+_ID_BITS = 30
+_NO_MERGE = (1 << _ID_BITS) - 1
+
+Entry = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -55,30 +60,21 @@ class Vocabulary:
         return F.regexp_extract_all(text, F.lit(self.pattern), 0)
 
     def encode_word(self, word: Column) -> Column:
-        """The ids of one non-empty word: merge the adjacent pair of lowest rank until none is left.
-
-        A step merges all occurrences of its pair, so a long run of one character takes few steps.
-        """
+        """The ids of one non-empty word: merge the pair of lowest rank until none is left."""
         ranks = {piece: rank for rank, piece in enumerate(self.pieces) if piece}
-        byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
-        rank_map = self._rank_map(ranks)
-
-        def pair_ranks(ids: Column) -> Column:
-            def rank(left: Column, at: Column) -> Column:
-                pair = left.cast("long") * len(self.pieces) + F.get(ids, at + 1)
-                return rank_map[(pair % _RANK_BUCKETS).cast("int")][pair]
-
-            return F.transform(ids, rank)
+        byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
+        single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+        ids = F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)])
 
-        def step(state: Column, _: Column) -> Column:
-            merged = let(pair_ranks(state.ids), lambda found: _merge_best(state.ids, found))
-            return F.when(state.done, state).otherwise(merged)
+        def fold(rank_map: Column) -> Column:
+            def entry(left: Column, right: Column) -> Column:
+                pair = _packed(right, left)
+                rank = rank_map[(pair % _RANK_BUCKETS).cast("int")][pair]
+                return _packed(F.coalesce(rank, F.lit(_NO_MERGE)), left)
 
-        def fold(ids: Column) -> Column:
-            return F.aggregate(ids, _state(ids, False), step, lambda state: state.ids)
+            return let(ids, lambda first: _fold_merges(first, entry))
 
-        single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-        return let(F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)]), fold)
+        return let(self._rank_map(ranks), fold)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ``ids`` stand for. Null and unknown ids give none."""
@@ -90,10 +86,10 @@ class Vocabulary:
         for piece, rank in ranks.items():
             for cut in range(1, len(piece)):
                 if piece[:cut] in ranks and piece[cut:] in ranks:
-                    pair = ranks[piece[:cut]] * len(self.pieces) + ranks[piece[cut:]]
+                    pair = ranks[piece[cut:]] << _ID_BITS | ranks[piece[:cut]]
                     buckets[pair % _RANK_BUCKETS].append((pair, rank))
         maps = _literal(list(map(dict, buckets)), "array<map<string, int>>")
-        return maps.cast("array<map<bigint, int>>")
+        return maps.cast("array<map<bigint, bigint>>")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_WORDS) -> DataFrame:
@@ -101,20 +97,21 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
 
     Null and empty texts get no ids. Each row is encoded on its own, so repeated rows agree.
     """
+    configure(docs.sparkSession)
     words = vocabulary.split(text_or_empty())
     frequent = _frequent_words(docs.select(F.explode(words).alias("word")), shared_words)
     encoded = frequent.select("word", vocabulary.encode_word(F.col("word")).alias("ids"))
-    known = share(docs.sparkSession, encoded.toArrow().combine_chunks())
+    known = docs.sparkSession.sparkContext.broadcast(encoded.toArrow().combine_chunks())
 
     def copy_known(batch: pa.Array) -> pa.Array:
         return _known_stretches(batch, known.value)
 
     def finish(stretch: Column) -> Column:
-        completed = F.concat(stretch.ids, vocabulary.encode_word(stretch.rare))
-        return F.when(stretch.rare.isNull(), stretch.ids).otherwise(completed)
+        rest = F.when(stretch.rare.isNotNull(), vocabulary.encode_word(stretch.rare))
+        return F.array(stretch.ids, rest.otherwise(F.array()))
 
     stretches = F.arrow_udf(copy_known, "array<struct<ids: array<int>, rare: string>>")(words)
-    return compute_once(docs, "token_ids", F.flatten(F.transform(stretches, finish)))
+    return docs.withColumn("token_ids", F.flatten(F.flatten(F.transform(stretches, finish))))
 
 
 def concatenate(pieces: Sequence[bytes], ids: Column) -> Column:
@@ -132,29 +129,75 @@ def _literal(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=",:")), schema)
 
 
-def _state(ids: Column, done: bool) -> Column:
-    return F.struct(ids.cast("array<int>").alias("ids"), F.lit(done).alias("done"))
+def _fold_merges(ids: Column, entry: Entry) -> Column:
+    """The fold. Its state has an ``entry`` per piece: the rank of it and the next, above its id.
+
+    The smallest entry is thus the pair to merge. Spark interprets lambdas, and runs them several
+    times faster on one array of numbers than on structs, slices or concatenations.
+    """
+
+    def entries(ids: Column) -> Column:
+        return F.transform(ids, lambda left, at: entry(left, F.get(ids, at + 1)))
+
+    def step(state: Column, _: Column) -> Column:
+        def merge(best: Column) -> Column:
+            return (
+                F.when(_rank(best) == _NO_MERGE, state)
+                .when(F.size(state) <= _SHORT_WORD, _merge_first(state, best, entry))
+                .otherwise(let(_merge_all(state, best), entries))
+            )
+
+        return let(F.array_min(state), merge)
+
+    return F.transform(F.aggregate(ids, entries(ids), step), lambda last: _id(last).cast("int"))
+
+
+def _merge_first(state: Column, best: Column, entry: Entry) -> Column:
+    """The entries after merging the leftmost best pair, which changes only two of them."""
+
+    def merge(before: Column, second: Column) -> Column:
+        def update(own: Column, at: Column) -> Column:
+            return (
+                F.when((at < before) | (at > second), own)
+                .when(at == second, -1)
+                .when(at == before, entry(_id(own), _rank(best)))
+                .otherwise(entry(_rank(best), _id(F.get(state, second + 1))))
+            )
+
+        return F.array_remove(F.transform(state, update), -1)
+
+    position = F.array_position(state, best).cast("int")
+    return let(position, lambda second: let(second - 2, lambda before: merge(before, second)))
+
+
+def _merge_all(state: Column, best: Column) -> Column:
+    """The ids after merging every best pair; where pairs overlap, every other one from the left.
+
+    That equals merging them one by one, as in a trained vocabulary no merge enables an earlier one.
+    """
+
+    def merge(chosen: Column) -> Column:
+        def update(own: Column, at: Column) -> Column:
+            absorbed = F.get(chosen, at - 1)
+            return F.when(chosen[at], _rank(best)).when(absorbed, -1).otherwise(_id(own))
+
+        return F.array_remove(F.transform(state, update), -1)
+
+    marks = F.transform(state, lambda own: F.when(own == best, "1").otherwise("0"))
+    apart = F.replace(F.array_join(marks, ""), F.lit("11"), F.lit("10"))
+    return let(F.split(apart, "").cast("array<boolean>"), merge)
 
 
-def _merge_best(ids: Column, ranks: Column) -> Column:
-    """One step of the fold; ``ranks`` has the rank of each id joined with the next, or null."""
+def _packed(high: Column, low: Column) -> Column:
+    return F.shiftleft(high, _ID_BITS).bitwiseOR(low)
 
-    def merge(best: Column) -> Column:
-        def apply(chosen: Column) -> Column:
-            def replace(own: Column, at: Column) -> Column:
-                return F.when(chosen[at], best).when(F.get(chosen, at - 1), -1).otherwise(own)
 
-            return F.array_remove(F.transform(ids, replace), -1)
+def _rank(entry: Column) -> Column:
+    return F.shiftright(entry, _ID_BITS)
 
-        hits = F.transform(ranks, lambda rank: rank.eqNullSafe(best))
-        # In a run of one id the pairs overlap, and every other one is merged, from the left.
-        marks = F.array_join(F.transform(hits, lambda hit: F.when(hit, "1").otherwise("0")), "")
-        spaced = F.split(F.replace(marks, F.lit("11"), F.lit("10")), "").cast("array<boolean>")
-        second = F.array_position(ranks, best).cast("int")
-        chosen = F.when(ids[second - 1] == ids[second], spaced).otherwise(hits)
-        return F.when(best.isNull(), _state(ids, True)).otherwise(_state(let(chosen, apply), False))
 
-    return let(F.array_min(ranks), merge)
+def _id(entry: Column) -> Column:
+    return entry.bitwiseAND((1 << _ID_BITS) - 1)
 
 
 def _frequent_words(words: DataFrame, limit: int) -> DataFrame:
@@ -182,10 +225,8 @@ def _known_stretches(batch: pa.ListArray, known: pa.Table) -> pa.Array:
     rare_before = np.searchsorted(rare, row_offsets)
     stops = np.insert(rare, rare_before[1:], row_offsets[1:])
     ends_row = np.insert(np.zeros(len(rare), bool), rare_before[1:], True)
-    bounds = pa.array(np.append(0, ids_before[stops]), pa.int32())
-    stretches = pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(bounds, ids.flatten()), words.take(pa.array(stops, mask=ends_row))],
-        ["ids", "rare"],
-    )
+    runs = pa.ListArray.from_arrays(np.int32(np.append(0, ids_before[stops])), ids.flatten())
+    stoppers = words.take(pa.array(stops, mask=ends_row))
+    stretches = pa.StructArray.from_arrays([runs, stoppers], ["ids", "rare"])
     row_bounds = pa.array(rare_before + np.arange(len(row_offsets)), pa.int32())
     return pa.ListArray.from_arrays(row_bounds, stretches)

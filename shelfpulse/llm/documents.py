@@ -32,7 +32,7 @@ def words_of(text: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` or the lambdas in it refer to it."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
 def document_order() -> Column:

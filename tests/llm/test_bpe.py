@@ -33,6 +33,7 @@ def test_odd_texts_with_few_shared_words(spark, vocabulary, library):
         "We'll see, it's <|endoftext|> THEY'RE",
         "a" * 100_001,
         "ab" * 20_000,
+        "".join(draw.choices("aaeinrst", k=3000)),
         "the same words again. " * 50_000,
     ]
     rows = corpus.with_odd_rows(texts)
