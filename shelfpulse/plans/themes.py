@@ -14,21 +14,26 @@ from shelfpulse.plans.posts import categorize, is_on_topic, typed, with_text_blo
 from shelfpulse.session import materialize
 from shelfpulse.vocabulary import UNKNOWN
 
+# A typical word has at least this share of the weight of its theme's first word.
+MIN_TYPICAL_WEIGHT = 0.05
+
 
 def discover_themes(
     posts: DataFrame,
     shown_words: int = 6,
     min_word_posts: int = 3,
-    min_word_share: float = 0.6,
+    min_word_lift: float = 0.5,
     passes: int = 2,
 ) -> DataFrame:
     """Group the posts that neither category rule recognizes, and describe each theme.
 
-    A word is telling if it is in ``min_word_posts`` such posts, and these are ``min_word_share`` of
-    all that have it. Every telling word counts, however rare, and the data decides how many themes
-    there are. A post starts in the theme of its most used telling word. In each of the ``passes``,
-    words then follow most of their posts and posts their words. A word that is spread over many
-    themes has little say, and is not shown as typical.
+    A word is telling if it is in ``min_word_posts`` such posts, and having it lowers a post's
+    chance of being recognized by the share ``min_word_lift``, which stop words do not. Every
+    telling word counts, however rare, and the data decides how many themes there are.
+
+    A post starts in the theme of its most used telling word. In each of the ``passes``, words then
+    follow most of their posts and posts their words. A word that is spread over many themes has
+    little say, and is typical of one theme at most.
 
     Themes are numbered by size, and theme 0 holds the posts with no telling word. A large theme
     with a high ``on_topic_share`` is probably a product category that the vocabulary lacks.
@@ -43,7 +48,7 @@ def discover_themes(
             unrecognized.alias("unrecognized"),
         )
     )
-    uses = _telling_uses(rows, min_word_posts, min_word_share)
+    uses = _telling_uses(rows, min_word_posts, min_word_lift)
     members = first_per_key(uses, ["row_id"], "-posts", "word").selectExpr("row_id", "word AS seed")
     for _ in range(passes):
         ballots = salted_join(uses, _word_homes(uses, members), ["word"], ["row_id"])
@@ -51,9 +56,10 @@ def discover_themes(
         members = first_per_key(tallies, ["row_id"], "-weight", "seed")
         members = materialize(members.select("row_id", "seed"))
 
-    faithful = _word_homes(uses, members).where("share > 0.5")
     typical = (
-        top_rows(faithful, [F.desc("weight"), "word"], shown_words, ["seed"])
+        top_rows(_word_homes(uses, members), [F.desc("weight"), "word"], shown_words, ["seed"])
+        .selectExpr("*", "max(weight) OVER (PARTITION BY seed) AS highest")
+        .where(f"weight >= highest * {MIN_TYPICAL_WEIGHT}")
         .groupBy("seed")
         .agg(F.expr("sort_array(collect_list((rank, word))).word AS typical_words"))
     )
@@ -71,21 +77,22 @@ def discover_themes(
     )
 
 
-def _telling_uses(rows: DataFrame, min_posts: int, min_share: float) -> DataFrame:
+def _telling_uses(rows: DataFrame, min_posts: int, min_lift: float) -> DataFrame:
     """Each unrecognized post's telling words, with the number of such ``posts`` that use each."""
     uses = rows.selectExpr("row_id", "unrecognized", "explode(words) AS word")
     counts = uses.groupBy("word").agg(
         F.expr("count_if(unrecognized) AS posts"), F.expr("count(*) AS all_posts")
     )
+    recognized = rows.selectExpr("avg(int(NOT unrecognized))").first()[0] or 0
+    min_share = 1 - recognized * (1 - min_lift)
     telling = counts.where(f"posts >= greatest({min_posts}, {min_share} * all_posts)")
     found = salted_join(uses.where("unrecognized"), telling, ["word"], ["row_id"], "inner")
     return materialize(found.select("row_id", "word", "posts"))
 
 
 def _word_homes(uses: DataFrame, members: DataFrame) -> DataFrame:
-    """Each word's main theme, the ``share`` of its posts that are there, and its ``weight``."""
+    """Each word's main theme, and a ``weight`` that grows with its posts and their share there."""
     counts = uses.join(members, "row_id").groupBy("word", "seed", "posts").count()
     return first_per_key(counts, ["word"], "-count", "seed").selectExpr(
-        "word", "seed", "count / posts AS share",
-        "bigint(1000 * count * pow(count / posts, 2)) AS weight",
+        "word", "seed", "bigint(1000 * count * pow(count / posts, 2)) AS weight",
     )
