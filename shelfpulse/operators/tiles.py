@@ -21,8 +21,6 @@ SHARD_WEIGHT = 2_000_000
 MIN_TEXT_WEIGHT = 40
 # Queries times shard weight that one task should take on, which is about a minute's work.
 TILE_WORK = 2 * 10**11
-# Past this many tiles, tasks get longer instead of more numerous.
-TILE_TARGET = 100_000
 
 Sizes = dict[int, Row]
 Search = Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -103,7 +101,7 @@ def _lay_out(
     weights = [sum(candidate_sizes[key].weight for key in b.candidate_keys) for b in blocks]
     counts = [sum(query_sizes[key].texts for key in b.query_keys) for b in blocks]
     total_work = sum(weight * count for weight, count in zip(weights, counts))
-    work_per_tile = max(min(TILE_WORK, total_work / cores), total_work / TILE_TARGET)
+    work_per_tile = min(TILE_WORK, total_work / cores)
     routes, first = [], 0
     for block, weight, count in zip(blocks, weights, counts):
         shards = ceil(weight / SHARD_WEIGHT)

@@ -60,8 +60,7 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Spark's overwrite empties the whole folder, so it must hold nothing but earlier output."""
     target = Location(spark, path)
-    foreign = any(not name.startswith("part-") for name in target.names())
-    if foreign or (target.exists() and not target.is_folder()):
+    if target.count("[^_.]*") > target.count("part-*") if target.is_folder() else target.exists():
         raise InputError(f"{path} holds something other than earlier output; choose another path")
 
 

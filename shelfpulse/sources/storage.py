@@ -14,6 +14,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._glob_filter = getattr(context._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -33,6 +34,10 @@ class Location:
             if not name.startswith(("_", ".")):
                 yield name
 
+    def count(self, pattern: str) -> int:
+        """How many names in a folder match a glob; they are not fetched one by one."""
+        return len(self._files.listStatus(self._path, self._glob_filter(pattern)))
+
     def size(self) -> int:
         """The bytes of all files at or under the path."""
         return self._files.getContentSummary(self._path).getLength()
