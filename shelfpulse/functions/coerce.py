@@ -28,8 +28,7 @@ def to_number(text: Column | str) -> Column:
 def to_count(text: Column | str) -> Column:
     """A number truncated toward zero; 0 if it is missing, unreadable or beyond 64 bits."""
     plain = _trimmed_match(text, "[0-9]{1,18}").cast("long")
-    whole = F.transform(F.array(_trimmed_match(text, _NUMBER)), _whole_part)[0]
-    return F.coalesce(plain, whole.try_cast("long"), F.lit(0))
+    return F.coalesce(plain, _whole_part(text).try_cast("long"), F.lit(0))
 
 
 def to_instant(text: Column | str, *formats: str) -> Column:
@@ -48,14 +47,15 @@ def to_instant(text: Column | str, *formats: str) -> Column:
     return F.coalesce(F.try_to_timestamp(zoned), *plausible)
 
 
-def _whole_part(number: Column) -> Column:
+def _whole_part(text: Column | str) -> Column:
     """The sign and the digits before the point, cut from the text so that nothing is rounded."""
-    sign, before, after, exponent = (
-        F.regexp_extract(number, r"([+-]?)([0-9]*)\.?([0-9]*)[eE]?(.*)", n) for n in (1, 2, 3, 4)
+    mantissa, before, exponent = (
+        F.regexp_extract(text, rf"\A{SPACE}*+(([-+0-9]*)[.0-9]*)[eE]?([-+0-9]*)", group)
+        for group in (1, 2, 3)
     )
     point = F.length(before) + F.zeroifnull(exponent.try_cast("int"))
-    whole = F.concat(sign, F.rpad(F.concat(before, after), point, "0"))
-    return F.when(F.abs(number.cast("double")).between(1, 1e19), whole)
+    in_range = F.abs(_trimmed_match(text, _NUMBER).cast("double")).between(1, 1e19)
+    return F.when(in_range, F.rpad(F.replace(mantissa, F.lit(".")), point, "0"))
 
 
 def _trimmed_match(text: Column | str, pattern: str) -> Column:

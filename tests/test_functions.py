@@ -146,6 +146,7 @@ def test_counts(spark):
         "9007199254740993": 2**53 + 1, "9223372036854775807": 2**63 - 1, "9223372036854775808": 0,
         "-9223372036854775808": -(2**63), "1e19": 0, "0" * 50 + "1": 1,
         "12." + "9" * 50: 12, "-1.2" + "9" * 50 + "e1": -12, "0." + "9" * 50: 0, "1250e-2": 12,
+        "-." + "9" * 50: 0, " +.5e1 ": 5,
     }
     check(spark, coerce.to_count("text"), cases | dict.fromkeys(UNREADABLE_NUMBERS, 0))
 
