@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm import arrays
 from shelfpulse.llm.documents import read_texts, share, training_sample, with_fields
-from shelfpulse.session import stash
+from shelfpulse.session import configure, stash
 
 UNDETERMINED = "und"
 ORDER = 4
-# The bounds of the training sample of each language, and thereby of its model.
-MAX_ROWS = 20_000
-MAX_BYTES = 16 << 20
+# The bounds of the training sample, and thereby of the models. Languages get equal shares.
+MAX_ROWS = 80_000
+MAX_BYTES = 64 << 20
 # The share of texts in a known language that may be rejected.
 REJECTION_RATE = 0.001
 # However alike the calibration texts are, this many bits above their median are accepted.
@@ -140,13 +140,16 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
-    Each language is fitted on distinct whole texts, at most ``max_rows`` of them and ``max_bytes``
-    in all. Models of four fifths of them are calibrated on the last fifth, and the final models
-    are counted from all. With nothing to calibrate on, no text with a letter is rejected.
+    The sample has at most ``max_rows`` distinct whole texts of ``max_bytes`` in all, and each
+    language may use an equal share of both. Models of four fifths of it are calibrated on the last
+    fifth, and the final models are counted from all of it. With nothing to calibrate on, no text
+    with a letter is rejected.
     """
+    configure(labelled.sparkSession)
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
     examples = usable.select(F.col("lang").cast("string").alias("label"), "text")
-    sample = training_sample(examples, F.col("label"), max_rows, max_bytes)
+    shares = max(1, labelled.select(F.count_distinct("lang")).first()[0])
+    sample = training_sample(examples, F.col("label"), max_rows // shares, max_bytes // shares)
     sample = stash(sample.withColumn("set_aside", F.expr("pmod(draw, 5) = 0")), "language-sample")
     counts = _count_grams(sample, order).toArrow()
 
