@@ -85,6 +85,11 @@ def stash(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Spark frees a finished job's shuffle files only once a garbage collection notices them."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
