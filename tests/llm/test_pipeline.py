@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfpulse.llm import queries, statements
+from shelfpulse.llm.__main__ import main
 from shelfpulse.session import stash
 from tests.llm import corpus
 from tests.support import assert_rows, data_dir, frame, rows_of
@@ -63,3 +64,9 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     corpus.documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, "item_id bigint, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_report(spark, tmp_path):
+    corpus.documents(spark, [(1, "CC BY-SA")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["license_scan", f"--input={tmp_path}", f"--output={tmp_path}/report"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/report").select("labels"), [("cc-by,cc-by-sa",)])
