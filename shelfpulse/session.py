@@ -22,7 +22,9 @@ RUNTIME_DEFAULTS = {
     # The JVM never compiles a larger method, and the text rules easily generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A Python worker holds a batch, its result and their copies outside the executor's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Spark keeps the text of every plan that it ran, with all the literal tables in it.
+    "spark.sql.maxPlanStringLength": "200000",
 }
 
 STARTUP_DEFAULTS = {
