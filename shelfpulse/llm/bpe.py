@@ -11,6 +11,7 @@ import base64
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,19 +23,19 @@ from pyspark.sql import functions as F
 from shelfpulse.errors import InputError
 from shelfpulse.llm.arrays import offsets_of
 from shelfpulse.llm.documents import let, text_or_empty
-from shelfpulse.session import configure, stash
+from shelfpulse.session import configure, release_shuffle_files, stash
 
 # The split pattern of the public 50k byte-level vocabularies; (?U) makes \s cover Unicode.
 SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # These bound the broadcast of encoded words. They affect speed only, never the result.
-SHARED_WORDS = 1 << 20
+SHARED_WORDS = 1 << 19
 SHARED_WORD_BYTES = 32
 
 # Spark searches a map key by key, so the rank map is divided into this prime number of small ones.
-_RANK_BUCKETS = 32_749
+_RANK_BUCKETS = 12_289
 # A word of more pieces merges all occurrences of a pair in one step, to avoid quadratic time.
 _SHORT_WORD = 512
-_ID_BITS = 30
+_ID_BITS = 20
 _NO_MERGE = (1 << _ID_BITS) - 1
 
 Entry = Callable[[Column, Column], Column]
@@ -54,6 +55,8 @@ class Vocabulary:
         by_rank = {int(rank): base64.b64decode(piece) for piece, rank in entries}
         if len({piece for piece in by_rank.values() if len(piece) == 1}) < 256:
             raise InputError(f"{path} does not give every single byte a rank")
+        if max(by_rank) >= _NO_MERGE:
+            raise InputError(f"{path} has ranks of over {_ID_BITS} bits")
         return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pattern)
 
     def split(self, text: Column) -> Column:
@@ -81,15 +84,13 @@ class Vocabulary:
         return concatenate(self.pieces, ids)
 
     def _rank_map(self, ranks: dict[bytes, int]) -> Column:
-        """From each two ids whose pieces join into a piece, to the rank of that piece."""
-        buckets = [[] for _ in range(_RANK_BUCKETS)]
+        """From the two ids that merge into a piece, to the rank of that piece."""
+        buckets = [{} for _ in range(_RANK_BUCKETS)]
         for piece, rank in ranks.items():
-            for cut in range(1, len(piece)):
-                if piece[:cut] in ranks and piece[cut:] in ranks:
-                    pair = ranks[piece[cut:]] << _ID_BITS | ranks[piece[:cut]]
-                    buckets[pair % _RANK_BUCKETS].append((pair, rank))
-        maps = _literal(list(map(dict, buckets)), "array<map<string, int>>")
-        return maps.cast("array<map<bigint, bigint>>")
+            if len(halves := _last_merge(piece, ranks)) == 2:
+                pair = ranks[halves[1]] << _ID_BITS | ranks[halves[0]]
+                buckets[pair % _RANK_BUCKETS][pair] = rank
+        return _literal(buckets, "array<map<string, int>>").cast("array<map<bigint, bigint>>")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_WORDS) -> DataFrame:
@@ -102,6 +103,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
     frequent = _frequent_words(docs.select(F.explode(words).alias("word")), shared_words)
     encoded = frequent.select("word", vocabulary.encode_word(F.col("word")).alias("ids"))
     known = docs.sparkSession.sparkContext.broadcast(encoded.toArrow().combine_chunks())
+    pa.default_memory_pool().release_unused()
+    release_shuffle_files(docs.sparkSession)
 
     def copy_known(batch: pa.Array) -> pa.Array:
         return _known_stretches(batch, known.value)
@@ -124,6 +127,18 @@ def concatenate(pieces: Sequence[bytes], ids: Column) -> Column:
     return F.concat_ws("", F.transform(ids, lambda at: F.get(table, at))).cast("binary")
 
 
+def _last_merge(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The parts from which a piece is finally made. They are the same in any context."""
+    parts = [bytes([byte]) for byte in piece]
+    while len(parts) > 2:
+        pairs = [ranks.get(left + right, _NO_MERGE) for left, right in pairwise(parts)]
+        at = pairs.index(best := min(pairs))
+        if best == _NO_MERGE:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
 def _literal(value: list, schema: str) -> Column:
     """A large constant, sent to the JVM as one string and parsed once by the optimizer."""
     return F.from_json(F.lit(json.dumps(value, separators=",:")), schema)
@@ -206,6 +221,7 @@ def _frequent_words(words: DataFrame, limit: int) -> DataFrame:
     # Grades are eighths of a doubling, so there are a few hundred at most.
     graded = counts.where("count > 1").selectExpr("word", "int(8 * log2(count)) AS grade")
     graded = stash(graded, "word-counts")
+    release_shuffle_files(words.sparkSession)
     taken, too_rare = 0, 0
     for grade, count in sorted(graded.groupBy("grade").count().collect(), reverse=True):
         if (taken := taken + count) > limit:
