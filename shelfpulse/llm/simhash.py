@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.documents import document_key, read_texts, text_or_empty, with_fields
 from shelfpulse.operators.aggregates import first_per_key
-from shelfpulse.operators.columns import free_names
 from shelfpulse.operators.graph import connected_components
 from shelfpulse.operators.joins import salted_join
 from shelfpulse.session import configure, shuffle_partitions, stash
@@ -77,11 +76,11 @@ def drop_near_copies(
     Among rows that share this id, hashes of the text and of the whole row decide.
     """
     groups = near_copy_groups(docs, shingle_words, max_distance)
-    key, row = free_names(["_key", "_row"], docs.columns)
-    leaders = groups.where("key = leader").select(F.col("key").alias(key))
-    keyed = docs.select(document_key(text_or_empty()).alias(key), F.struct("*").alias(row))
-    kept = keyed.join(leaders.hint("shuffle_hash"), key, "left_semi")
-    return first_per_key(kept, [key], f"xxhash64(string({row}))").select(f"{row}.*")
+    # With flat keys the grouping reuses the join's partitions, so the texts are shuffled once.
+    leaders = groups.where("key = leader").select("key.*").hint("shuffle_hash")
+    keyed = docs.select(document_key(text_or_empty()).alias("key"), F.struct("*").alias("row"))
+    kept = keyed.select("key.*", "row").join(leaders, leaders.columns, "left_semi")
+    return first_per_key(kept, leaders.columns, "xxhash64(string(row))").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> np.int64:
