@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shelfpulse.llm import arrays
 from shelfpulse.llm.documents import document_key, document_order, let, text_or_empty
 from shelfpulse.operators.joins import lookup_join, salted_join
-from shelfpulse.session import configure, stash
+from shelfpulse.session import configure, release_shuffle_files, stash
 
 # An anchor with more occurrences than this is divided further.
 HOT_ANCHOR = 64
@@ -77,6 +77,7 @@ class WindowSearch:
         if not grams:
             return self._solve(texts.withColumn("place", F.col("key.low")))
         pieces = stash(self._passages(texts, self._placed_runs(texts, grams[0])), "passages")
+        release_shuffle_files(texts.sparkSession)
         totals = "min(first) AS first", "max(last) AS last", "sum(copies) AS copies"
         distinct = pieces.groupBy("key", "place", "text").agg(*map(F.expr, totals))
         found = self._solve(distinct.where("place IS NOT NULL"))
