@@ -35,6 +35,7 @@ SHARED_WORD_BYTES = 32
 _RANK_BUCKETS = 12_289
 # A word of more pieces merges all occurrences of a pair in one step, to avoid quadratic time.
 _SHORT_WORD = 512
+_BLOCK_BITS = 7
 _ID_BITS = 20
 _NO_MERGE = (1 << _ID_BITS) - 1
 
@@ -154,17 +155,28 @@ def _fold_merges(ids: Column, entry: Entry) -> Column:
     def entries(ids: Column) -> Column:
         return F.transform(ids, lambda left, at: entry(left, F.get(ids, at + 1)))
 
+    def merge(state: Column, best: Column) -> Column:
+        short = F.when(F.size(state) <= _SHORT_WORD, _merge_first(state, best, entry))
+        return short.otherwise(let(_merge_all(state, best), entries))
+
+    # A fold cannot stop early, so it runs in nested blocks that a finished word skips whole.
+    size, block = F.size(ids), F.lit(1 << _BLOCK_BITS)
+    inner = _repeated(merge, F.least(size, block))
+    middle = _repeated(inner, F.least(F.shiftright(size, _BLOCK_BITS) + 1, block))
+    outer = _repeated(middle, F.shiftright(size, 2 * _BLOCK_BITS) + 1)
+    return F.transform(outer(entries(ids), None), lambda last: _id(last).cast("int"))
+
+
+def _repeated(action: Callable, times: Column) -> Callable:
+    """Apply ``action`` to a state and its best entry, ``times`` over or until nothing merges."""
+
     def step(state: Column, _: Column) -> Column:
-        def merge(best: Column) -> Column:
-            return (
-                F.when(_rank(best) == _NO_MERGE, state)
-                .when(F.size(state) <= _SHORT_WORD, _merge_first(state, best, entry))
-                .otherwise(let(_merge_all(state, best), entries))
-            )
+        def unless_done(best: Column) -> Column:
+            return F.when(_rank(best) == _NO_MERGE, state).otherwise(action(state, best))
 
-        return let(F.array_min(state), merge)
+        return let(F.array_min(state), unless_done)
 
-    return F.transform(F.aggregate(ids, entries(ids), step), lambda last: _id(last).cast("int"))
+    return lambda state, _: F.aggregate(F.array_repeat(F.lit(0), times), state, step)
 
 
 def _merge_first(state: Column, best: Column, entry: Entry) -> Column:
