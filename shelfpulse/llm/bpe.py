@@ -33,7 +33,7 @@ SHARED_WORD_BYTES = 32
 
 # Spark searches a map key by key, so the rank map is divided into this prime number of small ones.
 _RANK_BUCKETS = 12_289
-# A word of more pieces merges all occurrences of a pair in one step, to avoid quadratic time.
+# A word of more pieces merges many pairs in each step, to avoid quadratic time.
 _SHORT_WORD = 512
 _BLOCK_BITS = 7
 _ID_BITS = 20
@@ -69,6 +69,7 @@ class Vocabulary:
         byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
         single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
         ids = F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)])
+        reach = max(map(len, self.pieces))
 
         def fold(rank_map: Column) -> Column:
             def entry(left: Column, right: Column) -> Column:
@@ -76,7 +77,7 @@ class Vocabulary:
                 rank = rank_map[(pair % _RANK_BUCKETS).cast("int")][pair]
                 return _packed(F.coalesce(rank, F.lit(_NO_MERGE)), left)
 
-            return let(ids, lambda first: _fold_merges(first, entry))
+            return let(ids, lambda first: _fold_merges(first, entry, reach))
 
         return let(self._rank_map(ranks), fold)
 
@@ -145,26 +146,24 @@ def _literal(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=",:")), schema)
 
 
-def _fold_merges(ids: Column, entry: Entry) -> Column:
+def _fold_merges(ids: Column, entry: Entry, reach: int) -> Column:
     """The fold. Its state has an ``entry`` per piece: the rank of it and the next, above its id.
 
     The smallest entry is thus the pair to merge. Spark interprets lambdas, and runs them several
     times faster on one array of numbers than on structs, slices or concatenations.
     """
 
-    def entries(ids: Column) -> Column:
-        return F.transform(ids, lambda left, at: entry(left, F.get(ids, at + 1)))
-
     def merge(state: Column, best: Column) -> Column:
         short = F.when(F.size(state) <= _SHORT_WORD, _merge_first(state, best, entry))
-        return short.otherwise(let(_merge_all(state, best), entries))
+        return short.otherwise(_merge_many(state, _due_pairs(state, best, reach), entry))
 
     # A fold cannot stop early, so it runs in nested blocks that a finished word skips whole.
     size, block = F.size(ids), F.lit(1 << _BLOCK_BITS)
     inner = _repeated(merge, F.least(size, block))
     middle = _repeated(inner, F.least(F.shiftright(size, _BLOCK_BITS) + 1, block))
     outer = _repeated(middle, F.shiftright(size, 2 * _BLOCK_BITS) + 1)
-    return F.transform(outer(entries(ids), None), lambda last: _id(last).cast("int"))
+    entries = F.transform(ids, lambda left, at: entry(left, F.get(ids, at + 1)))
+    return F.transform(outer(entries, None), lambda last: _id(last).cast("int"))
 
 
 def _repeated(action: Callable, times: Column) -> Callable:
@@ -197,22 +196,51 @@ def _merge_first(state: Column, best: Column, entry: Entry) -> Column:
     return let(position, lambda second: let(second - 2, lambda before: merge(before, second)))
 
 
-def _merge_all(state: Column, best: Column) -> Column:
-    """The ids after merging every best pair; where pairs overlap, every other one from the left.
+def _merge_many(state: Column, due: Column, entry: Entry) -> Column:
+    """The entries after merging each pair that is marked in ``due``."""
 
-    That equals merging them one by one, as in a trained vocabulary no merge enables an earlier one.
-    """
+    def merge(due: Column) -> Column:
+        def piece(at: Column) -> Column:
+            return F.when(F.get(due, at), _rank(state[at])).otherwise(_id(F.get(state, at)))
 
-    def merge(chosen: Column) -> Column:
         def update(own: Column, at: Column) -> Column:
-            absorbed = F.get(chosen, at - 1)
-            return F.when(chosen[at], _rank(best)).when(absorbed, -1).otherwise(_id(own))
+            following = piece(at + 1 + due[at].cast("int"))
+            return (
+                F.when(F.get(due, at - 1), -1)
+                .when(due[at] | F.get(due, at + 1), entry(piece(at), following))
+                .otherwise(own)
+            )
 
         return F.array_remove(F.transform(state, update), -1)
 
-    marks = F.transform(state, lambda own: F.when(own == best, "1").otherwise("0"))
-    apart = F.replace(F.array_join(marks, ""), F.lit("11"), F.lit("10"))
-    return let(F.split(apart, "").cast("array<boolean>"), merge)
+    return let(due, merge)
+
+
+def _due_pairs(state: Column, best: Column, reach: int) -> Column:
+    """Marks the pairs that would merge as they stand if all merges were made one by one.
+
+    In a trained vocabulary no merge enables an earlier one, so only a better pair within ``reach``,
+    the length of the longest piece, can take a piece away. Besides the word's best pair, the best
+    of each block of that length is thus due if it beats both neighbouring blocks. Where equal
+    pairs overlap, every other one is due, from the left.
+    """
+
+    def unbeaten(lowest: Column) -> Column:
+        def of_block(own: Column, at: Column) -> Column:
+            beaten = (F.get(lowest, at - 1) <= own) | (F.get(lowest, at + 1) < own)
+            return F.when(beaten | (_rank(own) == _NO_MERGE), best).otherwise(own)
+
+        return F.transform(lowest, of_block)
+
+    def marks(due: Column) -> Column:
+        return F.transform(
+            state, lambda own, at: F.when(own == due[(at / reach).cast("int")], "1").otherwise("0")
+        )
+
+    starts = F.sequence(F.lit(1), F.size(state), F.lit(reach))
+    lowest = F.transform(starts, lambda start: F.array_min(F.slice(state, start, reach)))
+    marked = F.array_join(let(let(lowest, unbeaten), marks), "")
+    return F.split(F.replace(marked, F.lit("11"), F.lit("10")), "").cast("array<boolean>")
 
 
 def _packed(high: Column, low: Column) -> Column:

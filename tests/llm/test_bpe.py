@@ -1,6 +1,7 @@
 """Byte-pair encoding equals the tiktoken library, and decoding gives the text back."""
 
 import random
+import string
 import struct
 
 import pytest
@@ -44,7 +45,24 @@ def test_odd_texts_with_few_shared_words(spark, vocabulary, library):
     assert corpus.keeps_own_columns(encoded)
 
 
-def test_merging_all_occurrences_at_once_is_safe_for_this_vocabulary(vocabulary):
+def test_long_words_that_need_thousands_of_different_merges(spark, vocabulary, library):
+    draw = random.Random(1)
+    syllables = [piece.decode() for piece in vocabulary.pieces if piece.isalpha()]
+    alphabets = string.digits, "ACGT", "-=.*", "的一是不了人我在", "ончтсве", syllables
+    words = [
+        "".join(draw.choices(string.ascii_lowercase, k=50_000)),
+        *("".join(draw.choices(alphabet, k=2000)) for alphabet in alphabets),
+        *(
+            "".join(symbol * draw.choice([1, 2, 3, 7, 70]) for symbol in draw.choices(some, k=100))
+            for some in alphabets
+        ),
+    ]
+    rows = frame(spark, "word string", zip(words))
+    found = rows.select("word", vocabulary.encode_word(F.col("word")).alias("ids"))
+    assert_rows(found, [(word, library.encode_ordinary(word)) for word in words])
+
+
+def test_merging_many_pairs_at_once_is_safe_for_this_vocabulary(vocabulary):
     """No merge enables one of lower rank, since every piece is built in ascending rank."""
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
     for piece in ranks:
@@ -55,6 +73,7 @@ def test_merging_all_occurrences_at_once_is_safe_for_this_vocabulary(vocabulary)
             rank, at = min(pairs)
             assert rank >= last
             parts[at : at + 2], last = [parts[at] + parts[at + 1]], rank
+        assert parts == [piece]
 
 
 def test_decoding_keeps_bytes_that_are_no_text(spark, vocabulary):
