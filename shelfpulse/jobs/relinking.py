@@ -54,7 +54,8 @@ def apply_catalog_load(
 
     topical = typed(on_topic(posts, keywords))
     narrow = topical.selectExpr("row_id", "image_id", "text_blob AS text", *mart.POST_FACTS)
-    rows = materialize(linking.with_image_matches(narrow, mart.counted_matches(matches)))
+    counted = mart.counted_matches(matches)
+    rows = materialize(linking.with_image_matches(narrow, counted, among=posts))
     unlinked = rows.where("product_id IS NULL").drop("product_id").fillna({"copies": 1})
     texts = unlinked.select("text").distinct()
     by_text = store.replace(_TEXT_LINKS, _relinked(texts, known, before, current))

@@ -39,15 +39,18 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[Column | str],
     how: str = "left",
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """A ``lookup_join`` that splits hot keys itself, however the facts are stored.
 
     One extra pass over the keys of ``facts`` finds those that would fill over half a task. Their
     rows are dealt out by the columns ``spread_by``, and their lookup rows are repeated to match.
+    If ``facts`` are costly to compute, the pass can read the table they are taken from, ``among``.
     """
     key = F.xxhash64(*keys)
-    shares = _task_shares(facts.select(key.alias("key")))
-    if not shares:
+    shares = _task_shares((facts if among is None else among).select(key.alias("key")))
+    # Equal keys of different types hash differently, so the sides would not agree on their salts.
+    if not shares or facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         return lookup_join(facts, lookup, list(keys), how)
     by_key = F.expr(f"map({', '.join(f'{hot}L, {count}' for hot, count in shares.items())})")
     salts = F.coalesce(F.try_element_at(by_key, key), F.lit(1))

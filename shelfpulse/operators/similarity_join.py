@@ -29,7 +29,7 @@ from shelfpulse.operators.columns import compute_once
 from shelfpulse.operators.joins import lookup_join, salted_join
 from shelfpulse.operators.ranking import top_rows
 from shelfpulse.operators.shard_index import ShardIndex
-from shelfpulse.session import materialize, shuffle_partitions
+from shelfpulse.session import materialize, run_together, shuffle_partitions
 
 # The approximate join files each candidate under this many of its rarest tokens.
 ANCHOR_TOKENS = 2
@@ -47,8 +47,8 @@ def best_matches(
     ``texts`` has one column. ``candidates`` has ``text``, a unique ``row_id`` whose lowest wins
     a tie, and any columns to return. The result has ``text``, ``score`` and those columns.
     """
-    catalog = _distinct_candidates(candidates)
-    queries = materialize(_with_bars(texts, catalog, scorer, threshold))
+    texts, catalog = _distinct_sides(texts, candidates)
+    queries = _with_bars(texts, catalog, scorer, threshold)
     found = tiles.search_tiles(
         _keyed_by_length(queries),
         _keyed_by_length(catalog.select("text", "row_id")),
@@ -71,8 +71,8 @@ def likely_matches(
     Every match is real, but a better one is missed if the text has none of that candidate's
     ``anchor_tokens`` rarest tokens.
     """
-    catalog = _distinct_candidates(candidates)
-    queries = materialize(_with_bars(texts, catalog, scorer, threshold))
+    texts, catalog = _distinct_sides(texts, candidates)
+    queries = _with_bars(texts, catalog, scorer, threshold)
     offered = catalog.selectExpr("text AS candidate", "row_id")
     # A candidate that set the bar through any shared token may score higher still.
     pairs = anchored_pairs(queries.drop("row_id"), catalog, anchor_tokens).unionByName(
@@ -126,8 +126,11 @@ def similarity_links(texts: DataFrame, scorer: Scorer, threshold: float) -> Data
     )
 
 
-def _distinct_candidates(candidates: DataFrame) -> DataFrame:
-    return materialize(first_per_key(candidates, ["text"], "row_id")).where("text != ''")
+def _distinct_sides(texts: DataFrame, candidates: DataFrame) -> list[DataFrame]:
+    """Both sides in shared storage, with each non-empty text once."""
+    sides = texts.toDF("text").distinct(), first_per_key(candidates, ["text"], "row_id")
+    stored = run_together(texts.sparkSession, *(partial(materialize, side) for side in sides))
+    return [side.where("text != ''") for side in stored]
 
 
 def _tokens() -> Column:
@@ -135,21 +138,22 @@ def _tokens() -> Column:
 
 
 def _with_bars(texts: DataFrame, catalog: DataFrame, scorer: Scorer, threshold: float) -> DataFrame:
-    """Distinct texts with the ``score`` to reach and the ``row_id``, if any, that has it."""
+    """The texts with the ``score`` to reach and the ``row_id``, if any, that has it."""
     if not 0 < threshold <= 100:
         raise InputError(f"A similarity threshold lies above 0 and up to 100, not at {threshold}")
-    queries = texts.toDF("text").where("text != ''").distinct()
     floor = scorer.floor
     if floor is None or floor.top < threshold:
-        return queries.selectExpr("text", "bigint(NULL) AS row_id", f"double({threshold}) AS score")
+        return texts.selectExpr("text", "bigint(NULL) AS row_id", f"double({threshold}) AS score")
     holders = _first_holders(catalog, floor.stretch)
     stretch = F.expr("greatest(own_size, size) / least(own_size, size)")
     # A text too long for any candidate cannot match, so its many tokens need not be joined.
     longest = catalog.agg(F.max(F.length("text"))).scalar()
-    queries = queries.where(F.length("text") / scorer.reach(threshold) <= longest)
+    queries = texts.where(F.length("text") / scorer.reach(threshold) <= longest)
     tokens = queries.withColumn("own_size", F.length("text")).select("*", _tokens())
-    return (
-        lookup_join(tokens, holders, F.expr("token = held") & stretch.between(*floor.stretch))
+    return materialize(
+        salted_join(tokens, holders, ["token"], ["text"], "inner", among=texts.select(_tokens()))
+        .where(stretch.between(*floor.stretch))
+        .unionByName(queries, allowMissingColumns=True)
         .groupBy("text")
         .agg(F.min("row_id").alias("row_id"))
         .selectExpr("*", f"double(if(row_id IS NULL, {threshold}, {floor.top})) AS score")
@@ -164,10 +168,10 @@ def _first_holders(catalog: DataFrame, stretch: tuple[float, float]) -> DataFram
     """
     sizes = (
         catalog.select(_tokens(), F.length("text").alias("size"), "row_id")
-        .groupBy(F.col("token").alias("held"), "size")
+        .groupBy("token", "size")
         .agg(F.min("row_id").alias("row_id"))
     )
-    band = f"PARTITION BY held, floor(log({stretch[1] / stretch[0]}, size))"
+    band = f"PARTITION BY token, floor(log({stretch[1] / stretch[0]}, size))"
     earliest = [f"min(row_id) OVER ({band} ORDER BY size {way})" for way in ("ASC", "DESC")]
     needed = sizes.withColumn("needed", F.expr(f"row_id IN ({', '.join(earliest)})"))
     return needed.where("needed").drop("needed")

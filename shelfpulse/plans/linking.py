@@ -10,7 +10,7 @@ from shelfpulse.functions.keywords import category_by_word
 from shelfpulse.functions.similarity import RATIO, TOKEN_SET, WEIGHTED, similarity
 from shelfpulse.functions.text import token_set
 from shelfpulse.operators.aggregates import first_per_key
-from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.joins import lookup_join, salted_join
 from shelfpulse.operators.similarity_join import Matcher, best_matches, with_best_match
 from shelfpulse.plans import catalog
 from shelfpulse.plans.posts import with_text_blob
@@ -24,16 +24,21 @@ BRAND_THRESHOLD = 80
 MODEL_THRESHOLD = 75
 
 
-def with_image_matches(posts: DataFrame, matches: DataFrame | None) -> DataFrame:
+def with_image_matches(
+    posts: DataFrame, matches: DataFrame | None, among: DataFrame | None = None
+) -> DataFrame:
     """One row per post and match of its image, or the post alone with a null ``product_id``.
 
     A column that both sides have keeps the post's value, and the match's gets ``_img`` added.
+    The posts of a viral image are dealt out over many tasks. If ``posts`` were filtered by their
+    text, pass the whole table as ``among``, so that finding such images reads just one column.
     """
     posts = posts.drop("product_id")
     if matches is None:
         return posts.withColumn("product_id", F.lit(None).cast("string"))
     clashes = {name: f"{name}_img" for name in posts.columns if name != "image_id"}
-    return lookup_join(posts, matches.withColumnsRenamed(clashes), "image_id")
+    ids = [name for name in ("row_id", "post_id") if name in posts.columns] or ["*"]
+    return salted_join(posts, matches.withColumnsRenamed(clashes), ["image_id"], ids, among=among)
 
 
 def image_products(matches: DataFrame) -> DataFrame:
@@ -81,13 +86,15 @@ def link_posts(
     matches: DataFrame | None,
     threshold: float = PRODUCT_THRESHOLD,
     matcher: Matcher = best_matches,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Link by image, then by text where the image gives no product.
 
     ``text_match_score`` is null for an image link and 0 for a row that stays unlinked. All
-    columns of ``posts`` are carried along, so pass only those that are needed.
+    columns of ``posts`` are carried along, so pass only those that are needed. For ``among``, see
+    ``with_image_matches``.
     """
-    joined = with_image_matches(posts, matches).drop("score", "image_id")
+    joined = with_image_matches(posts, matches, among).drop("score", "image_id")
     open_text = F.expr("if(product_id IS NULL, text_blob, NULL)")
     joined = materialize(joined.withColumn("text_blob", open_text))
     unlinked = joined.where("product_id IS NULL").drop("product_id")

@@ -44,7 +44,7 @@ def image_only_mart(
     posts: DataFrame, offers: DataFrame, matches: DataFrame, as_of: datetime
 ) -> DataFrame:
     """The strict mart, which trusts image matches and links nothing by text."""
-    links = image_links(typed(on_topic(posts)), counted_matches(matches))
+    links = image_links(typed(on_topic(posts)), counted_matches(matches), among=posts)
     return assemble(engagement(links, recent_count(as_of)), offers)
 
 
@@ -53,10 +53,10 @@ def counted_matches(matches: DataFrame) -> DataFrame:
     return matches.groupBy("image_id", "product_id").agg(F.count("*").alias("copies"))
 
 
-def image_links(posts: DataFrame, counted: DataFrame) -> DataFrame:
-    """The links of typed posts to the products of their images."""
+def image_links(posts: DataFrame, counted: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The links of typed posts, taken from the table ``among``, to the products of their images."""
     narrow = posts.select("image_id", *POST_FACTS)
-    joined = linking.with_image_matches(narrow, counted).where("product_id IS NOT NULL")
+    joined = linking.with_image_matches(narrow, counted, among).where("product_id IS NOT NULL")
     return joined.select("product_id", *POST_FACTS, "copies")
 
 
@@ -71,7 +71,7 @@ def product_links(
     """The links of raw on-topic posts to products, by image match or else by text."""
     narrow = typed(on_topic(posts, keywords)).select("image_id", "text_blob", *POST_FACTS)
     counted = None if matches is None else counted_matches(matches)
-    links = linking.link_posts(narrow, offers, counted, threshold, matcher)
+    links = linking.link_posts(narrow, offers, counted, threshold, matcher, among=posts)
     copies = "1L AS copies" if matches is None else "coalesce(copies, 1) AS copies"
     return links.where("product_id IS NOT NULL").selectExpr("product_id", *POST_FACTS, copies)
 

@@ -14,7 +14,7 @@ from shelfpulse.sources.tables import read_tables
 def join_image_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each on-topic post with every match of its image, or once without any."""
     posts, matches = read_tables(spark, data_dir, "social_posts", "image_matches")
-    joined = linking.with_image_matches(on_topic(posts), matches)
+    joined = linking.with_image_matches(on_topic(posts), matches, among=posts)
     return joined.select("row_id", "post_id", "image_id", "product_id", "score")
 
 
@@ -41,7 +41,7 @@ def link_posts_to_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-topic posts linked to products by image, and by text where the image gives none."""
     posts, *rest = read_tables(spark, data_dir, "social_posts", "product_offers", "image_matches")
     topical = on_topic(posts).select("row_id", "post_id", "image_id", "text_blob")
-    links = linking.link_posts(topical, *rest)
+    links = linking.link_posts(topical, *rest, among=posts)
     return links.select("row_id", "post_id", "product_id", "text_match_score")
 
 

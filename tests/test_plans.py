@@ -1,6 +1,7 @@
 """Corner cases that sample tables do not reach, and the shape of the physical plans."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -38,6 +39,31 @@ def test_clashing_match_columns_get_a_suffix_and_nulls_never_match(spark):
     assert_rows(joined, [("i", 1, None, 0.5), (None, 2, None, None)])
 
 
+@pytest.mark.parametrize("image", ["viral", None])
+def test_no_task_holds_all_posts_of_one_image(spark, settings, image):
+    settings(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "16",
+        }
+    )
+    posts = [(str(n), image if n % 2 else f"own{n}") for n in range(2000)]
+    rows = frame(spark, "post_id string, image_id string", posts)
+    matches = table(spark, "image_matches", {"image_id": "viral", "product_id": "p"})
+    joined = linking.with_image_matches(rows.where("post_id != '1'"), matches, among=rows)
+    found = rows_of(joined.selectExpr("product_id", "spark_partition_id()"))
+    assert len(found) == 1999
+    assert sum(product == "p" for product, _ in found) == (999 if image else 0)
+    assert max(Counter(task for _, task in found).values()) < 500
+
+
+def test_a_viral_image_keeps_its_links_if_the_id_types_differ(spark):
+    rows = frame(spark, "post_id int, image_id int", [(n, 7) for n in range(100)])
+    matches = frame(spark, "image_id bigint, product_id string", [(7, "p")])
+    assert_rows(linking.with_image_matches(rows, matches).select("product_id"), [("p",)] * 100)
+
+
 def test_default_filters_preselect_the_first_five_categories(spark):
     rows = [{"category": name} for name in ["b", "Z", "a", "d", None]]
     rows += [{"category": "A", "median_price": None}, {"category": "c", "total_likes": -1}]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from shelfpulse.errors import InputError
 from shelfpulse.functions import subsequence
 from shelfpulse.functions.similarity import RATIO, TOKEN_SET, WEIGHTED, similarity
-from shelfpulse.operators import gram_index, shard_index, similarity_join, tiles
+from shelfpulse.operators import gram_index, joins, shard_index, similarity_join, tiles
 from shelfpulse.operators.shard_index import ShardIndex
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of
@@ -137,6 +137,21 @@ def test_nothing_to_match(spark, matcher, texts, offered):
     assert matcher(rows, candidate_frame(spark, offered), WEIGHTED, 70).isEmpty()
 
 
+def test_a_token_in_every_text_is_salted_and_still_sets_the_bar(spark, monkeypatch):
+    shares, find_shares = [], joins._task_shares
+
+    def noting_shares(keys):
+        shares.append(find_shares(keys))
+        return shares[-1]
+
+    monkeypatch.setattr(joins, "_task_shares", noting_shares)
+    texts, offered = [f"crib {n:010}" for n in range(200)], ["pram", "a crib", "crib x1"]
+    rows = frame(spark, "text string", zip(texts))
+    found = similarity_join.best_matches(rows, candidate_frame(spark, offered), WEIGHTED, 70)
+    assert_rows(found, [(text, 85.5, 1) for text in texts])
+    assert [list(hot.values()) for hot in shares] == [[4]]
+
+
 def test_the_approximate_join_forms_pairs_in_proportion_to_the_texts(spark):
     def pairs(size: int) -> int:
         offered = [f"brand{n // 2} model{n} baby stroller" for n in range(size)]
