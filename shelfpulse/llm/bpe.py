@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from shelfpulse.errors import InputError
 from shelfpulse.llm.arrays import offsets_of
 from shelfpulse.llm.documents import let, text_or_empty
+from shelfpulse.llm.pretokenizer import split_words
 from shelfpulse.session import configure, release_shuffle_files, stash
 
-# The split pattern of the public 50k byte-level vocabularies; (?U) makes \s cover Unicode.
-SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # These bound the broadcast of encoded words. They affect speed only, never the result.
 SHARED_WORDS = 1 << 19
 SHARED_WORD_BYTES = 32
@@ -35,6 +34,7 @@ SHARED_WORD_BYTES = 32
 _RANK_BUCKETS = 12_289
 # A word of more pieces merges many pairs in each step, to avoid quadratic time.
 _SHORT_WORD = 512
+_BATCHES_PER_COUNT = 8
 _BLOCK_BITS = 7
 _ID_BITS = 20
 _NO_MERGE = (1 << _ID_BITS) - 1
@@ -47,10 +47,9 @@ class Vocabulary:
     """The byte ``pieces`` of a trained tokenizer; a piece's position is its id and merge rank."""
 
     pieces: Sequence[bytes]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def from_rank_file(cls, path: str) -> Vocabulary:
         """Read a ``.tiktoken`` file, whose lines hold a piece in Base64 and its rank."""
         entries = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         by_rank = {int(rank): base64.b64decode(piece) for piece, rank in entries}
@@ -58,10 +57,7 @@ class Vocabulary:
             raise InputError(f"{path} does not give every single byte a rank")
         if max(by_rank) >= _NO_MERGE:
             raise InputError(f"{path} has ranks of over {_ID_BITS} bits")
-        return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pattern)
-
-    def split(self, text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(self.pattern), 0)
+        return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)])
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one non-empty word: merge the pair of lowest rank until none is left."""
@@ -101,21 +97,21 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
     Null and empty texts get no ids. Each row is encoded on its own, so repeated rows agree.
     """
     configure(docs.sparkSession)
-    words = vocabulary.split(text_or_empty())
-    frequent = _frequent_words(docs.select(F.explode(words).alias("word")), shared_words)
+    text = F.make_valid_utf8(text_or_empty()).cast("binary")
+    frequent = _frequent_words(docs.select(text.alias("text")), shared_words)
     encoded = frequent.select("word", vocabulary.encode_word(F.col("word")).alias("ids"))
     known = docs.sparkSession.sparkContext.broadcast(encoded.toArrow().combine_chunks())
     pa.default_memory_pool().release_unused()
     release_shuffle_files(docs.sparkSession)
 
     def copy_known(batch: pa.Array) -> pa.Array:
-        return _known_stretches(batch, known.value)
+        return _known_stretches(split_words(batch), known.value)
 
     def finish(stretch: Column) -> Column:
         rest = F.when(stretch.rare.isNotNull(), vocabulary.encode_word(stretch.rare))
         return F.array(stretch.ids, rest.otherwise(F.array()))
 
-    stretches = F.arrow_udf(copy_known, "array<struct<ids: array<int>, rare: string>>")(words)
+    stretches = F.arrow_udf(copy_known, "array<struct<ids: array<int>, rare: string>>")(text)
     return docs.withColumn("token_ids", F.flatten(F.flatten(F.transform(stretches, finish))))
 
 
@@ -255,9 +251,11 @@ def _id(entry: Column) -> Column:
     return entry.bitwiseAND((1 << _ID_BITS) - 1)
 
 
-def _frequent_words(words: DataFrame, limit: int) -> DataFrame:
+def _frequent_words(texts: DataFrame, limit: int) -> DataFrame:
     """The short words above the lowest count that leaves at most ``limit`` of them."""
-    counts = words.where(F.octet_length("word") <= SHARED_WORD_BYTES).groupBy("word").count()
+    words = texts.mapInArrow(_count_words, "word string, count bigint")
+    short = words.where(F.octet_length("word") <= SHARED_WORD_BYTES)
+    counts = short.groupBy("word").agg(F.sum("count").alias("count"))
     # Grades are eighths of a doubling, so there are a few hundred at most.
     graded = counts.where("count > 1").selectExpr("word", "int(8 * log2(count)) AS grade")
     graded = stash(graded, "word-counts")
@@ -271,13 +269,24 @@ def _frequent_words(words: DataFrame, limit: int) -> DataFrame:
     return graded.where(F.col("grade") > too_rare).select("word").repartition(cores)
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = (split_words(batch["text"]).flatten() for batch in batches)
+    while some := list(islice(words, _BATCHES_PER_COUNT)):
+        yield pa.record_batch(pa.chunked_array(some).value_counts().flatten(), ["word", "count"])
+
+
 def _known_stretches(batch: pa.ListArray, known: pa.Table) -> pa.Array:
     """Turn lists of words into stretches: the ids of known words, then one rare word or the end."""
     words, row_offsets = batch.flatten(), offsets_of(batch.value_lengths().to_numpy())
-    entries = pc.index_in(words, known["word"].cast(words.type))
-    ids = known["ids"].take(entries).combine_chunks()
+    # The batch's own distinct words make a much smaller hash table than the known ones.
+    distinct = words.dictionary_encode()
+    places = pc.index_in(known["word"].cast(words.type), distinct.dictionary).combine_chunks()
+    entries = np.full(len(distinct.dictionary), -1)
+    entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+    ids = known["ids"].take(pa.array(entries, mask=entries < 0)).combine_chunks()
+    ids = ids.take(distinct.indices)
     ids_before = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-    rare = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False))
+    rare = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
     rare_before = np.searchsorted(rare, row_offsets)
     stops = np.insert(rare, rare_before[1:], row_offsets[1:])
     ends_row = np.insert(np.zeros(len(rare), bool), rare_before[1:], True)

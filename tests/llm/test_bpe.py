@@ -4,12 +4,15 @@ import random
 import string
 import struct
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import InputError
 from shelfpulse.llm import bpe, queries
+from shelfpulse.llm.pretokenizer import SPLIT_PATTERN, split_words
 from tests.llm import corpus
 from tests.support import assert_rows, data_dir, frame
 
@@ -22,8 +25,17 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def library(vocabulary):
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    pattern = vocabulary.pattern.removeprefix("(?U)")
-    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_words_are_the_matches_of_the_split_pattern():
+    draw = random.Random(2)
+    symbols = [*"'''   stmdrevlS\n\t\x1c\x85\xa0\u2003\u0301\0é中😀𐐀1²½.-", "re", "ve", "ll"]
+    for _ in range(2000):
+        sizes = draw.choices([0, 1, 2, 5, 30], k=draw.randrange(8))
+        texts = ["".join(draw.choices(symbols, k=size)) for size in sizes]
+        batch = pa.array(["sliced off", *texts]).cast(pa.binary())[1:]
+        assert split_words(batch).to_pylist() == [regex.findall(SPLIT_PATTERN, t) for t in texts]
 
 
 def test_odd_texts_with_few_shared_words(spark, vocabulary, library):
