@@ -21,6 +21,9 @@ _QUERIES = (
     queries.quality_rules,
     queries.license_scan,
     queries.byte_pair_encoding,
+    queries.embedding_whitening,
+    queries.filter_interactions,
+    queries.sequence_packing,
 )
 
 
@@ -29,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="query")
     for query in _QUERIES:
         command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
-        command.add_argument("--input", required=True, help="folder that holds documents.parquet")
+        command.add_argument("--input", required=True, help="folder of the Parquet tables")
         command.add_argument("--output", required=True, help="new folder for the Parquet result")
         command.set_defaults(query=query)
     options = parser.parse_args(arguments)

@@ -8,7 +8,6 @@ results. Their remaining rare words are folded in place, so documents are never
 from __future__ import annotations
 
 import base64
-import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice, pairwise
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.errors import InputError
 from shelfpulse.llm.arrays import offsets_of
-from shelfpulse.llm.documents import let, text_or_empty
+from shelfpulse.llm.documents import let, literal, text_or_empty
 from shelfpulse.llm.pretokenizer import split_words
 from shelfpulse.session import configure, release_shuffle_files, stash
 
@@ -62,7 +61,7 @@ class Vocabulary:
     def encode_word(self, word: Column) -> Column:
         """The ids of one non-empty word: merge the pair of lowest rank until none is left."""
         ranks = {piece: rank for rank, piece in enumerate(self.pieces) if piece}
-        byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
+        byte_ids = literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
         single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
         ids = F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)])
         reach = max(map(len, self.pieces))
@@ -88,7 +87,7 @@ class Vocabulary:
             if len(halves := _last_merge(piece, ranks)) == 2:
                 pair = ranks[halves[1]] << _ID_BITS | ranks[halves[0]]
                 buckets[pair % _RANK_BUCKETS][pair] = rank
-        return _literal(buckets, "array<map<string, int>>").cast("array<map<bigint, bigint>>")
+        return literal(buckets, "array<map<string, int>>").cast("array<map<bigint, bigint>>")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_WORDS) -> DataFrame:
@@ -120,7 +119,7 @@ def concatenate(pieces: Sequence[bytes], ids: Column) -> Column:
 
     Spark joins only arrays of text, but casts between text and binary leave the bytes alone.
     """
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    table = literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
     table = table.cast("array<string>")
     return F.concat_ws("", F.transform(ids, lambda at: F.get(table, at))).cast("binary")
 
@@ -137,11 +136,6 @@ def _last_merge(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _literal(value: list, schema: str) -> Column:
-    """A large constant, sent to the JVM as one string and parsed once by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value, separators=",:")), schema)
-
-
 def _fold_merges(ids: Column, entry: Entry, reach: int) -> Column:
     """The fold. Its state has an ``entry`` per piece: the rank of it and the next, above its id.
 

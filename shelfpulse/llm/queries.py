@@ -1,7 +1,8 @@
-"""Each operator applied to a whole corpus, with one row of counts and digests per document.
+"""Each operator applied to a whole corpus, with its result as counts and digests.
 
-A query takes a session and a folder with the Parquet tables ``documents``, ``labels`` and
-``benchmark``. Digests stand in for texts and token ids, so that two runs are cheap to compare.
+A query takes a session and a folder with the Parquet tables ``documents``, ``labels``,
+``benchmark`` and ``embeddings``. Digests stand in for texts and token ids, so that two runs are
+cheap to compare.
 """
 
 from __future__ import annotations
@@ -14,22 +15,29 @@ from pyspark.sql import functions as F
 from shelfpulse.llm import bpe
 from shelfpulse.llm.decontamination import decontaminate
 from shelfpulse.llm.documents import text_or_empty, words_of
+from shelfpulse.llm.filter_audit import COMMON_FILTERS, audit_filters, common_failures
 from shelfpulse.llm.language_id import train_language_identifier
 from shelfpulse.llm.license_rules import CORE_PHRASES
 from shelfpulse.llm.licenses import scan_licenses
 from shelfpulse.llm.line_dedup import remove_boilerplate
+from shelfpulse.llm.packing import pack_sequences
 from shelfpulse.llm.quality_classifier import train_quality_classifier
 from shelfpulse.llm.quality_rules import judge_quality
 from shelfpulse.llm.simhash import near_copy_groups
 from shelfpulse.llm.substring_dedup import remove_repeated_words
 from shelfpulse.llm.suffix_dedup import remove_repeated_bytes
+from shelfpulse.llm.tokenizing import ids_crc32, tokenize
+from shelfpulse.llm.whitening import fit_whitening
 from shelfpulse.operators.columns import compute_once
-from shelfpulse.operators.joins import broadcast_if_small
+from shelfpulse.operators.joins import broadcast_if_small, lookup_join
 from shelfpulse.session import configure
 from shelfpulse.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 MIN_QUALITY_SCORE = 0.3
+REPORTED_COMPONENTS = 4
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -150,6 +158,51 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of each usable embedding, one per row.
+
+    ``deviation`` grows with the square of the corpus. Where it outgrows a long it is null, and only
+    ``exact_deviation`` has its digits.
+    """
+    embeddings = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(embeddings, components=REPORTED_COMPONENTS)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return model.whiten(embeddings).select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+        F.col("deviation").cast("string").alias("exact_deviation"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters, A to E, remove from each language in each of their 120 orders."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text", "lang")
+    marks = F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic")
+    labels = read_corpus(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    return audit_filters(
+        lookup_join(common_failures(docs), labels, "doc_id"),
+        filters=dict(zip("ABCDE", map(F.col, COMMON_FILTERS))),
+        part=F.col("lang"),
+        tracked={"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+    )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in the packed sequences of 4,096 tokens.
+
+    The tokenizer is read from ``folder``, or from the one that ``TOKENIZER_DIR`` names.
+    """
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE)
+    pieces = pack_sequences(tokenize(read_corpus(spark, data_dir), path, END_OF_DOCUMENT))
+    digest = ids_crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 

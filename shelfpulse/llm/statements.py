@@ -71,3 +71,40 @@ SELECT doc_id, any_value(len(list)) AS n_words, count(DISTINCT word) AS n_hit,
 FROM worded LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id
 """
+
+REMOVALS_BY_FILTER_ORDER = f"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders AS (
+    SELECT '' AS filter_order
+    UNION ALL
+    SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)
+), judged AS (
+    SELECT coalesce(lang, '') AS part, quality = 1 AS good, toxic = 1 AS toxic, concat(
+        if(len(list) < 200, 'A', ''),
+        if(100 * len(list_distinct(list)) < 50 * len(list), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM (SELECT doc_id, lang, coalesce(text, '') AS body, {_WORDS} AS list FROM documents)
+    LEFT JOIN labels USING (doc_id)
+), applied AS (
+    SELECT *, filter_order[step] AS filter_name, contains(failed, filter_name) AS fails,
+        translate(failed, left(filter_order, step - 1), '') != failed AS gone
+    FROM judged, orders, range(1, 6) AS steps(step)
+    WHERE length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, step::INTEGER AS step, filter_name,
+        count(*) FILTER (NOT gone AND NOT fails) AS kept,
+        count(*) FILTER (NOT gone AND fails) AS removed,
+        count(*) FILTER (gone AND fails) AS redundant,
+        count(*) FILTER (failed = filter_name) AS unique_fails,
+        count(*) FILTER (NOT gone AND fails AND good) AS good_lost,
+        count(*) FILTER (NOT gone AND fails AND toxic) AS toxic_lost
+    FROM applied
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (filter_name),
+    (sum(removed) OVER (PARTITION BY part, filter_name))::BIGINT AS shapley, filter_name
+FROM counted
+"""

@@ -18,12 +18,13 @@ from tests.support import assert_rows, data_dir, frame, rows_of
         (queries.substring_dedup, statements.WORDS_NOT_SEEN_EARLIER),
         (queries.line_dedup, statements.TEXTS_WITHOUT_BOILERPLATE),
         (queries.benchmark_decontamination, statements.BENCHMARK_OVERLAP),
+        (queries.filter_interactions, statements.REMOVALS_BY_FILTER_ORDER),
     ],
-    ids=["words", "lines", "benchmark"],
+    ids=["words", "lines", "benchmark", "filters"],
 )
 def test_a_query_equals_its_statement(spark, query, statement):
     folder, db = data_dir("sf0.01"), duckdb.connect()
-    for name in ("documents", "benchmark"):
+    for name in ("documents", "benchmark", "labels"):
         db.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     assert_rows(query(spark, folder), db.execute(statement).fetchall())
 
