@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfpulse.operators.columns import quoted
 from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.operators.ranking import top_rows, with_running_total
-from shelfpulse.session import materialize
+from shelfpulse.session import materialize, materialize_observing
 
 # The most values of one key that an aggregate buffer may have to hold.
 MAX_GROUP_ROWS = 1_000_000
@@ -57,15 +58,17 @@ def summarize(
     median_of: str,
     smallest_of: str | None = None,
     smallest_count: int = 3,
+    sketch: KeySketch | None = None,
 ) -> DataFrame:
     """Group by non-null ``keys`` and add two exact results that need the group's values.
 
     ``median`` is that of the column ``median_of``; ``smallest`` lists the lowest distinct
     values of ``smallest_of``. Only keys of at most ``MAX_GROUP_ROWS`` rows gather their values.
     Larger ones are resolved beforehand across many tasks, and hand over nothing but the answer.
+    Finding them takes a pass over the keys, unless their ``sketch`` shows that there are none.
     """
     values, lowest, known = median_of, smallest_of, "NULL"
-    large_keys, count = _large_keys(rows, keys)
+    large_keys, count = _large_keys(rows, keys, sketch)
     if count:
         side = F.broadcast if count <= MAX_BROADCAST_KEYS else lambda frame: frame
         large = lookup_join(rows, side(large_keys), keys, "left_semi")
@@ -105,11 +108,15 @@ def histogram_median(
     return placed.groupBy(keys).agg(median, *aggregates)
 
 
-def _large_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame | None, int]:
+def _large_keys(
+    rows: DataFrame, keys: list[str], sketch: KeySketch | None
+) -> tuple[DataFrame | None, int]:
     """The keys over ``MAX_GROUP_ROWS`` and their number."""
+    if sketch and sketch.most_rows <= MAX_GROUP_ROWS:
+        return None, 0
     large = rows.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS).select(*keys)
-    count = large.count()
-    return materialize(large) if count else None, count
+    stored, observed = materialize_observing(large, count=F.count("*"))
+    return stored, observed["count"]
 
 
 def _distributed_median(rows: DataFrame, keys: list[str], column: str) -> DataFrame:

@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.columns import free_names
+from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.session import configure, shuffle_partitions
 
 # The most rows of a few fixed-width columns that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
-# The most keys that one join salts; any other key holds under 0.4% of the rows.
-MAX_SALTED_KEYS = 256
 
 _MORE_PARTITIONS_THAN_ANY_STAGE = 10_000_000
 
@@ -39,32 +38,43 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[Column | str],
     how: str = "left",
-    among: DataFrame | None = None,
+    among: DataFrame | KeySketch | None = None,
 ) -> DataFrame:
     """A ``lookup_join`` that splits hot keys itself, however the facts are stored.
 
-    One extra pass over the keys of ``facts`` finds those that would fill over half a task. Their
-    rows are dealt out by the columns ``spread_by``, and their lookup rows are repeated to match.
-    If ``facts`` are costly to compute, the pass can read the table they are taken from, ``among``.
+    The rows of a key that would fill over half a task are dealt out by the columns ``spread_by``,
+    and its lookup rows are repeated to match. Such keys come from ``among``: a sketch that an
+    earlier pass took along, or a table to take one from, by default ``facts``. That costs a pass
+    over the keys, which is spared if the lookup is so small that Spark broadcasts it.
     """
-    key = F.xxhash64(*keys)
-    shares = _task_shares((facts if among is None else among).select(key.alias("key")))
-    # Equal keys of different types hash differently, so the sides would not agree on their salts.
-    if not shares or facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+    if _is_broadcast(lookup):
+        return lookup_join(facts, lookup, list(keys), how)
+    if (own := facts.select(*keys)).dtypes != (other := lookup.select(*keys)).dtypes:
+        # Equal keys of different types hash differently, so both sides take their common type.
+        common = {key.name: F.col(key.name).cast(key.dataType) for key in own.union(other).schema}
+        facts, lookup, among = facts.withColumns(common), lookup.withColumns(common), None
+    if not isinstance(among, KeySketch):
+        among = KeySketch.take(facts if among is None else among, *keys)
+    if not (shares := _task_shares(among, shuffle_partitions(facts.sparkSession))):
         return lookup_join(facts, lookup, list(keys), how)
     by_key = F.expr(f"map({', '.join(f'{hot}L, {count}' for hot, count in shares.items())})")
-    salts = F.coalesce(F.try_element_at(by_key, key), F.lit(1))
+    salts = F.coalesce(F.try_element_at(by_key, F.xxhash64(*keys)), F.lit(1))
     (salt,) = free_names(["_salt"], facts.columns + lookup.columns)
     dealt = facts.withColumn(salt, F.pmod(F.hash(*spread_by), salts))
     repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup_join(dealt, repeated, [*keys, salt], how).drop(salt)
 
 
-def _task_shares(keys: DataFrame) -> dict[int, int]:
-    """How many half tasks each hot ``key`` fills, by a sketch of fixed size."""
-    top, total = keys.selectExpr(f"approx_top_k(key, {MAX_SALTED_KEYS})", "count(*)").first()
-    half_task = max(1, total / (2 * shuffle_partitions(keys.sparkSession)))
-    return {key: math.ceil(rows / half_task) for key, rows in top or () if rows > half_task}
+def _is_broadcast(lookup: DataFrame) -> bool:
+    """Whether the planner's own size check lets ``lookup`` be broadcast."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _task_shares(sketch: KeySketch, tasks: int) -> dict[int, int]:
+    """How many half tasks each hot key fills."""
+    half_task = max(1, sketch.rows / (2 * tasks))
+    return {key: math.ceil(n / half_task) for key, n in sketch.heaviest.items() if n > half_task}
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfpulse.session import materialize, shuffle_partitions
@@ -39,16 +39,37 @@ def with_running_total(
     summed on its own and then shifted by what the same key has in earlier ranges. ``rows`` is
     read twice, first to sample the range bounds.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = _in_ranges(rows, order, keys)
     totals = ranged.groupBy("_range", *keys).agg(F.sum(amount).alias("_total"))
-    within_range = Window.partitionBy("_range", *keys).orderBy(*order)
-    local = F.sum(amount).over(within_range.rowsBetween(Window.unboundedPreceding, 0))
     shifted = _with_key_offsets(ranged, totals, keys) if keys else _with_offsets(ranged, totals)
-    # Hashing the ranges would put several in one task and leave others idle.
-    shifted = shifted.repartitionById(shuffle_partitions(rows.sparkSession), F.col("_range"))
-    return shifted.withColumn(name, local + F.zeroifnull("_offset")).select(*rows.columns, name)
+    running = F.sum(amount).over(_so_far(order, keys)) + F.zeroifnull("_offset")
+    return _task_per_range(shifted).withColumn(name, running).select(*rows.columns, name)
+
+
+def with_running_max(
+    rows: DataFrame, value: Column, order: Order, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Like ``with_running_total``, for the highest ``value`` so far. There must be ``keys``."""
+    ranged = _in_ranges(rows, order, keys)
+    totals = ranged.groupBy("_range", *keys).agg(F.max(value).alias("_total"))
+    shifted = _with_key_offsets(ranged, totals, keys, F.max)
+    running = F.greatest(F.max(value).over(_so_far(order, keys)), "_offset")
+    return _task_per_range(shifted).withColumn(name, running).select(*rows.columns, name)
+
+
+def _in_ranges(rows: DataFrame, order: Order, keys: Sequence[str]) -> DataFrame:
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
+
+def _so_far(order: Order, keys: Sequence[str]) -> WindowSpec:
+    within_range = Window.partitionBy("_range", *keys).orderBy(*order)
+    return within_range.rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _task_per_range(ranged: DataFrame) -> DataFrame:
+    """Hashing the ranges would put several in one task and leave others idle."""
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), F.col("_range"))
 
 
 def _with_offsets(ranged: DataFrame, totals: DataFrame) -> DataFrame:
@@ -59,10 +80,12 @@ def _with_offsets(ranged: DataFrame, totals: DataFrame) -> DataFrame:
     return ranged.withColumn("_offset", F.expr(f"array({', '.join(map(str, offsets))})[_range]"))
 
 
-def _with_key_offsets(ranged: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_key_offsets(
+    ranged: DataFrame, totals: DataFrame, keys: Sequence[str], merge: Callable = F.sum
+) -> DataFrame:
     """Only a range's first key can continue an earlier range: one offset per partition at most."""
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     part = F.struct("_range", *keys)
-    offsets = totals.select(part.alias("_part"), F.sum("_total").over(earlier).alias("_offset"))
+    offsets = totals.select(part.alias("_part"), merge("_total").over(earlier).alias("_offset"))
     continued = offsets.where("_offset IS NOT NULL")
     return ranged.join(F.broadcast(continued), part == F.col("_part"), "left")

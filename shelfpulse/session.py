@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Applied to any session that has not chosen its own value.
 RUNTIME_DEFAULTS = {
@@ -37,6 +37,8 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, even with the web page off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -80,6 +82,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observing(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates, which the same pass takes along."""
+    observation = Observation()
+    named = (metric.alias(name) for name, metric in metrics.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def stash(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``materialize``, but as a Parquet table: compact, and read column by column."""
     folder = new_folder(rows.sparkSession, purpose)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from shelfpulse.errors import MissingColumnsError
 from shelfpulse.operators import aggregates, columns, containment, graph, ranking
 from shelfpulse.operators.joins import lookup_join, salted_join
+from shelfpulse.operators.key_sketch import KeySketch
+from shelfpulse.operators.skyline import skyline
+from shelfpulse.session import materialize_observing
 from tests import brute_force
 from tests.support import assert_rows, final_plan, frame, rows_of
 
@@ -119,6 +122,38 @@ def test_a_hot_key_from_a_single_partition_is_salted(spark, settings):
     assert max(Counter(row[2] for row in rows).values()) < 6000 / 7
 
 
+def test_keys_of_different_types_are_salted_too(spark, settings):
+    settings({**MANY_SMALL_TASKS, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = spark.range(700).selectExpr("id", "7 AS k")
+    joined = salted_join(facts, spark.range(9).selectExpr("id AS k"), ["k"], ["id"], "inner")
+    tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert tasks.total() == 700 and len(tasks) > 3
+
+
+@pytest.mark.parametrize("hot_share", [0, 3, 300])
+def test_an_observed_sketch_bounds_the_largest_key(spark, hot_share):
+    rows = spark.range(90_000, numPartitions=5).selectExpr(f"if(id % 1000 < {hot_share}, -1, id) k")
+    _, observed = materialize_observing(rows, sketch=KeySketch.metric("k"))
+    sketch, largest = KeySketch.from_metric(observed["sketch"]), max(1, 90 * hot_share)
+    assert sketch.rows == 90_000 and largest <= sketch.most_rows <= largest + 900
+
+
+def test_the_skyline_equals_comparing_all_pairs(spark, settings):
+    settings(MANY_SMALL_TASKS)
+    chance, rows = random.Random(5), []
+    for number, key in enumerate(skewed_keys(900)):
+        merit, count = chance.randrange(12) / 2, chance.choice([0, 0, 1, 2, 3, 7, 8, 2**40])
+        rows.append((number, key, merit + min(count, 9) + chance.randrange(3), merit, count))
+
+    def beats(a, b) -> bool:
+        return a[1] == b[1] and a[2:] != b[2:] and a[2] <= b[2] and a[3] >= b[3] and a[4] >= b[4]
+
+    source = frame(spark, "id int, key string, cost double, merit double, count bigint", rows)
+    expected = [row for row in rows if not any(beats(other, row) for other in rows)]
+    assert_rows(skyline(source, ["key"], "cost", "merit", "count"), expected)
+    assert skyline(source.where("id < 0"), ["key"], "cost", "merit", "count").isEmpty()
+
+
 @pytest.mark.parametrize("limit", [containment.MAX_BROADCAST_CHARACTERS, 0])
 def test_contained_terms(spark, monkeypatch, limit):
     monkeypatch.setattr(containment, "MAX_BROADCAST_CHARACTERS", limit)
