@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.coerce import to_number
 from shelfpulse.operators.aggregates import latest, summed
 from shelfpulse.operators.joins import lookup_join
-from shelfpulse.plans import mart, registry
+from shelfpulse.plans import catalog, mart, registry
 from shelfpulse.session import materialize
 from shelfpulse.sources.sinks import write_csv
 from shelfpulse.sources.store import Store, Table
@@ -70,7 +70,7 @@ def refresh_mart(
         recent = recent.selectExpr("product_id", "copies AS recent_post_count")
         changes = changes.unionByName(recent, allowMissingColumns=True)
         totals = changes.groupBy("product_id").agg(*summed(*mart.TOTALS, "recent_post_count"))
-        store.replace(MART, mart.assemble(totals, offers, "linked_rows"))
+        store.replace(MART, mart.assemble(totals, catalog.product_facts(offers), "linked_rows"))
         store.commit(load)
     return store.read(MART).drop("linked_rows")
 

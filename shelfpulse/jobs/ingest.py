@@ -46,6 +46,6 @@ def ingest_workbooks(
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The rows of one sheet of every workbook; rejected files and reasons are written as CSV."""
-    scanned = materialize(scan_sheets(workbooks, sheet, key))
+    scanned = scan_sheets(workbooks, sheet, key)
     write_csv(rejected_workbooks(scanned), rejected_path)
     return sheet_table(scanned, columns)

@@ -17,9 +17,9 @@ from shelfpulse.operators.similarity_join import best_matches, likely_matches
 from shelfpulse.plans import dashboard, linking
 from shelfpulse.plans.mart import MART_SCHEMA, product_mart
 from shelfpulse.plans.posts import Keywords
-from shelfpulse.session import materialize, run_together
-from shelfpulse.sources.files import read_dataset
-from shelfpulse.sources.sinks import publish_csv, read_written_csv, write_csv
+from shelfpulse.session import materialize, materialize_observing, run_together
+from shelfpulse.sources.files import read_export
+from shelfpulse.sources.sinks import read_written_csv, write_csv
 from shelfpulse.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -64,24 +64,27 @@ def build_product_mart(
     ends the period that counts as recent. ``approximate`` trades a few weaker text matches for
     far fewer comparisons. ``time_formats`` are datetime patterns for post times that are not ISO.
     """
-    posts, offers, matches = run_together(
+    (posts, images), (offers, products), (matches, _) = run_together(
         spark,
-        partial(read_dataset, spark, posts_path, "mart_posts"),
-        partial(read_dataset, spark, catalog_path, "mart_catalog", ordered=True),
-        partial(read_dataset, spark, image_matches_path, "mart_matches"),
+        partial(read_export, spark, posts_path, "mart_posts", key="image_id"),
+        partial(read_export, spark, catalog_path, "mart_catalog", ordered=True, key="product_id"),
+        partial(read_export, spark, image_matches_path, "mart_matches"),
     )
     if time_formats:
         posts = posts.withColumn("posted_at", to_instant("posted_at", *time_formats))
     as_of = as_of or datetime.now(UTC)
     matcher = likely_matches if approximate else best_matches
-    mart = product_mart(posts, offers, matches, as_of, keywords, threshold, matcher)
+    mart = product_mart(
+        posts, offers, matches, as_of, keywords, threshold, matcher, images, products
+    )
     return write_mart(mart, output_path)
 
 
 def write_mart(mart: DataFrame, output_path: str) -> WrittenMart:
     """Write a mart as CSV in place of the earlier one, and report its size."""
-    products = publish_csv(mart, output_path)
-    written = WrittenMart(products, products.count())
+    products, observed = materialize_observing(mart, count=F.count("*"))
+    write_csv(products, output_path)
+    written = WrittenMart(products, observed["count"])
     log.info("Wrote %d products to %s", written.product_count, output_path)
     return written
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,21 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import NoSuccessfulLookupError
-from shelfpulse.operators.columns import (
-    OTHER_FIELDS,
-    free_names,
-    leading_names,
-    other_fields,
-    quoted,
-    require_columns,
-)
+from shelfpulse.operators.columns import collect_names, free_names, quoted, require_columns
 from shelfpulse.plans import registry, sheets
-from shelfpulse.session import materialize, run_together
-from shelfpulse.sources.sinks import publish_csv, write_csv
+from shelfpulse.session import materialize, materialize_observing, run_together
+from shelfpulse.sources.sinks import publish_csv, write_csv, write_sparse_csv
+from shelfpulse.sources.sparse_table import Single, SparseTable, Spread
 from shelfpulse.sources.workbooks import (
+    ORIGIN,
     rejected_workbooks,
     scan_sheets,
-    sheet_table,
+    sheet_columns,
     write_workbooks,
 )
 
@@ -33,12 +29,17 @@ SHEET_ORDER = ("file_id", "sheet_row")
 
 @dataclass(frozen=True)
 class Enrichment:
-    """The ``rows`` from ``registry.enrich``, their ``wide`` form as written, and ``outcomes``."""
+    """The ``rows`` from ``registry.enrich``, the ``table`` that was written, and ``outcomes``."""
 
     rows: DataFrame
-    wide: DataFrame
+    table: SparseTable
     outcomes: DataFrame
 
+    @property
+    def wide(self) -> DataFrame:
+        """The written table with a Spark column per label."""
+        return self.table.dense()
+
 
 def run_lookups(
     rows: DataFrame,
@@ -50,8 +51,10 @@ def run_lookups(
     """Assess every requested id. A bad page is an outcome, but no success at all is an error."""
     require_columns(rows, [key, *order], "The lookup list")
     require_columns(pages, PAGE_COLUMNS, "The table of saved pages")
-    lookups = materialize(registry.look_up(rows, pages, key, order, search_url))
-    if lookups.where("outcome = 'ok'").isEmpty():
+    lookups, observed = materialize_observing(
+        registry.look_up(rows, pages, key, order, search_url), ok=F.expr("count_if(outcome = 'ok')")
+    )
+    if not observed["ok"]:
         raise NoSuccessfulLookupError(f"No id in the column {key} has a usable page")
     return lookups
 
@@ -69,29 +72,47 @@ def enrich_table(
 
     ``fields`` has a row for every label of every company. In ``enriched`` each input row comes out
     once, followed by ``source_url`` and one column per label: the given ``labels``, or else all,
-    as first seen when the input is read in ``order``. Labels past the first thousand share the
-    JSON column ``other_fields``. A name that another column has gets a numeric suffix.
+    as first seen when the input is read in ``order``. A name that an earlier column has gets a
+    numeric suffix.
     """
+    own = [Single(name, F.col(quoted(name))) for name in rows.columns]
+    return _enrich(rows, own, pages, output_dir, key, order, labels, search_url)
+
+
+def _enrich(
+    rows: DataFrame,
+    own: list[Single | Spread],
+    pages: DataFrame,
+    output_dir: str,
+    key: str,
+    order: Sequence[str],
+    labels: Sequence[str] | None,
+    search_url: str,
+) -> Enrichment:
     lookups = run_lookups(rows, pages, key, order, search_url)
     outcomes = lookups.select("tax_id", "outcome")
     fields = registry.company_fields(lookups).select("tax_id", "position", "label", "value")
     first_seen = registry.label_usage(lookups).orderBy("first_seen").select("label")
-    enriched, (shown, overflows), *_ = run_together(
+
+    def write_enriched() -> SparseTable:
+        enriched, shown = run_together(
+            rows.sparkSession,
+            lambda: registry.enrich(rows, lookups, key, order),
+            lambda: collect_names(first_seen) if labels is None else list(dict.fromkeys(labels)),
+        )
+        added = [] if key == "tax_id" else [Single("tax_id", registry.confirmed_id())]
+        added.append(Single("source_url", F.col("_company.source_url")))
+        table = SparseTable(enriched, [*own, *added, Spread(shown, F.col("_company.fields"))])
+        write_sparse_csv(table, f"{output_dir}/enriched")
+        return table
+
+    table, *_ = run_together(
         rows.sparkSession,
-        lambda: registry.enrich(rows, lookups, key, order),
-        lambda: leading_names(first_seen) if labels is None else (labels, False),
+        write_enriched,
         lambda: write_csv(outcomes, f"{output_dir}/outcomes"),
         lambda: write_csv(fields, f"{output_dir}/fields"),
     )
-    added = [] if key == "tax_id" else [("tax_id", registry.confirmed_id())]
-    added.append(("source_url", F.col("_company.source_url")))
-    added += [(label, F.try_element_at("_company.fields", F.lit(label))) for label in shown]
-    added += [(OTHER_FIELDS, other_fields("_company.fields", shown))] if overflows else []
-    names = free_names([name for name, _ in added], [*rows.columns, "_company"])
-    facts = [value.alias(name) for name, (_, value) in zip(names, added)]
-    wide = enriched.select(*map(quoted, rows.columns), *facts)
-    write_csv(wide, f"{output_dir}/enriched")
-    return Enrichment(enriched, wide, outcomes)
+    return Enrichment(table.rows, table, outcomes)
 
 
 def enrich_workbooks(
@@ -106,11 +127,19 @@ def enrich_workbooks(
 ) -> Enrichment:
     """``enrich_table`` over one sheet of many workbooks, also writing ``rejected_workbooks``.
 
-    ``columns`` chooses the sheet columns to keep, the key among them; by default all are kept.
+    ``columns`` chooses the sheet columns to keep besides the key; by default all are kept.
     """
-    scanned = materialize(scan_sheets(workbooks, sheet, key))
-    rows = sheet_table(scanned, columns)
-    result = enrich_table(rows, pages, output_dir, key, SHEET_ORDER, labels, search_url)
+    scanned, cells = scan_sheets(workbooks, sheet, key), F.col("cells")
+    names = list(dict.fromkeys([*(sheet_columns(scanned) if columns is None else columns), key]))
+    (key_name,), at = free_names([key], [*ORIGIN, "cells"]), names.index(key)
+    rows = scanned.where("reason IS NULL").select(*ORIGIN, "cells", cells[key].alias(key_name))
+    own = [
+        *(Single(name, F.col(name)) for name in ORIGIN),
+        Spread(names[:at], cells),
+        Single(key, F.col(quoted(key_name))),
+        Spread(names[at + 1 :], cells),
+    ]
+    result = _enrich(rows, own, pages, output_dir, key_name, SHEET_ORDER, labels, search_url)
     write_csv(rejected_workbooks(scanned), f"{output_dir}/rejected_workbooks")
     return result
 
@@ -123,19 +152,22 @@ def return_workbooks(
     key: str = "tax_id",
     search_url: str = registry.SEARCH_URL,
 ) -> DataFrame:
-    """Give each list back as ``workbooks/<file_id>.xlsx``, with the registry's facts added.
+    """Give each list back as ``<run>/<file_id>.xlsx``, with the registry's facts added.
 
     The user's cells keep their place, type and number format. Returns the CSV table ``report``,
-    which says for every input what it was ``written_as`` or the ``reason`` why it was not. The job
-    removes no workbook, so only that report tells this run's files from those of earlier ones.
+    which says for every input what it was ``written_as`` or the ``reason`` why it was not. Each run
+    fills a new folder under ``workbooks``, and replaces the earlier output by replacing the report
+    once that folder is complete. No workbook is deleted.
     """
     require_columns(pages, PAGE_COLUMNS, "The table of saved pages")
-    scanned = materialize(scan_sheets(workbooks, sheet, key, typed=True))
+    scanned = scan_sheets(workbooks, sheet, key, typed=True)
     listed_id = F.when(F.col("sheet_row") > 1, F.col("cells")[key])
     rows = scanned.where("reason IS NULL").withColumn("tax_id", listed_id).drop("cells")
     lookups = registry.look_up(rows, pages, "tax_id", SHEET_ORDER, search_url)
     enriched = materialize(registry.enrich(rows, lookups, "tax_id", SHEET_ORDER))
-    written = write_workbooks(sheets.with_fact_cells(enriched), f"{output_dir}/workbooks")
+    run = f"run-{uuid.uuid4().hex}"
+    written = write_workbooks(sheets.with_fact_cells(enriched), f"{output_dir}/workbooks/{run}")
+    written = written.withColumn("written_as", F.concat(F.lit(f"{run}/"), "written_as"))
     report = (
         workbooks.select("file_id", "file_name")
         .join(written, "file_id", "left")

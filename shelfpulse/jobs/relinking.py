@@ -69,7 +69,8 @@ def apply_catalog_load(
         ),
     )
     links = rows.unionByName(linked.select(rows.columns)).where("product_id IS NOT NULL")
-    store.replace(MART, mart.assemble(mart.engagement(links, mart.recent_count(as_of)), current))
+    totals = mart.engagement(links, mart.recent_count(as_of))
+    store.replace(MART, mart.assemble(totals, catalog.product_facts(current)))
     store.commit(load)
     return store.read(POST_LINKS)
 

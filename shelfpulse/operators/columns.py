@@ -9,11 +9,10 @@ from itertools import chain, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.errors import MissingColumnsError
+from shelfpulse.errors import InputError, MissingColumnsError
 
-# This many names found in the data become columns. Any further ones share one column, as JSON.
-MAX_COLUMNS = 1_000
-OTHER_FIELDS = "other_fields"
+# Past this many, the names found in some data are values rather than columns, and the job stops.
+MAX_NAMES = 1_000_000
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -25,6 +24,11 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def literal(value: list, schema: str) -> Column:
+    """A large constant, sent to the JVM as one string and parsed once by the optimizer."""
+    return F.from_json(F.lit(json.dumps(value, separators=",:")), schema)
+
+
 def require_columns(rows: DataFrame, required: Iterable[str], dataset: str) -> DataFrame:
     """Return ``rows``, or fail with the dataset's name and its missing columns."""
     if missing := set(required).difference(rows.columns):
@@ -37,17 +41,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def leading_names(names: DataFrame) -> tuple[list[str], bool]:
-    """The values of a sorted one-column frame that become columns, and whether there are more."""
-    found = [name for (name,) in names.take(MAX_COLUMNS + 1)]
-    return found[:MAX_COLUMNS], len(found) > MAX_COLUMNS
-
-
-def other_fields(fields: str, shown: list[str]) -> Column:
-    """The entries of a map that have no column of their own, as a JSON object; null if none."""
-    listed = F.from_json(F.lit(json.dumps(shown)), "array<string>")
-    rest = F.map_filter(fields, lambda name, _: ~F.array_contains(listed, name))
-    return F.when(F.size(rest) > 0, F.to_json(rest))
+def collect_names(names: DataFrame) -> list[str]:
+    """All values of a sorted one-column frame, as the header of a table."""
+    found = names.limit(MAX_NAMES + 1).toArrow()[0].to_pylist()
+    if len(found) > MAX_NAMES:
+        raise InputError(f"The data names over {MAX_NAMES} columns; choose those to keep")
+    return found
 
 
 def free_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:

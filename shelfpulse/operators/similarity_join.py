@@ -1,12 +1,14 @@
 """Similarity joins: the best candidate for each text, or the links among similar texts.
 
 1. Both sides are reduced to their distinct texts, so a text that is repeated costs nothing more.
+   The pass that stores them also observes their lengths and their common tokens.
 2. If sharing a token earns a fixed score, an equi-join on tokens finds each text's first such
    candidate. That score becomes the bar which anything else has to reach.
 3. The approximate join scores only the pairs that an equi-join on rare tokens yields.
-4. The exact join has no such key: a score of 85 allows an edit in every third character. It routes
-   texts to the candidates of a suitable length, in tiles of bounded size. There an index of
-   bigrams rules out nearly all of them, but its cost grows with texts times candidates.
+4. The exact join finds short candidates for the plain ratio by an equi-join on the signatures of
+   their segments. Other scorers and longer texts have no such key, and are routed to the candidates
+   of a suitable length, in tiles of bounded size. There an index of bigrams rules out nearly all of
+   them, but its cost grows with texts times candidates.
 5. A grouping picks each text's overall winner.
 """
 
@@ -15,32 +17,55 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import partial
 from math import inf
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import InputError
-from shelfpulse.functions.similarity import Scorer, similarity
+from shelfpulse.functions.similarity import RATIO, Scorer, similarity
 from shelfpulse.operators import tiles
 from shelfpulse.operators.aggregates import first_per_key
 from shelfpulse.operators.columns import compute_once
 from shelfpulse.operators.joins import lookup_join, salted_join
+from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.operators.ranking import top_rows
+from shelfpulse.operators.segments import segment_pairs
 from shelfpulse.operators.shard_index import ShardIndex
-from shelfpulse.session import materialize, run_together, shuffle_partitions
+from shelfpulse.session import materialize, materialize_observing, run_together, shuffle_partitions
 
 # The approximate join files each candidate under this many of its rarest tokens.
 ANCHOR_TOKENS = 2
+# A candidate of this length has so many segments that most texts would match one of them.
+LONG_TEXT = 32
 
 _FOUND = "text string, row_id bigint, score double"
 
-Matcher = Callable[[DataFrame, DataFrame, Scorer, float], DataFrame]
+
+class DistinctTexts(NamedTuple):
+    """Stored ``rows`` with each non-empty ``text`` once, and what was observed about them."""
+
+    rows: DataFrame
+    sizes: tiles.Sizes
+    tokens: KeySketch
+
+
+Candidates = DataFrame | DistinctTexts
+Matcher = Callable[[DataFrame, Candidates, Scorer, float], DataFrame]
+
+
+def store_candidates(candidates: Candidates) -> DistinctTexts:
+    """Prepare one side of a join, so that it can be reused or made while the other is computed."""
+    if isinstance(candidates, DistinctTexts):
+        return candidates
+    return _store(first_per_key(candidates, ["text"], "row_id"))
 
 
 def best_matches(
-    texts: DataFrame, candidates: DataFrame, scorer: Scorer, threshold: float
+    texts: DataFrame, candidates: Candidates, scorer: Scorer, threshold: float
 ) -> DataFrame:
     """The exact best candidate of each distinct text that scores at least ``threshold``.
 
@@ -48,20 +73,22 @@ def best_matches(
     a tie, and any columns to return. The result has ``text``, ``score`` and those columns.
     """
     texts, catalog = _distinct_sides(texts, candidates)
-    queries = _with_bars(texts, catalog, scorer, threshold)
-    found = tiles.search_tiles(
-        _keyed_by_length(queries),
-        _keyed_by_length(catalog.select("text", "row_id")),
-        partial(_length_blocks, reach=scorer.reach(threshold)),
-        partial(_search_best, scorer=scorer),
-        _FOUND,
-    )
-    return _winners(queries.dropna().union(found), catalog)
+    queries, reach = _with_bars(texts, catalog, scorer, threshold), scorer.reach(threshold)
+    short, long = _by_length(catalog, LONG_TEXT if scorer == RATIO else 1)
+    search = partial(_search_best, scorer=scorer)
+    found = _in_tiles(texts._replace(rows=queries), long, reach, search, _FOUND)
+    if short.sizes:
+        longest = max(size.longest for size in short.sizes.values())
+        characters = sum(size.texts * size.longest for size in short.sizes.values())
+        near = texts.rows.where(F.length("text") <= longest * reach)
+        pairs = segment_pairs(near, short.rows, threshold, characters)
+        found = found.union(_scored(pairs.withColumn("score", F.lit(float(threshold))), scorer))
+    return _winners(found, catalog)
 
 
 def likely_matches(
     texts: DataFrame,
-    candidates: DataFrame,
+    candidates: Candidates,
     scorer: Scorer,
     threshold: float,
     anchor_tokens: int = ANCHOR_TOKENS,
@@ -72,17 +99,13 @@ def likely_matches(
     ``anchor_tokens`` rarest tokens.
     """
     texts, catalog = _distinct_sides(texts, candidates)
-    queries = _with_bars(texts, catalog, scorer, threshold)
-    offered = catalog.selectExpr("text AS candidate", "row_id")
+    queries = materialize(_with_bars(texts, catalog, scorer, threshold))
+    offered = catalog.rows.selectExpr("text AS candidate", "row_id")
     # A candidate that set the bar through any shared token may score higher still.
-    pairs = anchored_pairs(queries.drop("row_id"), catalog, anchor_tokens).unionByName(
+    pairs = anchored_pairs(queries.drop("row_id"), catalog.rows, anchor_tokens).unionByName(
         lookup_join(queries.dropna(), offered, "row_id", "inner")
     )
-    # Scoring costs far more than the bytes suggest, so small shuffles must not be merged.
-    pairs = pairs.repartition(shuffle_partitions(texts.sparkSession), "text", "row_id").distinct()
-    score = similarity("text", "candidate", scorer, at_least=F.col("score"))
-    scored = compute_once(pairs, "exact", score).where("exact >= score")
-    return _winners(scored.selectExpr("text", "row_id", "exact AS score"), catalog)
+    return _winners(_scored(pairs, scorer), catalog)
 
 
 def anchored_pairs(queries: DataFrame, catalog: DataFrame, anchor_tokens: int) -> DataFrame:
@@ -98,7 +121,7 @@ def anchored_pairs(queries: DataFrame, catalog: DataFrame, anchor_tokens: int) -
 def with_best_match(
     rows: DataFrame,
     text: str,
-    candidates: DataFrame,
+    candidates: Candidates,
     scorer: Scorer,
     threshold: float,
     matcher: Matcher = best_matches,
@@ -111,47 +134,80 @@ def with_best_match(
 def similarity_links(texts: DataFrame, scorer: Scorer, threshold: float) -> DataFrame:
     """Links ``(a, b)`` that connect exactly the texts joined by chains of similar pairs.
 
-    ``texts`` has one column of distinct values and is read several times. A tile returns one
-    link per text at most, so a dense cluster never yields all of its pairs.
+    ``texts`` has one column of distinct values. A tile returns one link per text at most, so a
+    dense cluster never yields all of its pairs.
     """
     if scorer.floor:
         raise ValueError("Links need a scorer without a fixed score for shared tokens")
-    keyed = _keyed_by_length(texts.toDF("text").where("text != ''"))
-    return tiles.search_tiles(
-        keyed,
-        keyed,
-        partial(_length_blocks, reach=scorer.reach(threshold)),
-        partial(_search_links, scorer=scorer, threshold=threshold),
-        "a string, b string",
+    stored = _store(texts.toDF("text"))
+    search = partial(_search_links, scorer=scorer, threshold=threshold)
+    return _in_tiles(stored, stored, scorer.reach(threshold), search, "a string, b string")
+
+
+def _distinct_sides(texts: DataFrame, candidates: Candidates) -> list[DistinctTexts]:
+    sides = partial(_store, texts.toDF("text").distinct()), partial(store_candidates, candidates)
+    return run_together(texts.sparkSession, *sides)
+
+
+def _store(distinct: DataFrame) -> DistinctTexts:
+    # A metric sees each row once, so one token drawn from each text stands for all of them.
+    drawn = F.expr("split_part(text, ' ', 1 + pmod(hash(text), size(split(text, ' '))))")
+    stored, observed = materialize_observing(
+        distinct, sizes=tiles.size_metric(), tokens=KeySketch.metric(drawn)
     )
+    sizes, tokens = tiles.sizes_from(observed["sizes"]), KeySketch.from_metric(observed["tokens"])
+    return DistinctTexts(stored.where("text != ''"), sizes, tokens)
 
 
-def _distinct_sides(texts: DataFrame, candidates: DataFrame) -> list[DataFrame]:
-    """Both sides in shared storage, with each non-empty text once."""
-    sides = texts.toDF("text").distinct(), first_per_key(candidates, ["text"], "row_id")
-    stored = run_together(texts.sparkSession, *(partial(materialize, side) for side in sides))
-    return [side.where("text != ''") for side in stored]
+def _by_length(texts: DistinctTexts, limit: int) -> tuple[DistinctTexts, DistinctTexts]:
+    """The texts under ``limit``, which is a power of two, and the others."""
+    short = {key: size for key, size in texts.sizes.items() if size.shortest < limit}
+    long = {key: size for key, size in texts.sizes.items() if key not in short}
+    return (
+        texts._replace(rows=texts.rows.where(f"length(text) < {limit}"), sizes=short),
+        texts._replace(rows=texts.rows.where(f"length(text) >= {limit}"), sizes=long),
+    )
+
+
+def _scored(pairs: DataFrame, scorer: Scorer) -> DataFrame:
+    """The pairs of ``text`` and ``candidate`` that reach their ``score``, with the exact one."""
+    # Scoring costs far more than the bytes suggest, so small shuffles must not be merged.
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "text", "row_id").distinct()
+    score = similarity("text", "candidate", scorer, at_least=F.col("score"))
+    scored = compute_once(pairs, "exact", score).where("exact >= score")
+    return scored.selectExpr("text", "row_id", "exact AS score")
+
+
+def _in_tiles(
+    queries: DistinctTexts, catalog: DistinctTexts, reach: float, search: tiles.Search, schema: str
+) -> DataFrame:
+    blocks = _length_blocks(queries.sizes, catalog.sizes, reach)
+    return tiles.search_tiles(
+        queries.rows, catalog.rows, queries.sizes, catalog.sizes, blocks, search, schema
+    )
 
 
 def _tokens() -> Column:
     return F.expr("explode(array_remove(array_distinct(split(text, ' ')), '')) AS token")
 
 
-def _with_bars(texts: DataFrame, catalog: DataFrame, scorer: Scorer, threshold: float) -> DataFrame:
+def _with_bars(
+    texts: DistinctTexts, catalog: DistinctTexts, scorer: Scorer, threshold: float
+) -> DataFrame:
     """The texts with the ``score`` to reach and the ``row_id``, if any, that has it."""
     if not 0 < threshold <= 100:
         raise InputError(f"A similarity threshold lies above 0 and up to 100, not at {threshold}")
     floor = scorer.floor
     if floor is None or floor.top < threshold:
-        return texts.selectExpr("text", "bigint(NULL) AS row_id", f"double({threshold}) AS score")
-    holders = _first_holders(catalog, floor.stretch)
+        return texts.rows.selectExpr("*", "bigint(NULL) AS row_id", f"double({threshold}) AS score")
+    holders = _first_holders(catalog.rows, floor.stretch)
     stretch = F.expr("greatest(own_size, size) / least(own_size, size)")
     # A text too long for any candidate cannot match, so its many tokens need not be joined.
-    longest = catalog.agg(F.max(F.length("text"))).scalar()
-    queries = texts.where(F.length("text") / scorer.reach(threshold) <= longest)
+    longest = max((size.longest for size in catalog.sizes.values()), default=0)
+    queries = texts.rows.where(F.length("text") / scorer.reach(threshold) <= longest)
     tokens = queries.withColumn("own_size", F.length("text")).select("*", _tokens())
-    return materialize(
-        salted_join(tokens, holders, ["token"], ["text"], "inner", among=texts.select(_tokens()))
+    return (
+        salted_join(tokens, holders, ["token"], ["text"], "inner", among=texts.tokens)
         .where(stretch.between(*floor.stretch))
         .unionByName(queries, allowMissingColumns=True)
         .groupBy("text")
@@ -177,14 +233,9 @@ def _first_holders(catalog: DataFrame, stretch: tuple[float, float]) -> DataFram
     return needed.where("needed").drop("needed")
 
 
-def _winners(scored: DataFrame, catalog: DataFrame) -> DataFrame:
+def _winners(scored: DataFrame, catalog: DistinctTexts) -> DataFrame:
     best = first_per_key(scored, ["text"], "-score", "row_id")
-    return lookup_join(best, catalog.drop("text"), "row_id").drop("row_id")
-
-
-def _keyed_by_length(rows: DataFrame) -> DataFrame:
-    """Four keys per doubling of the length, so there are never more than 128."""
-    return rows.selectExpr("*", "floor(4 * log2(length(text))) AS key")
+    return lookup_join(best, catalog.rows.drop("text"), "row_id").drop("row_id")
 
 
 def _length_blocks(
@@ -225,6 +276,9 @@ def _search_best(shard: pa.Table, batches: Iterator[pa.RecordBatch], scorer: Sco
         winners, scores = index.best(batch["text"].to_pylist(), batch["score"].to_numpy())
         found = {"text": batch["text"], "row_id": row_ids[winners], "score": scores}
         yield pa.record_batch(found).filter(winners >= 0)
+        # The candidate that set a text's bar competes too, from the shard that holds it.
+        barred = batch.filter(pc.is_in(batch["row_id"], pa.array(row_ids)))
+        yield pa.record_batch({name: barred[name] for name in found})
 
 
 def _search_links(

@@ -11,9 +11,10 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # A shard's weight is its characters, with short texts counted as this long.
@@ -22,7 +23,20 @@ MIN_TEXT_WEIGHT = 40
 # Queries times shard weight that one task should take on, which is about a minute's work.
 TILE_WORK = 2 * 10**11
 
-Sizes = dict[int, Row]
+# Texts are classed by length, with four keys per doubling, so there are never more than 128.
+_KEY = "floor(4 * log2(length(text)))"
+
+
+class Size(NamedTuple):
+    """The number of ``texts`` with one key, and limits of their total weight and their lengths."""
+
+    texts: int
+    weight: int
+    shortest: int
+    longest: int
+
+
+Sizes = dict[int, Size]
 Search = Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -34,24 +48,38 @@ class Block:
     query_keys: list[int]
 
 
+def size_metric() -> Column:
+    """An aggregate over ``text`` for ``sizes_from``; exact, as it has a counter for every key."""
+    return F.expr(f"approx_top_k({_KEY}, 256)")
+
+
+def sizes_from(metric: list[Row] | None) -> Sizes:
+    sizes = {}
+    for key, texts in metric or ():
+        if key is not None:
+            shortest, longest = int(2 ** (key / 4)), ceil(2 ** ((key + 1) / 4))
+            sizes[key] = Size(texts, texts * max(longest, MIN_TEXT_WEIGHT), shortest, longest)
+    return sizes
+
+
 def search_tiles(
     queries: DataFrame,
     candidates: DataFrame,
-    form_blocks: Callable[[Sizes, Sizes], list[Block]],
+    query_sizes: Sizes,
+    candidate_sizes: Sizes,
+    blocks: list[Block],
     search: Search,
     schema: str,
 ) -> DataFrame:
     """Run ``search(shard, batches of queries)`` on every tile and return all it yields.
 
-    Both sides have a ``text`` and an integer ``key`` from a bounded range, and are read twice.
-    ``form_blocks`` gets the sizes per key of the queries and of the candidates.
+    Both sides have a non-empty ``text``, whose lengths the sizes describe, and are read once.
     """
     spark = queries.sparkSession
     rows = queries.withColumn("is_query", F.lit(True)).unionByName(
         candidates.withColumn("is_query", F.lit(False)), allowMissingColumns=True
     )
-    query_sizes, candidate_sizes = _measure(rows)
-    blocks = [block for block in form_blocks(query_sizes, candidate_sizes) if block.query_keys]
+    blocks = [block for block in blocks if block.query_keys]
     if not blocks:
         return spark.createDataFrame([], schema).limit(0)
     cores = spark.sparkContext.defaultParallelism
@@ -74,26 +102,15 @@ def search_tiles(
            sequence(first + pmod(salt, shards), first + shards * slices - 1, shards))
     """
     return (
-        rows.withColumn("salt", F.xxhash64("text"))
+        rows.selectExpr("*", f"{_KEY} AS key", "xxhash64(text) AS salt")
         .join(F.broadcast(spark.createDataFrame(routes)), ["is_query", "key"])
-        .selectExpr(*rows.drop("key").columns, f"explode({tiles}) AS tile")
+        .selectExpr(*rows.columns, f"explode({tiles}) AS tile")
         .repartitionById(tile_count, F.col("tile").cast("int"))
         .sortWithinPartitions("is_query", F.length("text"))
         .mapInArrow(run, schema)
     )
 
 
-def _measure(rows: DataFrame) -> tuple[Sizes, Sizes]:
-    sizes = rows.groupBy("is_query", "key").agg(
-        F.expr("count(*) AS texts"),
-        F.expr(f"sum(greatest(length(text), {MIN_TEXT_WEIGHT})) AS weight"),
-        F.expr("min(length(text)) AS shortest"),
-        F.expr("max(length(text)) AS longest"),
-    ).collect()
-    queries = {size.key: size for size in sizes if size.is_query}
-    return queries, {size.key: size for size in sizes if not size.is_query}
-
-
 def _lay_out(
     blocks: list[Block], query_sizes: Sizes, candidate_sizes: Sizes, cores: int
 ) -> tuple[pa.Table, int]:

@@ -65,7 +65,7 @@ def match_integrity(
 def link_funnel(posts: DataFrame, offers: DataFrame, matches: DataFrame) -> DataFrame:
     """Per platform, how many post rows are on topic and how they get their product."""
     flagged = linking.with_image_flag(
-        with_text_blob(posts).withColumn("topic", is_on_topic()), matches
+        with_text_blob(posts).withColumn("topic", is_on_topic()), matches, among=posts
     )
     open_text = F.expr("if(topic AND NOT shows_product, text_blob, NULL) AS text_blob")
     counted = materialize(flagged.groupBy("platform", "topic", "shows_product", open_text).count())
@@ -91,7 +91,7 @@ def threshold_sweep(
     topic = materialize(on_topic(posts).select("image_id", "text_blob"))
     matched = linking.with_text_match(topic, offers, min(thresholds))
     counted = linking.with_image_flag(
-        matched.groupBy("image_id", "product_id", "score").count(), matches
+        matched.groupBy("image_id", "product_id", "score").count(), matches, among=topic
     )
     pictured = linking.image_products(matches).withColumn("agrees", F.lit(True))
     rows = [
@@ -120,7 +120,7 @@ def keyword_candidates(posts: DataFrame, matches: DataFrame) -> DataFrame:
         F.expr("if(topic, NULL, image_id) AS image_id"),
     )
     return (
-        linking.with_image_flag(uses.groupBy(uses.columns).count(), matches)
+        linking.with_image_flag(uses.groupBy(uses.columns).count(), matches, among=posts)
         .groupBy("tag")
         .agg(
             F.expr("sum(count) AS post_rows"),

@@ -9,6 +9,7 @@ from shelfpulse.functions.coerce import to_number
 from shelfpulse.functions.text import concat_fields, normalize_text
 from shelfpulse.operators.aggregates import first_per_key, last_per_key, summarize
 from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.operators.ranking import with_position
 
 DESCRIPTION = ("product_name", "brand", "model", "category")
@@ -57,8 +58,11 @@ def first_offers(offers: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(narrow, ["product_id"], "row_id").drop("row_id")
 
 
-def product_facts(offers: DataFrame) -> DataFrame:
-    """Description, prices pooled over currencies, currency and three links, in one shuffle."""
+def product_facts(offers: DataFrame, products: KeySketch | None = None) -> DataFrame:
+    """Description, prices pooled over currencies, currency and three links, in one shuffle.
+
+    A sketch of ``product_id``, as ``products``, can spare the search for oversized products.
+    """
     facts = summarize(
         identified(offers).withColumn("price", to_number("price")),
         ["product_id"],
@@ -66,9 +70,10 @@ def product_facts(offers: DataFrame) -> DataFrame:
         F.expr("min(price) AS min_price"),
         F.expr("max(price) AS max_price"),
         F.expr("avg(price) AS avg_price"),
-        _first_present("currency").alias("currency"),
+        first_present("currency").alias("currency"),
         median_of="price",
         smallest_of="url",
+        sketch=products,
     )
     return facts.selectExpr(
         "product_id", *DESCRIPTION, "min_price", "max_price", "median AS median_price",
@@ -76,7 +81,7 @@ def product_facts(offers: DataFrame) -> DataFrame:
     )
 
 
-def price_summary(offers: DataFrame) -> DataFrame:
+def price_summary(offers: DataFrame, products: KeySketch | None = None) -> DataFrame:
     """Per product, its price range and median, mean rating and first link."""
     summary = summarize(
         identified(offers).withColumn("price", to_number("price")),
@@ -84,8 +89,9 @@ def price_summary(offers: DataFrame) -> DataFrame:
         F.expr("min(price) AS price_min"),
         F.expr("max(price) AS price_max"),
         F.avg(to_number("rating")).alias("avg_rating"),
-        _first_present("url").alias("example_url"),
+        first_present("url").alias("example_url"),
         median_of="price",
+        sketch=products,
     )
     return summary.selectExpr(
         "product_id", "price_min", "median AS price_median", "price_max", "avg_rating",
@@ -166,5 +172,6 @@ def conflicts(
     )
 
 
-def _first_present(column: str) -> Column:
+def first_present(column: str) -> Column:
+    """An aggregate for the first value that is not null."""
     return F.expr(f"min_by({column}, row_id) FILTER (WHERE {column} IS NOT NULL)")

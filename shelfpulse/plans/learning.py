@@ -114,7 +114,7 @@ def expected_likes(posts: DataFrame, cutoff: datetime) -> DataFrame:
 def _with_pictured_product(posts: DataFrame, matches: DataFrame, products: DataFrame) -> DataFrame:
     """Each post's words, with the row of ``products`` that its image most likely shows."""
     pictured = lookup_join(linking.best_image_products(matches), products, "product_id", "inner")
-    return lookup_join(posts, pictured, "image_id").select(
+    return linking.join_by_image(posts, pictured).select(
         "row_id", _words("caption", "hashtags"), *products.columns
     )
 

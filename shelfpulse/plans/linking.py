@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,17 @@ from shelfpulse.functions.similarity import RATIO, TOKEN_SET, WEIGHTED, similari
 from shelfpulse.functions.text import token_set
 from shelfpulse.operators.aggregates import first_per_key
 from shelfpulse.operators.joins import lookup_join, salted_join
-from shelfpulse.operators.similarity_join import Matcher, best_matches, with_best_match
+from shelfpulse.operators.key_sketch import KeySketch
+from shelfpulse.operators.similarity_join import (
+    Candidates,
+    Matcher,
+    best_matches,
+    store_candidates,
+    with_best_match,
+)
 from shelfpulse.plans import catalog
 from shelfpulse.plans.posts import with_text_blob
-from shelfpulse.session import materialize
+from shelfpulse.session import materialize, run_together
 
 # The lowest similarity at which each kind of match is accepted.
 PRODUCT_THRESHOLD = 70
@@ -23,22 +32,34 @@ VALUE_THRESHOLD = 75
 BRAND_THRESHOLD = 80
 MODEL_THRESHOLD = 75
 
+Among = DataFrame | KeySketch | None
+
+
+def join_by_image(
+    posts: DataFrame, by_image: DataFrame, how: str = "left", among: Among = None
+) -> DataFrame:
+    """Join on ``image_id``, dealing the posts of a viral image out over many tasks.
+
+    Pass a sketch of the images as ``among`` if there is one. Otherwise, if ``posts`` were filtered
+    by their text, pass the whole table, so that finding viral images reads just one column.
+    """
+    ids = [name for name in ("row_id", "post_id") if name in posts.columns] or ["*"]
+    return salted_join(posts, by_image, ["image_id"], ids, how, among)
+
 
 def with_image_matches(
-    posts: DataFrame, matches: DataFrame | None, among: DataFrame | None = None
+    posts: DataFrame, matches: DataFrame | None, among: Among = None
 ) -> DataFrame:
     """One row per post and match of its image, or the post alone with a null ``product_id``.
 
     A column that both sides have keeps the post's value, and the match's gets ``_img`` added.
-    The posts of a viral image are dealt out over many tasks. If ``posts`` were filtered by their
-    text, pass the whole table as ``among``, so that finding such images reads just one column.
+    For ``among``, see ``join_by_image``.
     """
     posts = posts.drop("product_id")
     if matches is None:
         return posts.withColumn("product_id", F.lit(None).cast("string"))
     clashes = {name: f"{name}_img" for name in posts.columns if name != "image_id"}
-    ids = [name for name in ("row_id", "post_id") if name in posts.columns] or ["*"]
-    return salted_join(posts, matches.withColumnsRenamed(clashes), ["image_id"], ids, among=among)
+    return join_by_image(posts, matches.withColumnsRenamed(clashes), among=among)
 
 
 def image_products(matches: DataFrame) -> DataFrame:
@@ -46,10 +67,10 @@ def image_products(matches: DataFrame) -> DataFrame:
     return matches.select("image_id", "product_id").dropna().distinct()
 
 
-def with_image_flag(posts: DataFrame, matches: DataFrame) -> DataFrame:
+def with_image_flag(posts: DataFrame, matches: DataFrame, among: Among = None) -> DataFrame:
     """Add ``shows_product``, whether the post's image has any product, without fan-out."""
     images = matches.where("product_id IS NOT NULL").selectExpr("image_id", "true AS shows_product")
-    return lookup_join(posts, images.distinct(), "image_id").fillna({"shows_product": False})
+    return join_by_image(posts, images.distinct(), among=among).fillna({"shows_product": False})
 
 
 def best_image_products(matches: DataFrame) -> DataFrame:
@@ -73,9 +94,17 @@ def with_text_match(
 
     Below the threshold they are null and 0. ``posts`` is read twice, so materialize it first.
     """
-    candidates = catalog.identified(offers).select(
-        catalog.search_blob().alias("text"), "row_id", "product_id"
-    )
+    return _with_product(posts, _product_texts(offers), threshold, matcher)
+
+
+def _product_texts(offers: DataFrame) -> DataFrame:
+    text = catalog.search_blob().alias("text")
+    return catalog.identified(offers).select(text, "row_id", "product_id")
+
+
+def _with_product(
+    posts: DataFrame, candidates: Candidates, threshold: float, matcher: Matcher
+) -> DataFrame:
     matched = with_best_match(posts, "text_blob", candidates, WEIGHTED, threshold, matcher)
     return matched.withColumn("score", F.col("score").cast("int"))
 
@@ -86,30 +115,36 @@ def link_posts(
     matches: DataFrame | None,
     threshold: float = PRODUCT_THRESHOLD,
     matcher: Matcher = best_matches,
-    among: DataFrame | None = None,
+    among: Among = None,
 ) -> DataFrame:
     """Link by image, then by text where the image gives no product.
 
     ``text_match_score`` is null for an image link and 0 for a row that stays unlinked. All
     columns of ``posts`` are carried along, so pass only those that are needed. For ``among``, see
-    ``with_image_matches``.
+    ``join_by_image``.
     """
     joined = with_image_matches(posts, matches, among).drop("score", "image_id")
     open_text = F.expr("if(product_id IS NULL, text_blob, NULL)")
-    joined = materialize(joined.withColumn("text_blob", open_text))
+    joined, candidates = run_together(
+        posts.sparkSession,
+        partial(materialize, joined.withColumn("text_blob", open_text)),
+        lambda: store_candidates(_product_texts(offers)),
+    )
     unlinked = joined.where("product_id IS NULL").drop("product_id")
-    by_text = with_text_match(unlinked, offers, threshold, matcher)
+    by_text = _with_product(unlinked, candidates, threshold, matcher)
     links = joined.where("product_id IS NOT NULL").unionByName(by_text, allowMissingColumns=True)
     return links.drop("text_blob").withColumnRenamed("score", "text_match_score")
 
 
-def image_link_scores(posts: DataFrame, offers: DataFrame, matches: DataFrame) -> DataFrame:
+def image_link_scores(
+    posts: DataFrame, offers: DataFrame, matches: DataFrame, among: Among = None
+) -> DataFrame:
     """How well each post's text agrees with each catalog product that its image is linked to."""
     described = catalog.first_offers(offers, *catalog.DESCRIPTION)
     described = described.select("product_id", catalog.search_blob().alias("search_blob"))
     pictured = lookup_join(image_products(matches), described, "product_id", "inner")
     # Scoring costs far more than a shuffle, so a viral image's posts are dealt out evenly first.
-    pairs = lookup_join(posts, pictured, "image_id", "inner").repartition("row_id", "product_id")
+    pairs = join_by_image(posts, pictured, "inner", among).repartition("row_id", "product_id")
     return pairs.select(
         "row_id", "product_id", similarity("text_blob", "search_blob").alias("text_score")
     )

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import as_utc
+from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.operators.similarity_join import Matcher, best_matches
 from shelfpulse.plans import catalog, linking
 from shelfpulse.plans.posts import Keywords, on_topic, typed
+from shelfpulse.session import materialize, run_together
 
 RECENT_PERIOD = timedelta(days=90)
 
@@ -34,18 +36,31 @@ def product_mart(
     keywords: Keywords = None,
     threshold: float = linking.PRODUCT_THRESHOLD,
     matcher: Matcher = best_matches,
+    images: KeySketch | None = None,
+    products: KeySketch | None = None,
 ) -> DataFrame:
-    """The mart over the on-topic posts, linked by image match or else by text."""
-    links = product_links(posts, offers, matches, keywords, threshold, matcher)
-    return assemble(engagement(links, recent_count(as_of)), offers)
+    """The mart over the on-topic posts, linked by image match or else by text.
+
+    Sketches of the posts' ``images`` and the offers' ``products`` spare the search for hot keys.
+    """
+    links, facts = run_together(
+        posts.sparkSession,
+        lambda: product_links(posts, offers, matches, keywords, threshold, matcher, images),
+        lambda: materialize(catalog.product_facts(offers, products)),
+    )
+    return assemble(engagement(links, recent_count(as_of)), facts)
 
 
 def image_only_mart(
     posts: DataFrame, offers: DataFrame, matches: DataFrame, as_of: datetime
 ) -> DataFrame:
     """The strict mart, which trusts image matches and links nothing by text."""
-    links = image_links(typed(on_topic(posts)), counted_matches(matches), among=posts)
-    return assemble(engagement(links, recent_count(as_of)), offers)
+    links, facts = run_together(
+        posts.sparkSession,
+        lambda: image_links(typed(on_topic(posts)), counted_matches(matches), among=posts),
+        lambda: catalog.product_facts(offers),
+    )
+    return assemble(engagement(links, recent_count(as_of)), facts)
 
 
 def counted_matches(matches: DataFrame) -> DataFrame:
@@ -67,11 +82,12 @@ def product_links(
     keywords: Keywords = None,
     threshold: float = linking.PRODUCT_THRESHOLD,
     matcher: Matcher = best_matches,
+    images: KeySketch | None = None,
 ) -> DataFrame:
     """The links of raw on-topic posts to products, by image match or else by text."""
     narrow = typed(on_topic(posts, keywords)).select("image_id", "text_blob", *POST_FACTS)
     counted = None if matches is None else counted_matches(matches)
-    links = linking.link_posts(narrow, offers, counted, threshold, matcher, among=posts)
+    links = linking.link_posts(narrow, offers, counted, threshold, matcher, among=images or posts)
     copies = "1L AS copies" if matches is None else "coalesce(copies, 1) AS copies"
     return links.where("product_id IS NOT NULL").selectExpr("product_id", *POST_FACTS, copies)
 
@@ -97,8 +113,8 @@ def engagement(links: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def assemble(totals: DataFrame, offers: DataFrame, *kept: str) -> DataFrame:
-    """Add means and catalog facts to the totals; an id unknown to the catalog gets nulls."""
+def assemble(totals: DataFrame, facts: DataFrame, *kept: str) -> DataFrame:
+    """Add means and ``catalog.product_facts`` to the totals; an unknown id gets nulls."""
     figures = totals.selectExpr(
         "product_id",
         "num_posts",
@@ -109,4 +125,4 @@ def assemble(totals: DataFrame, offers: DataFrame, *kept: str) -> DataFrame:
         "recent_post_count",
         *kept,
     )
-    return figures.join(catalog.product_facts(offers), "product_id", "left")
+    return figures.join(facts, "product_id", "left")

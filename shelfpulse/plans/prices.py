@@ -34,11 +34,21 @@ def sightings(offers: DataFrame) -> DataFrame:
 
 def price_periods(offers: DataFrame) -> DataFrame:
     """Each url's runs of unchanged price and currency, each compared with the one before."""
+    return periods_of(sightings_by_period(offers))
+
+
+def sightings_by_period(offers: DataFrame) -> DataFrame:
+    """The ``sightings``, each with the ``period_no`` of its url's run of one price and currency."""
     differs = "int(NOT (price <=> next.price AND currency <=> next.currency)) AS closes"
     marked = materialize(sightings(offers).selectExpr("*", differs))
     counted = with_running_total(marked, F.col("closes"), ["position"], ["url"], "closed")
+    return counted.selectExpr("* EXCEPT (closed, closes)", "closed - closes + 1 AS period_no")
+
+
+def periods_of(seen: DataFrame) -> DataFrame:
+    """``price_periods`` from ``sightings_by_period``."""
     periods = materialize(
-        counted.groupBy("url", F.expr("closed - closes + 1 AS period_no"), "price", "currency").agg(
+        seen.groupBy("url", "period_no", "price", "currency").agg(
             F.expr("min(exported_at) AS valid_from"),
             F.expr("max_by(next.exported_at, position) AS valid_to"),
             F.expr("max(exported_at) AS last_seen_at"),
@@ -57,7 +67,9 @@ def price_periods(offers: DataFrame) -> DataFrame:
     )
 
 
-def prices_when_posted(posts: DataFrame, offers: DataFrame, matches: DataFrame) -> DataFrame:
+def prices_when_posted(
+    posts: DataFrame, offers: DataFrame, matches: DataFrame, among: linking.Among = None
+) -> DataFrame:
     """For typed posts and each product of their image, the offers that stood at ``posted_at``.
 
     An offer stands from its sighting until the url's next one, and counts only in the product's
@@ -68,7 +80,7 @@ def prices_when_posted(posts: DataFrame, offers: DataFrame, matches: DataFrame)
     currencies = materialize(first_per_key(named, ["product_id"], "row_id").drop("row_id"))
     pictured = lookup_join(linking.image_products(matches), currencies, "product_id")
     links = materialize(
-        lookup_join(posts, pictured, "image_id", "inner")
+        linking.join_by_image(posts, pictured, "inner", among)
         .select("row_id", "product_id", "posted_at", "likes", "currency")
     )
     spans = materialize(

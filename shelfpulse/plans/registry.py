@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.markup import parse_page
 from shelfpulse.functions.text import has_text, trim_text
+from shelfpulse.operators.bloom import probably_among
 from shelfpulse.operators.columns import compute_once, quoted
-from shelfpulse.operators.joins import broadcast_if_small, salted_join
+from shelfpulse.operators.joins import salted_join
 from shelfpulse.operators.ranking import with_position
-from shelfpulse.session import materialize
+from shelfpulse.session import materialize, materialize_observing
 from shelfpulse.vocabulary import COMPANY_LABELS
 
 # A lookup's address is this prefix followed by the tax id.
@@ -46,15 +47,17 @@ def requested_ids(
 def with_first_page(ids: DataFrame, pages: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
     """Pair each id with the first page saved for its address, whatever that page's status.
 
-    Pages are chosen by address and row id alone, and only the chosen ones are then read in full.
+    Pages are chosen by address and row id alone. A Bloom filter of the chosen ones then stops
+    nearly all others at the scan, so that their HTML is not shuffled.
     """
     firsts = pages.groupBy("request_url").agg(F.min("row_id").alias("page_row_id"))
     addressed = ids.withColumn("request_url", F.concat(F.lit(search_url), "tax_id"))
-    paired = materialize(addressed.join(firsts, "request_url", "left"))
+    paired, observed = materialize_observing(
+        addressed.join(firsts, "request_url", "left"), wanted=F.count("page_row_id")
+    )
     saved = pages.selectExpr("row_id AS page_row_id", "status", "final_url", "html")
-    wanted = broadcast_if_small(paired.select("page_row_id"))
     # Pages compress so well that they can pass for a small table, but must never be broadcast.
-    chosen = saved.join(wanted, "page_row_id", "left_semi").hint("merge")
+    chosen = probably_among(saved, paired, "page_row_id", observed["wanted"]).hint("merge")
     unpaired = paired.where("page_row_id IS NULL")
     return paired.join(chosen, "page_row_id").unionByName(unpaired, allowMissingColumns=True)
 

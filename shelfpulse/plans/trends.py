@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import months_before, utc_day
@@ -16,11 +16,12 @@ from shelfpulse.functions.similarity import TOKEN_SET
 from shelfpulse.functions.text import concat_fields, token_set
 from shelfpulse.operators.aggregates import first_per_key, histogram_median, last_per_key
 from shelfpulse.operators.joins import lookup_join
+from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.operators.ranking import top_rows, with_position
-from shelfpulse.operators.similarity_join import with_best_match
+from shelfpulse.operators.similarity_join import Candidates, store_candidates, with_best_match
 from shelfpulse.plans import catalog
 from shelfpulse.plans.posts import Market, product_signals
-from shelfpulse.session import materialize
+from shelfpulse.session import materialize, materialize_observing, run_together
 from shelfpulse.vocabulary import UNKNOWN
 
 MATCH_THRESHOLD = 75
@@ -51,6 +52,22 @@ def stored_signals(
     return materialize(product_signals(posts, offers, market).select(*(columns or ALL_SIGNALS)))
 
 
+def dated_signals(
+    posts: DataFrame,
+    offers: DataFrame,
+    *columns: str,
+    market: Market = Market(),
+    recent_months: int = 3,
+    prior_months: int = 3,
+) -> tuple[DataFrame, Periods | None]:
+    """``stored_signals`` and their ``comparison_periods``, both from one pass."""
+    signals, observed = materialize_observing(
+        product_signals(posts, offers, market).select(*(columns or ALL_SIGNALS)),
+        starts=_period_starts(recent_months, prior_months),
+    )
+    return signals, _periods(observed["starts"])
+
+
 def popularity(signals: DataFrame) -> DataFrame:
     """Posts, engagement and mentioned attributes per product key."""
     totals = signals.groupBy("product_key").agg(
@@ -88,24 +105,27 @@ def growth(signals: DataFrame, recent_months: int = 3, prior_months: int = 3) ->
     every key has a growth of 0.
     """
     periods = comparison_periods(signals, recent_months, prior_months)
-    return growth_over(signals.withColumn("posts", F.lit(1)), periods)
+    return growth_over(signals, periods, posts="1")
 
 
 def comparison_periods(
     dated: DataFrame, recent_months: int = 3, prior_months: int = 3
 ) -> Periods | None:
     """The two periods that hang on the latest ``posted_at``, if there is one."""
-    latest = dated.agg(F.max("posted_at").alias("latest"))
-    recent = latest.select(months_before("latest", recent_months).alias("start"))
-    starts = recent.select(
-        F.unix_micros("start"), F.unix_micros(months_before("start", prior_months))
-    )
-    periods = Periods(*starts.first())
-    return None if periods.recent is None else periods
+    return _periods(dated.select(_period_starts(recent_months, prior_months)).first()[0])
+
+
+def _period_starts(recent_months: int, prior_months: int) -> Column:
+    recent = months_before(F.max("posted_at"), recent_months)
+    return F.struct(F.unix_micros(recent), F.unix_micros(months_before(recent, prior_months)))
+
+
+def _periods(starts: Row) -> Periods | None:
+    return None if starts[0] is None else Periods(*starts)
 
 
-def growth_over(counts: DataFrame, periods: Periods | None) -> DataFrame:
-    """``growth`` for given periods, from rows that each stand for a number of ``posts``."""
+def growth_over(counts: DataFrame, periods: Periods | None, posts: str = "posts") -> DataFrame:
+    """``growth`` for given periods; ``posts`` is SQL for the number that each row stands for."""
     if periods is None:
         keys = counts.select("product_key").distinct()
         return keys.selectExpr("*", "0L AS recent_posts", "0L AS prior_posts", "0D AS trend_growth")
@@ -114,8 +134,8 @@ def growth_over(counts: DataFrame, periods: Periods | None) -> DataFrame:
         counts.where(f"posted_at >= timestamp_micros({periods.prior})")
         .groupBy("product_key")
         .agg(
-            F.expr(f"sum(if({recent}, posts, 0)) AS recent_posts"),
-            F.expr(f"sum(if({recent}, 0, posts)) AS prior_posts"),
+            F.expr(f"sum(if({recent}, {posts}, 0)) AS recent_posts"),
+            F.expr(f"sum(if({recent}, 0, {posts})) AS prior_posts"),
         )
         .selectExpr("*", _GROWTH)
     )
@@ -188,12 +208,19 @@ def with_text_match(
     keys: DataFrame, offers: DataFrame, threshold: float = MATCH_THRESHOLD
 ) -> DataFrame:
     """Add to ``popularity`` rows, read twice, the offer whose words agree best, and its score."""
-    candidates = offers.select(
+    return _with_offer(keys, _offer_texts(offers), threshold)
+
+
+def _offer_texts(offers: DataFrame) -> DataFrame:
+    return offers.select(
         token_set(catalog.match_name()).alias("text"),
         "row_id",
         F.expr("product_id AS catalog_id"),
         F.expr("product_name AS catalog_name"),
     )
+
+
+def _with_offer(keys: DataFrame, candidates: Candidates, threshold: float) -> DataFrame:
     queries = keys.withColumn("text", token_set(concat_fields(*KEY_TEXT)))
     matched = with_best_match(queries, "text", candidates, TOKEN_SET, threshold)
     return matched.select(*keys.columns, "catalog_id", "catalog_name", "score")
@@ -208,40 +235,54 @@ def with_catalog_match(
 ) -> DataFrame:
     """Add one match and its ``source`` to each key: by image if possible, else by text."""
 
-    def by_text(rest: DataFrame) -> DataFrame:
-        source = F.expr("if(score > 0, 'text_match', 'no_match')")
-        return with_text_match(rest, offers, threshold).withColumn("source", source)
+    def by_image() -> DataFrame:
+        if post_matches is None:
+            return keys.selectExpr("*", "string(NULL) catalog_id", "string(NULL) catalog_name")
+        pictured = image_matches(signals, offers, post_matches).drop("post_id")
+        return keys.join(pictured, "product_key", "left")
 
-    if post_matches is None:
-        return by_text(materialize(keys))
-    pictured = image_matches(signals, offers, post_matches).drop("post_id")
-    joined = materialize(keys.join(pictured, "product_key", "left"))
-    by_image = joined.where("catalog_id IS NOT NULL").selectExpr(
-        "*", "100D AS score", "'image_match' AS source"
+    joined, candidates = run_together(
+        keys.sparkSession,
+        lambda: materialize(by_image()),
+        lambda: store_candidates(_offer_texts(offers)),
+    )
+    rest = joined.where("catalog_id IS NULL").select(*keys.columns)
+    source = F.expr("if(score > 0, 'text_match', 'no_match')")
+    return (
+        joined.where("catalog_id IS NOT NULL")
+        .selectExpr("*", "100D AS score", "'image_match' AS source")
+        .unionByName(_with_offer(rest, candidates, threshold).withColumn("source", source))
     )
-    return by_image.unionByName(by_text(joined.where("catalog_id IS NULL").select(*keys.columns)))
 
 
 def report(
     signals: DataFrame,
+    periods: Periods | None,
     offers: DataFrame,
     post_matches: DataFrame | None,
     threshold: float = MATCH_THRESHOLD,
     top_n: int | None = None,
-    recent_months: int = 3,
-    prior_months: int = 3,
+    products: KeySketch | None = None,
 ) -> DataFrame:
-    """Popularity, growth, catalog match and prices of every key.
+    """Popularity, growth over the ``periods``, catalog match and prices of every key.
 
-    With ``top_n``, only the leading keys are reported, and only they are matched.
+    With ``top_n``, only the leading keys are reported, and only they are matched. A sketch of the
+    offers' ``products`` can spare the search for oversized ones.
     """
-    keys = popularity(signals)
-    if top_n is not None:
-        keys = top_products(keys, top_n).drop("rank")
-    keys = _with_growth(keys, signals, recent_months, prior_months)
-    keys = keys.withColumn("social_key", F.col("product_key"))
-    matched = with_catalog_match(keys, signals, offers, post_matches, threshold)
-    return lookup_join(matched, catalog.price_summary(offers), F.expr("catalog_id = product_id"))
+
+    def matched_keys() -> DataFrame:
+        keys = popularity(signals)
+        if top_n is not None:
+            keys = top_products(keys, top_n).drop("rank")
+        keys = _with_growth(keys, signals, periods).withColumn("social_key", F.col("product_key"))
+        return with_catalog_match(keys, signals, offers, post_matches, threshold)
+
+    matched, prices = run_together(
+        signals.sparkSession,
+        matched_keys,
+        lambda: materialize(catalog.price_summary(offers, products)),
+    )
+    return lookup_join(matched, prices, F.expr("catalog_id = product_id"))
 
 
 def top_products(keys: DataFrame, top_n: int = 10) -> DataFrame:
@@ -263,19 +304,20 @@ def top_categories(categorized: DataFrame, top_n: int = 10) -> DataFrame:
 
 
 def unmet_demand(
-    signals: DataFrame, offers: DataFrame, post_matches: DataFrame | None
+    signals: DataFrame, periods: Periods | None, offers: DataFrame, post_matches: DataFrame | None
 ) -> DataFrame:
     """The recognizable keys that the catalog cannot match, ranked within their category."""
     recognized = popularity(signals).where(f"category != '{UNKNOWN}' OR brand != '{UNKNOWN}'")
-    matched = with_catalog_match(_with_growth(recognized, signals), signals, offers, post_matches)
+    grown = _with_growth(recognized, signals, periods)
+    matched = with_catalog_match(grown, signals, offers, post_matches)
     unmatched = matched.where("source = 'no_match'").select(
         "product_key", "category", "post_count", "engagement_score", "trend_growth"
     )
     return with_position(materialize(unmatched), _by_engagement(), ["category"], "rank")
 
 
-def _with_growth(keys: DataFrame, signals: DataFrame, *months: int) -> DataFrame:
-    grown = growth(signals, *months).select("product_key", "trend_growth")
+def _with_growth(keys: DataFrame, signals: DataFrame, periods: Periods | None) -> DataFrame:
+    grown = growth_over(signals, periods, posts="1").select("product_key", "trend_growth")
     return keys.join(grown, "product_key", "left")
 
 

@@ -21,7 +21,7 @@ def join_image_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_image_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each post's text supports the products that its picture was linked to."""
     posts, *rest = read_tables(spark, data_dir, "social_posts", "product_offers", "image_matches")
-    return linking.image_link_scores(on_topic(posts), *rest)
+    return linking.image_link_scores(on_topic(posts), *rest, among=posts)
 
 
 def fuzzy_match_product(spark: SparkSession, data_dir: str) -> DataFrame:

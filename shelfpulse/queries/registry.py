@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfpulse.jobs.registry import enrich_table, enrich_workbooks, return_workbooks, run_lookups
 from shelfpulse.plans import registry
@@ -88,15 +89,15 @@ def workbook_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     workbooks, pages = read_tables(spark, data_dir, "lookup_workbooks", "registry_pages")
     output_dir, columns = new_folder(spark, "workbook-enrichment"), ["supplier_code", "note"]
     result = enrich_workbooks(workbooks, pages, output_dir, "Suppliers", "supplier_code", columns)
-    tax_id = registry.confirmed_id().alias("tax_id")
-    return registry.main_facts(result.rows, "file_id", "sheet_row", *columns, tax_id)
+    note, tax_id = F.expr("cells['note'] AS note"), registry.confirmed_id().alias("tax_id")
+    return registry.main_facts(result.rows, "file_id", "sheet_row", "supplier_code", note, tax_id)
 
 
 def write_enriched_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each lookup list back as an enriched workbook, and return every cell as read back."""
     workbooks, pages = read_tables(spark, data_dir, "lookup_workbooks", "registry_pages")
     return_workbooks(workbooks, pages, output_dir := new_folder(spark, "enriched-workbooks"))
-    written = read_folder(spark, output_dir).where("dataset = 'workbooks'").selectExpr(
+    written = read_folder(spark, output_dir).where("dataset != 'report'").selectExpr(
         r"bigint(regexp_extract(file_name, r'([^/]+)\.xlsx$')) AS file_id", "file_name", "content"
     )
     cells = scan_sheets(written, typed=True).selectExpr("*", "inline(typed_cells)")

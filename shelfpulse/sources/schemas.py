@@ -46,6 +46,9 @@ REQUIRED_COLUMNS = {
     "mart_matches": ("image_id", "product_id", "score"),
     "trend_matches": ("post_id", "product_id"),
 }
+OPTIONAL_COLUMNS = {"trend_catalog": ("product_id", "rating")}
+# Required columns that no job computes with.
+UNUSED_COLUMNS = {"image_url", "platform", "marketplace", "seller", "score"}
 
 # What export tools write into a CSV cell for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")

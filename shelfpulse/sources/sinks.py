@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from shelfpulse.errors import InputError
 from shelfpulse.operators.columns import quoted
 from shelfpulse.session import materialize
+from shelfpulse.sources.sparse_table import Single, SparseTable
 from shelfpulse.sources.storage import Location
 
 _DIALECT = {
@@ -32,6 +37,24 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(nested).write.options(**_DIALECT).csv(path, mode="overwrite")
 
 
+def write_sparse_csv(table: SparseTable, path: str) -> None:
+    """Write what ``write_csv`` would for ``table.dense()``, without a Spark column per name."""
+    spark, parts = table.rows.sparkSession, []
+    _require_replaceable(spark, path)
+    for kind, run in groupby(table.columns, key=type):
+        if kind is Single:
+            parts.append(_csv_text(table.rows, [column.value for column in run]))
+        else:
+            parts += [spread.csv_text() for spread in run if spread.names]
+    csv.writer(written := io.StringIO()).writerow(table.header)
+    header = written.getvalue().removesuffix("\r\n") + "\n"
+    # The low 33 bits of this id count the rows of a task, and each task writes one file.
+    opening = F.when(F.monotonically_increasing_id() % (1 << 33) == 0, header)
+    lines = table.rows.select(F.concat_ws("", opening, F.concat_ws(",", *parts)).alias("line"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, compression="none")
+    Location(spark, path).change_suffixes(".txt", ".csv")
+
+
 def publish_csv(rows: DataFrame, path: str) -> DataFrame:
     """Compute ``rows`` in full, write them as CSV and return them for further use.
 
@@ -57,6 +80,16 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _csv_text(rows: DataFrame, values: list[Column]) -> Column:
+    flat = [
+        value if isinstance(field.dataType, AtomicType) else F.to_json(value)
+        for value, field in zip(values, rows.select(values).schema)
+    ]
+    options = {name: str(setting) for name, setting in _DIALECT.items() if name != "header"}
+    # A lone null gives null, although the optimizer believes otherwise and would drop a coalesce.
+    return F.concat_ws("", F.to_csv(F.struct(*flat), options))
+
+
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Spark's overwrite empties the whole folder, so it must hold nothing but earlier output."""
     target = Location(spark, path)

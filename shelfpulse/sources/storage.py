@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,7 @@ class Location:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self._glob_filter = getattr(context._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self._jvm = context._jvm
 
     def exists(self) -> bool:
         return bool(self._files.globStatus(self._path))
@@ -34,6 +36,34 @@ class Location:
             if not name.startswith(("_", ".")):
                 yield name
 
+    def files(self) -> Iterator[Location]:
+        """The visible files at or under the path or glob, level by level and then by name."""
+        pattern = self._path
+        while matches := self._files.globStatus(pattern):
+            for match in filter(lambda entry: entry.isFile(), matches):
+                file = copy(self)
+                file._path = match.getPath()
+                yield file
+            pattern = pattern.suffix("/[^_.]*")
+
+    def head(self, size: int) -> bytes:
+        """Up to ``size`` bytes from the start of the file, decompressed as Spark's readers do."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        stream = self._files.open(self._path)
+        try:
+            if codec := codecs(self._files.getConf()).getCodec(self._path):
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Rename the part files that a job has just written into this folder."""
+        for entry in self._files.listStatus(self._path, self._glob_filter(f"part-*{old}")):
+            name = entry.getPath().getName().removesuffix(old) + new
+            if not self._files.rename(entry.getPath(), self._path.suffix(f"/{name}")):
+                raise OSError(f"Could not rename {entry.getPath().toString()}")
+
     def count(self, pattern: str) -> int:
         """How many names in a folder match a glob; they are not fetched one by one."""
         return len(self._files.listStatus(self._path, self._glob_filter(pattern)))

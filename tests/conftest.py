@@ -42,6 +42,20 @@ def few(tmp_path_factory):
     return Expected(roughen(data_dir("sf0.001"), tmp_path_factory.mktemp("few")))
 
 
+@pytest.fixture
+def materialized(spark, monkeypatch):
+    """Lists every table that is materialized during a test."""
+    tables, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def noting(rows):
+        tables.append(stored := checkpoint(rows))
+        return stored
+
+    monkeypatch.setattr(frames, "checkpoint", noting)
+    return tables
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for the length of one test."""

@@ -1,6 +1,5 @@
 """Page parsing and company lookups. Every page, id and company here is made up for the tests."""
 
-import json
 import random
 from datetime import datetime
 
@@ -10,12 +9,12 @@ from shelfpulse.cli import main
 from shelfpulse.errors import MissingColumnsError, NoSuccessfulLookupError
 from shelfpulse.functions.markup import parse_page
 from shelfpulse.jobs.incremental import resume_lookups
-from shelfpulse.jobs.registry import enrich_table
-from shelfpulse.operators import columns
+from shelfpulse.jobs.registry import enrich_table, enrich_workbooks
+from shelfpulse.operators import bloom
 from shelfpulse.plans import registry
 from shelfpulse.sources import xlsx
 from tests import brute_force
-from tests.support import assert_rows, evaluate, frame, read_output, table
+from tests.support import assert_rows, evaluate, final_plan, frame, read_output, table
 from tests.workbook_builder import text_row, workbook
 
 
@@ -124,17 +123,50 @@ def test_a_page_with_very_many_labels(spark):
     assert_rows(fields, [(label, str(number), number + 1) for label, number in pairs[:20_000]])
 
 
-def test_a_page_with_more_labels_than_columns_loses_none(spark, tmp_path):
+def test_each_of_very_many_labels_gets_a_column(spark, tmp_path):
     pairs = {f"label {number}": str(number) for number in range(17_000)}
     rows = table(spark, "tax_lookups", {"tax_id": "01"}, {"tax_id": "02"})
     pages = table(spark, "registry_pages", page("01"), page("02", *pairs.items()))
-    result = enrich_table(rows, pages, str(tmp_path))
-    usual, crowded = result.wide.toArrow().sort_by("row_id").to_pylist()
-    assert (usual[registry.NAME_LABEL], usual[columns.OTHER_FIELDS]) == ("Acme", None)
-    assert pairs.items() <= (crowded | json.loads(crowded[columns.OTHER_FIELDS])).items()
+    enrich_table(rows, pages, str(tmp_path))
+    usual, crowded = sorted(read_output(tmp_path / "enriched"), key=lambda row: row["row_id"])
+    assert list(usual) == [*rows.columns, "source_url", registry.NAME_LABEL, *pairs]
+    assert list(usual.values()) == ["1", "01", "", "final/01", "Acme", *[""] * len(pairs)]
+    assert list(crowded.values()) == ["2", "02", "", "final/02", "Acme", *pairs.values()]
     assert len(read_output(tmp_path / "fields")) == 17_002
 
 
+def test_each_of_very_many_sheet_columns_is_kept(spark, tmp_path):
+    names = [f"own {number}" for number in range(1500)]
+    sheet = text_row("file_id", "tax_id", *names) + text_row("mine", " 01", "", "a,b")
+    books = table(spark, "lookup_workbooks", {"file_name": "f", "content": workbook({"s": sheet})})
+    enrich_workbooks(books, table(spark, "registry_pages", page("01")), str(tmp_path))
+    (row,) = read_output(tmp_path / "enriched")
+    assert list(row)[3:] == ["file_id_2", "tax_id", *names, "source_url", registry.NAME_LABEL]
+    assert " ".join(filter(None, row.values())) == "1 f 2 mine 01 a,b final/01 Acme"
+    assert row["own 1"] == "a,b"
+
+
+def test_unrequested_pages_are_dropped_before_any_shuffle(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(bloom, "MAX_WORDS", 128)
+    passed = []
+
+    def noting(*arguments):
+        passed.append(bloom.probably_among(*arguments))
+        return passed[-1]
+
+    monkeypatch.setattr(registry, "probably_among", noting)
+    pages = spark.range(20_000).selectExpr(
+        "id AS row_id", f"'{registry.SEARCH_URL}' || id AS request_url", "200 AS status",
+        "'' AS final_url", "'page ' || id AS html",
+    )
+    ids = spark.range(0, 20_000, 20).selectExpr("string(id) AS tax_id")
+    paired = registry.with_first_page(ids, pages).select("tax_id", "html")
+    assert_rows(paired, [(str(n), f"page {n}") for n in range(0, 20_000, 20)])
+    assert passed[0].count() - 1000 < 0.05 * 19_000
+    assert "BroadcastHashJoin" in final_plan(passed[0])
+
+
 def test_workbooks_are_returned_with_their_own_cells_intact(spark, tmp_path):
     facts = [("note", "from page"), ("note_y", "a\x01 &amp; b"), ("blank", "")]
     pages = table(spark, "registry_pages", page("01", *facts), page("7", ("later", "x")))
@@ -150,9 +182,9 @@ def test_workbooks_are_returned_with_their_own_cells_intact(spark, tmp_path):
     assert main(["return-workbooks", *options, f"--output={tmp_path}/new lists"]) == 0
 
     report = {r["reason"]: r["written_as"] for r in read_output(tmp_path / "new lists/report")}
-    (written,) = (tmp_path / "new lists/workbooks").iterdir()
-    assert report == {"": written.name, "no_id_found": "", "unreadable": ""}
-    grid = xlsx.read_sheet(written.read_bytes(), 0)
+    (written,) = (tmp_path / "new lists/workbooks").glob("*/*")
+    assert report == {"": "/".join(written.parts[-2:]), "no_id_found": "", "unreadable": ""}
+    grid = dict(xlsx.read_sheet(written.read_bytes(), 0))
     added = ["source_url", registry.NAME_LABEL, "note_y", "note_y_y", "blank", "later"]
     assert {n: {place: cell.text for place, cell in row.items()} for n, row in grid.items()} == {
         1: {1: "since", 2: "code", 3: "note", **dict(enumerate(added, start=6))},

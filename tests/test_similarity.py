@@ -13,6 +13,7 @@ from shelfpulse.errors import InputError
 from shelfpulse.functions import subsequence
 from shelfpulse.functions.similarity import RATIO, TOKEN_SET, WEIGHTED, similarity
 from shelfpulse.operators import gram_index, joins, shard_index, similarity_join, tiles
+from shelfpulse.operators.segments import segment_pairs
 from shelfpulse.operators.shard_index import ShardIndex
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of
@@ -137,11 +138,12 @@ def test_nothing_to_match(spark, matcher, texts, offered):
     assert matcher(rows, candidate_frame(spark, offered), WEIGHTED, 70).isEmpty()
 
 
-def test_a_token_in_every_text_is_salted_and_still_sets_the_bar(spark, monkeypatch):
+def test_a_token_in_every_text_is_salted_and_still_sets_the_bar(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     shares, find_shares = [], joins._task_shares
 
-    def noting_shares(keys):
-        shares.append(find_shares(keys))
+    def noting_shares(*arguments):
+        shares.append(find_shares(*arguments))
         return shares[-1]
 
     monkeypatch.setattr(joins, "_task_shares", noting_shares)
@@ -149,7 +151,24 @@ def test_a_token_in_every_text_is_salted_and_still_sets_the_bar(spark, monkeypat
     rows = frame(spark, "text string", zip(texts))
     found = similarity_join.best_matches(rows, candidate_frame(spark, offered), WEIGHTED, 70)
     assert_rows(found, [(text, 85.5, 1) for text in texts])
-    assert [list(hot.values()) for hot in shares] == [[4]]
+    # The token fills four half tasks exactly, and its share is estimated from one token per text.
+    assert [list(hot.values()) for hot in shares] in ([[4]], [[5]])
+
+
+@pytest.mark.parametrize("threshold, most_pairs", [(20, 1), (62.5, 0.5), (75, 0.1), (100, 0.01)])
+def test_segments_pair_few_texts_and_miss_none(spark, threshold, most_pairs):
+    chance, letters = random.Random(threshold), "abcdefghiklmnoprstu đ😀"
+    offered = sorted({"".join(chance.choices(letters, k=1 + n % 20)) for n in range(200)})
+
+    def misspelt(text: str) -> str:
+        return "".join(chance.choice([c] * 5 + ["", c + chance.choice(letters)]) for c in text)
+
+    texts = {misspelt(text) for text in offered * 3} - {""}
+    rows, candidates = frame(spark, "text string", zip(texts)), candidate_frame(spark, offered)
+    pairs = rows_of(segment_pairs(rows, candidates, threshold, 2000).drop("row_id"))
+    similar = {(a, b) for a in texts for b in offered if brute_force.ratio(a, b) >= threshold}
+    assert similar and similar <= set(pairs)
+    assert len(set(pairs)) == len(pairs) <= most_pairs * len(texts) * len(offered)
 
 
 def test_the_approximate_join_forms_pairs_in_proportion_to_the_texts(spark):

@@ -1,15 +1,17 @@
 """Readers, writers and the store. All malformed content here is made up for the tests."""
 
+import io
 import json
 import random
+import tracemalloc
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import InputError, MissingColumnsError, UnsupportedFormatError
-from shelfpulse.operators import columns
-from shelfpulse.sources import files, formats, sinks, store, workbooks, xlsx
+from shelfpulse.sources import files, formats, sinks, split_json, store, workbooks, xlsx
+from shelfpulse.sources.sparse_table import Single, SparseTable, Spread
 from shelfpulse.sources.storage import Location
 from shelfpulse.sources.store import Store, Table
 from tests.support import assert_rows, evaluate, frame, read_output, rows_of, table
@@ -158,20 +160,21 @@ def test_json_files_of_mixed_layouts(spark, tmp_path, settings):
 
 @pytest.mark.parametrize("place", [0, 30, 60])
 def test_one_bad_json_line_fails_by_name_before_any_parsing(spark, tmp_path, monkeypatch, place):
-    monkeypatch.delattr(files, "json_table")
+    monkeypatch.delattr(split_json, "_read_pieces")
     lines = ['{"id": 1}'] * 60
     (tmp_path / "big.jsonl").write_text("\n".join([*lines[:place], '{"id": ', *lines[place:]]))
     with pytest.raises(InputError, match="big.jsonl has a line"):
         files.read_files(spark, str(tmp_path))
 
 
-def test_json_fields_beyond_the_columns_are_kept_together(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(columns, "MAX_COLUMNS", 1)
-    (tmp_path / "a.jsonl").write_text('{"a": 1}\n{"a": 2, "b": "x", "price": 1.50}')
-    (tmp_path / "b.json").write_text('[{"c": 3}]')
+def test_every_json_field_gets_a_column(spark, tmp_path):
+    many = {f"k{number}": [1, 2] for number in range(1100)}
+    (tmp_path / "a.jsonl").write_text('{"url": 1.50}\n' + json.dumps({"URL": "x", **many}))
+    (tmp_path / "b.json").write_text('[{"URL": 3, "url": 4}]')
     result = files.read_files(spark, str(tmp_path))
-    assert result.columns == ["a", "price", "other_fields"]
-    assert_rows(result, [("1", None, None), ("2", "1.50", '{"b":"x"}'), (None, None, '{"c":"3"}')])
+    assert result.columns == ["url", "URL_2", *many]
+    rows = [("1.50", None, None), (None, "x", "[1,2]"), ("4", "3", None)]
+    assert_rows(result.select("url", "URL_2", "k1099"), rows)
 
 
 def test_unusable_inputs_fail_clearly(spark, tmp_path):
@@ -218,6 +221,25 @@ def test_written_csv_is_standard_and_lossless(spark, tmp_path):
     assert sorted(line["text"] for line in read_output(path)) == sorted([*texts, ""])
 
 
+def test_sparse_rows_are_written_like_dense_ones(spark, tmp_path):
+    chance, texts = random.Random(6), [None, "", " ", "a,b", 'say "x"', "\r", "x\ny", "đỏ😀", "\\"]
+    names = ['a,"b"', "A\nB", "at", *map(str, range(30))]
+    rows = [
+        (chance.choice(texts), datetime(2024, 1, 2), [n], n % 9 and fields or None)
+        for n in range(80)
+        for fields in [{name: chance.choice(texts) for name in chance.sample([*names, "other"], 4)}]
+    ]
+    schema = "text string, at timestamp, list array<int>, fields map<string, string>"
+    source = frame(spark, schema, rows).repartition(3)
+    own = [Single(name, F.col(name)) for name in source.columns[:3]]
+    sparse = SparseTable(source, [own[0], Spread(names, F.col("fields")), *own[1:]])
+    sinks.write_csv(sparse.dense(), str(tmp_path / "dense"))
+    for _ in range(2):
+        sinks.write_sparse_csv(sparse, str(tmp_path / "sparse"))
+    assert read_output(tmp_path / "sparse") == read_output(tmp_path / "dense")
+    assert len(read_output(tmp_path / "sparse")) == len(rows)
+
+
 def test_output_never_replaces_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
@@ -254,6 +276,36 @@ def test_workbook_cells_and_rejections(spark):
     assert (4, "f", "no_such_sheet") in rows_of(workbooks.rejected_workbooks(named))
 
 
+def test_a_sheet_that_breaks_off_gives_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(workbooks, "CELLS_PER_BATCH", 10)
+    rows = text_row("tax_id") + "".join(text_row(str(number)) for number in range(900))
+    contents = [workbook({"s": rows + "<row><c>"}), workbook({"s": rows})]
+    books = table(spark, "lookup_workbooks", *({"file_name": "f", "content": c} for c in contents))
+    scanned = workbooks.scan_sheets(books)
+    assert_rows(workbooks.sheet_table(scanned), [(2, "f", n + 2, str(n)) for n in range(900)])
+    assert_rows(workbooks.rejected_workbooks(scanned), [(1, "f", "unreadable")])
+
+
+def test_memory_does_not_grow_with_the_cells_of_a_sheet(monkeypatch):
+    monkeypatch.setattr(workbooks, "CELLS_PER_BATCH", 500)
+    monkeypatch.setattr(xlsx, "_OPEN_BLOCKS", 4)
+
+    def peak(count: int) -> int:
+        shared = "".join(f"<si><t>company {number}</t></si>" for number in range(count))
+        rows = "".join(f'<row><c t="s"><v>{number}</v></c></row>' for number in range(count))
+        content = workbook({"s": text_row("tax_id") + rows}, shared)
+        tracemalloc.start()
+        try:
+            batches = workbooks._in_batches(workbooks._sheet_rows(content, 0, "tax_id", False))
+            assert sum(map(len, batches)) == count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(10)
+    assert peak(20_000) < 1.5 * peak(2_000)
+
+
 @pytest.mark.parametrize("from_1904, day", [(False, "2024-02-29"), (True, "2028-03-01")])
 def test_typed_cells_survive_being_written_back(from_1904, day):
     formats = [0, 14, "dd/mm/yyyy\\ hh:mm", '0.0 "days";[Red]0']
@@ -261,7 +313,7 @@ def test_typed_cells_survive_being_written_back(from_1904, day):
     row = "".join(f'<c s="{style}"><v>{value}</v></c>' for style, value in values)
     row += '<c t="b"><v>0</v></c><c r="AB1" t="d"><v>2020-01-02T03:04:05</v></c>'
     sheet = f"<row>{row}</row>" + text_row(" a&amp;_x000D__x005F_x0041_ ")
-    grid = xlsx.read_sheet(workbook({"s": sheet}, formats=formats, from_1904=from_1904), 0)
+    grid = dict(xlsx.read_sheet(workbook({"s": sheet}, formats=formats, from_1904=from_1904), 0))
     assert [cell[:2] for cells in grid.values() for cell in cells.values()] == [
         ("date", f"{day} 00:00:00"),
         ("date", f"{day} 12:00:00"),
@@ -272,7 +324,8 @@ def test_typed_cells_survive_being_written_back(from_1904, day):
         ("date", "2020-01-02 03:04:05"),
         ("text", " a&\r_x0041_ "),
     ]
-    assert xlsx.read_sheet(xlsx.write_sheet(grid), 0) == grid
+    xlsx.write_sheet(grid.items(), written := io.BytesIO())
+    assert dict(xlsx.read_sheet(written.getvalue(), 0)) == grid
 
 
 TOTALS = Table("totals", lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount")))
