@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.plans import catalog, prices
+from shelfpulse.plans import catalog, mart, prices, value
 from shelfpulse.plans.posts import on_topic, typed
 from shelfpulse.sources.tables import read_table, read_tables
 
@@ -61,4 +61,23 @@ def offer_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_at_post_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image-linked post with the prices that its product had when it was posted."""
     posts, *rest = read_tables(spark, data_dir, "social_posts", "product_offers", "image_matches")
-    return prices.prices_when_posted(typed(on_topic(posts)), *rest)
+    return prices.prices_when_posted(typed(on_topic(posts)), *rest, among=posts)
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's price level month by month, with every offer compared only with itself."""
+    return value.price_index(read_table(spark, data_dir, "product_offers"))
+
+
+def discount_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a product gets more posts and likes while it is discounted than at other times."""
+    posts, *rest = read_tables(spark, data_dir, "social_posts", "product_offers", "image_matches")
+    return value.discount_engagement(typed(on_topic(posts)), *rest, among=posts)
+
+
+def best_value_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and currency, the products that none beats on price, rating and popularity."""
+    names = "social_posts", "product_offers", "image_matches"
+    posts, offers, matches = read_tables(spark, data_dir, *names)
+    links = mart.image_links(typed(on_topic(posts)), mart.counted_matches(matches), among=posts)
+    return value.best_value(offers, mart.engagement(links))
