@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.errors import InputError
+from shelfpulse.jobs.consolidate import consolidate_folder
 from shelfpulse.jobs.ingest import ingest_exports
 from shelfpulse.jobs.mart import build_product_mart, open_dashboard
 from shelfpulse.jobs.registry import enrich_table, enrich_workbooks, return_workbooks
@@ -111,6 +112,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(tables["verdicts"].groupBy("verdict").count())
 
 
+def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the new files of a drop folder, with all their columns, to one table per dataset."""
+    report = consolidate_folder(spark, options.input, options.output)
+    _show(report.orderBy("dataset", "column_name"), 200)
+
+
 def _show(rows: DataFrame, limit: int = 20) -> None:
     rows.show(limit, truncate=False)
 
@@ -128,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def job(name: str, run: Callable) -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.add_argument("--output", required=True, help="folder whose tables are replaced")
+        command.add_argument("--output", required=True, help="folder for the written tables")
         command.set_defaults(run=run)
         return command
 
@@ -176,6 +183,6 @@ def _parser() -> argparse.ArgumentParser:
         sheet.add_argument("--sheet", default=0, help="name of the sheet")
         sheet.add_argument("--sheet-index", dest="sheet", type=int, help="its position, from 0")
 
-    ingest = job("ingest", _ingest)
-    ingest.add_argument("--input", required=True, help="folder with one subfolder per dataset")
+    for command in (job("ingest", _ingest), job("consolidate", _consolidate)):
+        command.add_argument("--input", required=True, help="folder with one subfolder per dataset")
     return parser

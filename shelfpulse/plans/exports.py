@@ -34,10 +34,14 @@ def json_cells(files: DataFrame) -> DataFrame:
     return _cells(files.where(is_json()), json_table("content"))
 
 
-def check(files: DataFrame) -> DataFrame:
-    """Add each file's parsed ``table``, ``verdict``, ``missing_columns`` and ``record_count``."""
+def check(files: DataFrame, lone_returns: bool = False) -> DataFrame:
+    """Add each file's parsed ``table``, ``verdict``, ``missing_columns`` and ``record_count``.
+
+    With ``lone_returns``, a carriage return outside quotes also ends a line of CSV.
+    """
     table = F.coalesce(
-        F.when(is_csv(), csv_table("content")), json_table(F.when(is_json(), F.col("content")))
+        F.when(is_csv(), csv_table("content", lone_returns)),
+        json_table(F.when(is_json(), F.col("content"))),
     )
     required = " ".join(
         f"WHEN '{name}' THEN array{names}" for name, names in REQUIRED_COLUMNS.items()
@@ -99,15 +103,19 @@ def image_matches(checked: DataFrame) -> DataFrame:
     return rows.withColumn("score", to_number("score"))
 
 
-def _cells(files: DataFrame, table: Column) -> DataFrame:
+def cells_of(parsed: DataFrame, *origin: str) -> DataFrame:
+    """One row per cell of each file's ``table``, led by the file's columns ``origin``."""
     return (
-        compute_once(files, "table", table)
-        .selectExpr("file_id", "table.columns", "posexplode(table.records) AS (number, record)")
-        .selectExpr("file_id", "columns", "number", "posexplode(record) AS (place, cell)")
-        .selectExpr("file_id", "number + 1 AS record_no", "columns[place] AS column_name", "cell")
+        parsed.selectExpr(*origin, "table.columns", "posexplode(table.records) AS (number, record)")
+        .selectExpr(*origin, "columns", "number", "posexplode(record) AS (place, cell)")
+        .selectExpr(*origin, "number + 1 AS record_no", "columns[place] AS column_name", "cell")
     )
 
 
+def _cells(files: DataFrame, table: Column) -> DataFrame:
+    return cells_of(compute_once(files, "table", table), "file_id")
+
+
 def _records(checked: DataFrame, *datasets: str) -> DataFrame:
     return (
         checked.where((F.col("verdict") == "ok") & F.col("dataset").isin(*datasets))

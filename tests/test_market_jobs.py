@@ -9,11 +9,14 @@ import pytest
 
 from shelfpulse.cli import main
 from shelfpulse.errors import MissingColumnsError
+from shelfpulse.jobs.consolidate import QUARANTINE, cells_table, consolidate_folder
 from shelfpulse.jobs.ingest import ingest_exports
 from shelfpulse.jobs.mart import build_product_mart, open_dashboard
 from shelfpulse.jobs.trends import build_trend_report
+from shelfpulse.operators import aggregates
 from shelfpulse.plans.dashboard import Filters
 from shelfpulse.sources.schemas import REQUIRED_COLUMNS
+from shelfpulse.sources.store import Store
 from tests.support import assert_rows, read_output, rows_of, table
 
 AS_OF = datetime(2024, 6, 1)
@@ -88,6 +91,43 @@ def test_the_written_mart(mart_path):
     ]
 
 
+def test_no_pass_runs_only_to_count_or_sketch(spark, inputs, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.delattr(aggregates, "materialize_observing")
+    for action in ("count", "first"):
+        monkeypatch.setattr(type(spark.range(0)), action, lambda _: pytest.fail("an extra pass"))
+    mart = build_product_mart(spark, *inputs[:2], f"{tmp_path}/mart", inputs[2], as_of=AS_OF)
+    build_trend_report(spark, *inputs[:2], f"{tmp_path}/trends")
+    assert mart.product_count == 2 and read_output(tmp_path / "trends/product_popularity")
+
+
+def test_a_growing_folder_is_consolidated_file_by_file(spark, tmp_path):
+    (folder := tmp_path / "drop/trend_matches").mkdir(parents=True)
+    (folder / "old mac.csv").write_bytes(b'post_id,product_id,url,URL\r1,"a\rb",NA,x\r\r1,,,x\r')
+    (folder / "cut.json").write_text('[{"post_id": 1')
+    (folder / "no records.csv").write_text("post_id,product_id,unseen\n")
+    drop, output = str(tmp_path / "drop"), str(tmp_path / "store")
+    assert main(["consolidate", f"--input={drop}", f"--output={output}"]) == 0
+
+    (folder / "new.jsonl").write_text('{"post_id": 2, "product_id": "", "tool": "đỏ"}')
+    (other := tmp_path / "drop/any [name]").mkdir()
+    (other / "free.csv").write_text("a\n1\n")
+    report = consolidate_folder(spark, drop, output).drop("first_file_id")
+    columns = [
+        ("post_id", 2, 3, 3, 2, 3), ("product_id", 2, 3, 2, 2, 3), ("url", 1, 2, 0, 0, 0),
+        ("URL", 1, 2, 2, 1, 2), ("tool", 1, 1, 1, 1, 2),
+    ]
+    expected = [("any [name]", "a", 1, 1, 1, 1, 1), *(("trend_matches", *c) for c in columns)]
+    assert_rows(report, expected)
+
+    written = sorted(Path(output).rglob("*"))
+    assert_rows(consolidate_folder(spark, drop, output).drop("first_file_id"), expected)
+    assert sorted(Path(output).rglob("*")) == written
+    store = Store(spark, output)
+    assert_rows(store.read(QUARANTINE).select("verdict"), [("unreadable",)])
+    assert ("a\rb",) in rows_of(store.read(cells_table("trend_matches")).select("cell"))
+
+
 def test_keywords_apply_to_one_run_and_output_is_replaced(spark, inputs, tmp_path):
     def totals(keywords):
         build_product_mart(spark, *inputs[:2], str(tmp_path), keywords=keywords)
