@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import pickle
 from collections.abc import Callable, Sequence
 
@@ -36,11 +35,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
-def literal(value: list, schema: str) -> Column:
-    """A large constant, sent to the JVM as one string and parsed once by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value, separators=",:")), schema)
-
-
 def document_order() -> Column:
     """``doc_id``, with documents that have none coming last."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))

@@ -13,9 +13,9 @@ from itertools import accumulate, permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.documents import let, literal, text_or_empty, words_of
+from shelfpulse.llm.documents import let, text_or_empty, words_of
 from shelfpulse.llm.shapley import shapley_weights
-from shelfpulse.operators.columns import compute_once, free_names
+from shelfpulse.operators.columns import compute_once, free_names, literal
 from shelfpulse.operators.joins import salted_join
 from shelfpulse.session import configure, stash
 

@@ -2,8 +2,8 @@
 
 Each dimension of a block of rows is shifted to start at 0 and cut into bit planes, and a plane is
 packed across the rows into 64-bit words (O'Neil and Quass, 1997). The cross-product of two
-dimensions is then the sum, over their planes ``a`` and ``b``, of ``2 ** (a + b)`` times the popcount
-of the planes' AND. No step rounds, so the result does not depend on how the rows are partitioned.
+dimensions is then the sum, over their planes ``a`` and ``b``, of ``2 ** (a + b)`` times the
+popcount of their AND. No step rounds, so the result does not depend on how rows are partitioned.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Whitens embeddings: centres them and scales their principal components to variance 1.
 
-Entries are first put on a grid of whole numbers. Their scatter is then exact (``scatter.py``) and is
+Entries are first put on a grid of whole numbers. Their scatter is then exact (``scatter.py``) and
 centred in integers, so a mean far larger than the spread costs no precision. Only the finished
 covariance, whose size depends on the dimensions alone, is rounded and decomposed.
 """

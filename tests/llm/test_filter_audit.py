@@ -47,7 +47,8 @@ def applied_in_every_order(rows, labels) -> list[tuple]:
     good, toxic = ({label[0] for label in labels if label[at] == 1} - {None} for at in (1, 2))
     steps, shares = [], Counter()
     for part in {lang or "" for *_, lang in rows}:
-        docs = [(n, failed_filters(n, t or "", rows)) for n, t, lang in rows if (lang or "") == part]
+        own = [row for row in rows if (row[2] or "") == part]
+        docs = [(doc_id, failed_filters(doc_id, text or "", rows)) for doc_id, text, _ in own]
         for order in permutations("ABCDE"):
             left = docs
             for step, name in enumerate(order, start=1):

@@ -92,7 +92,7 @@ def test_awkward_lengths_and_repeated_rows_are_spread_and_cut(spark):
     rows = [("copy", list(range(33)))] * 900 + [(None, [7] * 1000), ("none", None), ("empty", [])]
     pieces = rows_of(pack_sequences(frame(spark, TOKENIZED, rows), 64, group_sequences=80))
     placed = [(p[0], p[1] + at, token) for p in pieces for at, token in enumerate(p[6])]
-    assert_rows(placed, [(doc_id, *token) for doc_id, ids in rows for token in enumerate(ids or ())])
+    assert_rows(placed, [(name, *token) for name, ids in rows for token in enumerate(ids or ())])
     lengths = sequence_lengths([(piece[4], piece[5], piece[2]) for piece in pieces])
     assert max(lengths) <= 64 and sum(lengths) > 0.96 * 64 * len(lengths)
     assert len({piece[4] >> 32 for piece in pieces if piece[0] == "copy"}) == 6
