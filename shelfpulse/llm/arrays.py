@@ -95,6 +95,16 @@ def token_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.
     return scramble(chain_hashes(chain_hashes(sizes, head), tail))
 
 
+def whole_token_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash every byte of each non-empty token, eight at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+    token, begins, ends = divide(starts, stops, 8)
+    parts = eights[begins] << (64 - 8 * (ends - begins)).astype(np.uint64)
+    placed = scramble(scramble(chain_hashes(parts, (ends - starts[token]).astype(np.uint64))))
+    return np.add.reduceat(placed, run_starts(token))
+
+
 def over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Reduce every window of ``width`` values, by doubling; the last halves may overlap."""
     covered = 1

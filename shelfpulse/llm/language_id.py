@@ -246,7 +246,9 @@ def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray
         starts = np.arange(first, first + len(row)) + row * len(padding)
         part = points[starts[0] : starts[-1] + order]
         starts -= starts[0]
-        hashes = arrays.over_windows(part.astype(np.uint64), order, arrays.chain_hashes)[starts]
+        # Chained as they are, neighbouring code points would cancel out and merge n-grams.
+        spread = arrays.scramble(part.astype(np.uint64))
+        hashes = arrays.over_windows(spread, order, arrays.chain_hashes)[starts]
         encoded = pa.array(hashes).dictionary_encode()
         gram, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
         example[gram] = starts

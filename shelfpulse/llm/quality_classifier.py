@@ -41,7 +41,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, from each whole text and nothing else.
 
-        A null or empty text has no features, so the bias alone sets its score.
+        Every byte of every token counts. A null or empty text has no features, so the bias alone
+        sets its score. Each row is scored on its own, so repeated rows agree.
         """
         shared = share(docs.sparkSession, self)
 
@@ -65,8 +66,9 @@ def train_quality_classifier(
 
     The log-count ratios are counted over all rows, but for a tenth of the texts that is set aside
     to turn margins into probabilities. The hinge-loss model and that calibration are fitted on at
-    most ``max_rows`` distinct whole texts of ``max_bytes`` in all. Null texts count as empty.
-    Without labels every score is 0.5.
+    most ``max_rows`` distinct whole texts of ``max_bytes`` in all. Null texts count as empty. A
+    repeated row counts each time in the ratios, and once in the sample. Without labels every score
+    is 0.5.
     """
     configure(labelled.sparkSession)
     examples = labelled.selectExpr("int(label) AS label", "coalesce(text, '') AS text")
@@ -94,12 +96,16 @@ def ngram_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Besides token unigrams and bigrams there are n-grams of *echoes*, which say for each token only
     whether it repeats one of the two before it. A set of words could not show such stuttering.
+    Each character from U+0800 on is a token, so scripts without spaces get character n-grams.
     """
     data, offsets = arrays.flat_bytes(texts)
-    starts, stops = arrays.token_bounds(_TOKEN_KINDS[data], offsets)
-    tokens, echoes = arrays.token_hashes(data, starts, stops), np.ones(len(starts), np.uint64)
+    wide = np.flatnonzero(data >= 0xE0)
+    after_wide = np.minimum(wide + 3 + (data[wide] >= 0xF0), len(data))
+    starts, stops = arrays.token_bounds(_TOKEN_KINDS[data], np.r_[offsets, wide, after_wide])
+    tokens, echoes = arrays.whole_token_hashes(data, starts, stops), np.ones(len(starts), np.uint64)
     for back in (1, 2):
         echoes[back:][tokens[back:] == tokens[:-back]] = 2
+    echoes = arrays.scramble(echoes)
     rows, entries = arrays.owners(starts.searchsorted(offsets)) << BUCKET_BITS, []
     for values, width, context in ((tokens, 1, 0), (tokens, 2, 0), (echoes, ECHO_TOKENS, 2)):
         hashes = arrays.scramble(arrays.over_windows(values[context:], width, arrays.chain_hashes))

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,9 +32,8 @@ def test_a_training_sample_is_bounded_whole_and_independent_of_order(spark):
     assert 1600 < sum(len(text) for label, text, _ in samples[0] if label) <= 2000
 
 
-def test_kneser_ney_equals_its_recursive_definition():
-    text = corpus.prose(1, 300, "abc")
-    top = Counter(text[n : n + 3] for n in range(len(text) - 2))
+def kneser_ney(top: Counter):
+    """The chance of a trigram's last character, by the recursive definition."""
     middle = Counter(gram[1:] for gram in top)
     counts = {3: top, 2: middle, 1: Counter(gram[1:] for gram in middle)}
 
@@ -47,6 +47,14 @@ def test_kneser_ney_equals_its_recursive_definition():
         spare = discount * len(rivals) * chance(gram[1:])
         return (max(table[gram] - discount, 0) + spare) / sum(rivals)
 
+    return chance
+
+
+def test_kneser_ney_equals_its_recursive_definition():
+    text = corpus.prose(1, 300, "abc")
+    top = Counter(text[n : n + 3] for n in range(len(text) - 2))
+    chance = kneser_ney(top)
+
     def points(grams) -> np.ndarray:
         return np.array([list(map(ord, gram)) for gram in grams], np.uint32)
 
@@ -56,6 +64,28 @@ def test_kneser_ney_equals_its_recursive_definition():
     assert found == pytest.approx(-np.log2([chance(gram) for gram in asked]), rel=1e-5)
 
 
+def test_counting_and_prediction_equal_plain_python_and_ties_go_by_name(spark):
+    def trigrams(text: str) -> list[str]:
+        return [f"\n\n{text.lower()}"[n : n + 3] for n in range(len(text))]
+
+    letters = LETTERS | {"twin of zz": LETTERS["zz"]}
+    known = [(n, corpus.prose(n, 20, letters[lang]), lang) for lang in letters for n in range(20)]
+    models = {
+        lang: kneser_ney(Counter(g for _, t, its in known if its == lang for g in trigrams(t)))
+        for lang in letters
+    }
+    asked = [corpus.prose(n + 0.5, 4, "abEFstz?") for n in range(12)]
+    expected = [
+        min((-np.log2([*map(models[lang], trigrams(text))]).mean(), lang) for lang in models)
+        for text in asked
+    ]
+    identifier = language_id.train_language_identifier(corpus.documents(spark, known), order=3)
+    found = identifier.identify(corpus.documents(spark, list(enumerate(asked)))).orderBy("doc_id")
+    entropies, languages = zip(*rows_of(found.select("cross_entropy", "lang_pred")))
+    assert list(languages) == [lang for _, lang in expected] and "twin of zz" in languages
+    assert entropies == pytest.approx([entropy for entropy, _ in expected], rel=1e-5)
+
+
 def test_languages_are_learned_and_foreign_or_odd_texts_rejected(spark):
     known = [(n, corpus.prose(n, 40, LETTERS[lang]), lang) for lang in LETTERS for n in range(60)]
     unusable = [(None, None, "aa"), (1, "123", "digits"), (1, "untagged", None)]
@@ -87,6 +117,30 @@ def test_held_out_languages_of_the_sample_corpus(spark):
     assert np.mean([row.rejected for row in held_out]) < 0.02
 
 
+def feature_sets(*texts: str) -> list[set[int]]:
+    buckets, offsets = quality_classifier.ngram_sets(pa.array(texts).cast(pa.binary()))
+    return [set(own) for own in np.split(buckets, offsets[1:-1])]
+
+
+def test_every_byte_of_a_token_and_each_unspaced_character_is_a_feature():
+    edits = ["a" * at + "b" + "a" * (99 - at) for at in range(100)]
+    assert len(set().union(*feature_sets(*edits))) == 100
+    varied = "".join(map(chr, range(0x4E00, 0x4E00 + 200)))
+    rich, poor, short = feature_sets(varied, varied[:3] + "一" * 194 + varied[-3:], "ab😀中 ab, ab")
+    assert (len(rich), len(short)) == (200 + 199 + 1, 4 + 5) and len(poor) < 25
+
+
+def test_log_count_ratios_equal_plain_counting(spark):
+    rows = [(n % 3 // 2, corpus.prose(n % 25, 30, "abc")) for n in range(40)]
+    counts = np.zeros((2, 1 << quality_classifier.BUCKET_BITS))
+    for label, text in rows:
+        counts[label, list(*feature_sets(text))] += 1
+    sizes = counts.sum(axis=1) + 1
+    bad, good = (counts[label] / sizes[label] + 2 / sizes.sum() for label in (0, 1))
+    found = quality_classifier.log_count_ratios(frame(spark, LABELLED, rows).repartition(3))
+    assert np.allclose(found, np.log(good / bad))
+
+
 def test_coordinate_descent_reaches_the_minimum_of_the_hinge_loss():
     draw = np.random.default_rng(0)
     present, ratios = draw.random((80, 6)) < 0.5, draw.normal(size=6)
