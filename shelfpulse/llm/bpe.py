@@ -10,19 +10,21 @@ from __future__ import annotations
 import base64
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import InputError
 from shelfpulse.llm.arrays import offsets_of
 from shelfpulse.llm.documents import let, text_or_empty
-from shelfpulse.llm.pretokenizer import split_words
+from shelfpulse.llm.pretokenizer import character_kinds, split_words
 from shelfpulse.operators.columns import literal
 from shelfpulse.session import configure, release_shuffle_files, stash
 
@@ -82,10 +84,17 @@ class Vocabulary:
         return concatenate(self.pieces, ids)
 
     def _rank_map(self, ranks: dict[bytes, int]) -> Column:
-        """From the two ids that merge into a piece, to the rank of that piece."""
+        """From the two ids that merge into a piece, to the rank of that piece.
+
+        Training makes every piece from two earlier ones. Without that, merging could neither reach
+        each piece nor take many pairs in one step, so any other vocabulary is refused.
+        """
         buckets = [{} for _ in range(_RANK_BUCKETS)]
         for piece, rank in ranks.items():
-            if len(halves := _last_merge(piece, ranks)) == 2:
+            if len(piece) > 1:
+                halves = _last_merge(piece, ranks)
+                if len(halves) > 2 or any(len(half) > 1 and ranks[half] > rank for half in halves):
+                    raise InputError(f"The piece {piece!r} is not made of two of lower rank")
                 pair = ranks[halves[1]] << _ID_BITS | ranks[halves[0]]
                 buckets[pair % _RANK_BUCKETS][pair] = rank
         return literal(buckets, "array<map<string, int>>").cast("array<map<bigint, bigint>>")
@@ -94,18 +103,20 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_WORDS) -> DataFrame:
     """Add the ``token_ids`` of each whole text, without special tokens.
 
-    Null and empty texts get no ids. Each row is encoded on its own, so repeated rows agree.
+    Null and empty texts get no ids. Each row is encoded on its own, so repeated rows agree. Texts
+    may be of any length, but a single word of a megabyte takes minutes.
     """
     configure(docs.sparkSession)
     text = F.make_valid_utf8(text_or_empty()).cast("binary")
-    frequent = _frequent_words(docs.select(text.alias("text")), shared_words)
+    kinds = docs.sparkSession.sparkContext.broadcast(character_kinds())
+    frequent = _frequent_words(docs.select(text.alias("text")), kinds, shared_words)
     encoded = frequent.select("word", vocabulary.encode_word(F.col("word")).alias("ids"))
     known = docs.sparkSession.sparkContext.broadcast(encoded.toArrow().combine_chunks())
     pa.default_memory_pool().release_unused()
     release_shuffle_files(docs.sparkSession)
 
     def copy_known(batch: pa.Array) -> pa.Array:
-        return _known_stretches(split_words(batch), known.value)
+        return _known_stretches(split_words(batch, kinds.value), known.value)
 
     def finish(stretch: Column) -> Column:
         rest = F.when(stretch.rare.isNotNull(), vocabulary.encode_word(stretch.rare))
@@ -246,9 +257,9 @@ def _id(entry: Column) -> Column:
     return entry.bitwiseAND((1 << _ID_BITS) - 1)
 
 
-def _frequent_words(texts: DataFrame, limit: int) -> DataFrame:
+def _frequent_words(texts: DataFrame, kinds: Broadcast, limit: int) -> DataFrame:
     """The short words above the lowest count that leaves at most ``limit`` of them."""
-    words = texts.mapInArrow(_count_words, "word string, count bigint")
+    words = texts.mapInArrow(partial(_count_words, kinds=kinds), "word string, count bigint")
     short = words.where(F.octet_length("word") <= SHARED_WORD_BYTES)
     counts = short.groupBy("word").agg(F.sum("count").alias("count"))
     # Grades are eighths of a doubling, so there are a few hundred at most.
@@ -264,8 +275,8 @@ def _frequent_words(texts: DataFrame, limit: int) -> DataFrame:
     return graded.where(F.col("grade") > too_rare).select("word").repartition(cores)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words = (split_words(batch["text"]).flatten() for batch in batches)
+def _count_words(batches: Iterator[pa.RecordBatch], kinds: Broadcast) -> Iterator[pa.RecordBatch]:
+    words = (split_words(batch["text"], kinds.value).flatten() for batch in batches)
     while some := list(islice(words, _BATCHES_PER_COUNT)):
         yield pa.record_batch(pa.chunked_array(some).value_counts().flatten(), ["word", "count"])
 

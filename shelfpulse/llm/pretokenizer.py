@@ -6,10 +6,12 @@ places where the kind of character changes, which is far cheaper than matching t
 
 from __future__ import annotations
 
-import unicodedata
+import sys
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 
 from shelfpulse.llm.arrays import flat_bytes
 
@@ -20,10 +22,29 @@ _CONTRACTIONS = b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
 
-def split_words(texts: pa.Array) -> pa.ListArray:
-    """The words of each text, which is valid UTF-8 in a binary array without nulls."""
+@cache
+def character_kinds() -> np.ndarray:
+    """The kind of every code point, as tiktoken's own patterns see it.
+
+    Python's tables follow another version of Unicode, and may even differ between workers. An
+    encoding without merges gives back just the bytes that its pattern matches.
+    """
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    everything = np.r_[:0xD800, 0xE000 : len(kinds)].astype("<u4").tobytes().decode("utf-32-le")
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    for kind, pattern in ((_SPACE, r"\s"), (_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}")):
+        matcher = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        kinds[list(map(ord, bytes(matcher.encode_ordinary(everything)).decode()))] = kind
+    return kinds
+
+
+def split_words(texts: pa.Array, kind_of: np.ndarray) -> pa.ListArray:
+    """The words of each text, which is valid UTF-8 in a binary array without nulls.
+
+    ``kind_of`` is the result of ``character_kinds``.
+    """
     data, offsets = flat_bytes(texts)
-    kinds, between_texts = _kinds_of_bytes(data), np.zeros(len(data) + 1, bool)
+    kinds, between_texts = _kinds_of_bytes(data, kind_of), np.zeros(len(data) + 1, bool)
     between_texts[offsets] = True
     cut = between_texts.copy()
     cut[1:-1] |= kinds[1:] != kinds[:-1]
@@ -51,21 +72,11 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(bounds, offsets).astype(np.int32), words)
 
 
-def _kinds_of_bytes(data: np.ndarray) -> np.ndarray:
+def _kinds_of_bytes(data: np.ndarray, kind_of: np.ndarray) -> np.ndarray:
     """For each byte, the kind of the character that it belongs to."""
-    kinds = np.frombuffer(bytearray(data).translate(bytes(map(_kind, range(256)))), np.uint8)
+    kinds = np.frombuffer(bytearray(data).translate(kind_of[:256].tobytes()), np.uint8)
     wide = np.flatnonzero(data > 0x7F)
     points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
-    distinct = pa.array(points).dictionary_encode()
-    of_point = np.fromiter(map(_kind, distinct.dictionary.to_pylist()), np.uint8)
     widths = 2 + (points > 0x7FF) + (points > 0xFFFF)
-    kinds[wide] = np.repeat(of_point[distinct.indices.to_numpy()], widths)
+    kinds[wide] = np.repeat(kind_of[points], widths)
     return kinds
-
-
-def _kind(point: int) -> int:
-    character = chr(point)
-    # Python takes the four information separators for white space; Unicode does not.
-    if character.isspace() and not "\x1c" <= character <= "\x1f":
-        return _SPACE
-    return {"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(character)[0], _OTHER)

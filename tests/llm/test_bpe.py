@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.errors import InputError
 from shelfpulse.llm import bpe, queries
-from shelfpulse.llm.pretokenizer import SPLIT_PATTERN, split_words
+from shelfpulse.llm.pretokenizer import SPLIT_PATTERN, character_kinds, split_words
 from tests.llm import corpus
 from tests.support import assert_rows, data_dir, frame
 
@@ -35,7 +35,25 @@ def test_words_are_the_matches_of_the_split_pattern():
         sizes = draw.choices([0, 1, 2, 5, 30], k=draw.randrange(8))
         texts = ["".join(draw.choices(symbols, k=size)) for size in sizes]
         batch = pa.array(["sliced off", *texts]).cast(pa.binary())[1:]
-        assert split_words(batch).to_pylist() == [regex.findall(SPLIT_PATTERN, t) for t in texts]
+        words = split_words(batch, character_kinds()).to_pylist()
+        assert words == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+def test_every_code_point_ends_a_word_where_the_library_ends_it():
+    """A contraction stays whole only after a letter, a number or white space other than a blank."""
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"'s": 256}
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text = "".join(f"{chr(point)}'s" for point in range(0x110000) if point >> 11 != 0x1B)
+    words = split_words(pa.array([text.encode()]), character_kinds()).flatten().to_numpy(False)
+    ids = [rank for word in words for rank in ([256] if word == "'s" else word.encode())]
+    assert ids == plain.encode_ordinary(text)
+
+
+@pytest.mark.parametrize("pieces", [[b"abc", b"bc"], [b"abc"]])
+def test_a_vocabulary_that_no_training_gives_is_refused(spark, pieces):
+    vocabulary = bpe.Vocabulary([*(bytes([byte]) for byte in range(256)), *pieces])
+    with pytest.raises(InputError, match="abc"):
+        vocabulary.encode_word(F.col("word"))
 
 
 def test_odd_texts_with_few_shared_words(spark, vocabulary, library):
