@@ -1,6 +1,6 @@
 """Operators that turn a crawl of documents into training data for language models.
 
-Each takes a DataFrame with ``doc_id`` and ``text`` and returns every row of it, in no particular
-order, with the columns that its docstring names. Those replace input columns of the same names;
-all other columns pass through. The rest of the library does not depend on this package.
+Unless its docstring says otherwise, each takes a DataFrame with ``doc_id`` and ``text`` and returns
+every row of it, in no particular order, with the columns that it names. Those replace input columns
+of the same names; all others pass through. The rest of the library does not depend on this package.
 """

@@ -10,8 +10,9 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from shelfpulse.errors import InputError
 from shelfpulse.llm.arrays import slices
 from shelfpulse.operators.columns import compute_once, free_names
 from shelfpulse.operators.joins import lookup_join
@@ -35,9 +36,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda held, _: held, body)
 
 
+def require_numbered(docs: DataFrame) -> None:
+    """Fail unless ``doc_id`` is a whole number, for operators in which the smallest id wins."""
+    if not isinstance(kind := docs.schema["doc_id"].dataType, IntegralType):
+        raise InputError(f"doc_id must be a whole number here, not {kind.simpleString()}")
+
+
 def document_order() -> Column:
-    """``doc_id``, with documents that have none coming last."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    """``doc_id`` as a number, or else its hash, with documents that have none coming last."""
+    hashed = F.when(F.isnotnull("doc_id"), F.xxhash64("doc_id"))
+    return F.coalesce(F.col("doc_id").try_cast("long"), hashed, F.lit(LAST_ID))
 
 
 def document_key(*content: Column) -> Column:

@@ -18,6 +18,7 @@ def remove_boilerplate(
     host: Column | str = "source",
     max_ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Drop each line that is on over ``max_ratio`` of the pages of its ``host``.
 
@@ -26,8 +27,9 @@ def remove_boilerplate(
     also be on ``min_pages`` pages, or a small site would lose everything.
 
     Lines end at a line feed and compare exactly. Blank lines stay, and a line counts once per
-    page. Every row is a page, repeated or not. Rows without a host form one site. A null text
-    counts as a page, has no lines and stays null.
+    page. Every row is a page, repeated or not. Without ``count_copies``, a host's rows with the
+    same text are one page, so that an article that was saved often is not taken for boilerplate.
+    Rows without a host form one site. A null text counts as a page, has no lines and stays null.
 
     Only hashes of lines are counted and joined; the texts are shuffled once, by document.
     """
@@ -38,7 +40,8 @@ def remove_boilerplate(
     pages = stash(docs.select(key.alias("key"), site.alias("site"), hashes.alias("lines")), "lines")
 
     places = pages.select("key", "site", F.posexplode("lines").alias("number", "line")).dropna()
-    boilerplate = _boilerplate(pages, max_ratio, min_pages)
+    counted = pages if count_copies else pages.select("key.low", "site", "lines").distinct()
+    boilerplate = _boilerplate(counted, max_ratio, min_pages)
     removed = (
         salted_join(places, boilerplate, ["site", "line"], ["key"], "left_semi")
         .groupBy("key")

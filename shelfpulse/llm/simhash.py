@@ -21,7 +21,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.documents import document_key, read_texts, text_or_empty, with_fields
+from shelfpulse.llm.documents import (
+    document_key,
+    read_texts,
+    require_numbered,
+    text_or_empty,
+    with_fields,
+)
 from shelfpulse.operators.aggregates import first_per_key
 from shelfpulse.operators.graph import connected_components
 from shelfpulse.operators.joins import salted_join
@@ -44,10 +50,12 @@ def near_copy_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a
     group is all that links reach. ``component_id`` is its smallest id, null if it has none, and
     ``leader`` the key of that document. Null and wordless texts have fingerprint 0 and link like
-    any other. Repeated rows get the same group.
+    any other. Repeated rows get the same group. Ids must be whole numbers. Other columns are left
+    behind, so that no text is shuffled.
     """
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {LARGEST_DISTANCE}")
+    require_numbered(docs)
     configure(docs.sparkSession)
 
     def read(texts: pa.Array) -> list[np.ndarray]:

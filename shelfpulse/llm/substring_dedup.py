@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm import arrays
-from shelfpulse.llm.documents import words_of
+from shelfpulse.llm.documents import require_numbered, words_of
 from shelfpulse.llm.fm_index import FMIndex
 from shelfpulse.llm.passages import HOT_ANCHOR, WindowSearch, marked_runs
 from shelfpulse.llm.spans import cut_spans, without_words
@@ -33,9 +33,10 @@ def remove_repeated_words(
     total ``n_removed``, and ``kept_text``, which keeps the layout around the spans.
 
     A null text has no words and stays null. Rows with the same id, repeated rows among them, take
-    nothing from each other, and null ids come after all others. ``shard_bytes`` and
-    ``hot_anchor`` bound the work of one task and never change the result.
+    nothing from each other, ids must be whole numbers, and null ids come after all others.
+    ``shard_bytes`` and ``hot_anchor`` bound the work of one task and never change the result.
     """
+    require_numbered(docs)
     search = WindowSearch(
         window=min_words,
         symbols=_word_hashes,

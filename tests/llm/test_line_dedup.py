@@ -1,7 +1,11 @@
 """Boilerplate is judged within each site."""
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
+from shelfpulse.llm import queries
 from shelfpulse.llm.line_dedup import remove_boilerplate
 from tests.llm import corpus
 from tests.support import assert_rows
@@ -26,6 +30,22 @@ def test_only_lines_above_the_ratio_of_their_own_site_go(spark):
     assert corpus.keeps_own_columns(cleaned)
 
 
+def test_the_query_equals_plain_counting_with_text_ids(spark, tmp_path):
+    draw, lines = random.Random(3), ["", " ", *(f"line {n}" for n in range(400))]
+    weights = [1 / (rank + 1) for rank in range(len(lines))]
+    pages = [(draw.choice([*"aaab", None]), draw.choices(lines, weights, k=6)) for _ in range(600)]
+    totals = Counter(host for host, _ in pages)
+    counts = Counter((host, line) for host, own in pages for line in set(own) if line.strip())
+    common = {key for key, count in counts.items() if count >= 3 and 50 * count > totals[key[0]]}
+    kept = [[line for line in own if (host, line) not in common] for host, own in pages]
+
+    rows = [(n, "\n".join(own), None, host) for n, (host, own) in enumerate(pages)]
+    docs = corpus.documents(spark, rows).withColumn("doc_id", F.expr("'urn:' || doc_id"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(f"urn:{n}", 6, 6 - len(own), "\n".join(own)) for n, own in enumerate(kept)]
+    assert_rows(queries.line_dedup(spark, str(tmp_path)), expected)
+
+
 def test_the_host_may_come_from_a_url(spark):
     rows = [(n, f"own {n}\nmenu", None, f"https://{n // 3}.example/{n}") for n in range(4)]
     host = F.try_parse_url("source", F.lit("HOST"))

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from shelfpulse.errors import InputError
 from shelfpulse.llm import queries
 from shelfpulse.llm.simhash import close_pairs, drop_near_copies, near_copy_groups
 from tests.llm import corpus
@@ -59,6 +60,11 @@ def test_groups_and_survivors_with_odd_rows(spark):
     assert_rows(kept.select("doc_id"), zip({row[2] for row in expected}))
 
 
+def test_text_ids_are_refused_by_name(spark):
+    with pytest.raises(InputError, match="doc_id must be a whole number"):
+        drop_near_copies(frame(spark, "doc_id string, text string", [("urn:a", "text")]))
+
+
 def test_an_empty_table(spark):
     assert drop_near_copies(corpus.documents(spark, [])).collect() == []
 
