@@ -9,40 +9,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse.errors import InputError
 from shelfpulse.llm import bpe
 from shelfpulse.llm.decontamination import decontaminate
 from shelfpulse.llm.documents import text_or_empty
-from shelfpulse.llm.language_id import train_language_identifier
+from shelfpulse.llm.language_id import LanguageIdentifier, train_language_identifier
 from shelfpulse.llm.line_dedup import remove_boilerplate
 from shelfpulse.llm.queries import default_vocabulary, read_corpus
 from shelfpulse.llm.simhash import drop_near_copies
 from shelfpulse.session import stash
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that documents are tagged with, and drop texts that fit none of them."""
-    identified = train_language_identifier(docs).identify(_packed(docs))
-    return identified.where("NOT rejected").select("document.*")
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, identifier: LanguageIdentifier | None = None
+) -> DataFrame:
+    """Drop the texts that fit no language of ``identifier``, by default one trained on ``docs``.
+
+    Null and empty texts go, like all without a letter. Long texts are read whole, and repeated rows
+    stay or go together. If there are texts to judge but no language to judge by, the stage fails.
+    """
+    identifier = identifier or train_language_identifier(docs)
+    if not identifier.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise InputError("No language was learned; tag some documents or pass a trained identifier")
+    return identifier.identify(_packed(docs)).where("NOT rejected").select("document.*")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats across its documents. Every document stays."""
-    return _rewritten(remove_boilerplate(_packed(docs), host="document.source"))
+    """Remove the lines that a source repeats across its texts, and the documents left blank.
+
+    Copies and repeated rows count as one text, so they all stay whole for the next stage to choose
+    from. Null and empty texts lose no line and stay, and long texts are read whole.
+    """
+    cleaned = remove_boilerplate(_packed(docs), host="document.source", count_copies=False)
+    return _rewritten(cleaned.where(r"size(removed_lines) = 0 OR kept_text RLIKE '\\S'"))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, judged by whole texts.
+
+    One of several repeated rows stays. Null and empty texts form one group.
+    """
     return drop_near_copies(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut the benchmark passages out of the others."""
+    """Drop contaminated documents, and cut the benchmark passages out of the others.
+
+    Each whole text is judged on its own, so repeated rows agree. Null and empty texts stay.
+    """
     checked = decontaminate(_packed(docs), read_corpus(spark, sf_dir, "benchmark"))
     return _rewritten(checked.where("NOT contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether decoding them gives the text back."""
+    """Each document's token ids, and whether decoding them gives the whole text back.
+
+    Null and empty texts have no ids, and a repeated row is encoded again.
+    """
     vocabulary = default_vocabulary()
     round_trip = vocabulary.decode(F.col("token_ids")) == text_or_empty().cast("binary")
     return bpe.encode(docs, vocabulary).select(
