@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfpulse.errors import InputError
 from shelfpulse.llm import queries, statements
 from shelfpulse.llm.__main__ import main
+from shelfpulse.llm.language_id import train_language_identifier
 from shelfpulse.session import stash
 from tests.llm import corpus
 from tests.support import assert_rows, data_dir, frame, rows_of
@@ -61,6 +63,32 @@ def test_each_stage_removes_its_own_planted_cases(spark, tmp_path):
     assert_rows(tokens.where("round_trip AND n_tokens > 0").select("doc_id"), zip(clean))
 
 
+def test_odd_rows_and_a_much_saved_article_pass_the_later_stages(spark, tmp_path):
+    items = frame(spark, "item_id bigint, text string", [(1, "a made-up question")])
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    article = "\n".join(corpus.prose(line + 0.5, 40) for line in range(10))
+    own = {n: corpus.prose(n, 30 if n else 50_000, "abc" if not n else "wxyz") for n in range(90)}
+    odd = [(100, article), (100, article), (101, article), (102, article), (103, None), (104, "")]
+    texts = [*((n, f"menu\n{text}") for n, text in own.items()), (105, "menu\n "), *odd]
+    docs = corpus.documents(spark, [(*row, None, "site") for row in texts])
+    survivors = [*own.items(), (100, article), (103, None)]
+    kept_by_stage = [*own.items(), *odd], survivors, survivors
+    for (name, stage), kept in zip(corpus_pipeline.STAGES[1:], kept_by_stage):
+        docs = stash(stage(spark, docs, str(tmp_path)), name)
+        assert_rows(docs.select("doc_id", "text"), kept)
+    tokens = corpus_pipeline.tokenize(spark, docs, str(tmp_path))
+    expected = [(doc_id, True, text is not None) for doc_id, text in survivors]
+    assert_rows(tokens.selectExpr("doc_id", "round_trip", "n_tokens > 0"), expected)
+
+
+def test_an_untagged_corpus_needs_a_trained_identifier(spark):
+    docs = corpus.documents(spark, [(n, corpus.prose(n, 50)) for n in range(20)])
+    with pytest.raises(InputError, match="No language"):
+        corpus_pipeline.keep_known_languages(spark, docs, "")
+    identifier = train_language_identifier(docs.withColumn("lang", F.lit("xx")))
+    assert corpus_pipeline.keep_known_languages(spark, docs, "", identifier).count() == 20
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     corpus.documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, "item_id bigint, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
