@@ -11,25 +11,34 @@ from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 
 # A window is its load and its items. A partial partition is a heap of its non-empty windows.
-Window = tuple[int, list[int]]
+Window = tuple[int, list]
+# The position of a size, and the start and stop of some of it.
+Part = tuple[int, int, int]
 
 
-def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    """The positions of positive ``sizes``, in windows whose loads stay within ``capacity``.
+def fill_windows(sizes: Sequence[int], capacity: int, max_unused: float) -> list[list[Part]]:
+    """The parts of positive ``sizes``, in windows whose loads stay within ``capacity``.
 
-    It starts with the fewest windows that could hold the total. Whenever one overflows, their
-    count rises by what the excess needs, and by at least one more after each failed attempt.
+    It starts with the fewest windows that could hold the total. Whenever one overflows, their count
+    rises by what the excess needs. Only if more windows would leave over ``max_unused`` of their
+    room unused is any size cut: the excess is shed, and merged back as a partition of its own.
     """
-    if max(sizes, default=0) > capacity:
-        raise ValueError(f"A size exceeds the capacity of {capacity}")
-    count, failures = -(-sum(sizes) // capacity), 0
+    count = -(-sum(sizes) // capacity)
+    most = max(count, int(sum(sizes) / capacity / (1 - max_unused)))
     while True:
-        windows = balance(sizes, count)
-        excess = sum(max(0, load - capacity) for load, _ in windows)
-        if not excess:
-            return [items for _, items in windows]
-        failures += 1
-        count = min(len(sizes), count + max(failures, -(-excess // capacity)))
+        balanced = balance(sizes, count)
+        excess = sum(max(0, load - capacity) for load, _ in balanced)
+        if not excess or count == most:
+            break
+        count = min(most, count - (-excess // capacity))
+
+    windows = [
+        (load, [(item, 0, sizes[item]) for item in sorted(items, key=sizes.__getitem__)])
+        for load, items in balanced
+    ]
+    while shed := [_shed(parts, load - capacity) for load, parts in windows if load > capacity]:
+        windows, _ = _merge(shed, sorted((min(load, capacity), p) for load, p in windows), count)
+    return [parts for _, parts in windows]
 
 
 def balance(sizes: Sequence[int], count: int) -> list[Window]:
@@ -46,6 +55,19 @@ def balance(sizes: Sequence[int], count: int) -> list[Window]:
     return sorted(uneven[0][3], reverse=True) if uneven else []
 
 
+def _shed(parts: list[Part], amount: int) -> Window:
+    """Take ``amount`` off the end of a window's parts."""
+    taken, left = [], amount
+    while left:
+        item, start, stop = parts.pop()
+        cut = max(start, stop - left)
+        if cut > start:
+            parts.append((item, start, cut))
+        taken.append((item, cut, stop))
+        left -= stop - cut
+    return amount, taken
+
+
 def _merge(few: list[Window], many: list[Window], count: int) -> tuple[list[Window], int]:
     """Pour ``few`` into the emptiest windows of ``many``; also gives the highest load that makes.
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.arrays import divide, offsets_of, owners
+from shelfpulse.llm.arrays import offsets_of, owners
 from shelfpulse.llm.differencing import fill_windows
 from shelfpulse.session import configure, shuffle_partitions, stash
 
@@ -39,7 +39,7 @@ def pack_sequences(
     other without gaps from 0. Sequence ids are unique but not consecutive.
 
     A document that fits a sequence stays whole, unless over ``max_padding`` of its group would then
-    be padding. The group's longest pieces are halved until that holds or no sequence can be saved.
+    be padding. What overflows a sequence is then cut off and moved to the emptiest ones.
 
     A row with null or no ids has no pieces. Rows are packed whatever their ``doc_id``, so null ids
     stay and a repeated row is packed twice. Equal lengths are placed in input order. The same
@@ -96,28 +96,22 @@ def _cut(docs: DataFrame, capacity: int) -> DataFrame:
 
 def _pack_group(group: pa.Table, capacity: int, max_padding: float) -> pa.Table:
     ids = group["token_ids"].combine_chunks()
-    sizes, longest = ids.value_lengths().to_numpy().astype(np.int64), capacity
-    needed = sizes.sum() / capacity
-    enough = max(np.ceil(needed), needed / (1 - max_padding))
-    while True:
-        rows, starts, stops = divide(np.zeros_like(sizes), sizes, longest)
-        windows = fill_windows((stops - starts).tolist(), capacity)
-        if len(windows) <= enough:
-            break
-        longest = -(-longest // 2)
-
-    order, firsts = np.fromiter(chain(*windows), np.int64), offsets_of(list(map(len, windows)))
-    lengths, window = (stops - starts)[order], owners(firsts)
-    before, placed = offsets_of(lengths), group.drop("token_ids").take(rows[order])
-    cut_ids = pa.ListArray.from_arrays(offsets_of(stops - starts).astype(np.int32), ids.flatten())
+    sizes = ids.value_lengths().to_pylist()
+    windows = fill_windows(sizes, capacity, max_padding)
+    rows, starts, stops = np.array(list(chain(*windows))).T
+    firsts = offsets_of(list(map(len, windows)))
+    lengths, window = stops - starts, owners(firsts)
+    before, placed = offsets_of(lengths), group.drop("token_ids").take(rows)
+    flat, origins = ids.flatten().to_numpy(), offsets_of(sizes)[rows] + starts
+    in_order = np.concatenate([flat[at : at + length] for at, length in zip(origins, lengths)])
     return pa.table(
         {
             "doc_id": placed["doc_id"],
-            "start": placed["start"].to_numpy() + starts[order],
+            "start": placed["start"].to_numpy() + starts,
             "length": lengths,
             "doc_tokens": placed["doc_tokens"],
             "sequence_id": placed["group"].to_numpy() << 32 | window,
             "offset": before[:-1] - before[firsts[window]],
-            "token_ids": cut_ids.take(order),
+            "token_ids": pa.ListArray.from_arrays(before.astype(np.int32), in_order),
         }
     )

@@ -52,11 +52,15 @@ def test_sparse_differencing_equals_the_textbook(sizes, count):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 50), max_size=60))
-def test_the_window_count_rises_until_all_fits(sizes):
-    windows = fill_windows(sizes, 50)
-    assert sorted(item for items in windows for item in items) == list(range(len(sizes)))
-    assert all(sum(sizes[item] for item in items) <= 50 for items in windows)
+@given(st.lists(st.integers(1, 50), max_size=60), st.sampled_from([0, 0.1, 0.99]))
+def test_windows_are_added_or_sizes_cut_until_all_fits(sizes, max_unused):
+    windows = fill_windows(sizes, 50, max_unused)
+    parts = sorted(part for window in windows for part in window)
+    placed = [(item, at) for item, start, stop in parts for at in range(start, stop)]
+    assert placed == [(item, at) for item, size in enumerate(sizes) for at in range(size)]
+    assert all(sum(stop - start for _, start, stop in window) <= 50 for window in windows)
+    assert len(windows) <= max(-(-sum(sizes) // 50), sum(sizes) / 50 / (1 - max_unused))
+    assert max_unused < 0.99 or len(parts) == len(sizes)
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER_FILE, "byte_bpe_50k.json"])
@@ -86,6 +90,7 @@ def test_the_query_packs_every_id_once_with_little_padding(spark):
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     lengths = sequence_lengths([(piece[5], piece[6], piece[2]) for piece in pieces])
     assert max(lengths) <= 4096 and sum(lengths) > 0.99 * 4096 * len(lengths)
+    assert len(pieces) < 1.1 * sum(-(-len(own) // 4096) for own in ids.values())
 
 
 def test_awkward_lengths_and_repeated_rows_are_spread_and_cut(spark):
