@@ -2,15 +2,18 @@
 
 That library spends most of its time on bookkeeping per word. If a tokenizer drops white space, a
 text's ids are those of its words one after another. Each worker then asks the library only about
-the words that it does not remember, and assembles the texts in Arrow.
+the words that it does not remember, and assembles the texts in Arrow. A word of Latin letters even
+goes straight to the tokenizer's model, spelled as its normalizer and pre-tokenizer would spell it.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import batched, chain, pairwise
+from itertools import batched, chain, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +31,9 @@ REMEMBERED_WORDS = 650_000
 REMEMBERED_WORD_LENGTH = 32
 
 _WORDS_PER_CALL = 512
+_LETTERS, _CLOSING = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
+_LATIN_1 = bytes(range(256)).decode("latin-1")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_CLOSING}]?)")
 _SPACED_SAMPLE = " It's  2 words,\tthen\n\nsome more.\r\n\v\fÉtÉ 's "
 
 
@@ -79,6 +85,28 @@ class TextEncoder:
         by_word = chain.from_iterable(map(self._ids, _SPACED_SAMPLE.split()))
         return list(by_word) == self._ids(_SPACED_SAMPLE)
 
+    @cached_property
+    def plain_ids(self) -> Callable[[str, str], bytes] | None:
+        """Encodes letters and a closing mark, if that agrees with the library on every letter."""
+        tokenizer, letters = self.tokenizer, re.findall(f"[{_LETTERS}]", _LATIN_1)
+        if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+            return None
+        if any(map(_PLAIN_WORD.fullmatch, map(str, tokenizer.get_added_tokens_decoder().values()))):
+            return None
+        normalized = map(tokenizer.normalizer.normalize_str, letters)
+        spelled = (tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in normalized)
+        spelling, pieces = dict(zip(map(ord, letters), spelled)), tokenizer.model.tokenize
+        marks = {mark: _packed(self._ids(mark)) for mark in ("", *_CLOSING)}
+
+        def encode(word: str, mark: str) -> bytes:
+            if (ids := self.remembered.get(word)) is None:
+                ids = _packed([piece.id for piece in pieces(word.translate(spelling))])
+            return ids + marks[mark]
+
+        samples = product(["".join(letters), "".join(reversed(letters)), "The", "words"], marks)
+        agrees = all(encode(*sample) == _packed(self._ids("".join(sample))) for sample in samples)
+        return encode if agrees else None
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that divide them."""
         if not self.drops_white_space:
@@ -86,11 +114,10 @@ class TextEncoder:
             return np.fromiter(chain(*ids), np.int32), offsets_of(list(map(len, ids)))
         words = pc.ascii_split_whitespace(texts)
         numbered = words.flatten().dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(self.remembered.get, distinct)), object)
-        new = np.flatnonzero(np.equal(packed, None))
-        for at, word, ids in zip(new.tolist(), distinct[new], self._packed_ids(distinct[new])):
-            packed[at] = ids
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self.remembered.get, distinct))
+        for at, ids in self._new_ids(distinct, [n for n, ids in enumerate(packed) if ids is None]):
+            packed[at], word = ids, distinct[at]
             if len(word) <= REMEMBERED_WORD_LENGTH and len(self.remembered) < REMEMBERED_WORDS:
                 self.remembered[word] = ids
         data, word_offsets = flat_bytes(pa.array(packed, pa.binary()).take(numbered.indices))
@@ -99,9 +126,21 @@ class TextEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _packed_ids(self, words: np.ndarray) -> Iterator[bytes]:
-        for some in batched(words, _WORDS_PER_CALL):
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoded.ids, np.int32).tobytes()
-            bounds = 4 * np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-            yield from (data[start:stop] for start, stop in pairwise(bounds.tolist()))
+    def _new_ids(self, words: list[str], places: list[int]) -> Iterator[tuple[int, bytes]]:
+        """Each place with the packed ids of its word."""
+        others, plain_ids = [], self.plain_ids
+        for at in places:
+            if plain := plain_ids and _PLAIN_WORD.fullmatch(words[at]):
+                yield at, plain_ids(*plain.groups())
+            else:
+                others.append(at)
+        for some in batched(others, _WORDS_PER_CALL):
+            given = [words[at] for at in some]
+            encoded = self.tokenizer.encode(given, is_pretokenized=True, add_special_tokens=False)
+            data, bounds = _packed(encoded.ids), np.searchsorted(encoded.word_ids, range(len(some)))
+            spans = pairwise([*(4 * bounds).tolist(), len(data)])
+            yield from zip(some, (data[start:stop] for start, stop in spans))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
