@@ -270,10 +270,11 @@ LOPSIDED_LENGTH = (np.nextafter(8.0, inf), inf)
 # Compares two texts character by character, which suits names and short codes.
 RATIO = Scorer((Part(100, Whole()),))
 
+# The length of the shared tokens against that of the shorter text.
+SHARED_TOKENS = Scorer((Part(100, SharedTokens(), DISTINCT_TOKENS),))
+
 # Ignores the order and repeats of tokens; a text whose tokens are all in the other scores 100.
-TOKEN_SET = Scorer(
-    (Part(100, SharedTokens(), DISTINCT_TOKENS), Part(100, SharedTokensFirst(), DISTINCT_TOKENS))
-)
+TOKEN_SET = Scorer((*SHARED_TOKENS.parts, Part(100, SharedTokensFirst(), DISTINCT_TOKENS)))
 
 # Compares texts of similar length as wholes, and otherwise looks for the shorter in the longer.
 # Parts that most often win come first, since each result spares the later ones work.

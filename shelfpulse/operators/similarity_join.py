@@ -22,11 +22,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import InputError
-from shelfpulse.functions.similarity import RATIO, Scorer, similarity
+from shelfpulse.functions.similarity import RATIO, TOKEN_SET, Scorer, similarity
 from shelfpulse.operators import tiles
 from shelfpulse.operators.aggregates import first_per_key
 from shelfpulse.operators.columns import compute_once
@@ -35,6 +35,7 @@ from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.operators.ranking import top_rows
 from shelfpulse.operators.segments import segment_pairs
 from shelfpulse.operators.shard_index import ShardIndex
+from shelfpulse.operators.token_overlap import each_token, with_overlap_bars
 from shelfpulse.session import materialize, materialize_observing, run_together, shuffle_partitions
 
 # The approximate join files each candidate under this many of its rarest tokens.
@@ -86,6 +87,26 @@ def best_matches(
     return _winners(found, catalog)
 
 
+def best_matches_by_overlap(
+    texts: DataFrame, candidates: Candidates, scorer: Scorer, threshold: float
+) -> DataFrame:
+    """``best_matches`` by ``TOKEN_SET``, for texts that often have all the words of a candidate.
+
+    Joins on tokens settle every text that scores 100 and raise the bar of the others, which alone
+    go to the tiles.
+    """
+    if scorer != TOKEN_SET:
+        raise ValueError("Only the token set score is settled by shared tokens")
+    _check(threshold)
+    texts, catalog = _distinct_sides(texts, candidates)
+    tokens = texts.tokens + catalog.tokens
+    barred = materialize(with_overlap_bars(texts.rows, catalog.rows, threshold, tokens))
+    settled = F.expr("score = 100 AND row_id IS NOT NULL")
+    unsettled, search = _store(barred.where(~settled)), partial(_search_best, scorer=scorer)
+    found = _in_tiles(unsettled, catalog, scorer.reach(threshold), search, _FOUND)
+    return _winners(found.union(barred.where(settled)), catalog)
+
+
 def likely_matches(
     texts: DataFrame,
     candidates: Candidates,
@@ -110,10 +131,10 @@ def likely_matches(
 
 def anchored_pairs(queries: DataFrame, catalog: DataFrame, anchor_tokens: int) -> DataFrame:
     """Add to each query's ``text`` every ``candidate`` one of whose rarest tokens it has."""
-    tokens = catalog.select(F.col("text").alias("candidate"), "row_id", _tokens())
+    tokens = catalog.select(F.col("text").alias("candidate"), "row_id", each_token())
     counted = lookup_join(tokens, tokens.groupBy("token").count(), "token")
     anchored = top_rows(counted, ["count", "token"], anchor_tokens, ["row_id"])
-    visits = queries.select("*", _tokens())
+    visits = queries.select("*", each_token())
     pairs = salted_join(visits, anchored, ["token"], ["text"], "inner")
     return pairs.drop("token", "rank", "count")
 
@@ -187,16 +208,16 @@ def _in_tiles(
     )
 
 
-def _tokens() -> Column:
-    return F.expr("explode(array_remove(array_distinct(split(text, ' ')), '')) AS token")
+def _check(threshold: float) -> None:
+    if not 0 < threshold <= 100:
+        raise InputError(f"A similarity threshold lies above 0 and up to 100, not at {threshold}")
 
 
 def _with_bars(
     texts: DistinctTexts, catalog: DistinctTexts, scorer: Scorer, threshold: float
 ) -> DataFrame:
     """The texts with the ``score`` to reach and the ``row_id``, if any, that has it."""
-    if not 0 < threshold <= 100:
-        raise InputError(f"A similarity threshold lies above 0 and up to 100, not at {threshold}")
+    _check(threshold)
     floor = scorer.floor
     if floor is None or floor.top < threshold:
         return texts.rows.selectExpr("*", "bigint(NULL) AS row_id", f"double({threshold}) AS score")
@@ -205,7 +226,7 @@ def _with_bars(
     # A text too long for any candidate cannot match, so its many tokens need not be joined.
     longest = max((size.longest for size in catalog.sizes.values()), default=0)
     queries = texts.rows.where(F.length("text") / scorer.reach(threshold) <= longest)
-    tokens = queries.withColumn("own_size", F.length("text")).select("*", _tokens())
+    tokens = queries.withColumn("own_size", F.length("text")).select("*", each_token())
     return (
         salted_join(tokens, holders, ["token"], ["text"], "inner", among=texts.tokens)
         .where(stretch.between(*floor.stretch))
@@ -223,7 +244,7 @@ def _first_holders(catalog: DataFrame, stretch: tuple[float, float]) -> DataFram
     both a smaller and a larger one of its band have an earlier candidate.
     """
     sizes = (
-        catalog.select(_tokens(), F.length("text").alias("size"), "row_id")
+        catalog.select(each_token(), F.length("text").alias("size"), "row_id")
         .groupBy("token", "size")
         .agg(F.min("row_id").alias("row_id"))
     )

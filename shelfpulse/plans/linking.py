@@ -18,6 +18,7 @@ from shelfpulse.operators.similarity_join import (
     Candidates,
     Matcher,
     best_matches,
+    best_matches_by_overlap,
     store_candidates,
     with_best_match,
 )
@@ -204,6 +205,8 @@ def matched_listings(
     text = token_set(F.lower(F.concat_ws(" ", *catalog.DESCRIPTION))).alias("text")
     candidates = catalog.identified(offers).select(text, "row_id", "product_id")
     rows = listings.select("row_id", text, "currency", to_number("price").alias("price"))
-    matched = with_best_match(rows, "text", candidates, TOKEN_SET, threshold)
+    matched = with_best_match(
+        rows, "text", candidates, TOKEN_SET, threshold, best_matches_by_overlap
+    )
     priced = lookup_join(matched, catalog.medians_by_currency(offers), ["product_id", "currency"])
     return priced.select("row_id", "product_id", "score", "price", "catalog_median")

@@ -13,8 +13,10 @@ from shelfpulse.errors import InputError
 from shelfpulse.functions import subsequence
 from shelfpulse.functions.similarity import RATIO, TOKEN_SET, WEIGHTED, similarity
 from shelfpulse.operators import gram_index, joins, shard_index, similarity_join, tiles
+from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.operators.segments import segment_pairs
 from shelfpulse.operators.shard_index import ShardIndex
+from shelfpulse.operators.token_overlap import with_overlap_bars
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of
 
@@ -131,6 +133,18 @@ def test_best_match_equals_brute_force(spark, monkeypatch, scorer, plain, thresh
     assert_rows(result.select("query", "id", "score"), [(t, n, float(s)) for t, n, s in expected])
 
 
+@pytest.mark.parametrize("threshold", [60, 100])
+def test_shared_tokens_settle_every_full_score_and_keep_the_rest_exact(spark, threshold):
+    texts, offered = sorted(set(phrases(200, 12))), list(dict.fromkeys(phrases(60, 13)))
+    rows, candidates = frame(spark, "text string", zip(texts)), candidate_frame(spark, offered)
+    numbered = [(text, number) for number, text in enumerate(offered)]
+    best = [(t, *brute_force.best(t, numbered, brute_force.token_set, threshold)) for t in texts]
+    found = similarity_join.best_matches_by_overlap(rows, candidates, TOKEN_SET, threshold)
+    assert_rows(found, [(text, float(score), number) for text, number, score in best if score])
+    settled = with_overlap_bars(rows, candidates, threshold, KeySketch()).where("score = 100")
+    assert_rows(settled.dropna(), [(t, 7 * n, 100.0) for t, n, score in best if score == 100])
+
+
 @pytest.mark.parametrize("matcher", [similarity_join.best_matches, similarity_join.likely_matches])
 @pytest.mark.parametrize("texts, offered", [([], ["crib"]), (["crib"], []), (["x" * 99], ["crib"])])
 def test_nothing_to_match(spark, matcher, texts, offered):
