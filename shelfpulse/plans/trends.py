@@ -68,12 +68,13 @@ def dated_signals(
     return signals, _periods(observed["starts"])
 
 
-def popularity(signals: DataFrame) -> DataFrame:
-    """Posts, engagement and mentioned attributes per product key."""
+def popularity(signals: DataFrame, **more: Column) -> DataFrame:
+    """Posts, engagement and mentioned attributes per product key, and any ``more`` aggregates."""
     totals = signals.groupBy("product_key").agg(
         F.expr("count(DISTINCT post_id) AS post_count"),
         F.expr("sum(likes) AS total_likes"),
         F.expr("sum(comments) AS total_comments"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
     # A post has one row per attribute here, and only the first of them counts.
     mentions = signals.selectExpr("*", "posexplode_outer(attributes) AS (place, attribute)")
@@ -86,7 +87,7 @@ def popularity(signals: DataFrame) -> DataFrame:
     return totals.join(details, "product_key").selectExpr(
         "product_key", "product_category AS category", "brand", "model", "example_attributes",
         "post_count", "total_likes", "total_comments", "median AS median_engagement",
-        "total_likes + total_comments AS engagement_score",
+        "total_likes + total_comments AS engagement_score", *more,
     )
 
 
@@ -271,10 +272,10 @@ def report(
     """
 
     def matched_keys() -> DataFrame:
-        keys = popularity(signals)
+        keys = popularity(signals, trend_growth=_growth(periods))
         if top_n is not None:
             keys = top_products(keys, top_n).drop("rank")
-        keys = _with_growth(keys, signals, periods).withColumn("social_key", F.col("product_key"))
+        keys = keys.withColumn("social_key", F.col("product_key"))
         return with_catalog_match(keys, signals, offers, post_matches, threshold)
 
     matched, prices = run_together(
@@ -307,18 +308,21 @@ def unmet_demand(
     signals: DataFrame, periods: Periods | None, offers: DataFrame, post_matches: DataFrame | None
 ) -> DataFrame:
     """The recognizable keys that the catalog cannot match, ranked within their category."""
-    recognized = popularity(signals).where(f"category != '{UNKNOWN}' OR brand != '{UNKNOWN}'")
-    grown = _with_growth(recognized, signals, periods)
-    matched = with_catalog_match(grown, signals, offers, post_matches)
+    keys = popularity(signals, trend_growth=_growth(periods))
+    recognized = keys.where(f"category != '{UNKNOWN}' OR brand != '{UNKNOWN}'")
+    matched = with_catalog_match(recognized, signals, offers, post_matches)
     unmatched = matched.where("source = 'no_match'").select(
         "product_key", "category", "post_count", "engagement_score", "trend_growth"
     )
     return with_position(materialize(unmatched), _by_engagement(), ["category"], "rank")
 
 
-def _with_growth(keys: DataFrame, signals: DataFrame, periods: Periods | None) -> DataFrame:
-    grown = growth_over(signals, periods, posts="1").select("product_key", "trend_growth")
-    return keys.join(grown, "product_key", "left")
+def _growth(periods: Periods | None) -> Column:
+    """``growth`` as one aggregate over a key's signals; null where that leaves the key out."""
+    if periods is None:
+        return F.lit(0.0)
+    recent, both = (F.count_if(F.unix_micros("posted_at") >= start) for start in periods)
+    return F.when(both > 0, (recent + 1) / (both - recent + 1))
 
 
 def _by_engagement() -> list:
