@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.columns import free_names
+from shelfpulse.session import materialize
 
 # The most words that are broadcast. They let about 1% of other keys through at 45 million wanted
 # keys, and 10% at a hundred million.
@@ -28,7 +29,7 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: i
     words = min(MAX_WORDS, wanted_count // KEYS_PER_WORD + 1)
     word, bits = free_names(["_word", "_bits"], rows.columns)
     place, mask = _probe(F.col(key).try_cast(rows.schema[key].dataType), words)
-    filled = wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    filled = materialize(wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits)))
     passes = (place == F.col(word)) & (mask.bitwiseAND(F.bitwise_not(bits)) == 0)
     return rows.join(F.broadcast(filled), passes, "left_semi")
 
