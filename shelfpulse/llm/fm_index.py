@@ -6,11 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfpulse.llm.arrays import divide, offsets_of
+from shelfpulse.llm.arrays import divide, offsets_of, run_starts
 from shelfpulse.llm.suffix_array import common_prefixes, suffix_array
 
 # Texts are searched side by side in overlapping stretches of this many positions.
 _LANE = 128
+_BLOCK = 8
+_IN_BLOCK = np.arange(_BLOCK)[:, None]
 
 
 class BitVector:
@@ -19,7 +21,7 @@ class BitVector:
     def __init__(self, bits: np.ndarray):
         packed = np.packbits(bits, bitorder="little")
         self.words = np.append(packed, np.zeros(8 - len(packed) % 8, np.uint8)).view("<i8")
-        self.ones_before = offsets_of(np.bitwise_count(self.words.view(np.uint64)))
+        self.ones_before = np.int32(offsets_of(np.bitwise_count(self.words.view(np.uint64))))
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         word = positions >> 6
@@ -50,19 +52,22 @@ class WaveletTree:
         counts = np.bincount(sequence)
         depths = np.maximum(1, np.ceil(np.log2(len(sequence) / counts))).astype(np.int64)
         height, first_slot = depths[-1], offsets_of(counts)
-        self.codes, self.levels = offsets_of(1 << (height - depths))[:-1], []
-        codes = self.codes[sequence]
+        table, self.levels = offsets_of(1 << (height - depths))[:-1], []
+        # Codes of one length are evenly spaced, so only the first of each length is kept.
+        self.firsts = run_starts(depths)
+        self.first_codes, self.spacings = table[self.firsts], height - depths[self.firsts]
+        codes = table[sequence]
         for depth in range(height):
             # Symbols with shorter codes have reached their leaves, which fill the first slots.
             alive, below = np.searchsorted(depths, depth, "right"), height - depth - 1
             done = first_slot[alive]
             paths = codes[done:] >> below
             bits = BitVector((paths & 1).astype(bool))
-            children = np.arange(self.codes[alive] >> below, (self.codes[-1] >> below) + 1)
-            parent_start = first_slot[np.searchsorted(self.codes, (children & ~1) << below)] - done
-            child_start = first_slot[np.searchsorted(self.codes, children << below)]
+            children = np.arange(table[alive] >> below, (table[-1] >> below) + 1)
+            parent_start = first_slot[np.searchsorted(table, (children & ~1) << below)] - done
+            child_start = first_slot[np.searchsorted(table, children << below)]
             shifts = child_start - _rank_of(bits, children & 1, parent_start)
-            self.levels.append(_Level(alive, done, below, bits, children[0], shifts))
+            self.levels.append(_Level(alive, done, below, bits, children[0], np.int32(shifts)))
             slots = _rank_of(bits, paths & 1, np.arange(len(paths))) + shifts[paths - children[0]]
             codes[slots] = codes[done:].copy()
 
@@ -70,7 +75,8 @@ class WaveletTree:
         """For each row of ``positions``: all smaller symbols, plus the equal ones before it."""
         ascending = symbols.argsort()
         symbols, positions = symbols[ascending], positions[:, ascending]
-        codes = self.codes[symbols]
+        kind = self.firsts.searchsorted(symbols, "right") - 1
+        codes = self.first_codes[kind] + (symbols - self.firsts[kind] << self.spacings[kind])
         for alive, done, below, bits, first_child, shifts in self.levels:
             going = slice(symbols.searchsorted(alive), None)
             paths = codes[going] >> below
@@ -81,27 +87,51 @@ class WaveletTree:
         return found
 
 
+class BlockMinima:
+    """Small numbers with the minimum of each block of them, and so on up: a seventh more space."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = values.astype(np.min_scalar_type(values.max()))
+        if len(values) > _BLOCK:
+            self.blocks = BlockMinima(np.minimum.reduceat(values, range(0, len(values), _BLOCK)))
+
+    def minimum(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The smallest value of each non-empty range."""
+        found = self.values.take(np.minimum(low + _IN_BLOCK, high - 1)).min(axis=0)
+        if len(wide := np.flatnonzero(high - low > _BLOCK)):
+            at_end = self.values.take(high[wide] - 1 - _IN_BLOCK).min(axis=0)
+            found[wide] = np.minimum(found[wide], at_end)
+            wide = wide[low[wide] // _BLOCK + 1 < high[wide] // _BLOCK]
+            between = self.blocks.minimum(low[wide] // _BLOCK + 1, high[wide] // _BLOCK)
+            found[wide] = np.minimum(found[wide], between)
+        return found
+
+    def next_below(self, start: np.ndarray, limit: np.ndarray, step: int) -> np.ndarray:
+        """The first position with a value under ``limit``, going from ``start`` by 1 or -1."""
+        below = self.values.take(start + step * _IN_BLOCK, mode="clip") < limit
+        found = start + step * below.argmax(axis=0)
+        if len(far := np.flatnonzero(~below.any(axis=0))):
+            block = self.blocks.next_below(start[far] // _BLOCK + step, limit[far], step)
+            entry = block * _BLOCK + (_BLOCK - 1) * (step < 0)
+            found[far] = self.next_below(entry, limit[far], step)
+        return found
+
+
 class FMIndex:
     """Finds matches in ``symbols``, where each position belongs to a numbered owner.
 
     The text itself is not kept, only its Burrows-Wheeler transform as a wavelet tree. Beside it
     are the common-prefix lengths that widen an interval when a match cannot be extended
-    (Ohlebusch et al., 2010), and range minima that give an interval's first owner.
+    (Ohlebusch et al., 2010), and the owners, whose minima give an interval's first one. With words
+    as symbols, all of it is about as large as the text.
     """
 
     def __init__(self, symbols: np.ndarray, owners: np.ndarray, cap: int):
         order = suffix_array(symbols)
         self.size, self.cap = len(symbols), cap
         self.transform = WaveletTree(symbols[order - 1])
-        self.shared = np.append(np.minimum(common_prefixes(symbols, order), cap), 0)
-        following = self.size - _previous_smaller(self.shared[::-1])[::-1]
-        self.enclosing = np.stack([_previous_smaller(self.shared), following]).astype(np.int32)
-        self.minima = np.tile(
-            owners[order].astype(np.min_scalar_type(owners.max())), (self.size.bit_length(), 1)
-        )
-        for level in range(1, len(self.minima)):
-            half, lower = 1 << level - 1, self.minima[level - 1]
-            np.minimum(lower[:-half], lower[half:], out=self.minima[level, :-half])
+        self.shared = BlockMinima(np.append(np.minimum(common_prefixes(symbols, order), cap), 0))
+        self.owners = BlockMinima(owners[order])
 
     def matching_statistics(
         self, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray, before: np.ndarray
@@ -118,41 +148,30 @@ class FMIndex:
         while len(at):
             narrowed = self.transform.sorted_positions(symbols[at], interval)
             grows = narrowed[0] < narrowed[1]
-            grows[grows] = self._first_owner(narrowed[:, grows]) < before[grows]
+            grows[grows] = self.owners.minimum(*narrowed[:, grows]) < before[grows]
             interval, length = np.where(grows, narrowed, interval), length + grows
             moves_on = grows | (length == 0)
 
             # Shorten the match at its far end if it is stuck, or has grown beyond the cap.
-            shared = self.shared[interval]
-            border, shorter = np.where(shared[0] >= shared[1], *interval), shared.max(axis=0)
+            shorter = self.shared.values[interval].max(axis=0)
             widens = ~grows | (shorter == self.cap)
-            interval = np.where(widens, self.enclosing[:, border], interval)
+            interval[:, widens & (shorter == 0)] = [[0], [self.size]]
+            some = np.flatnonzero(widens & (shorter > 0))
+            for border, step in zip(interval, (-1, 1)):
+                border[some] = self.shared.next_below(border[some], shorter[some], step)
             length = np.where(widens, shorter, np.minimum(length, self.cap))
 
             own = grows & (at < stop)
             full = own & (length == self.cap)
-            lengths[at[own]], sources[at[full]] = length[own], self._first_owner(interval[:, full])
+            lengths[at[own]] = length[own]
+            sources[at[full]] = self.owners.minimum(*interval[:, full])
             at -= moves_on
             if not (going := at >= first).all():
                 lanes = at, first, stop, before, length, interval
                 at, first, stop, before, length, interval = (part[..., going] for part in lanes)
         return lengths, sources
 
-    def _first_owner(self, intervals: np.ndarray) -> np.ndarray:
-        low, high = intervals
-        level = np.frexp(high - low)[1] - 1
-        return np.minimum(self.minima[level, low], self.minima[level, high - (1 << level)])
-
 
 def _rank_of(bits: BitVector, bit: np.ndarray, positions: np.ndarray) -> np.ndarray:
     ones = bits.rank(positions)
     return np.where(bit, ones, positions - ones)
-
-
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """The nearest earlier position with a smaller value; 0 for zeros, such as the first value."""
-    pointers = np.where(values > 0, np.arange(-1, len(values) - 1), 0)
-    open_ends = np.flatnonzero(values)
-    while len(open_ends := open_ends[values[pointers[open_ends]] >= values[open_ends]]):
-        pointers[open_ends] = pointers[pointers[open_ends]]
-    return pointers

@@ -1,6 +1,7 @@
 """The suffix array, the FM-index and the two removals built on them, against brute force."""
 
 import os
+import pickle
 import random
 from collections import Counter
 from itertools import groupby
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 from shelfpulse.llm import passages, queries
 from shelfpulse.llm.arrays import flat_bytes, offsets_of, owners
-from shelfpulse.llm.fm_index import FMIndex, WaveletTree
+from shelfpulse.llm.fm_index import BlockMinima, FMIndex, WaveletTree
 from shelfpulse.llm.substring_dedup import remove_repeated_words
 from shelfpulse.llm.suffix_array import common_prefixes, suffix_array
 from shelfpulse.llm.suffix_dedup import remove_repeated_bytes
@@ -82,6 +83,25 @@ def test_a_wavelet_tree_ranks_in_about_the_space_of_the_entropy():
     assert bits / len(sequence) < 1 - (shares * np.log2(shares)).sum()
 
 
+def test_block_minima_answer_like_a_plain_search():
+    draw = np.random.default_rng(1)
+    values = np.r_[0, 50 - np.minimum(draw.geometric(0.2, 3000), 49), 0]
+    minima, (low, last) = BlockMinima(values), np.sort(draw.integers(0, len(values), (2, 500)), 0)
+    smallest = [values[first : final + 1].min() for first, final in zip(low, last)]
+    assert minima.minimum(low, last + 1).tolist() == smallest
+    limits = draw.integers(1, 50, 500)
+    for step in (-1, 1):
+        expected = [at + step * np.argmax(values[at::step] < most) for at, most in zip(low, limits)]
+        assert minima.next_below(low, limits, step).tolist() == expected
+
+
+def test_the_whole_index_is_about_as_large_as_its_text():
+    text = corpus.prose(1, 100_000, "abcd").encode()
+    symbols = by_frequency([int.from_bytes(word) for word in text.split()])
+    index = FMIndex(symbols, np.arange(len(symbols)) // 100, cap=50)
+    assert len(pickle.dumps(index)) < 1.5 * len(text)
+
+
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.text("abc", max_size=200), min_size=1, max_size=4), st.integers(1, 9))
 def test_matching_statistics_against_earlier_texts(texts, cap):
