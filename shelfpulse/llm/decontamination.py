@@ -6,24 +6,37 @@ is streamed through it once, which gives the longest match with any item that en
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, batched, chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.arrays import ALPHANUMERIC, plain_words
-from shelfpulse.llm.documents import read_texts, share, with_fields
+from shelfpulse.llm.documents import (
+    document_key,
+    read_texts,
+    share,
+    text_or_empty,
+    with_fields,
+    with_found,
+)
 from shelfpulse.llm.spans import SPANS, Span, merged, span_lists, total_length, without_words
 from shelfpulse.operators.ranking import with_running_total
-from shelfpulse.session import materialize
+from shelfpulse.session import materialize, stash
 
 WINDOW_WORDS = 13
 MAX_HIT_PERCENT = 5
-# Item text in one automaton, which takes about a hundred times as much memory in each worker.
+# Item text in one automaton, which takes a hundred times as much memory while it is built and eight
+# times as much afterwards. Each worker holds the automata of one scan.
 BLOCK_BYTES = 2 << 20
+BLOCKS_PER_SCAN = 10
 
 _FOUND = f"n_words long, hit_spans {SPANS}, item_ids array<string>, kept_text binary"
+_HITS = ("hit_spans", "item_ids")
 
 
 def decontaminate(
@@ -32,6 +45,7 @@ def decontaminate(
     window: int = WINDOW_WORDS,
     max_hit_percent: float = MAX_HIT_PERCENT,
     block_bytes: int = BLOCK_BYTES,
+    blocks_per_scan: int = BLOCKS_PER_SCAN,
 ) -> DataFrame:
     """Mark the words that lie in ``window`` consecutive words of an item, or in a shorter item.
 
@@ -43,15 +57,22 @@ def decontaminate(
     A null text has no words and stays null. Items without words match nothing, and those without
     an id make hits but are not listed. Each row is judged on its own, so repeated rows agree.
 
-    Documents are never shuffled. Items are broadcast in blocks of about ``block_bytes``, and a
-    benchmark of several blocks takes a pass over the documents for each.
+    Items are broadcast in blocks of about ``block_bytes``, and one scan of the documents applies
+    ``blocks_per_scan`` of them. Between the scans of a larger benchmark only the hits are stored.
     """
-    found = docs.withColumns(
-        {"hit_spans": F.lit(None).cast(SPANS), "item_ids": F.lit(None).cast("array<string>")}
-    )
-    for number, block in enumerate(_blocks(items, block_bytes)):
-        earlier = materialize(found.drop("kept_text")) if number else found
-        found = _scan(earlier, SuffixAutomaton(block, window))
+    automata = (SuffixAutomaton(block, window) for block in _blocks(items, block_bytes))
+    scans, key, hits = batched(automata, blocks_per_scan), document_key(text_or_empty()), None
+    nothing, last_scan = (F.lit(None).cast(SPANS), F.lit(None).cast("array<string>")), next(scans)
+    for some in scans:
+        scanned = _scan(docs.select(key.alias("key"), "text"), some, *nothing)
+        new = scanned.where("size(hit_spans) > 0").select("key", *_HITS).distinct()
+        hits = stash(new, "hits") if hits is None else hits.union(stash(new, "hits"))
+    if hits is None:
+        found = _scan(docs, last_scan, *nothing)
+    else:
+        gathered = (F.flatten(F.collect_list(name)).alias(name) for name in _HITS)
+        marked = with_found(docs, key, hits.groupBy("key").agg(*gathered))
+        found = _scan(marked, last_scan, *map(F.col, _HITS))
     found = found.withColumn("n_hit", total_length("hit_spans"))
     hit = F.col("n_hit") > 0
     return found.withColumns(
@@ -73,21 +94,20 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, byte
         yield [(item_id, bytes(text)) for item_id, text in block]
 
 
-def _scan(docs: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
-    """Add one automaton's matches to the ``hit_spans`` and ``item_ids`` found so far."""
-    shared = share(docs.sparkSession, automaton)
+def _scan(docs: DataFrame, automata: Sequence[SuffixAutomaton], *so_far: Column) -> DataFrame:
+    """Add the matches of some automata to the spans and the item ids found ``so_far``."""
+    shared = [share(docs.sparkSession, automaton) for automaton in automata]
 
     def scan_text(text: bytes, known_spans: list[Span], known_items: list[str] | None) -> tuple:
         words = plain_words(text)
-        spans, items = shared.value.matches(words)
-        spans = merged(spans + known_spans)
+        spans, items = zip(*(automaton.value.matches(words) for automaton in shared))
+        spans = merged(chain(known_spans, *spans))
         kept = without_words(text, spans, ALPHANUMERIC) if spans else None
-        return len(words), spans, sorted(items.union(known_items or ()) - {None}), kept
+        return len(words), spans, sorted(set(known_items or ()).union(*items) - {None}), kept
 
     def read(texts: pa.Array, spans: pa.Array, items: pa.Array) -> Iterable:
         return zip(*map(scan_text, texts.to_pylist(), span_lists(spans), items.to_pylist()))
 
-    so_far = F.col("hit_spans"), F.col("item_ids")
     return with_fields(docs, read_texts(read, _FOUND, F.col("text"), *so_far))
 
 
@@ -95,16 +115,19 @@ class SuffixAutomaton:
     """Accepts every run of words of any item. A state stands for runs that end in the same places.
 
     ``longest`` is the length of a state's longest run, and ``link`` leads to the state of the
-    longest suffix that also ends elsewhere.
+    longest suffix that also ends elsewhere. Everything is kept in flat arrays: a state's moves are
+    a sorted stretch of ``move_words`` and ``move_targets``, and its items one of ``item_numbers``.
     """
 
     def __init__(self, items: Iterable[tuple[str, bytes]], window: int):
-        self.window, self.moves, self.link, self.longest = window, [{}], [-1], [0]
         worded = [(item_id, words) for item_id, text in items if (words := plain_words(text))]
+        self.window, self.numbers, built = window, {}, _GrowingAutomaton()
         for _, words in worded:
-            state = 0
-            for word in words:
-                state = self._extend(state, word)
+            built.add([self.numbers.setdefault(word, len(self.numbers)) for word in words])
+        self.link, self.longest = array("i", built.link), array("i", built.longest)
+        self.first_move = array("i", accumulate(map(len, built.moves), initial=0))
+        self.move_words = array("i", chain.from_iterable(map(sorted, built.moves)))
+        self.move_targets = array("i", (own[word] for own in built.moves for word in sorted(own)))
         self.shortest = min([window, *(len(words) for _, words in worded)])
         self._mark_windows(worded)
 
@@ -119,40 +142,59 @@ class SuffixAutomaton:
                     spans.append((stop - width, stop))
                     seen.add(state)
                 state = self.marked[self.link[state]]
-        return spans, set().union(*(self.items[state] for state in seen))
+        stretches = (self.item_numbers[self.first_item[s] : self.first_item[s + 1]] for s in seen)
+        return spans, {self.item_ids[number] for number in chain.from_iterable(stretches)}
 
     def _longest_matches(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """The end, state and length of each longest match that could hold a window."""
-        moves, link, longest, shortest = self.moves, self.link, self.longest, self.shortest
-        state = length = 0
-        for stop, word in enumerate(words, start=1):
-            if word not in moves[0]:
+        first, move_words, targets = self.first_move, self.move_words, self.move_targets
+        state, length, shortest = 0, 0, self.shortest
+        for stop, word in enumerate(map(self.numbers.get, words), start=1):
+            if word is None:
                 state = length = 0
                 continue
-            while word not in moves[state]:
-                state = link[state]
-                length = longest[state]
-            state, length = moves[state][word], length + 1
+            while state:
+                move = bisect_left(move_words, word, first[state], end := first[state + 1])
+                if move < end and move_words[move] == word:
+                    break
+                state = self.link[state]
+                length = self.longest[state]
+            # The first state has a move for every word, so there the word's number is its place.
+            state, length = targets[move if state else word], length + 1
             if length >= shortest:
                 yield stop, state, length
 
     def _mark_windows(self, worded: list[tuple[str, list[bytes]]]) -> None:
-        """Note the ``items`` at each window's state, and each state's nearest ``marked`` suffix."""
+        """Note the items at each window's state, and each state's nearest ``marked`` suffix."""
         by_length = sorted(range(1, len(self.link)), key=self.longest.__getitem__)
         last_window = list(range(len(self.link)))
         for state in by_length:
             if self.longest[self.link[state]] >= self.window:
                 last_window[state] = last_window[self.link[state]]
-        self.items = {}
-        for item_id, words in worded:
+        self.item_ids, items, states = [item_id for item_id, _ in worded], {}, range(len(self.link))
+        for number, (_, words) in enumerate(worded):
             for stop, state, _ in self._longest_matches(words):
                 if stop >= min(self.window, len(words)):
-                    self.items.setdefault(last_window[state], set()).add(item_id)
-        self.marked = [0] * len(self.link)
+                    items.setdefault(last_window[state], set()).add(number)
+        self.first_item = array("i", accumulate((len(items.get(s, ())) for s in states), initial=0))
+        self.item_numbers = array("i", chain.from_iterable(items.get(s, ()) for s in states))
+        self.marked = array("i", [0]) * len(states)
         for state in by_length:
-            self.marked[state] = state if state in self.items else self.marked[self.link[state]]
+            self.marked[state] = state if state in items else self.marked[self.link[state]]
+
+
+class _GrowingAutomaton:
+    """The automaton while items are still added, with a dictionary of ``moves`` per state."""
+
+    def __init__(self):
+        self.moves, self.link, self.longest = [{}], [-1], [0]
+
+    def add(self, words: list[int]) -> None:
+        state = 0
+        for word in words:
+            state = self._extend(state, word)
 
-    def _extend(self, state: int, word: bytes) -> int:
+    def _extend(self, state: int, word: int) -> int:
         if word in self.moves[state]:
             return self._exact_successor(state, word)
         added = self._add_state({}, 0, self.longest[state] + 1)
@@ -163,7 +205,7 @@ class SuffixAutomaton:
             self.link[added] = self._exact_successor(state, word)
         return added
 
-    def _exact_successor(self, state: int, word: bytes) -> int:
+    def _exact_successor(self, state: int, word: int) -> int:
         """The state whose longest run is that of ``state`` plus ``word``, split off if need be."""
         target = self.moves[state][word]
         if self.longest[target] == self.longest[state] + 1:
@@ -176,7 +218,7 @@ class SuffixAutomaton:
             state = self.link[state]
         return clone
 
-    def _add_state(self, moves: dict[bytes, int], link: int, longest: int) -> int:
+    def _add_state(self, moves: dict[int, int], link: int, longest: int) -> int:
         self.moves.append(moves)
         self.link.append(link)
         self.longest.append(longest)

@@ -1,8 +1,11 @@
 """Benchmark matches, against a search for every window at every word."""
 
+import pickle
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfpulse.llm import decontamination
 from shelfpulse.llm.decontamination import SuffixAutomaton, decontaminate
 from tests.llm import corpus
 from tests.support import assert_rows, frame
@@ -40,12 +43,32 @@ def test_hits_items_and_removal_in_one_block_or_several(spark):
         *((text, 0, [], False, text) for text in [question.partition(" ")[2], *corpus.ODD_TEXTS]),
     ] * 2
     docs = corpus.documents(spark, [(None, case[0]) for case in cases])
-    for block_bytes in (1 << 20, 60):
-        found = decontaminate(docs, items, block_bytes=block_bytes).checkpoint()
+    for size, per_scan in ((1 << 20, 1), (60, 9), (60, 1)):
+        found = decontaminate(docs, items, block_bytes=size, blocks_per_scan=per_scan).checkpoint()
         assert_rows(found.select("text", "n_hit", "item_ids", "contaminated", "kept_text"), cases)
         assert corpus.keeps_own_columns(found)
 
 
+def test_an_automaton_is_about_ten_times_its_items():
+    items = [(str(n), corpus.prose(n, 60, "abc").encode()) for n in range(500)]
+    assert len(pickle.dumps(SuffixAutomaton(items, 13))) < 10 * sum(len(text) for _, text in items)
+
+
+def test_only_hits_are_stored_between_the_scans_of_a_large_benchmark(spark, monkeypatch):
+    stored, stash = [], decontamination.stash
+
+    def noting(rows, purpose):
+        stored.append(rows.columns)
+        return stash(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "stash", noting)
+    items = [(n, f"item {n:04}") for n in range(11)]
+    docs = corpus.documents(spark, [(1, " and ".join(text for _, text in items)), (2, "clean")])
+    found = decontaminate(docs, frame(spark, ITEMS, items), block_bytes=18, blocks_per_scan=2)
+    assert_rows(found.selectExpr("n_hit", "size(item_ids)"), [(22, 11), (0, 0)])
+    assert stored == [["key", "hit_spans", "item_ids"]] * 2
+
+
 def test_empty_tables(spark):
     no_items = decontaminate(corpus.documents(spark, [(1, "a b")]), frame(spark, ITEMS, []))
     assert_rows(no_items.select("n_words", "n_hit", "contaminated"), [(2, 0, False)])
