@@ -31,10 +31,10 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets.astype(np.int64) - offsets[0]
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Divide a batch into runs of whole texts, of about ``SLICE_BYTES`` each."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Divide a batch into runs of whole texts, of about ``size`` bytes each."""
     if len(texts):
-        starts = run_starts(flat_bytes(texts)[1][:-1] // SLICE_BYTES).tolist()
+        starts = run_starts(flat_bytes(texts)[1][:-1] // size).tolist()
         yield from map(slice, starts, [*starts[1:], len(texts)])
 
 

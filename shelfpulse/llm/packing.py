@@ -83,15 +83,13 @@ def _padding(length: Column, capacity: int) -> Column:
 
 def _cut(docs: DataFrame, capacity: int) -> DataFrame:
     """Pieces of at most ``capacity`` ids, each with a ``number`` that no copy of it shares."""
-    parts = f"""
-        transform(sequence(0, size(token_ids) - 1, {capacity}),
-                  start -> struct(start, slice(token_ids, start + 1, {capacity})))
-    """
-    return docs.selectExpr(
-        "doc_id",
-        "bigint(size(token_ids)) AS doc_tokens",
-        f"inline(if(size(token_ids) > 0, {parts}, NULL)) AS (start, token_ids)",
-    ).withColumn("number", F.monotonically_increasing_id())
+    starts = f"if(doc_tokens > 0, sequence(0, doc_tokens - 1, {capacity}), NULL)"
+    piece = f"if(doc_tokens > {capacity}, slice(token_ids, start + 1, {capacity}), token_ids)"
+    return (
+        docs.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS doc_tokens")
+        .selectExpr("*", f"explode({starts}) AS start")
+        .withColumns({"token_ids": F.expr(piece), "number": F.monotonically_increasing_id()})
+    )
 
 
 def _pack_group(group: pa.Table, capacity: int, max_padding: float) -> pa.Table:

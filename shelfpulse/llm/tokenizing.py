@@ -23,13 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfpulse.llm.arrays import flat_bytes, offsets_of
-from shelfpulse.llm.documents import read_texts, share, text_or_empty, with_fields
+from shelfpulse.llm.arrays import flat_bytes, offsets_of, slices
+from shelfpulse.llm.documents import share, text_or_empty
 
 # These bound what a worker remembers, to about 120 MB. They affect speed only, never the result.
 REMEMBERED_WORDS = 650_000
 REMEMBERED_WORD_LENGTH = 32
 
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _WORDS_PER_CALL = 512
 _LETTERS, _CLOSING = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
 _LATIN_1 = bytes(range(256)).decode("latin-1")
@@ -46,14 +47,18 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int | None = None) ->
     """
     encoder = share(docs.sparkSession, TextEncoder(Path(tokenizer_path).read_text("utf-8")))
 
-    def read(texts: pa.Array) -> list[pa.Array]:
+    def encode(texts: pa.Array) -> pa.Array:
         ids, offsets = encoder.value.encode(texts.cast(pa.string()))
         if end_id is not None:
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        return [pa.ListArray.from_arrays(offsets.astype(np.int32), ids)]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
-    text = F.make_valid_utf8(text_or_empty())
-    return with_fields(docs, read_texts(read, "token_ids array<int>", text))
+    def read(batch: pa.Array) -> pa.Array:
+        parts = [encode(batch[rows]) for rows in slices(batch, _TEXT_BYTES_AT_ONCE)]
+        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+
+    text = F.make_valid_utf8(text_or_empty()).cast("binary")
+    return docs.withColumn("token_ids", F.arrow_udf(read, "array<int>")(text))
 
 
 def ids_crc32(token_ids: Column | str) -> Column:
