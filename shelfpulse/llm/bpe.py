@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from shelfpulse.errors import InputError
 from shelfpulse.llm.arrays import offsets_of
-from shelfpulse.llm.documents import let, text_or_empty
+from shelfpulse.llm.documents import let, release_memory, text_or_empty
 from shelfpulse.llm.pretokenizer import character_kinds, split_words
 from shelfpulse.operators.columns import literal
-from shelfpulse.session import configure, release_shuffle_files, stash
+from shelfpulse.session import configure, stash
 
 # These bound the broadcast of encoded words. They affect speed only, never the result.
 SHARED_WORDS = 1 << 19
@@ -106,14 +106,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
     Null and empty texts get no ids. Each row is encoded on its own, so repeated rows agree. Texts
     may be of any length, but a single word of a megabyte takes minutes.
     """
-    configure(docs.sparkSession)
+    release_memory(configure(docs.sparkSession))
     text = F.make_valid_utf8(text_or_empty()).cast("binary")
     kinds = docs.sparkSession.sparkContext.broadcast(character_kinds())
     frequent = _frequent_words(docs.select(text.alias("text")), kinds, shared_words)
     encoded = frequent.select("word", vocabulary.encode_word(F.col("word")).alias("ids"))
     known = docs.sparkSession.sparkContext.broadcast(encoded.toArrow().combine_chunks())
-    pa.default_memory_pool().release_unused()
-    release_shuffle_files(docs.sparkSession)
+    release_memory(docs.sparkSession)
 
     def copy_known(batch: pa.Array) -> pa.Array:
         return _known_stretches(split_words(batch, kinds.value), known.value)
@@ -265,7 +264,7 @@ def _frequent_words(texts: DataFrame, kinds: Broadcast, limit: int) -> DataFrame
     # Grades are eighths of a doubling, so there are a few hundred at most.
     graded = counts.where("count > 1").selectExpr("word", "int(8 * log2(count)) AS grade")
     graded = stash(graded, "word-counts")
-    release_shuffle_files(words.sparkSession)
+    release_memory(words.sparkSession)
     taken, too_rare = 0, 0
     for grade, count in sorted(graded.groupBy("grade").count().collect(), reverse=True):
         if (taken := taken + count) > limit:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from shelfpulse.llm.arrays import slices
 from shelfpulse.operators.columns import compute_once, free_names
 from shelfpulse.operators.joins import lookup_join
 from shelfpulse.operators.ranking import top_rows
-from shelfpulse.session import configure
+from shelfpulse.session import configure, release_shuffle_files
 
 LAST_ID = (1 << 63) - 1
 
@@ -104,6 +106,27 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self.model),)
 
 
+def release_memory(spark: SparkSession) -> None:
+    """Hand the memory that finished work left in the Spark driver back to the system.
+
+    Arrow, the JVM's heap and the C heap beneath it each keep what they once needed. After plans
+    with large constants, that is hundreds of megabytes.
+    """
+    pa.default_memory_pool().release_unused()
+    release_shuffle_files(spark)
+    jvm = spark.sparkContext._jvm
+    server = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # The server's own class is private, so it is called through its interface.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getDeclaredMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    # Only some JVMs have the command.
+    with suppress(Py4JJavaError):
+        invoke.invoke(server, arguments)
+
+
 def training_sample(examples: DataFrame, per: Column, max_rows: int, max_bytes: int) -> DataFrame:
     """Distinct ``label`` and ``text`` rows, within both bounds for each value of ``per``.
 

@@ -151,16 +151,8 @@ def train_language_identifier(
     shares = max(1, labelled.select(F.count_distinct("lang")).first()[0])
     sample = training_sample(examples, F.col("label"), max_rows // shares, max_bytes // shares)
     sample = stash(sample.withColumn("set_aside", F.expr("pmod(draw, 5) = 0")), "language-sample")
-    counts = _count_grams(sample, order).toArrow()
-
-    def models(column: str) -> dict[str, CharacterModel]:
-        present = counts.filter(pc.field(column) > 0)
-        return {
-            language: _model(present.filter(pc.field("label") == language), column, order)
-            for language in sorted(present["label"].unique().to_pylist())
-        }
-
-    final, trial = models("count"), models("trial_count")
+    final, trial = _models(_count_grams(sample, order).toArrow(), order)
+    pa.default_memory_pool().release_unused()
     identifier = LanguageIdentifier(list(final), list(final.values()), order, np.zeros(len(final)))
     if not trial:
         return identifier
@@ -192,6 +184,16 @@ def _count_grams(sample: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("label", "gram").agg(*totals)
 
 
+def _models(counts: pa.Table, order: int) -> Iterator[dict[str, CharacterModel]]:
+    """The models by language: first those of the whole sample, then those of its trial part."""
+    for column in ("count", "trial_count"):
+        present = counts.filter(pc.field(column) > 0)
+        yield {
+            language: _model(present.filter(pc.field("label") == language), column, order)
+            for language in sorted(present["label"].unique().to_pylist())
+        }
+
+
 def _model(counts: pa.Table, column: str, order: int) -> CharacterModel:
     counts = counts.sort_by("gram")
     grams = arrays.flat_bytes(counts["gram"].combine_chunks())[0].view("<u4").reshape(-1, order)

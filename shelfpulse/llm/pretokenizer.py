@@ -20,6 +20,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _CONTRACTIONS = b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
+# Code points are tried in blocks as large as that of the surrogates, which is left out.
+_SURROGATES = 0x800
 
 
 @cache
@@ -30,11 +32,12 @@ def character_kinds() -> np.ndarray:
     encoding without merges gives back just the bytes that its pattern matches.
     """
     kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    everything = np.r_[:0xD800, 0xE000 : len(kinds)].astype("<u4").tobytes().decode("utf-32-le")
     ranks = {bytes([byte]): byte for byte in range(256)}
     for kind, pattern in ((_SPACE, r"\s"), (_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}")):
         matcher = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        kinds[list(map(ord, bytes(matcher.encode_ordinary(everything)).decode()))] = kind
+        for block in filter(lambda start: start != 0xD800, range(0, len(kinds), _SURROGATES)):
+            matched = matcher.encode_ordinary("".join(map(chr, range(block, block + _SURROGATES))))
+            kinds[list(map(ord, bytes(matched).decode()))] = kind
     return kinds
 
 
