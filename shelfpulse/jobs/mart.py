@@ -15,9 +15,15 @@ from pyspark.sql.types import StructType
 from shelfpulse.functions.coerce import to_instant
 from shelfpulse.operators.similarity_join import best_matches, likely_matches
 from shelfpulse.plans import dashboard, linking
-from shelfpulse.plans.mart import MART_SCHEMA, product_mart
+from shelfpulse.plans.mart import (
+    MART_SCHEMA,
+    StoredCatalog,
+    counted_matches,
+    product_mart,
+    store_catalog,
+)
 from shelfpulse.plans.posts import Keywords
-from shelfpulse.session import materialize, materialize_observing, run_together
+from shelfpulse.session import materialize, materialize_observing, run_together, stash
 from shelfpulse.sources.files import read_export
 from shelfpulse.sources.sinks import read_written_csv, write_csv
 from shelfpulse.sources.storage import Location
@@ -64,19 +70,28 @@ def build_product_mart(
     ends the period that counts as recent. ``approximate`` trades a few weaker text matches for
     far fewer comparisons. ``time_formats`` are datetime patterns for post times that are not ISO.
     """
-    (posts, images), (offers, products), (matches, _) = run_together(
+
+    def read_catalog() -> StoredCatalog:
+        export = read_export(spark, catalog_path, "mart_catalog", ordered=True, key="product_id")
+        return store_catalog(export.rows, export.sketch)
+
+    def read_matches() -> DataFrame | None:
+        matches, _ = read_export(spark, image_matches_path, "mart_matches")
+        # As a table of known size, they are broadcast when they fit and the posts stay in place.
+        return None if matches is None else stash(counted_matches(matches), "image-matches")
+
+    # The posts take longest to read, so the other two inputs are prepared in the meantime.
+    (posts, images), offers, counted = run_together(
         spark,
         partial(read_export, spark, posts_path, "mart_posts", key="image_id"),
-        partial(read_export, spark, catalog_path, "mart_catalog", ordered=True, key="product_id"),
-        partial(read_export, spark, image_matches_path, "mart_matches"),
+        read_catalog,
+        read_matches,
     )
     if time_formats:
         posts = posts.withColumn("posted_at", to_instant("posted_at", *time_formats))
     as_of = as_of or datetime.now(UTC)
     matcher = likely_matches if approximate else best_matches
-    mart = product_mart(
-        posts, offers, matches, as_of, keywords, threshold, matcher, images, products
-    )
+    mart = product_mart(posts, offers, counted, as_of, keywords, threshold, matcher, images)
     return write_mart(mart, output_path)
 
 

@@ -6,11 +6,13 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import NoSuccessfulLookupError
+from shelfpulse.functions.text import trim_text
 from shelfpulse.operators.columns import collect_names, free_names, quoted, require_columns
+from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.plans import registry, sheets
 from shelfpulse.session import materialize, materialize_observing, run_together
 from shelfpulse.sources.sinks import publish_csv, write_csv, write_sparse_csv
@@ -49,14 +51,24 @@ def run_lookups(
     search_url: str = registry.SEARCH_URL,
 ) -> DataFrame:
     """Assess every requested id. A bad page is an outcome, but no success at all is an error."""
+    lookups, _ = _sketched_lookups(rows, pages, key, order, search_url)
+    return lookups
+
+
+def _sketched_lookups(
+    rows: DataFrame, pages: DataFrame, key: str, order: Sequence[str], search_url: str
+) -> tuple[DataFrame, KeySketch]:
+    """``run_lookups``, and a sketch of the ids that the pass which gathers them takes along."""
     require_columns(rows, [key, *order], "The lookup list")
     require_columns(pages, PAGE_COLUMNS, "The table of saved pages")
+    ids = Observation()
+    rows = rows.observe(ids, KeySketch.metric(trim_text(quoted(key))).alias("sketch"))
     lookups, observed = materialize_observing(
         registry.look_up(rows, pages, key, order, search_url), ok=F.expr("count_if(outcome = 'ok')")
     )
     if not observed["ok"]:
         raise NoSuccessfulLookupError(f"No id in the column {key} has a usable page")
-    return lookups
+    return lookups, KeySketch.from_metric(ids.get["sketch"])
 
 
 def enrich_table(
@@ -89,7 +101,7 @@ def _enrich(
     labels: Sequence[str] | None,
     search_url: str,
 ) -> Enrichment:
-    lookups = run_lookups(rows, pages, key, order, search_url)
+    lookups, ids = _sketched_lookups(rows, pages, key, order, search_url)
     outcomes = lookups.select("tax_id", "outcome")
     fields = registry.company_fields(lookups).select("tax_id", "position", "label", "value")
     first_seen = registry.label_usage(lookups).orderBy("first_seen").select("label")
@@ -97,7 +109,7 @@ def _enrich(
     def write_enriched() -> SparseTable:
         enriched, shown = run_together(
             rows.sparkSession,
-            lambda: registry.enrich(rows, lookups, key, order),
+            lambda: registry.enrich(rows, lookups, key, order, ids),
             lambda: collect_names(first_seen) if labels is None else list(dict.fromkeys(labels)),
         )
         added = [] if key == "tax_id" else [Single("tax_id", registry.confirmed_id())]

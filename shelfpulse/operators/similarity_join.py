@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import InputError
-from shelfpulse.functions.similarity import RATIO, TOKEN_SET, Scorer, similarity
+from shelfpulse.functions.similarity import RATIO, TOKEN_SET, Part, Scorer, similarity
 from shelfpulse.operators import tiles
 from shelfpulse.operators.aggregates import first_per_key
 from shelfpulse.operators.columns import compute_once
@@ -36,7 +36,13 @@ from shelfpulse.operators.ranking import top_rows
 from shelfpulse.operators.segments import segment_pairs
 from shelfpulse.operators.shard_index import ShardIndex
 from shelfpulse.operators.token_overlap import each_token, with_overlap_bars
-from shelfpulse.session import materialize, materialize_observing, run_together, shuffle_partitions
+from shelfpulse.session import (
+    materialize,
+    materialize_observing,
+    run_together,
+    shuffle_partitions,
+    stash,
+)
 
 # The approximate join files each candidate under this many of its rarest tokens.
 ANCHOR_TOKENS = 2
@@ -47,22 +53,33 @@ _FOUND = "text string, row_id bigint, score double"
 
 
 class DistinctTexts(NamedTuple):
-    """Stored ``rows`` with each non-empty ``text`` once, and what was observed about them."""
+    """Stored ``rows`` with each non-empty ``text`` once, and what was observed about them.
+
+    If they were stored for a scorer with a ``floor``, the first ``holders`` of each token were too.
+    """
 
     rows: DataFrame
     sizes: tiles.Sizes
     tokens: KeySketch
+    floor: Part | None = None
+    holders: DataFrame | None = None
 
 
 Candidates = DataFrame | DistinctTexts
 Matcher = Callable[[DataFrame, Candidates, Scorer, float], DataFrame]
 
 
-def store_candidates(candidates: Candidates) -> DistinctTexts:
-    """Prepare one side of a join, so that it can be reused or made while the other is computed."""
-    if isinstance(candidates, DistinctTexts):
+def store_candidates(candidates: Candidates, scorer: Scorer | None = None) -> DistinctTexts:
+    """Prepare one side of a join, so that it can be reused or made while the other is computed.
+
+    Naming the ``scorer`` prepares its join on tokens too. The result still suits any scorer.
+    """
+    if not isinstance(candidates, DistinctTexts):
+        candidates = _store(first_per_key(candidates, ["text"], "row_id"))
+    if scorer is None or scorer.floor in (None, candidates.floor):
         return candidates
-    return _store(first_per_key(candidates, ["text"], "row_id"))
+    holders = stash(_first_holders(candidates.rows, scorer.floor.stretch), "token-holders")
+    return candidates._replace(floor=scorer.floor, holders=holders)
 
 
 def best_matches(
@@ -221,7 +238,8 @@ def _with_bars(
     floor = scorer.floor
     if floor is None or floor.top < threshold:
         return texts.rows.selectExpr("*", "bigint(NULL) AS row_id", f"double({threshold}) AS score")
-    holders = _first_holders(catalog.rows, floor.stretch)
+    prepared = floor == catalog.floor
+    holders = catalog.holders if prepared else _first_holders(catalog.rows, floor.stretch)
     stretch = F.expr("greatest(own_size, size) / least(own_size, size)")
     # A text too long for any candidate cannot match, so its many tokens need not be joined.
     longest = max((size.longest for size in catalog.sizes.values()), default=0)

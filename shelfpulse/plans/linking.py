@@ -16,6 +16,7 @@ from shelfpulse.operators.joins import lookup_join, salted_join
 from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.operators.similarity_join import (
     Candidates,
+    DistinctTexts,
     Matcher,
     best_matches,
     best_matches_by_overlap,
@@ -98,6 +99,12 @@ def with_text_match(
     return _with_product(posts, _product_texts(offers), threshold, matcher)
 
 
+def store_product_texts(offers: DataFrame | DistinctTexts) -> DistinctTexts:
+    """The catalog's side of ``link_posts``, which can be made before any post is read."""
+    texts = offers if isinstance(offers, DistinctTexts) else _product_texts(offers)
+    return store_candidates(texts, WEIGHTED)
+
+
 def _product_texts(offers: DataFrame) -> DataFrame:
     text = catalog.search_blob().alias("text")
     return catalog.identified(offers).select(text, "row_id", "product_id")
@@ -112,7 +119,7 @@ def _with_product(
 
 def link_posts(
     posts: DataFrame,
-    offers: DataFrame,
+    offers: DataFrame | DistinctTexts,
     matches: DataFrame | None,
     threshold: float = PRODUCT_THRESHOLD,
     matcher: Matcher = best_matches,
@@ -129,7 +136,7 @@ def link_posts(
     joined, candidates = run_together(
         posts.sparkSession,
         partial(materialize, joined.withColumn("text_blob", open_text)),
-        lambda: store_candidates(_product_texts(offers)),
+        partial(store_product_texts, offers),
     )
     unlinked = joined.where("product_id IS NULL").drop("product_id")
     by_text = _with_product(unlinked, candidates, threshold, matcher)

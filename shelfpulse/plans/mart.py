@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import as_utc
 from shelfpulse.operators.key_sketch import KeySketch
-from shelfpulse.operators.similarity_join import Matcher, best_matches
+from shelfpulse.operators.similarity_join import DistinctTexts, Matcher, best_matches
 from shelfpulse.plans import catalog, linking
 from shelfpulse.plans.posts import Keywords, on_topic, typed
 from shelfpulse.session import materialize, run_together
@@ -28,27 +29,39 @@ POST_FACTS = ("post_id", "likes", "comments", "posted_at")
 TOTALS = ("linked_rows", "num_posts", "total_likes", "total_comments")
 
 
+class StoredCatalog(NamedTuple):
+    """All that a mart needs of the offers: each product's ``facts``, and the ``texts`` to match."""
+
+    facts: DataFrame
+    texts: DistinctTexts
+
+
+def store_catalog(offers: DataFrame, products: KeySketch | None = None) -> StoredCatalog:
+    """Prepare the offers for any number of marts; a sketch of ``products`` spares a pass."""
+    facts, texts = run_together(
+        offers.sparkSession,
+        lambda: materialize(catalog.product_facts(offers, products)),
+        lambda: linking.store_product_texts(offers),
+    )
+    return StoredCatalog(facts, texts)
+
+
 def product_mart(
     posts: DataFrame,
-    offers: DataFrame,
-    matches: DataFrame | None,
+    offers: StoredCatalog,
+    counted: DataFrame | None,
     as_of: datetime,
     keywords: Keywords = None,
     threshold: float = linking.PRODUCT_THRESHOLD,
     matcher: Matcher = best_matches,
     images: KeySketch | None = None,
-    products: KeySketch | None = None,
 ) -> DataFrame:
-    """The mart over the on-topic posts, linked by image match or else by text.
+    """The mart over the on-topic posts, linked by ``counted_matches`` or else by text.
 
-    Sketches of the posts' ``images`` and the offers' ``products`` spare the search for hot keys.
+    A sketch of the posts' ``images`` spares the search for viral ones.
     """
-    links, facts = run_together(
-        posts.sparkSession,
-        lambda: product_links(posts, offers, matches, keywords, threshold, matcher, images),
-        lambda: materialize(catalog.product_facts(offers, products)),
-    )
-    return assemble(engagement(links, recent_count(as_of)), facts)
+    links = _counted_links(posts, offers.texts, counted, keywords, threshold, matcher, images)
+    return assemble(engagement(links, recent_count(as_of)), offers.facts)
 
 
 def image_only_mart(
@@ -82,13 +95,24 @@ def product_links(
     keywords: Keywords = None,
     threshold: float = linking.PRODUCT_THRESHOLD,
     matcher: Matcher = best_matches,
-    images: KeySketch | None = None,
 ) -> DataFrame:
     """The links of raw on-topic posts to products, by image match or else by text."""
-    narrow = typed(on_topic(posts, keywords)).select("image_id", "text_blob", *POST_FACTS)
     counted = None if matches is None else counted_matches(matches)
+    return _counted_links(posts, offers, counted, keywords, threshold, matcher, images=None)
+
+
+def _counted_links(
+    posts: DataFrame,
+    offers: DataFrame | DistinctTexts,
+    counted: DataFrame | None,
+    keywords: Keywords,
+    threshold: float,
+    matcher: Matcher,
+    images: KeySketch | None,
+) -> DataFrame:
+    narrow = typed(on_topic(posts, keywords)).select("image_id", "text_blob", *POST_FACTS)
     links = linking.link_posts(narrow, offers, counted, threshold, matcher, among=images or posts)
-    copies = "1L AS copies" if matches is None else "coalesce(copies, 1) AS copies"
+    copies = "1L AS copies" if counted is None else "coalesce(copies, 1) AS copies"
     return links.where("product_id IS NOT NULL").selectExpr("product_id", *POST_FACTS, copies)
 
 

@@ -12,6 +12,7 @@ from shelfpulse.functions.text import has_text, trim_text
 from shelfpulse.operators.bloom import probably_among
 from shelfpulse.operators.columns import compute_once, quoted
 from shelfpulse.operators.joins import salted_join
+from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.operators.ranking import with_position
 from shelfpulse.session import materialize, materialize_observing
 from shelfpulse.vocabulary import COMPANY_LABELS
@@ -163,13 +164,20 @@ def label_catalog(lookups: DataFrame) -> DataFrame:
 
 
 def enrich(
-    rows: DataFrame, lookups: DataFrame, key: str = "tax_id", order: Sequence[str] = ("row_id",)
+    rows: DataFrame,
+    lookups: DataFrame,
+    key: str = "tax_id",
+    order: Sequence[str] = ("row_id",),
+    ids: KeySketch | None = None,
 ) -> DataFrame:
-    """Every input row once, its key trimmed, with its lookup in the struct column ``_company``."""
+    """Every input row once, its key trimmed, with its lookup in the struct column ``_company``.
+
+    A sketch of the rows' trimmed ``ids`` spares the search for those that very many rows have.
+    """
     company = F.struct("tax_id", "outcome", "source_url", "fields").alias("_company")
     trimmed = rows.withColumns(dict.fromkeys([key, "_id"], trim_text(quoted(key))))
     companies = lookups.select(F.col("tax_id").alias("_id"), company)
-    joined = salted_join(trimmed, companies, ["_id"], list(map(quoted, order)))
+    joined = salted_join(trimmed, companies, ["_id"], list(map(quoted, order)), among=ids)
     return joined.drop("_id")
 
 
