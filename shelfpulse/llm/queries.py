@@ -87,13 +87,17 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte runs that occur twice anywhere."""
+    """What is left of each document without the 400-byte runs that occur twice anywhere.
+
+    ``removed_spans`` has the byte offsets of the cuts, so they can be reviewed or applied later.
+    """
     return remove_repeated_bytes(read_corpus(spark, data_dir)).select(
         "doc_id",
         (F.length("kept_bytes") + F.col("n_removed")).alias("n_bytes"),
         "n_removed",
         _count("removed_spans").alias("n_spans"),
         _digest("kept_bytes").alias("kept_sha256"),
+        "removed_spans",
     )
 
 

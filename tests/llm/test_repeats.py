@@ -198,4 +198,12 @@ def test_the_byte_query_on_the_sample_corpus(spark):
         (doc_id, removed + len(kept), removed, spans, corpus.sha256(kept))
         for doc_id, removed, spans, kept in bytes_left(rows, 400)
     ]
-    assert_rows(queries.suffix_array_dedup(spark, data_dir("sf0.01")), expected)
+    result = queries.suffix_array_dedup(spark, data_dir("sf0.01")).checkpoint()
+    assert_rows(result.drop("removed_spans"), expected)
+
+    texts = dict(rows)
+    for row in result.collect():
+        kept = bytearray((texts[row.doc_id] or "").encode())
+        for start, stop in reversed(row.removed_spans):
+            del kept[start:stop]
+        assert corpus.sha256(bytes(kept)) == row.kept_sha256
