@@ -21,6 +21,7 @@ from shelfpulse.plans.mart import (
     counted_matches,
     product_mart,
     store_catalog,
+    store_posts,
 )
 from shelfpulse.plans.posts import Keywords
 from shelfpulse.session import materialize, materialize_observing, run_together, stash
@@ -80,18 +81,16 @@ def build_product_mart(
         # As a table of known size, they are broadcast when they fit and the posts stay in place.
         return None if matches is None else stash(counted_matches(matches), "image-matches")
 
-    # The posts take longest to read, so the other two inputs are prepared in the meantime.
-    (posts, images), offers, counted = run_together(
-        spark,
-        partial(read_export, spark, posts_path, "mart_posts", key="image_id"),
-        read_catalog,
-        read_matches,
-    )
-    if time_formats:
-        posts = posts.withColumn("posted_at", to_instant("posted_at", *time_formats))
-    as_of = as_of or datetime.now(UTC)
+    def read_posts() -> DataFrame:
+        read = partial(read_export, spark, posts_path, "mart_posts", key="image_id")
+        (rows, images), counted = run_together(spark, read, read_matches)
+        if time_formats:
+            rows = rows.withColumn("posted_at", to_instant("posted_at", *time_formats))
+        return store_posts(rows, counted, keywords, images)
+
+    posts, offers = run_together(spark, read_posts, read_catalog)
     matcher = likely_matches if approximate else best_matches
-    mart = product_mart(posts, offers, counted, as_of, keywords, threshold, matcher, images)
+    mart = product_mart(posts, offers, as_of or datetime.now(UTC), threshold, matcher)
     return write_mart(mart, output_path)
 
 

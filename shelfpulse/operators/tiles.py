@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfpulse.operators.columns import literal
+
 # A shard's weight is its characters, with short texts counted as this long.
 SHARD_WEIGHT = 2_000_000
 MIN_TEXT_WEIGHT = 40
@@ -24,7 +26,8 @@ MIN_TEXT_WEIGHT = 40
 TILE_WORK = 2 * 10**11
 
 # Texts are classed by length, with four keys per doubling, so there are never more than 128.
-_KEY = "floor(4 * log2(length(text)))"
+_KEY, _KEYS = "floor(4 * log2(length(text)))", 128
+_ROUTES = "array<array<array<struct<first: bigint, shards: bigint, slices: bigint>>>>"
 
 
 class Size(NamedTuple):
@@ -101,9 +104,9 @@ def search_tiles(
                     first + pmod(salt, slices) * shards + shards - 1),
            sequence(first + pmod(salt, shards), first + shards * slices - 1, shards))
     """
+    own_routes = literal(routes, _ROUTES)[F.expr("int(is_query)")][F.expr(f"int({_KEY})")]
     return (
-        rows.selectExpr("*", f"{_KEY} AS key", "xxhash64(text) AS salt")
-        .join(F.broadcast(spark.createDataFrame(routes)), ["is_query", "key"])
+        rows.select("*", F.xxhash64("text").alias("salt"), F.inline(own_routes))
         .selectExpr(*rows.columns, f"explode({tiles}) AS tile")
         .repartitionById(tile_count, F.col("tile").cast("int"))
         .sortWithinPartitions("is_query", F.length("text"))
@@ -113,18 +116,19 @@ def search_tiles(
 
 def _lay_out(
     blocks: list[Block], query_sizes: Sizes, candidate_sizes: Sizes, cores: int
-) -> tuple[pa.Table, int]:
-    """One route per side, key and block, giving the block's first tile and its shape."""
+) -> tuple[list, int]:
+    """The routes by side and key, each with a block's first tile and shape; and the tile count."""
     weights = [sum(candidate_sizes[key].weight for key in b.candidate_keys) for b in blocks]
     counts = [sum(query_sizes[key].texts for key in b.query_keys) for b in blocks]
     total_work = sum(weight * count for weight, count in zip(weights, counts))
     work_per_tile = min(TILE_WORK, total_work / cores)
-    routes, first = [], 0
+    routes, first = [[[] for _ in range(_KEYS)] for _ in range(2)], 0
     for block, weight, count in zip(blocks, weights, counts):
         shards = ceil(weight / SHARD_WEIGHT)
         slices = max(1, round(count * weight / shards / work_per_tile))
         shape = {"first": first, "shards": shards, "slices": slices}
-        routes += [{"is_query": False, "key": key, **shape} for key in block.candidate_keys]
-        routes += [{"is_query": True, "key": key, **shape} for key in block.query_keys]
+        for side, keys in zip(routes, (block.candidate_keys, block.query_keys)):
+            for key in keys:
+                side[key].append(shape)
         first += shards * slices
-    return pa.Table.from_pylist(routes), first
+    return routes, first

@@ -99,12 +99,6 @@ def with_text_match(
     return _with_product(posts, _product_texts(offers), threshold, matcher)
 
 
-def store_product_texts(offers: DataFrame | DistinctTexts) -> DistinctTexts:
-    """The catalog's side of ``link_posts``, which can be made before any post is read."""
-    texts = offers if isinstance(offers, DistinctTexts) else _product_texts(offers)
-    return store_candidates(texts, WEIGHTED)
-
-
 def _product_texts(offers: DataFrame) -> DataFrame:
     text = catalog.search_blob().alias("text")
     return catalog.identified(offers).select(text, "row_id", "product_id")
@@ -119,7 +113,7 @@ def _with_product(
 
 def link_posts(
     posts: DataFrame,
-    offers: DataFrame | DistinctTexts,
+    offers: DataFrame,
     matches: DataFrame | None,
     threshold: float = PRODUCT_THRESHOLD,
     matcher: Matcher = best_matches,
@@ -131,13 +125,30 @@ def link_posts(
     columns of ``posts`` are carried along, so pass only those that are needed. For ``among``, see
     ``join_by_image``.
     """
-    joined = with_image_matches(posts, matches, among).drop("score", "image_id")
-    open_text = F.expr("if(product_id IS NULL, text_blob, NULL)")
     joined, candidates = run_together(
         posts.sparkSession,
-        partial(materialize, joined.withColumn("text_blob", open_text)),
+        partial(store_image_links, posts, matches, among),
         partial(store_product_texts, offers),
     )
+    return link_rest_by_text(joined, candidates, threshold, matcher)
+
+
+def store_image_links(posts: DataFrame, matches: DataFrame | None, among: Among) -> DataFrame:
+    """The posts' side of ``link_posts``. Only rows that still lack a product keep their text."""
+    joined = with_image_matches(posts, matches, among).drop("score", "image_id")
+    open_text = F.expr("if(product_id IS NULL, text_blob, NULL)")
+    return materialize(joined.withColumn("text_blob", open_text))
+
+
+def store_product_texts(offers: DataFrame) -> DistinctTexts:
+    """The catalog's side of ``link_posts``, which can be made before any post is read."""
+    return store_candidates(_product_texts(offers), WEIGHTED)
+
+
+def link_rest_by_text(
+    joined: DataFrame, candidates: DistinctTexts, threshold: float, matcher: Matcher
+) -> DataFrame:
+    """``link_posts`` from its two stored sides."""
     unlinked = joined.where("product_id IS NULL").drop("product_id")
     by_text = _with_product(unlinked, candidates, threshold, matcher)
     links = joined.where("product_id IS NOT NULL").unionByName(by_text, allowMissingColumns=True)

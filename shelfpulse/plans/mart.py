@@ -46,21 +46,31 @@ def store_catalog(offers: DataFrame, products: KeySketch | None = None) -> Store
     return StoredCatalog(facts, texts)
 
 
-def product_mart(
+def store_posts(
     posts: DataFrame,
-    offers: StoredCatalog,
     counted: DataFrame | None,
-    as_of: datetime,
     keywords: Keywords = None,
-    threshold: float = linking.PRODUCT_THRESHOLD,
-    matcher: Matcher = best_matches,
     images: KeySketch | None = None,
 ) -> DataFrame:
-    """The mart over the on-topic posts, linked by ``counted_matches`` or else by text.
+    """All that a mart needs of raw posts: those on topic, with their ``counted_matches``.
 
     A sketch of the posts' ``images`` spares the search for viral ones.
     """
-    links = _counted_links(posts, offers.texts, counted, keywords, threshold, matcher, images)
+    narrow = typed(on_topic(posts, keywords)).select("image_id", "text_blob", *POST_FACTS)
+    if counted is None:
+        narrow = narrow.withColumn("copies", F.lit(None).cast("long"))
+    return linking.store_image_links(narrow, counted, among=images or posts)
+
+
+def product_mart(
+    posts: DataFrame,
+    offers: StoredCatalog,
+    as_of: datetime,
+    threshold: float = linking.PRODUCT_THRESHOLD,
+    matcher: Matcher = best_matches,
+) -> DataFrame:
+    """The mart over ``store_posts``, of which those without an image match are linked by text."""
+    links = _all_links(posts, offers.texts, threshold, matcher)
     return assemble(engagement(links, recent_count(as_of)), offers.facts)
 
 
@@ -98,21 +108,19 @@ def product_links(
 ) -> DataFrame:
     """The links of raw on-topic posts to products, by image match or else by text."""
     counted = None if matches is None else counted_matches(matches)
-    return _counted_links(posts, offers, counted, keywords, threshold, matcher, images=None)
+    stored, texts = run_together(
+        posts.sparkSession,
+        lambda: store_posts(posts, counted, keywords),
+        lambda: linking.store_product_texts(offers),
+    )
+    return _all_links(stored, texts, threshold, matcher)
 
 
-def _counted_links(
-    posts: DataFrame,
-    offers: DataFrame | DistinctTexts,
-    counted: DataFrame | None,
-    keywords: Keywords,
-    threshold: float,
-    matcher: Matcher,
-    images: KeySketch | None,
+def _all_links(
+    stored: DataFrame, texts: DistinctTexts, threshold: float, matcher: Matcher
 ) -> DataFrame:
-    narrow = typed(on_topic(posts, keywords)).select("image_id", "text_blob", *POST_FACTS)
-    links = linking.link_posts(narrow, offers, counted, threshold, matcher, among=images or posts)
-    copies = "1L AS copies" if counted is None else "coalesce(copies, 1) AS copies"
+    links = linking.link_rest_by_text(stored, texts, threshold, matcher)
+    copies = "coalesce(copies, 1) AS copies"
     return links.where("product_id IS NOT NULL").selectExpr("product_id", *POST_FACTS, copies)
 
 

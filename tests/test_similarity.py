@@ -133,6 +133,17 @@ def test_best_match_equals_brute_force(spark, monkeypatch, scorer, plain, thresh
     assert_rows(result.select("query", "id", "score"), [(t, n, float(s)) for t, n, s in expected])
 
 
+def test_stored_candidates_serve_any_scorer_and_are_not_prepared_again(spark, monkeypatch):
+    texts, offered = sorted(set(phrases(80, 14))), phrases(40, 15)
+    stored = similarity_join.store_candidates(candidate_frame(spark, offered), WEIGHTED)
+    monkeypatch.delattr(similarity_join, "_first_holders")
+    rows, numbered = frame(spark, "text string", zip(texts)), list(zip(offered, range(40)))
+    for scorer, plain in ((WEIGHTED, brute_force.weighted), (TOKEN_SET, brute_force.token_set)):
+        best = [(text, *brute_force.best(text, numbered, plain, 70)) for text in texts]
+        found = similarity_join.best_matches(rows, stored, scorer, 70)
+        assert_rows(found, [(text, float(score), number) for text, number, score in best if score])
+
+
 @pytest.mark.parametrize("threshold", [60, 100])
 def test_shared_tokens_settle_every_full_score_and_keep_the_rest_exact(spark, threshold):
     texts, offered = sorted(set(phrases(200, 12))), list(dict.fromkeys(phrases(60, 13)))
