@@ -11,6 +11,7 @@ from shelfpulse.functions.markup import parse_page
 from shelfpulse.jobs.incremental import resume_lookups
 from shelfpulse.jobs.registry import enrich_table, enrich_workbooks
 from shelfpulse.operators import bloom
+from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.plans import registry
 from shelfpulse.sources import xlsx
 from tests import brute_force
@@ -199,6 +200,21 @@ def test_workbooks_are_returned_with_their_own_cells_intact(spark, tmp_path):
     assert [row["since"] for row in dated] == ["2024-02-29 00:00:00"] and "blank" not in dated[0]
 
 
+def test_a_hot_id_is_salted_without_a_pass_of_its_own(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.delattr(KeySketch, "take")
+    rows = table(spark, "tax_lookups", *[{"tax_id": " 01"}] * 99, {"tax_id": "02"})
+    result = enrich_table(rows, table(spark, "registry_pages", page("01")), str(tmp_path))
+    assert "_salt" in final_plan(result.rows)
+    assert_rows(result.rows.groupBy("_company.outcome").count(), [("ok", 99), ("no_page", 1)])
+
+
+def test_an_empty_list_has_no_successful_lookup(spark, tmp_path):
+    pages = table(spark, "registry_pages", page("01"))
+    with pytest.raises(NoSuccessfulLookupError):
+        enrich_table(table(spark, "tax_lookups"), pages, str(tmp_path))
+
+
 def test_a_hopeless_run_fails_before_writing(spark, tmp_path):
     rows = table(spark, "tax_lookups", {"tax_id": "01"})
     pages = table(spark, "registry_pages", page("02"))
