@@ -205,6 +205,25 @@ def test_the_approximate_join_forms_pairs_in_proportion_to_the_texts(spark):
     assert (pairs(50), pairs(500)) == (150, 1500)
 
 
+def test_pair_rows_do_not_grow_with_the_candidates_under_one_token(spark):
+    words = [f"word{letter}" for letter in "abcde"]
+    offered = [" ".join(order) for order in itertools.permutations(words)]
+    texts = frame(spark, "text string", [(f"post{n} {offered[n]}",) for n in range(50)])
+    pairs = similarity_join.anchored_pairs(texts, candidate_frame(spark, offered), 2)
+    assert pairs.count() <= 50 * 2 * 4
+
+
+@pytest.mark.parametrize("few, shard_weight", [(0, 1500), (2, tiles.SHARD_WEIGHT)])
+def test_crowded_tokens_give_the_matches_of_their_pairs(spark, monkeypatch, few, shard_weight):
+    rows = frame(spark, "text string", zip(phrases(150, 16)))
+    candidates = candidate_frame(spark, phrases(120, 17))
+    monkeypatch.setattr(similarity_join, "FEW_CANDIDATES", 120)
+    by_pairs = rows_of(similarity_join.likely_matches(rows, candidates, WEIGHTED, 70))
+    monkeypatch.setattr(similarity_join, "FEW_CANDIDATES", few)
+    monkeypatch.setattr(tiles, "SHARD_WEIGHT", shard_weight)
+    assert_rows(similarity_join.likely_matches(rows, candidates, WEIGHTED, 70), by_pairs)
+
+
 def test_approximate_matches_are_real(spark):
     texts, offered = phrases(100, 6), phrases(40, 7)
     rows = frame(spark, "text string", zip(texts + offered))
