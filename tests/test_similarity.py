@@ -90,6 +90,37 @@ def test_a_crowded_index_searched_in_small_steps_stays_exact(monkeypatch, scorer
         assert (winner, score) == ((number, float(exact)) if exact else (-1, 60))
 
 
+def test_the_quick_limit_is_the_common_length_of_plain_texts():
+    chance = random.Random(1)
+    sizes = [1, 5, 61, 62, 63, 100, 124, 125, 180] * 4
+    texts = np.array(["".join(chance.choices("abc ", k=size)) for size in sizes], object)
+    rows, columns = np.divmod(np.arange(len(texts) ** 2), len(texts))
+    expected = [brute_force.lcs(texts[row], texts[column]) for row, column in zip(rows, columns)]
+    assert subsequence.common_limit(texts, texts, rows, columns).tolist() == expected
+
+
+@pytest.mark.parametrize("pairs_per_step", [40, shard_index.PAIRS_PER_STEP])
+def test_high_bars_are_met_without_counting_the_bigrams_of_all_pairs(monkeypatch, pairs_per_step):
+    monkeypatch.delattr(gram_index.GramIndex, "overlaps")
+    monkeypatch.setattr(shard_index, "PAIRS_PER_STEP", pairs_per_step)
+    chance, offered = random.Random(2), [*phrases(70, 18), "a" * 258]
+
+    def reworded(text: str) -> str:
+        words = "".join(chance.choice([c] * 40 + ["", "z", c + "z"]) for c in text).split()
+        words = chance.choice([words, words, words[::-1]])
+        return " ".join(words + chance.choice([[], ["it"], ["w" * len(text)]]))
+
+    texts = [*filter(None, map(reworded, offered * 2)), "a" * 250]
+    best = np.zeros((len(texts), len(offered)))
+    for *pairs, scores in ShardIndex(offered, WEIGHTED).matches(texts, np.full(len(texts), 85.5)):
+        np.maximum.at(best, tuple(pairs), scores)
+    assert (best > 85.5).sum() > 70
+    for (row, text), (column, candidate) in itertools.product(enumerate(texts), enumerate(offered)):
+        score = float(brute_force.weighted(text, candidate))
+        if score != 85.5 or not _shares_token(text, [candidate]):
+            assert best[row, column] == (score if score >= 85.5 else 0)
+
+
 def test_a_threshold_outside_the_scale_is_refused(spark):
     rows = frame(spark, "text string", [("crib",)])
     with pytest.raises(InputError, match="threshold"):
