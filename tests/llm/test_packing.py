@@ -3,9 +3,11 @@
 import os
 import random
 import struct
+import tracemalloc
 import zlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -76,6 +78,25 @@ def test_ids_are_those_of_the_library(spark, monkeypatch, name):
     assert corpus.keeps_own_columns(result)
 
 
+def test_a_remembered_word_takes_few_bytes_and_keeps_its_ids():
+    library, draw = Tokenizer.from_file(tokenizer_path()), random.Random(3)
+    encoder = tokenizing.TextEncoder(library.to_str())
+    words = sorted({"".join(draw.choices("aeinorst", k=7)) for _ in range(20_000)})
+    texts = pa.array([" ".join(words)])
+    encoder.encode(pa.array(["first"]))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert len(encoder.remembered) == len(words) + 1 and held < 50 * len(words)
+    again = " ".join(word + draw.choice(["", ",", "?!", "x"]) for word in words[::20])
+    ids, _ = encoder.encode(pa.array([again]))
+    assert ids.tolist() == library.encode(again, add_special_tokens=False).ids
+
+
 def test_the_query_packs_every_id_once_with_little_padding(spark):
     library = Tokenizer.from_file(tokenizer_path())
     ids = {
