@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -121,6 +122,21 @@ def test_high_bars_are_met_without_counting_the_bigrams_of_all_pairs(monkeypatch
             assert best[row, column] == (score if score >= 85.5 else 0)
 
 
+def test_memory_does_not_grow_with_the_pairs_that_pass_the_index(monkeypatch):
+    monkeypatch.setattr(shard_index, "PAIRS_PER_STEP", 2000)
+    index = ShardIndex([f"acme baby stroller {number}" for number in range(1000)], TOKEN_SET)
+    texts = [f"acme baby stroller {number}" for number in range(500)]
+    index.best(texts[:1], np.full(1, 75.0))
+    tracemalloc.start()
+    try:
+        winners, _ = index.best(texts, np.full(len(texts), 75.0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert winners.tolist() == list(range(500))
+    assert peak < 10 * 500 * 1000
+
+
 def test_a_threshold_outside_the_scale_is_refused(spark):
     rows = frame(spark, "text string", [("crib",)])
     with pytest.raises(InputError, match="threshold"):
