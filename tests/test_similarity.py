@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from shelfpulse.errors import InputError
 from shelfpulse.functions import subsequence
 from shelfpulse.functions.similarity import RATIO, TOKEN_SET, WEIGHTED, similarity
-from shelfpulse.operators import gram_index, joins, shard_index, similarity_join, tiles
+from shelfpulse.operators import gram_index, joins, shard_index, sieves, similarity_join, tiles
 from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.operators.segments import segment_pairs
 from shelfpulse.operators.shard_index import ShardIndex
@@ -122,6 +122,53 @@ def test_high_bars_are_met_without_counting_the_bigrams_of_all_pairs(monkeypatch
             assert best[row, column] == (score if score >= 85.5 else 0)
 
 
+def test_lookups_grow_with_the_texts_and_not_with_their_pairs(monkeypatch):
+    hits, look_up = [], sieves.Postings.look_up
+
+    def noting_hits(postings, keys):
+        for numbers, entries in look_up(postings, keys):
+            hits[-1] += len(entries)
+            yield numbers, entries
+
+    monkeypatch.setattr(sieves.Postings, "look_up", noting_hits)
+    chance = random.Random(3)
+    for size in (200, 2000):
+        names = ["".join(chance.choices("abcdefghijklmnopqrstuvw", k=24)) for _ in range(size)]
+        offered = [f"{name[:12]} {name[12:]} baby stroller" for name in names]
+        texts = [f"out for a first walk with our {text} today" for text in offered]
+        hits.append(0)
+        winners, scores = ShardIndex(offered, WEIGHTED).best(texts, np.full(size, 85.5))
+        assert (winners.tolist(), set(scores)) == (list(range(size)), {90})
+    assert 0 < hits[1] <= 12 * hits[0]
+
+
+@pytest.mark.parametrize("seed, per_test", [(1, 7), (2, 8000)])
+def test_sieves_keep_edited_texts_at_any_place_and_length(monkeypatch, seed, per_test):
+    monkeypatch.setattr(sieves, "PAIRS_PER_TEST", per_test)
+    chance = random.Random(seed)
+    sizes = [1, 2, 4, 9, 10, 11, 19, 20, 21, 30, 39, 40, 41, 60, 90]
+    offered = [f"{''.join(chance.choices('abcdeéŧ  ', k=size - 1))}f" for size in sizes]
+    offered.append("g " * 110 + "hijklm")
+
+    # Made-up texts, damaged on purpose by about as many edits as the bar allows.
+    def edited(text: str) -> str:
+        for _ in range(chance.randrange(len(text) // 10 + 2)):
+            place = chance.choice([0, len(text) - 1, chance.randrange(len(text))])
+            text = text[:place] + chance.choice(["", "z", "z" + text[place]]) + text[place + 1 :]
+        filler = "w" * chance.choice([1, len(text) // 2 + 3])
+        return chance.choice([filler + text, text + filler, filler + text + filler])
+
+    texts = [*map(edited, offered[:-1] * 6), "ag hijklmn " + "w" * 30]
+    scores = np.array([[float(brute_force.weighted(a, b)) for b in offered] for a in texts])
+    sought = (scores != 85.5) | [[not _shares_token(a, [b]) for b in offered] for a in texts]
+    assert scores[-1, -1] == 85.5 and sought[-1, -1] and (scores > 85.5).sum() > 40
+    for way in (1, -1):
+        (asked, held), best = (texts, offered)[::way], np.zeros(scores.shape)
+        for *pairs, found in ShardIndex(held, WEIGHTED).matches(asked, np.full(len(asked), 85.5)):
+            np.maximum.at(best, tuple(pairs[::way]), found)
+        assert (best == scores * (scores >= 85.5))[sought].all()
+
+
 def test_memory_does_not_grow_with_the_pairs_that_pass_the_index(monkeypatch):
     monkeypatch.setattr(shard_index, "PAIRS_PER_STEP", 2000)
     index = ShardIndex([f"acme baby stroller {number}" for number in range(1000)], TOKEN_SET)
