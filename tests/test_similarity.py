@@ -5,6 +5,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -169,6 +170,16 @@ def test_sieves_keep_edited_texts_at_any_place_and_length(monkeypatch, seed, per
         assert (best == scores * (scores >= 85.5))[sought].all()
 
 
+def test_a_tile_joins_small_batches_within_both_of_its_limits(monkeypatch):
+    texts = [f"text {number:05}" for number in range(100)]
+    batches = pa.table({"text": texts}).to_batches(10)
+    joined = list(similarity_join._pieces(iter(batches), 40))
+    assert [len(batch) for batch in joined] == [40, 40, 20]
+    assert pa.Table.from_batches(joined)["text"].to_pylist() == texts
+    monkeypatch.setattr(similarity_join, "BATCH_BYTES", 300)
+    assert [len(batch) for batch in similarity_join._pieces(iter(batches), 40)] == [20] * 5
+
+
 def test_memory_does_not_grow_with_the_pairs_that_pass_the_index(monkeypatch):
     monkeypatch.setattr(shard_index, "PAIRS_PER_STEP", 2000)
     index = ShardIndex([f"acme baby stroller {number}" for number in range(1000)], TOKEN_SET)
