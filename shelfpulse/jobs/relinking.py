@@ -80,7 +80,7 @@ def _relinked(
 ) -> DataFrame:
     """Each text's best ``offer`` in the current catalog, beside its ``known`` link.
 
-    A text that had no match, or whose offer is still there, can only be won by a new offer. Only
+    A text that had no match, or whose offer is still there, can only be won by a challenger. Only
     the other texts are compared with the whole catalog again.
     """
     if known is None:
@@ -89,13 +89,25 @@ def _relinked(
     kept = current.selectExpr("row_id AS offer")
     standing = lookup_join(known, kept, "offer", "left_semi")
     settled = standing.select("text").union(known.where("offer IS NULL").select("text"))
-    found = _best_offers(settled, current.join(before, "row_id", "left_anti"))
+    found = _best_offers(settled, _challengers(current, before))
     found = found.union(_best_offers(texts.join(settled, "text", "left_anti"), current))
     best = first_per_key(found.union(standing.select(found.columns)), ["text"], "-score", "offer")
     old = known.selectExpr("text", "product_id AS old_product_id", "score AS old_score")
     return texts.join(old, "text", "left").join(best, "text", "left")
 
 
+def _challengers(current: DataFrame, before: DataFrame) -> DataFrame:
+    """The new offers that could take a text from its link.
+
+    One that is worded like an earlier offer of the old catalog loses wherever that one lost.
+    """
+    wording = catalog.search_blob().alias("_wording")
+    firsts = catalog.identified(before).groupBy(wording).agg(F.min("row_id").alias("_first"))
+    added = current.join(before, "row_id", "left_anti").select("*", wording)
+    dated = lookup_join(added, firsts, "_wording")
+    return dated.where("(_first < row_id) IS NOT TRUE").drop("_wording", "_first")
+
+
 def _best_offers(texts: DataFrame, offers: DataFrame) -> DataFrame:
     candidates = catalog.identified(offers).select(
         catalog.search_blob().alias("text"), "row_id", F.col("row_id").alias("offer"), "product_id"
