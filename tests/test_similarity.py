@@ -180,6 +180,34 @@ def test_a_tile_joins_small_batches_within_both_of_its_limits(monkeypatch):
     assert [len(batch) for batch in similarity_join._pieces(iter(batches), 40)] == [20] * 5
 
 
+@pytest.mark.parametrize("wanted", [0.5, 7 / 9, 0.95])
+def test_few_pairs_without_a_good_window_are_left_to_be_combed(monkeypatch, wanted):
+    monkeypatch.setattr(subsequence, "FEW_PAIRS", 0)
+    chance = random.Random(4)
+    shorter, longer = (
+        np.array(["".join(chance.choices("abcd ", k=size)) for size in sizes], object)
+        for sizes in ([*range(1, 21)] * 3, range(21, 90))
+    )
+    rows, columns = np.divmod(np.arange(len(shorter) * len(longer)), len(longer))
+    pairs = subsequence.pair_up(shorter[rows], longer[columns])
+    common, total = subsequence.best_window(pairs, np.zeros(len(rows)))
+    bars, good = np.full(len(rows), wanted - 1e-7), 2 * common / total >= wanted
+    hopeful = subsequence.may_hold(shorter, longer, rows, columns, bars, pairs.short)
+    assert good.any() and hopeful[good].all()
+    assert wanted == 0.5 or hopeful[~good].mean() < 0.7
+
+
+def test_low_bars_stay_exact_behind_the_window_filter(monkeypatch):
+    monkeypatch.setattr("shelfpulse.functions.similarity.MANY_PAIRS", 1)
+    monkeypatch.setattr(subsequence, "FEW_PAIRS", 0)
+    texts, offered = [text.replace(" ", "#") + "#" for text in phrases(60, 19)], phrases(60, 20)
+    best = np.zeros((len(texts), len(offered)))
+    for *pairs, found in ShardIndex(offered, WEIGHTED).matches(texts, np.full(len(texts), 70.0)):
+        best[tuple(pairs)] = found
+    scores = np.array([[float(brute_force.weighted(a, b)) for b in offered] for a in texts])
+    assert (scores >= 70).sum() > 100 and (best == scores * (scores >= 70)).all()
+
+
 def test_memory_does_not_grow_with_the_pairs_that_pass_the_index(monkeypatch):
     monkeypatch.setattr(shard_index, "PAIRS_PER_STEP", 2000)
     index = ShardIndex([f"acme baby stroller {number}" for number in range(1000)], TOKEN_SET)
