@@ -208,6 +208,15 @@ def test_low_bars_stay_exact_behind_the_window_filter(monkeypatch):
     assert (scores >= 70).sum() > 100 and (best == scores * (scores >= 70)).all()
 
 
+def test_a_light_shard_does_not_get_all_queries_in_one_task():
+    queries = {25: tiles.Size(4_000_000, 360_000_000, 76, 91)}
+    candidates = {21: tiles.Size(43_000, 1_978_000, 38, 46), 32: tiles.Size(100, 30_500, 256, 305)}
+    blocks = [tiles.Block([key], [25]) for key in candidates]
+    (_, routes), _ = tiles._lay_out(blocks, queries, candidates, 12)
+    heavy, light = routes[25]
+    assert heavy["slices"] >= light["slices"] >= 12
+
+
 def test_memory_does_not_grow_with_the_pairs_that_pass_the_index(monkeypatch):
     monkeypatch.setattr(shard_index, "PAIRS_PER_STEP", 2000)
     index = ShardIndex([f"acme baby stroller {number}" for number in range(1000)], TOKEN_SET)
