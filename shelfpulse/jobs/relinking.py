@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime
+from math import inf, nextafter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.similarity import WEIGHTED
 from shelfpulse.operators.aggregates import first_per_key, last_per_key
 from shelfpulse.operators.joins import lookup_join, salted_join
+from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.operators.similarity_join import best_matches
 from shelfpulse.plans import catalog, linking, mart
 from shelfpulse.plans.posts import Keywords, on_topic, typed
-from shelfpulse.session import materialize
+from shelfpulse.session import materialize, materialize_observing
 from shelfpulse.sources.store import Store, Table
 
 CATALOG = Table("catalog", lambda offers: last_per_key(offers, ["url"], "exported_at", "row_id"))
@@ -30,12 +33,32 @@ _LINK_CHANGE = """
 """
 
 
+class PreparedPosts(NamedTuple):
+    """The on-topic ``rows`` with their image links, and a sketch of the ``texts`` without one."""
+
+    rows: DataFrame
+    texts: KeySketch
+
+
+def prepare_posts(posts: DataFrame, matches: DataFrame, keywords: Keywords = None) -> PreparedPosts:
+    """The posts' side of ``apply_catalog_load``, which any number of loads can share."""
+    topical = typed(on_topic(posts, keywords))
+    narrow = topical.selectExpr("row_id", "image_id", "text_blob AS text", *mart.POST_FACTS)
+    joined = linking.with_image_matches(narrow, mart.counted_matches(matches), among=posts)
+    unlinked = F.isnull("product_id")
+    rows, observed = materialize_observing(
+        joined.drop("image_id").withColumn("text", F.when(unlinked, F.col("text"))),
+        texts=KeySketch.metric("text", where=unlinked),
+    )
+    return PreparedPosts(rows, KeySketch.from_metric(observed["texts"]))
+
+
 def apply_catalog_load(
     store_path: str,
     load: str,
     offers: DataFrame,
-    posts: DataFrame,
-    matches: DataFrame,
+    posts: DataFrame | PreparedPosts,
+    matches: DataFrame | None,
     as_of: datetime,
     keywords: Keywords = None,
 ) -> DataFrame:
@@ -43,23 +66,23 @@ def apply_catalog_load(
 
     The catalog keeps the latest row of each url. Returns ``POST_LINKS``: every post that has no
     image link, with its product and score before and after this load. The result equals linking
-    afresh, and a load that was already applied changes nothing.
+    afresh, and a load that was already applied changes nothing. Posts that come from
+    ``prepare_posts`` have had their ``matches`` and ``keywords`` applied there.
     """
-    store = Store(posts.sparkSession, store_path)
+    store = Store(offers.sparkSession, store_path)
     if store.has_load(load):
         return store.read(POST_LINKS)
     before, known = store.read(CATALOG), store.read(_TEXT_LINKS)
     store.upsert(CATALOG, offers.where("url IS NOT NULL"))
     current = store.read(CATALOG)
 
-    topical = typed(on_topic(posts, keywords))
-    narrow = topical.selectExpr("row_id", "image_id", "text_blob AS text", *mart.POST_FACTS)
-    counted = mart.counted_matches(matches)
-    rows = materialize(linking.with_image_matches(narrow, counted, among=posts))
-    unlinked = rows.where("product_id IS NULL").drop("product_id").fillna({"copies": 1})
+    if not isinstance(posts, PreparedPosts):
+        posts = prepare_posts(posts, matches, keywords)
+    unlinked = posts.rows.where("product_id IS NULL").drop("product_id").fillna({"copies": 1})
     texts = unlinked.select("text").distinct()
     by_text = store.replace(_TEXT_LINKS, _relinked(texts, known, before, current))
-    linked = salted_join(unlinked, by_text, ["text"], ["row_id"])
+    linked = salted_join(unlinked, by_text, ["text"], ["row_id"], among=posts.texts)
+    linked = materialize(linked.drop("text", "offer"))
 
     store.replace(
         POST_LINKS,
@@ -68,7 +91,8 @@ def apply_catalog_load(
             "int(zeroifnull(score)) AS score", _LINK_CHANGE,
         ),
     )
-    links = rows.unionByName(linked.select(rows.columns)).where("product_id IS NOT NULL")
+    by_image = posts.rows.drop("text")
+    links = by_image.unionByName(linked.select(by_image.columns)).where("product_id IS NOT NULL")
     totals = mart.engagement(links, mart.recent_count(as_of))
     store.replace(MART, mart.assemble(totals, catalog.product_facts(current)))
     store.commit(load)
@@ -86,14 +110,50 @@ def _relinked(
     if known is None:
         old = texts.selectExpr("*", "string(NULL) AS old_product_id", "double(NULL) AS old_score")
         return old.join(_best_offers(texts, current), "text", "left")
-    kept = current.selectExpr("row_id AS offer")
-    standing = lookup_join(known, kept, "offer", "left_semi")
-    settled = standing.select("text").union(known.where("offer IS NULL").select("text"))
-    found = _best_offers(settled, _challengers(current, before))
-    found = found.union(_best_offers(texts.join(settled, "text", "left_anti"), current))
-    best = first_per_key(found.union(standing.select(found.columns)), ["text"], "-score", "offer")
-    old = known.selectExpr("text", "product_id AS old_product_id", "score AS old_score")
-    return texts.join(old, "text", "left").join(best, "text", "left")
+    old = materialize(_with_old_links(texts, known, current))
+    added = catalog.identified(_challengers(current, before))
+    challengers, observed = materialize_observing(
+        added.select("row_id", "product_id", *catalog.DESCRIPTION), first=F.min("row_id")
+    )
+    firm, settled = _outlasts_shared_words(observed["first"]), F.col("settled")
+    found = (
+        _best_offers(old.where(settled & ~firm).select("text"), challengers)
+        .union(_closer_offers(old.where(firm).select("text"), challengers))
+        .union(_best_offers(old.where(~settled).select("text"), current))
+    )
+    best = first_per_key(found, ["text"], "-score", "offer")
+    replaced = "standing IS NULL OR score > old_score OR (score = old_score AND offer < standing)"
+    return old.join(best, "text", "left").selectExpr(
+        "text",
+        "old_product_id",
+        "old_score",
+        f"if({replaced}, score, old_score) AS score",
+        f"if({replaced}, offer, standing) AS offer",
+        f"if({replaced}, product_id, old_product_id) AS product_id",
+    )
+
+
+def _with_old_links(texts: DataFrame, known: DataFrame, current: DataFrame) -> DataFrame:
+    """Add each text's known link, and its offer as ``standing`` if the catalog still has that.
+
+    A text is ``settled`` if its offer stands, or if it is known to have had no match.
+    """
+    kept = current.selectExpr("row_id AS standing").distinct()
+    old = lookup_join(known, kept, F.col("offer") == F.col("standing")).selectExpr(
+        "text", "product_id AS old_product_id", "score AS old_score", "standing",
+        "offer IS NULL OR standing IS NOT NULL AS settled",
+    )
+    return texts.join(old, "text", "left").fillna({"settled": False})
+
+
+def _outlasts_shared_words(first_challenger: int | None) -> Column:
+    """Whether a standing link beats every challenger that scores no more than a shared word earns.
+
+    Most links do, so their texts need not be joined with the challengers word by word.
+    """
+    score, standing, floor = F.col("old_score"), F.col("standing"), WEIGHTED.floor.top
+    wins = (score > floor) | ((score == floor) & (standing < F.lit(first_challenger)))
+    return standing.isNotNull() & F.coalesce(wins, F.lit(False))
 
 
 def _challengers(current: DataFrame, before: DataFrame) -> DataFrame:
@@ -109,7 +169,15 @@ def _challengers(current: DataFrame, before: DataFrame) -> DataFrame:
 
 
 def _best_offers(texts: DataFrame, offers: DataFrame) -> DataFrame:
-    candidates = catalog.identified(offers).select(
+    return best_matches(texts, _candidates(offers), WEIGHTED, linking.PRODUCT_THRESHOLD)
+
+
+def _closer_offers(texts: DataFrame, offers: DataFrame) -> DataFrame:
+    """Those ``_best_offers`` that score more than a shared word earns."""
+    return best_matches(texts, _candidates(offers), WEIGHTED, nextafter(WEIGHTED.floor.top, inf))
+
+
+def _candidates(offers: DataFrame) -> DataFrame:
+    return catalog.identified(offers).select(
         catalog.search_blob().alias("text"), "row_id", F.col("row_id").alias("offer"), "product_id"
     )
-    return best_matches(texts, candidates, WEIGHTED, linking.PRODUCT_THRESHOLD)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.jobs.incremental import refresh_mart, resume_lookups, upsert_offers
-from shelfpulse.jobs.relinking import apply_catalog_load
+from shelfpulse.jobs.relinking import apply_catalog_load, prepare_posts
 from shelfpulse.plans import registry
 from shelfpulse.queries import AS_OF
 from shelfpulse.session import new_folder
@@ -42,8 +42,9 @@ def relink_changed_catalog(
         spark, data_dir, "social_posts", "product_offers", "image_matches"
     )
     early, store = F.col("exported_at") < MARCH, path or new_folder(spark, "relinked-mart")
+    prepared = prepare_posts(posts, matches)
     for load, in_load in {"before-march": early, "since-march": ~early}.items():
-        links = apply_catalog_load(store, load, offers.where(in_load), posts, matches, AS_OF)
+        links = apply_catalog_load(store, load, offers.where(in_load), prepared, None, AS_OF)
     return links
 
 
