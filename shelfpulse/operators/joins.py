Settle shared words without a shuffle in relink_changed_catalog

Symptom: relink_changed_catalog's shuffle jumps once the catalog has too many words to broadcast, because every post text is then shuffled once for each of its words.
Evidence: With the words broadcast the query shuffles 39 MB, and 397 MB on ten times the rows; over 211 partitions, where they are not broadcast, the smaller input already shuffles 117 MB.
Fix: Broadcast a fixed number of the earliest offers' words, which no later offer can undercut, and shuffle only the texts that find no offer among them; a left join also spares the second read of the texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1771 -> 1333 s, shuffle 5.48 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 0.88 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 222 -> 176 MB; at 6 GB of input CPU 7160 -> 5763 s, shuffle 33.11 -> 22.63 GB, spill 0.00 -> 0.00 GB, read 10.60 -> 5.14 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 436 -> 390 MB; with hot keys, at 1 GB of input CPU 1777 -> 1559 s, shuffle 5.67 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 0.86 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 222 -> 193 MB.

@@ -80,3 +80,13 @@ def _task_shares(sketch: KeySketch, tasks: int) -> dict[int, int]:
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Count a narrow table, and mark it for broadcast if it has few enough rows."""
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
+def broadcast_head(lookup: DataFrame, order: Column, limit: int) -> tuple[DataFrame, bool]:
+    """The part of ``lookup`` to broadcast, and whether that is certain to be all of it.
+
+    A lookup that Spark would not broadcast whole gives its first ``limit`` rows in ``order``.
+    """
+    if _is_broadcast(lookup):
+        return lookup, True
+    return F.broadcast(lookup.orderBy(order).limit(limit)), False

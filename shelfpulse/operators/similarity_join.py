@@ -3,7 +3,8 @@
 1. Both sides are reduced to their distinct texts, so a text that is repeated costs nothing more.
    The pass that stores them also observes their lengths and their common tokens.
 2. If sharing a token earns a fixed score, an equi-join on tokens finds each text's first such
-   candidate. That score becomes the bar which anything else has to reach.
+   candidate. That score becomes the bar which anything else has to reach. The earliest candidates
+   are broadcast, and only a text that finds none among them has its tokens shuffled.
 3. The approximate join takes only the pairs that share one of the candidate's rarest tokens. An
    equi-join yields them, unless many candidates are filed under the token. Those meet its texts
    in tiles, so the shuffled rows grow with the texts and not with the pairs.
@@ -32,7 +33,7 @@ from shelfpulse.functions.similarity import RATIO, TOKEN_SET, Part, Scorer, simi
 from shelfpulse.operators import tiles
 from shelfpulse.operators.aggregates import first_per_key
 from shelfpulse.operators.columns import compute_once
-from shelfpulse.operators.joins import lookup_join, salted_join
+from shelfpulse.operators.joins import broadcast_head, lookup_join, salted_join
 from shelfpulse.operators.key_sketch import KeySketch
 from shelfpulse.operators.ranking import top_rows
 from shelfpulse.operators.segments import segment_pairs
@@ -54,6 +55,8 @@ FEW_CANDIDATES = 4
 LONG_TEXT = 32
 # The bytes of text up to which a tile joins its batches, to index them together.
 BATCH_BYTES = 3_000_000
+# The token holders of a large catalog that are broadcast. This never changes a result.
+EARLY_HOLDERS = 10_000
 
 _FOUND = "text string, row_id bigint, score double"
 
@@ -284,23 +287,42 @@ def _with_bars(
         return texts.rows.selectExpr("*", "bigint(NULL) AS row_id", f"double({threshold}) AS score")
     prepared = floor == catalog.floor
     holders = catalog.holders if prepared else _first_holders(catalog.rows, floor.stretch)
-
-    def suits(size: str) -> Column:
-        stretch = F.expr(f"greatest(own_size, {size}) / least(own_size, {size})")
-        return F.col(size).isNotNull() & stretch.between(*floor.stretch)
-
     # A text too long for any candidate cannot match, so its many tokens need not be joined.
     longest = max((size.longest for size in catalog.sizes.values()), default=0)
     queries = texts.rows.where(F.length("text") / scorer.reach(threshold) <= longest)
-    tokens = queries.withColumn("own_size", F.length("text")).select("*", each_token())
-    return (
-        salted_join(tokens, holders, ["token"], ["text"], "inner", among=texts.tokens)
-        .where(~suits("largest") & ~suits("smallest") & suits("size"))
-        .unionByName(queries, allowMissingColumns=True)
-        .groupBy("text")
-        .agg(F.min("row_id").alias("row_id"))
-        .selectExpr("*", f"double(if(row_id IS NULL, {threshold}, {floor.top})) AS score")
-    )
+    firsts = _first_sharers(queries, holders, floor.stretch, texts.tokens)
+    return firsts.selectExpr("*", f"double(if(row_id IS NULL, {threshold}, {floor.top})) AS score")
+
+
+def _first_sharers(
+    texts: DataFrame, holders: DataFrame, stretch: tuple[float, float], tokens: KeySketch
+) -> DataFrame:
+    """Each ``text`` with the lowest ``row_id``, if any, that has a token of it and suits its size.
+
+    No later holder can undercut an early one, and common tokens turn up early in any catalog. Most
+    texts are thus settled where they lie, instead of being shuffled once for each of their tokens.
+    """
+
+    def suits(size: str) -> Column:
+        quotient = F.expr(f"greatest(own_size, {size}) / least(own_size, {size})")
+        return F.col(size).isNotNull() & quotient.between(*stretch)
+
+    def by_token(rows: DataFrame) -> DataFrame:
+        sized = rows.select("text", F.length("text").alias("own_size"))
+        return sized.select("*", each_token(outer=True))
+
+    suitable = ~suits("largest") & ~suits("smallest") & suits("size")
+    first = F.min("row_id").alias("row_id")
+    early, complete = broadcast_head(holders, F.asc_nulls_last("row_id"), EARLY_HOLDERS)
+    shares = F.expr("token = held") & suitable
+    met = lookup_join(by_token(texts), early.withColumnRenamed("token", "held"), shares)
+    found = met.groupBy("text").agg(first)
+    if complete:
+        return found
+    rest = found.where("row_id IS NULL")
+    later = salted_join(by_token(rest), holders, ["token"], ["text"], "inner", among=tokens)
+    later = later.where(suitable).select(rest.columns).union(rest).groupBy("text").agg(first)
+    return found.where("row_id IS NOT NULL").union(later)
 
 
 def _first_holders(catalog: DataFrame, stretch: tuple[float, float]) -> DataFrame:

@@ -16,9 +16,10 @@ from shelfpulse.operators.joins import salted_join
 from shelfpulse.operators.key_sketch import KeySketch
 
 
-def each_token() -> Column:
-    """A row per distinct ``token`` of ``text``."""
-    return F.expr("explode(array_remove(array_distinct(split(text, ' ')), '')) AS token")
+def each_token(outer: bool = False) -> Column:
+    """A row per distinct ``token`` of ``text``; with ``outer``, a null one if it has none."""
+    explode = "explode_outer" if outer else "explode"
+    return F.expr(f"{explode}(array_remove(array_distinct(split(text, ' ')), '')) AS token")
 
 
 def with_overlap_bars(

@@ -322,6 +322,37 @@ def test_a_token_in_every_text_is_salted_and_still_sets_the_bar(spark, settings,
     assert [list(hot.values()) for hot in shares] in ([[4]], [[5]])
 
 
+def test_only_texts_without_an_early_holder_shuffle_their_tokens(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(similarity_join, "EARLY_HOLDERS", 2)
+    shuffled = []
+
+    def noting_tokens(tokens, *arguments, **options):
+        shuffled.extend(rows_of(tokens.select("text").distinct()))
+        return joins.salted_join(tokens, *arguments, **options)
+
+    monkeypatch.setattr(similarity_join, "salted_join", noting_tokens)
+    early, late, unknown = [f"crib {n:010}" for n in range(50)], "pram 0000000000", "tub 0000000"
+    rows = frame(spark, "text string", zip([*early, late, unknown]))
+    offered = candidate_frame(spark, ["a crib", "b crib", "pram x1"])
+    found = similarity_join.best_matches(rows, offered, WEIGHTED, 70)
+    assert_rows(found, [*((text, 85.5, 0) for text in early), (late, 85.5, 2)])
+    assert_rows(shuffled, [(late,), (unknown,)])
+
+
+@pytest.mark.parametrize("early_holders", [1, 25, 10_000])
+def test_the_number_of_early_holders_changes_no_match(spark, settings, monkeypatch, early_holders):
+    texts, offered = [*phrases(80, 16), None, "", "   "] * 2, [*phrases(40, 17), None, "", "  "]
+    rows, candidates = frame(spark, "text string", zip(texts)), candidate_frame(spark, offered)
+    # Every candidate comes twice, and one more repeats an id under another text.
+    candidates = candidates.union(candidates).union(candidate_frame(spark, ["nido cot"]))
+    whole = rows_of(similarity_join.best_matches(rows, candidates, WEIGHTED, 70))
+    assert ("   ", 90.0, 42) in whole
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(similarity_join, "EARLY_HOLDERS", early_holders)
+    assert_rows(similarity_join.best_matches(rows, candidates, WEIGHTED, 70), whole)
+
+
 @pytest.mark.parametrize("threshold, most_pairs", [(20, 1), (62.5, 0.5), (75, 0.1), (100, 0.01)])
 def test_segments_pair_few_texts_and_miss_none(spark, threshold, most_pairs):
     chance, letters = random.Random(threshold), "abcdefghiklmnoprstu đ😀"
