@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.functions.coerce import to_instant
 from shelfpulse.operators.similarity_join import best_matches, likely_matches
-from shelfpulse.plans import dashboard, linking
+from shelfpulse.plans import catalog, dashboard, linking
 from shelfpulse.plans.mart import (
     MART_SCHEMA,
     StoredCatalog,
@@ -31,6 +32,9 @@ from shelfpulse.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
+# How many times smaller than its export a table may be as Parquet. This never changes a result.
+MAX_COMPRESSION = 20
+
 
 @dataclass(frozen=True)
 class WrittenMart:
@@ -74,12 +78,18 @@ def build_product_mart(
 
     def read_catalog() -> StoredCatalog:
         export = read_export(spark, catalog_path, "mart_catalog", ordered=True, key="product_id")
-        return store_catalog(export.rows, export.sketch)
+        # Facts and texts both come from these rows, and each would parse the files again.
+        offers = materialize(catalog.identified(export.rows).drop("rating"))
+        return store_catalog(offers, export.sketch)
 
     def read_matches() -> DataFrame | None:
         matches, _ = read_export(spark, image_matches_path, "mart_matches")
+        if matches is None:
+            return None
+        if _too_large_to_broadcast(spark, image_matches_path):
+            return counted_matches(matches)
         # As a table of known size, they are broadcast when they fit and the posts stay in place.
-        return None if matches is None else stash(counted_matches(matches), "image-matches")
+        return stash(counted_matches(matches), "image-matches")
 
     def read_posts() -> DataFrame:
         read = partial(read_export, spark, posts_path, "mart_posts", key="image_id")
@@ -94,6 +104,15 @@ def build_product_mart(
     return write_mart(mart, output_path)
 
 
+def _too_large_to_broadcast(spark: SparkSession, source: str | DataFrame) -> bool:
+    """Whether ``source`` names files that would exceed Spark's broadcast limit even as Parquet."""
+    if isinstance(source, DataFrame):
+        return False
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sizes = (file.size() for file in Location(spark, source).files())
+    return any(total > MAX_COMPRESSION * limit for total in accumulate(sizes))
+
+
 def write_mart(mart: DataFrame, output_path: str) -> WrittenMart:
     """Write a mart as CSV in place of the earlier one, and report its size."""
     products, observed = materialize_observing(mart, count=F.count("*"))

@@ -9,6 +9,7 @@ import pytest
 
 from shelfpulse.cli import main
 from shelfpulse.errors import MissingColumnsError
+from shelfpulse.jobs import mart as mart_job
 from shelfpulse.jobs.consolidate import QUARANTINE, cells_table, consolidate_folder
 from shelfpulse.jobs.ingest import ingest_exports
 from shelfpulse.jobs.mart import build_product_mart, open_dashboard
@@ -101,6 +102,42 @@ def test_no_pass_runs_only_to_count_or_sketch(spark, inputs, tmp_path, settings,
     assert mart.product_count == 2 and read_output(tmp_path / "trends/product_popularity")
 
 
+@pytest.mark.parametrize("broadcast_limit, matches_from", [("1", ".csv"), ("10m", ".parquet")])
+def test_odd_offers_are_parsed_once_and_only_few_matches_are_stored(
+    spark, tmp_path, settings, monkeypatch, broadcast_limit, matches_from
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    read, store_catalog, store_posts = {}, mart_job.store_catalog, mart_job.store_posts
+
+    def noting_offers(offers, sketch):
+        read["offers"] = {Path(file).suffix for file in offers.inputFiles()}
+        return store_catalog(offers, sketch)
+
+    def noting_matches(posts, counted, *rest):
+        read["matches"] = {Path(file).suffix for file in counted.inputFiles()}
+        return store_posts(posts, counted, *rest)
+
+    monkeypatch.setattr(mart_job, "store_catalog", noting_offers)
+    monkeypatch.setattr(mart_job, "store_posts", noting_matches)
+    # Rows made up for the test, with nulls and repeated ids.
+    nameless = {"product_name": "acme buggy", "price": 1}
+    offers = [offer | {"row_id": 1} for offer in [nameless, *OFFERS, OFFERS[1], {}]]
+    matches = [*IMAGE_MATCHES, IMAGE_MATCHES[0], {"image_id": "i3"}, {"product_id": "02"}, {}]
+    mart = build_product_mart(
+        spark,
+        export(tmp_path / "posts.csv", "mart_posts", [*POSTS, POSTS[3], {}]),
+        export(tmp_path / "catalog.csv", "mart_catalog", offers, "row_id"),
+        f"{tmp_path}/mart",
+        export(tmp_path / "matches.csv", "mart_matches", matches).replace("matches.csv", "m*.csv"),
+        as_of=AS_OF,
+    )
+    assert_rows(
+        mart.products.select("product_id", "num_posts", "total_likes", "brand", "median_price"),
+        [("01", 2, 50, "Acme", 140.0), ("02", 1, 14, "Nido", None)],
+    )
+    assert read == {"offers": set(), "matches": {matches_from}}
+
+
 def test_a_growing_folder_is_consolidated_file_by_file(spark, tmp_path):
     (folder := tmp_path / "drop/trend_matches").mkdir(parents=True)
     (folder / "old mac.csv").write_bytes(b'post_id,product_id,url,URL\r1,"a\rb",NA,x\r\r1,,,x\r')
