@@ -140,15 +140,26 @@ def open_dashboard(
 
     The brand ranking covers ``brand_category``, by default the first category of the view.
     """
-    mart = materialize(read_mart(spark, mart_path))
-    view = materialize(dashboard.apply_filters(mart, filters))
-    chosen = view.agg(F.min("category")).scalar() if brand_category is None else brand_category
+    mart, extremes = _store_with_price_extremes(read_mart(spark, mart_path))
+    view, observed = materialize_observing(
+        dashboard.apply_filters(mart, filters), first_category=F.min("category")
+    )
+    chosen = observed["first_category"] if brand_category is None else brand_category
+    categories = materialize(dashboard.top_categories(view, 10))
     panels = {
-        "kpis": dashboard.kpis(mart, view),
+        "kpis": dashboard.kpis(extremes, view),
         "product_table": dashboard.product_table(view, sort_by),
-        "kpi_categories": dashboard.top_categories(view, 5),
-        "top_categories": dashboard.top_categories(view, 10),
+        "kpi_categories": categories.where("rank <= 5"),
+        "top_categories": categories,
         "top_brands": dashboard.top_brands(view.where(F.col("category") == chosen)),
         "recent_activity": dashboard.recent_activity(view),
     }
     return Dashboard(view, panels)
+
+
+def _store_with_price_extremes(mart: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored mart, and a row with its lowest and highest price unless it is empty."""
+    prices = {"min_price": F.min("min_price"), "max_price": F.max("max_price")}
+    stored, observed = materialize_observing(mart, count=F.count("*"), **prices)
+    row = mart.sparkSession.range(min(observed["count"], 1), numPartitions=1)
+    return stored, row.select([F.lit(observed[name]).cast("double").alias(name) for name in prices])

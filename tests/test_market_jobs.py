@@ -15,10 +15,13 @@ from shelfpulse.jobs.ingest import ingest_exports
 from shelfpulse.jobs.mart import build_product_mart, open_dashboard
 from shelfpulse.jobs.trends import build_trend_report
 from shelfpulse.operators import aggregates
+from shelfpulse.plans import dashboard
 from shelfpulse.plans.dashboard import Filters
+from shelfpulse.plans.mart import MART_SCHEMA
 from shelfpulse.sources.schemas import REQUIRED_COLUMNS
+from shelfpulse.sources.sinks import write_csv
 from shelfpulse.sources.store import Store
-from tests.support import assert_rows, read_output, rows_of, table
+from tests.support import assert_rows, final_plan, frame, read_output, rows_of, table
 
 AS_OF = datetime(2024, 6, 1)
 POSTS = [
@@ -190,6 +193,48 @@ def test_dashboard_panels(spark, mart_path):
         open_dashboard(spark, f"{mart_path}/absent")
 
 
+def test_panels_do_not_scan_again_for_what_is_known(spark, mart_path):
+    panels = open_dashboard(spark, mart_path).panels
+    assert "Subquery" not in final_plan(panels["top_brands"])
+    assert "Range" in final_plan(panels["kpis"])
+    for name in ("kpi_categories", "top_categories"):
+        assert "Aggregate" not in final_plan(panels[name])
+
+
+def product(number, category, price=1.0):
+    figures = {"num_posts": number % 4, "total_likes": 0, "category": category, "brand": "Acme"}
+    prices = dict.fromkeys(["min_price", "median_price", "max_price"], price)
+    return {"product_id": f"p{number}"} | figures | prices
+
+
+# Marts made up for the test, with nulls, ties and repeated ids.
+ODD_MARTS = {
+    "no files": None,
+    "no rows": [],
+    "no prices": [product(1, "crib", None), {}],
+    "no categories": [product(1, None)] * 2,
+    "many categories": [*[product(n, f"c{n}", n - 1.0) for n in range(12)] * 2, product(3, None)],
+}
+
+
+@pytest.mark.parametrize("products", ODD_MARTS.values(), ids=ODD_MARTS)
+def test_panels_of_odd_marts_equal_those_computed_alone(spark, tmp_path, products):
+    if products is not None:
+        write_csv(frame(spark, MART_SCHEMA, products), str(tmp_path))
+    mart = mart_job.read_mart(spark, str(tmp_path))
+    view = dashboard.apply_filters(mart, dashboard.NOTHING_CHOSEN)
+    first = view.selectExpr("min(category)").scalar()
+    alone = {
+        "kpis": dashboard.kpis(mart, view),
+        "kpi_categories": dashboard.top_categories(view, 5),
+        "top_categories": dashboard.top_categories(view, 10),
+        "top_brands": dashboard.top_brands(view.where(view.category == first)),
+    }
+    panels = open_dashboard(spark, str(tmp_path), dashboard.NOTHING_CHOSEN).panels
+    for name, rows in alone.items():
+        assert (panels[name].dtypes, rows_of(panels[name])) == (rows.dtypes, rows_of(rows))
+
+
 def test_trend_report_from_mixed_formats(spark, tmp_path):
     posts = export(tmp_path / "posts.jsonl", "trend_posts", POSTS)
     offers = export(tmp_path / "catalog.json", "trend_catalog", OFFERS, "product_id", "rating")
